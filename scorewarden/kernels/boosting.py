@@ -1,0 +1,75 @@
+"""One block's gradient histograms for the trees that are being grown."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from scorewarden.kernels.arrays import sigmoid
+
+
+class BinnedRows(NamedTuple):
+    """Training rows: a bin per feature, the label, a random ticket and the log-odds from the trees so far."""
+
+    bins: np.ndarray
+    is_fraud: np.ndarray
+    ticket: np.ndarray
+    margin: np.ndarray
+
+
+class Level(NamedTuple):
+    """The splits of one level of a complete binary tree: node ``i`` sends bins above ``cut[i]`` to the right."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+
+
+class Objective(NamedTuple):
+    """The weighted log loss. Gradients are rounded to multiples of ``quantum``, which makes their sums exact."""
+
+    fraud_weight: float
+    subsample: float
+    quantum: float
+
+
+def bin_rows(matrix: np.ndarray, edges: list[np.ndarray]) -> BinnedRows:
+    """From a matrix of the model inputs, the label and the ticket."""
+    bins = np.stack([cuts.searchsorted(line, side="right") for cuts, line in zip(edges, matrix)]).astype(np.uint8)
+    return BinnedRows(bins, matrix[-2] == 1, matrix[-1].astype(np.uint64), np.zeros(matrix.shape[1]))
+
+
+def add_trees(rows: BinnedRows, trees: list[tuple[list[Level], np.ndarray]]) -> BinnedRows:
+    """Add finished trees, each given by its levels and its leaf outputs, to the margins."""
+    margin = rows.margin
+    for levels, outputs in trees:
+        margin = margin + outputs[_descend(rows.bins, levels)]
+    return rows._replace(margin=margin)
+
+
+def histograms(rows: BinnedRows, growing: dict[int, list[Level]], objective: Objective, n_bins: int) -> np.ndarray:
+    """Sums of gradient, curvature and rows, by statistic, feature, open node of each tree in turn, and bin."""
+    score = sigmoid(rows.margin)
+    weight = np.where(rows.is_fraud, objective.fraud_weight, 1.0) / objective.quantum
+    derivatives = np.rint(weight * np.stack([score - rows.is_fraud, score * (1 - score)])) * objective.quantum
+    parts = []
+    for tree_no, levels in growing.items():
+        gradient, curvature = derivatives * _is_drawn(rows.ticket, tree_no, objective.subsample)
+        cells = _descend(rows.bins, levels) * n_bins + rows.bins
+        size = n_bins << len(levels)
+        sums = [[np.bincount(line, values, size) for line in cells] for values in (gradient, curvature, None)]
+        parts.append(np.reshape(sums, (3, len(cells), -1, n_bins)))
+    return np.concatenate(parts, axis=2)
+
+
+def _descend(bins: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Each row's node number below the last of the levels."""
+    n_rows = bins.shape[1]
+    node, row = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows)
+    for level in levels:
+        node = 2 * node + (bins.take((level.feature * n_rows).take(node) + row) > level.cut.take(node))
+    return node
+
+
+def _is_drawn(ticket: np.ndarray, tree_no: int, share: float) -> np.ndarray:
+    """Whether a row is in a tree's subsample: multiply-shift hashing of its ticket, with a multiplier per tree."""
+    multiplier = np.random.SeedSequence(tree_no).generate_state(1, np.uint64) | np.uint64(1)
+    return (ticket * multiplier) >> np.uint64(32) < int(share * 2**32)

@@ -1,0 +1,110 @@
+"""Gradient-boosted trees with second-order leaves, from histograms that Spark sums over all rows.
+
+Growing one tree after the other costs a pass over the data for every level of every tree. Here the trees are
+staggered instead: each pass starts one tree, adds a level to those under way and finishes one. A tree's upper
+splits are therefore chosen a few trees early, but its last splits and its leaf values always fit the residuals of
+all trees before it. Three hundred trees of depth five take 304 passes instead of 1,500.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from scorewarden.config import Training
+from scorewarden.functions.expressions import named
+from scorewarden.functions.hashing import lottery_number
+from scorewarden.kernels.boosting import Level, Objective, add_trees, bin_rows, histograms
+from scorewarden.kernels.trees import Tree
+from scorewarden.models.blocks import Blocks
+from scorewarden.models.ensemble import Node, TreeEnsemble, build_tree
+from scorewarden.models.scaler import TrainingFacts
+from scorewarden.operators.quantiles import exact_column_quantiles, sketch
+from scorewarden.schema import FEATURES, LABEL
+
+N_BINS = 32
+LEAF_PENALTY = 1.0
+MIN_CHILD_CURVATURE = 1.0
+MIN_GAIN = 1e-6
+TREES_PER_MARGIN_UPDATE = 16
+
+
+def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training) -> TreeEnsemble:
+    """Fit on valid labelled rows of both classes.
+
+    Bins come from exact quantiles, subsamples from a hash of ``txn_id``, and sums are exact, so partitioning and
+    task retries have no say in the trees.
+    """
+    # 53 bits of the lottery number survive in a matrix of doubles.
+    ticket = f"shiftright({lottery_number(['txn_id'], training.seed)}, 10)"
+    inputs = rows.select(*named(**dict(zip(FEATURES, facts.scaler.inputs))), LABEL, *named(ticket=ticket))
+    edges = _split_candidates(inputs)
+    total_weight = 2 * facts.class_sizes[0]
+    objective = Objective(facts.boosting_weights[1], training.subsample, quantum=math.ulp(2.0 * total_weight))
+
+    trees: list[Tree] = []
+    growing: dict[int, list[Level]] = {}
+    recent: list[tuple[list[Level], np.ndarray]] = []
+    with Blocks(inputs, inputs.columns, facts.n_rows, partial(bin_rows, edges=edges)) as blocks:
+        while len(trees) < training.n_trees:
+            if (n_started := len(trees) + len(growing)) < training.n_trees:
+                growing[n_started] = []
+            for tree_no, sums in _sum_histograms(blocks, recent, growing, objective).items():
+                level, children = _best_splits(sums)
+                growing[tree_no].append(level)
+                if len(growing[tree_no]) == training.boosting_depth:
+                    gradient, curvature, cover = children
+                    outputs = -training.learning_rate * gradient / (curvature + LEAF_PENALTY)
+                    recent.append((growing.pop(tree_no), outputs))
+                    trees.append(_to_tree(*recent[-1], cover, edges))
+            if len(recent) == TREES_PER_MARGIN_UPDATE:
+                blocks.update(partial(add_trees, trees=recent))
+                recent = []
+    return TreeEnsemble(facts.scaler, 0.0, trees)
+
+
+def _split_candidates(inputs: DataFrame) -> list[np.ndarray]:
+    """The inner quantiles of each input. A value that spans several of them gets a bin to itself."""
+    edges = []
+    for quantiles in exact_column_quantiles(sketch(inputs, FEATURES), N_BINS):
+        spans = Counter(quantile.value for quantile in quantiles[1:-1])
+        edges.append(np.unique([*spans, *(np.nextafter(value, np.inf) for value in spans if spans[value] > 1)]))
+    return edges
+
+
+def _sum_histograms(blocks: Blocks, recent: list, growing: dict, objective: Objective) -> dict[int, np.ndarray]:
+    """One pass for all growing trees. ``recent`` are the finished trees that the cached margins still lack."""
+    sums = blocks.total(lambda block: histograms(add_trees(block, recent), growing, objective, N_BINS))
+    ends = np.cumsum([1 << len(levels) for levels in growing.values()])
+    return dict(zip(growing, np.split(sums, ends[:-1], axis=2)))
+
+
+def _best_splits(sums: np.ndarray) -> tuple[Level, np.ndarray]:
+    """The best split of each node, and the sums of the nodes below. A node not worth splitting sends all rows left."""
+    left = sums.swapaxes(1, 2).cumsum(axis=3)
+    whole = left[:, :, 0, -1:]
+    left = left.reshape(*whole.shape[:2], -1)
+    right = whole - left
+    fit_left, fit_right, fit_whole = (part[0] ** 2 / (part[1] + LEAF_PENALTY) for part in (left, right, whole))
+    gain = np.where(np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE, fit_left + fit_right - fit_whole, 0)
+    best = np.where(gain.max(axis=1) > MIN_GAIN, gain.argmax(axis=1), N_BINS - 1)
+    nodes = np.arange(len(best))
+    children = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2).reshape(len(sums), -1)
+    return Level(*np.divmod(best, N_BINS)), children
+
+
+def _to_tree(levels: list[Level], outputs: np.ndarray, cover: np.ndarray, edges: list[np.ndarray]) -> Tree:
+    """Turn bin cuts into input values, and skip the nodes that don't split. Node ``n`` has children 2n and 2n + 1."""
+    nodes = {len(outputs) + at: Node(-1, output, -1, -1, int(cover[at])) for at, output in enumerate(outputs)}
+    for level in reversed(levels):
+        for number, (feature, cut) in enumerate(zip(*level), start=len(level.cut)):
+            left, right = 2 * number, 2 * number + 1
+            if cut == N_BINS - 1:
+                nodes[number] = nodes[left]
+            else:
+                nodes[number] = Node(feature, edges[feature][cut], left, right, nodes[left].cover + nodes[right].cover)
+    return build_tree(nodes, root=1)

@@ -1,0 +1,66 @@
+"""The random forest candidate, fitted by Spark ML."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorewarden.config import Training
+from scorewarden.functions.expressions import double, named
+from scorewarden.models.ensemble import TreeEnsemble
+from scorewarden.models.scaler import TrainingFacts
+from scorewarden.models.store import collect_trees
+from scorewarden.schema import FEATURES, LABEL
+from scorewarden.session import materialize, output_folder
+
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 500_000
+
+
+def fit_random_forest(rows: DataFrame, facts: TrainingFacts, training: Training) -> TreeEnsemble:
+    """Fit on valid labelled rows of both classes, weighted so that the classes weigh the same."""
+    spark = rows.sparkSession
+    legit_weight, fraud_weight = map(double, facts.balanced_weights)
+    # Spark ML draws bootstrap samples by partition and position, so both are made to depend on the rows alone.
+    n_partitions = max(MIN_PARTITIONS, facts.n_rows // ROWS_PER_PARTITION)
+    arranged = rows.repartition(n_partitions, "txn_id").sortWithinPartitions("txn_id", F.xxhash64(*FEATURES, LABEL))
+    examples = arranged.select(
+        array_to_vector(F.expr(f"array({', '.join(facts.scaler.inputs)})")).alias("features"),
+        *named(weight=f"IF(is_fraud = 1, {fraud_weight}, {legit_weight})", label="double(is_fraud)"),
+    )
+    forest = RandomForestClassifier(
+        numTrees=training.n_trees,
+        maxDepth=training.forest_depth,
+        weightCol="weight",
+        seed=training.seed,
+        cacheNodeIds=True,
+    ).fit(materialize(examples))
+
+    # The saved model is Spark ML's only tabular view of its trees.
+    folder = output_folder(spark, None)
+    forest.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    fraud_share = "impurityStats[1] / nullif(impurityStats[0] + impurityStats[1], 0)"
+    trees = collect_trees(
+        nodes.select(
+            *named(
+                tree_no="treeID",
+                node_no="id",
+                feature_no="IF(leftChild < 0, 0, split.featureIndex + 1)",
+                node_value=f"""IF(leftChild < 0, coalesce({fraud_share}, 0.5D) / {training.n_trees},
+                    split.leftCategoriesOrThreshold[0])""",
+                left_node="leftChild",
+                right_node="rightChild",
+                cover="rawCount",
+            )
+        )
+    )
+    for tree in trees:
+        # Spark ML goes left at or below a threshold, the stored format strictly below.
+        splits = tree.feature >= 0
+        tree.value[splits] = [math.nextafter(value, math.inf) for value in tree.value[splits]]
+    return TreeEnsemble(facts.scaler, 0.0, trees, log_odds=False)
