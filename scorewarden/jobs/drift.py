@@ -13,7 +13,7 @@ from scorewarden.functions.payments import CALIBRATION, PRODUCTION, label_status
 from scorewarden.jobs.catalogue import job
 from scorewarden.operators import column_report, ks, psi
 from scorewarden.operators.binning import long_form, per_column
-from scorewarden.operators.quantiles import sketch, sketched_quantiles
+from scorewarden.operators.quantiles import sketch_columns, sketched_quantiles
 from scorewarden.plans.monitoring import feature_bins, fraud_rate, with_baseline_rate
 from scorewarden.schema import FEATURES
 from scorewarden.session import local_frame
@@ -27,14 +27,14 @@ _FEATURE = name_at(FEATURES, "column_no")
 @job
 def reference_bins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Freeze each feature's decile bins and counts in a table; the parameter ``drift.frozen_bins`` reuses it."""
-    bins = psi.fit_bins(Inputs(spark, data_dir, spread=True).history(), FEATURES)
+    bins = psi.fit_bins(Inputs(spark, data_dir).history(), FEATURES)
     return Table(Location.for_output(spark, output) / "reference_bins").replace(bins.to_frame(spark).coalesce(1)).read()
 
 
 @job
 def batch_histograms(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Show where each production batch's features have moved, bin by bin against the reference."""
-    inputs = Inputs(spark, data_dir, spread=True)
+    inputs = Inputs(spark, data_dir)
     bins = feature_bins(inputs.history(), params.drift)
     histograms = psi.histograms(inputs.payments(PRODUCTION), ["batch"], bins)
     return histograms if bins.n_rows else histograms.limit(0)
@@ -43,7 +43,7 @@ def batch_histograms(spark: SparkSession, data_dir: str, params: Parameters = DE
 @job
 def feature_psi(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Flag the drifted features of each production batch by their population stability index."""
-    inputs = Inputs(spark, data_dir, spread=True)
+    inputs = Inputs(spark, data_dir)
     bins = feature_bins(inputs.history(), params.drift)
     flags = psi.feature_drift(inputs.payments(PRODUCTION), ["batch"], bins, params.drift).where("psi IS NOT NULL")
     share = psi.percent_drifted("OVER (PARTITION BY batch)")
@@ -53,9 +53,8 @@ def feature_psi(spark: SparkSession, data_dir: str, params: Parameters = DEFAULT
 @job
 def feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact Kolmogorov-Smirnov distance and its p-value for each feature and production batch."""
-    inputs = Inputs(spark, data_dir, spread=True)
-    values = long_form(inputs.payments(PRODUCTION), ["batch"], FEATURES)
-    return ks.exact_distances(sketch(inputs.history(), FEATURES), values)
+    inputs = Inputs(spark, data_dir)
+    return ks.distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES)
 
 
 @job
@@ -85,7 +84,7 @@ def column_drift_report(spark: SparkSession, data_dir: str, output: str | None =
     The report is optional. If it can't be made, ``report_status.json`` says why, the stale one is withdrawn, and
     no rows return.
     """
-    inputs, out = Inputs(spark, data_dir, spread=True), Location.for_output(spark, output)
+    inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
     reports = Table(out / "column_reports", partition_by="batch")
     try:
         reports.replace(column_report.compare_columns(inputs.history(), inputs.table("batch_rows", PRODUCTION)))
@@ -100,9 +99,10 @@ def column_drift_report(spark: SparkSession, data_dir: str, output: str | None =
 @job
 def approx_batch_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every feature's deciles per batch in one pass, with a rank error of at most 0.05%."""
+    inputs = Inputs(spark, data_dir)
     deciles = sketched_quantiles("value", (decile / 10 for decile in range(1, 10)))
     return (
-        long_form(Inputs(spark, data_dir, spread=True).payments(), ["batch"], FEATURES)
+        long_form(inputs.spread(inputs.payments()), ["batch"], FEATURES)
         .groupBy("batch", "column_no")
         .agg(*named(n_rows="count(*)", deciles=deciles))
         .selectExpr("*", "posexplode(deciles) AS (place, approx_value)")
@@ -113,16 +113,16 @@ def approx_batch_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_feature_psi(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Measure feature drift against sketched decile edges, for references too large to rank at all."""
-    inputs = Inputs(spark, data_dir, spread=True)
-    reference = sketch(inputs.history(), FEATURES)
-    bins = psi.approximate_bins(reference)
+    inputs = Inputs(spark, data_dir)
+    deciles = sketch_columns(inputs.spread(inputs.history()), FEATURES, psi.N_BINS).tolist()
+    bins = psi.bins_at(inputs.history(), FEATURES, deciles)
     counted = psi.count_bins(long_form(inputs.payments(PRODUCTION), ["batch"], FEATURES), ["batch"], bins.edges)
     return counted.select(
         "batch",
         *named(
             feature=_FEATURE,
             n_rows="n_rows",
-            quantiles=per_column(psi.sketched_deciles(reference), "array<double>"),
+            quantiles=per_column(deciles, "array<double>"),
             psi=psi.stability_index(bins),
             drifted=f"psi > {double(params.drift.psi_limit)}",
         ),
@@ -132,6 +132,6 @@ def approx_feature_psi(spark: SparkSession, data_dir: str, params: Parameters =
 @job
 def approx_feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's Kolmogorov-Smirnov distance per batch within 0.005, from counts alone."""
-    inputs = Inputs(spark, data_dir, spread=True)
-    values = long_form(inputs.payments(PRODUCTION), ["batch"], FEATURES)
-    return ks.estimated_distances(sketch(inputs.history(), FEATURES), values)
+    inputs = Inputs(spark, data_dir)
+    estimates = ks.distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES, exact=False)
+    return estimates.drop("ks_pvalue").withColumnRenamed("ks_stat", "ks_estimate")

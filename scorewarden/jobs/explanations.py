@@ -81,16 +81,16 @@ def flag_reasons(spark: SparkSession, data_dir: str, params: Parameters = DEFAUL
 @job
 def tree_attribution(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Rank the features of the stored tree ensemble by exact Shapley values over the whole calibration batch."""
-    inputs = Inputs(spark, data_dir, spread=True)
+    inputs = Inputs(spark, data_dir)
     model, _ = registered_model(inputs, params.models.trees)
-    rows = inputs.payments(CALIBRATION)
+    rows = inputs.spread(inputs.payments(CALIBRATION))
     return attribution.mean_contributions(model.explain(rows, rows))
 
 
 @job
 def model_agnostic_attribution(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Explain the most suspicious payment of each production batch, using nothing but the model's scores."""
-    inputs = Inputs(spark, data_dir, spread=True)
+    inputs = Inputs(spark, data_dir)
     model, _ = registered_model(inputs, params.models.trees)
-    subjects = attribution.most_suspicious(inputs.payments(PRODUCTION), model)
+    subjects = attribution.most_suspicious(inputs.spread(inputs.payments(PRODUCTION)), model)
     return attribution.sampled_shapley(subjects, inputs.payments(CALIBRATION), model, params.explain.seed)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
 from scorewarden.functions.expressions import named, ratio
 from scorewarden.jobs.catalogue import all_passed, gated_job, has_rows, job
+from scorewarden.operators.ordering import with_rank
+from scorewarden.operators.splitting import with_slice_name
+from scorewarden.operators.validation import FRAUD_RATE_IN_RANGE
 from scorewarden.plans.ingestion import screen_history, validate_history, write_slices
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
-from scorewarden.session import local_frame
+from scorewarden.session import concurrently, local_frame
+from scorewarden.sources.files import read_history_files
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -37,6 +43,24 @@ def import_canonical_dataset(spark: SparkSession, data_dir: str, output: str | N
     return local_frame(spark, [record], provenance.schema)
 
 
+@gated_job(all_passed)
+def verify_canonical_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the history, read the files back as a recipient would, and compare both sides column by column."""
+    out = Location.for_output(spark, output)
+    import_canonical_dataset(spark, data_dir, out.uri)
+    published = read_history_files(out / (out / "provenance.json").read_json()["folder"])
+
+    def fingerprints(rows: DataFrame) -> Row:
+        """Each value is hashed with its row's place, so the order counts as well."""
+        hashes = named(n_rows="count(*)", **{name: f"bit_xor(xxhash64(rank, {name}))" for name in VALUE_COLUMNS})
+        return with_rank(rows, [], ["txn_id"]).agg(*hashes).collect()[0]
+
+    sides = (partial(fingerprints, rows) for rows in (Inputs(spark, data_dir).table("transactions"), published))
+    source, files = concurrently(spark, *sides)
+    rows = [(name, source.n_rows, files.n_rows, source[name] == files[name]) for name in VALUE_COLUMNS]
+    return local_frame(spark, rows, "column_name string, n_source bigint, n_published bigint, passed boolean")
+
+
 @gated_job(all_passed)
 def validate_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS
@@ -69,3 +93,11 @@ def ingest_time_slices(
     else:
         slices = write_slices(history, params, out).read()
     return slices.select("txn_id", "slice_name", "row_position", "time_s", *params.shift.features, "amount", "is_fraud")
+
+
+@job
+def preview_time_slices(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
+    """Show each slice's size, frauds and period under the given split, without writing or shuffling any payment."""
+    facts = named(n_rows="count(*)", n_fraud="sum(is_fraud)", first_time_s="min(time_s)", last_time_s="max(time_s)")
+    slices = with_slice_name(Inputs(spark, data_dir).history(), params.split).groupBy("slice_name").agg(*facts)
+    return slices.select("*", *named(fraud_rate="n_fraud / n_rows", fraud_rate_in_range=FRAUD_RATE_IN_RANGE))

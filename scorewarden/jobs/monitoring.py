@@ -99,13 +99,11 @@ def _summarize_admitted(
     measure_features: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> tuple[monitoring.Admission, DataFrame, DataFrame]:
     """Check the production batches, then measure the admitted ones: their features, and their summaries."""
-    predictions, spread = inputs.table("predictions", PRODUCTION), Inputs(inputs.spark, inputs.folder.uri, spread=True)
-    admission = monitoring.Admission.check(
-        inputs.table("batch_rows", PRODUCTION), predictions, inputs.table("batches"), point
-    )
+    rows, predictions = inputs.table("batch_rows", PRODUCTION), inputs.table("predictions", PRODUCTION)
+    admission = monitoring.Admission.check(rows, predictions, inputs.table("batches"), point)
     features, outcomes = concurrently(
         inputs.spark,
-        lambda: materialize(measure_features(spread.history(), admission.admitted(spread.table("batch_rows")))),
+        lambda: materialize(measure_features(inputs.history(), admission.admitted(rows))),
         lambda: monitoring.prediction_evidence(
             admission.admitted(predictions), inputs.history(), inputs.scores(CALIBRATION), point.threshold, params.costs
         ),

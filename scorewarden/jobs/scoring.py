@@ -52,10 +52,10 @@ def score_with_tree_model(
     spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS
 ) -> DataFrame:
     """Score every valid production payment with the stored tree ensemble."""
-    inputs = Inputs(spark, data_dir, spread=True)
+    inputs = Inputs(spark, data_dir)
     model, point = registered_model(inputs, params.models.trees)
-    scored = with_decision(model.score(inputs.payments(PRODUCTION), "batch", "row_position", "txn_id"), point)
-    table = prediction_table(Location.for_output(spark, output)).replace(scored)
+    scored = model.score(inputs.spread(inputs.payments(PRODUCTION)), "batch", "row_position", "txn_id")
+    table = prediction_table(Location.for_output(spark, output)).replace(with_decision(scored, point))
     return table.read().select("batch", "row_position", "txn_id", "proba", "pred")
 
 

@@ -14,6 +14,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.T.ravel())
 
 
+def from_lists(lists: pa.Array) -> np.ndarray:
+    """The inverse of ``to_lists``."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1).T
+
+
 def sigmoid(z: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-z))

@@ -1,5 +1,8 @@
 """Fraud models: how they score and explain rows, how they are fitted, and how they are stored.
 
-Every model has ``score(rows, *keep)``, which gives the kept columns and ``proba``, and
-``explain(rows, background, *keep)``, which adds the array ``contributions`` in feature order.
+Every model has a ``scaler`` and three methods:
+
+- ``score(rows, *keep)`` gives the kept columns and ``proba``;
+- ``explain(rows, background, *keep)`` also gives the array ``contributions``, in feature order;
+- ``scoring_function()`` is the score as a function of a matrix of model inputs, for use inside tasks.
 """

@@ -23,7 +23,7 @@ from scorewarden.kernels.trees import Tree
 from scorewarden.models.blocks import Blocks
 from scorewarden.models.ensemble import Node, TreeEnsemble, build_tree
 from scorewarden.models.scaler import TrainingFacts
-from scorewarden.operators.quantiles import exact_column_quantiles, sketch
+from scorewarden.operators.quantiles import exact_column_quantiles
 from scorewarden.schema import FEATURES, LABEL
 
 N_BINS = 32
@@ -42,7 +42,7 @@ def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training)
     # 53 bits of the lottery number survive in a matrix of doubles.
     ticket = f"shiftright({lottery_number(['txn_id'], training.seed)}, 10)"
     inputs = rows.select(*named(**dict(zip(FEATURES, facts.scaler.inputs))), LABEL, *named(ticket=ticket))
-    edges = _split_candidates(inputs)
+    edges = _split_candidates(inputs, facts.n_rows)
     total_weight = 2 * facts.class_sizes[0]
     objective = Objective(facts.boosting_weights[1], training.subsample, quantum=math.ulp(2.0 * total_weight))
 
@@ -67,10 +67,10 @@ def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training)
     return TreeEnsemble(facts.scaler, 0.0, trees)
 
 
-def _split_candidates(inputs: DataFrame) -> list[np.ndarray]:
+def _split_candidates(inputs: DataFrame, n_rows: int) -> list[np.ndarray]:
     """The inner quantiles of each input. A value that spans several of them gets a bin to itself."""
     edges = []
-    for quantiles in exact_column_quantiles(sketch(inputs, FEATURES), N_BINS):
+    for quantiles in exact_column_quantiles(inputs, FEATURES, N_BINS, n_rows):
         spans = Counter(quantile.value for quantile in quantiles[1:-1])
         edges.append(np.unique([*spans, *(np.nextafter(value, np.inf) for value in spans if spans[value] > 1)]))
     return edges

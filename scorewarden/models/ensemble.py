@@ -52,12 +52,12 @@ class TreeEnsemble:
     log_odds: bool = True
 
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
-        proba = self._scoring_function()
+        proba = self.scoring_function()
         return self._map_inputs(rows, keep, "proba double", lambda inputs: [proba(inputs)])
 
     def explain(self, rows: DataFrame, background: DataFrame | None, *keep: str) -> DataFrame:
         """Exact Shapley values of the leaf sum. The trees' own cover takes the place of a background."""
-        proba, paths = self._scoring_function(), [leaf_paths(tree) for tree in self.trees]
+        proba, paths = self.scoring_function(), [leaf_paths(tree) for tree in self.trees]
         chunk = max(1, SHAPLEY_CHUNK_CELLS // max((tree.feature.size for tree in paths), default=1))
 
         def compute(inputs: np.ndarray) -> list:
@@ -66,7 +66,7 @@ class TreeEnsemble:
 
         return self._map_inputs(rows, keep, "proba double, contributions array<double>", compute)
 
-    def _scoring_function(self) -> Callable[[np.ndarray], np.ndarray]:
+    def scoring_function(self) -> Callable[[np.ndarray], np.ndarray]:
         intercept, trees, link = self.intercept, self.trees, sigmoid if self.log_odds else lambda z: z.clip(0, 1)
         return lambda inputs: link(intercept + output_sum(trees, inputs))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import constant, double, named
+from scorewarden.kernels.arrays import sigmoid
 from scorewarden.models.scaler import Scaler
 from scorewarden.schema import COMPONENTS, FEATURES
 
@@ -34,6 +36,10 @@ class LinearModel:
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
         return rows.select(*keep, *named(proba=self.proba))
 
+    def scoring_function(self) -> Callable[[np.ndarray], np.ndarray]:
+        intercept, coefficients = self.intercept, np.array(self.coefficients)
+        return lambda inputs: sigmoid(intercept + coefficients @ inputs)
+
     def explain(self, rows: DataFrame, background: DataFrame, *keep: str) -> DataFrame:
         """Contributions in log-odds: coefficient times the input's distance from the background's mean.
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import array_sum, double, name_at, named, ratio
 from scorewarden.functions.hashing import lottery_number
+from scorewarden.kernels.arrays import from_lists, to_lists
+from scorewarden.kernels.walks import walk_gains
 from scorewarden.models.linear import LinearModel
 from scorewarden.models.store import Model
 from scorewarden.operators.binning import long_form, per_column
@@ -20,7 +24,6 @@ WALKS_PER_ROW = 2048
 RANK_DECIMALS = 9
 
 _FEATURE = name_at(FEATURES, "column_no")
-_FEATURE_ARRAY = f"array({', '.join(FEATURES)})"
 
 
 def mean_contributions(explained: DataFrame) -> DataFrame:
@@ -100,8 +103,9 @@ def sampled_shapley(subjects: DataFrame, background: DataFrame, model: Model, se
     )
     n_subjects = subjects.count()
     seated = with_rank(subjects, [], ["batch", "row_position"], n_subjects).select("*", *named(seat="rank - 1"))
-    walks = _deal_walks(background, n_background, max(n_subjects, 1), seed)
-    walks = lookup(walks, seated.select("seat", *named(goal=_FEATURE_ARRAY)), ["seat"])
+    inputs = f"array({', '.join(model.scaler.inputs)})"
+    walks = _deal_walks(background, inputs, n_background, max(n_subjects, 1), seed)
+    walks = lookup(walks, seated.select("seat", *named(goal=inputs)), ["seat"])
     # The walks of a subject start from a part of the background. The small difference between that part's mean
     # score and the exact one is shared out in proportion, so that the values add up to proba - base_value.
     shortfall = f"(proba - base_value - {array_sum('gains')})"
@@ -120,35 +124,25 @@ def sampled_shapley(subjects: DataFrame, background: DataFrame, model: Model, se
     )
 
 
-def _deal_walks(background: DataFrame, n_background: int, n_seats: int, seed: int) -> DataFrame:
-    """Walks with their subject's ``seat``, their ``start``, and in ``turn`` the step at which each feature changes."""
+def _deal_walks(background: DataFrame, inputs: str, n_background: int, n_seats: int, seed: int) -> DataFrame:
+    """Walks with their subject's ``seat``, their ``start``, and the ``lots`` that order their steps."""
     per_row = math.ceil(WALKS_PER_ROW * n_seats / max(n_background, 1))
-    number = lottery_number(["batch", "row_position"], seed)
-    shuffled = f"transform(sequence(1, {len(FEATURES)}), i -> struct(xxhash64(number, walk_no, i) AS lot, i AS turn))"
-    walks = background.select(*named(number=number, start=_FEATURE_ARRAY)).select(
-        "*", *named(walk_no=f"explode(sequence(1, {per_row}))")
-    )
+    walks = background.select(*named(number=lottery_number(["batch", "row_position"], seed), start=inputs))
+    walks = walks.select("*", *named(walk_no=f"explode(sequence(1, {per_row}))"))
     if per_row > 1:
         walks = walks.repartition(background.sparkSession.sparkContext.defaultParallelism, "number", "walk_no")
-    return walks.select("start", *named(seat=f"pmod(number - walk_no, {n_seats})", turn=f"sort_array({shuffled}).turn"))
+    lots = f"array({', '.join(f'xxhash64(number, walk_no, {index})' for index in range(len(FEATURES)))})"
+    return walks.select("start", *named(seat=f"pmod(number - walk_no, {n_seats})", lots=lots))
 
 
 def _mean_gains(walks: DataFrame, model: Model) -> DataFrame:
-    """Per seat, the array of each feature's mean change of score.
+    """Per seat, the array of each feature's mean change of score."""
+    score = model.scoring_function()
 
-    A step's score counts for the feature that has just changed and against the one that changes next, so plain
-    sums do the work and the steps of a walk never have to meet again.
-    """
-    mixed = {name: f"IF(turn[{index}] <= step, goal[{index}], start[{index}])" for index, name in enumerate(FEATURES)}
-    steps = walks.select("*", *named(step=f"explode(sequence(0, {len(FEATURES)}))")).select(
-        "seat", *named(latest="array_position(turn, step) - 1", next="array_position(turn, step + 1) - 1", **mixed)
-    )
-    return (
-        model.score(steps, "seat", "latest", "next")
-        .selectExpr("seat", "stack(2, latest, proba, next, -proba) AS (column_no, change)")
-        .where("column_no >= 0")
-        .groupBy("seat", "column_no")
-        .agg(*named(gain="2 * avg(change)"))
-        .groupBy("seat")
-        .agg(*named(gains="sort_array(collect_list(struct(column_no, gain))).gain"))
-    )
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            gains = walk_gains(score, *(from_lists(batch[name]) for name in ("start", "goal", "lots")))
+            yield pa.record_batch({"seat": batch["seat"], "gains": to_lists(gains)})
+
+    means = f"array({', '.join(f'avg(gains[{index}])' for index in range(len(FEATURES)))})"
+    return walks.mapInArrow(walk, "seat bigint, gains array<double>").groupBy("seat").agg(*named(gains=means))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -131,6 +132,18 @@ def check_details(evidence: DataFrame) -> DataFrame:
     )
 
 
+def audit_all(evidence: DataFrame) -> DataFrame:
+    """The findings of every audit, by ``audit`` and run."""
+    faults = named(failed_rules="sort_array(collect_set(nullif(verdict, 'ok')))", passed="every(verdict = 'ok')")
+    findings = {
+        "lineage": audit_lineage(evidence),
+        "metrics": audit_metrics(evidence),
+        "decisions": audit_decisions(evidence),
+        "details": check_details(evidence).groupBy("run_id").agg(*faults),
+    }
+    return reduce(DataFrame.union, (found.select(*named(audit=f"'{name}'"), "*") for name, found in findings.items()))
+
+
 def build_board(evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Summaries beside their decisions for runs with complete, consistent evidence; and the other runs' ``reason``."""
     needed = ("promotion_record", "operating_point", *_VIEWS, "drift_summary", "trigger_decisions", "run_manifest")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from scorewarden.functions.expressions import finite_or_null, name_at, named
 from scorewarden.operators import ks, psi
 from scorewarden.operators.binning import long_form
-from scorewarden.operators.quantiles import sketch
 from scorewarden.schema import FEATURES, LABEL
 from scorewarden.session import concurrently, materialize
 
@@ -22,12 +21,11 @@ _STATISTICS = {"mean": "avg(value)", "std": "stddev_pop(value)", "min": "min(val
 
 def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
     """Per batch and column: statistics of both sides, PSI and KS distance. The label appears where a batch has any."""
-    sketched = sketch(reference, COLUMNS)
     values = long_form(rows, ["batch"], COLUMNS).select("batch", "column_no", *named(value=finite_or_null("value")))
     of_batch, of_reference = ({f"{side}_{name}": sql for name, sql in _STATISTICS.items()} for side in ("batch", "ref"))
 
     def describe() -> DataFrame:
-        bins = psi.exact_bins(sketched)
+        bins = psi.fit_bins(reference, COLUMNS)
         batches = psi.count_bins(values, ["batch"], bins.edges, n_missing="count_if(value IS NULL)", **of_batch)
         references = long_form(reference, [], COLUMNS).groupBy("column_no").agg(*named(**of_reference))
         both = batches.join(references, "column_no").select(
@@ -41,7 +39,7 @@ def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
         return materialize(both.where(f"column_name != '{LABEL}' OR n_finite > 0"))
 
     described, distances = concurrently(
-        rows.sparkSession, describe, lambda: ks.exact_distances(sketched, values.where("value IS NOT NULL"))
+        rows.sparkSession, describe, lambda: materialize(ks.distances(reference, rows, COLUMNS))
     )
     distances = distances.select("batch", *named(column_name="feature"), "ks_stat")
     return described.join(distances, ["batch", "column_name"], "left")

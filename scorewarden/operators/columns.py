@@ -1,0 +1,57 @@
+"""Order statistics of tables that are small enough for one task to sort one column.
+
+Callers count their rows first and ask ``fits_column_tasks``. Up to that size, one shuffle of packed arrays is much
+quicker than the several passes by which larger tables are narrowed down.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from scorewarden.kernels.arrays import to_matrix
+
+COLUMN_TASK_ROWS = 4_000_000
+
+Summarize = Callable[[dict[str | None, np.ndarray]], Iterable[tuple]]
+
+
+def fits_column_tasks(n_rows: int) -> bool:
+    return n_rows <= COLUMN_TASK_ROWS
+
+
+def summarize_sorted_columns(
+    rows: DataFrame, group: str, columns: Sequence[str], summarize: Summarize, schema: str
+) -> DataFrame:
+    """Call ``summarize`` for each column with its sorted finite values by ``group``, a text expression.
+
+    The tuples that it gives become rows in ``schema``, after ``column_no``.
+    """
+    result = StructType.fromDDL(f"column_no int, {schema}")
+    arrow_result = to_arrow_schema(result)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups, matrix = batch.column(0).dictionary_encode(null_encoding="encode"), to_matrix(batch.columns[1:])
+            codes = groups.indices.to_numpy()
+            for code, name in enumerate(groups.dictionary):
+                lines = [line[np.isfinite(line)].tobytes() for line in matrix.compress(codes == code, axis=1)]
+                yield pa.record_batch({"name": pa.repeat(name, len(lines)), "column_no": range(len(lines)), "part": lines})
+
+    def unpack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        parts = defaultdict(list)
+        for name, part in zip(table["name"].to_pylist(), table["part"].to_pylist()):
+            parts[name].append(part)
+        values = {name: np.sort(np.frombuffer(b"".join(pieces))) for name, pieces in parts.items() if any(pieces)}
+        found = [dict(zip(arrow_result.names, (key[0].as_py(), *row))) for row in summarize(values)]
+        return pa.Table.from_pylist(found, arrow_result)
+
+    selected = rows.selectExpr(f"{group} AS name", *(f"double({c}) AS c{index}" for index, c in enumerate(columns)))
+    packed = selected.mapInArrow(pack, "name string, column_no bigint, part binary")
+    return packed.groupBy("column_no").applyInArrow(unpack, result)

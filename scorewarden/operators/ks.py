@@ -1,129 +1,135 @@
 """The two-sample Kolmogorov-Smirnov distance between a reference and every batch, for many columns at once.
 
-Sorting every value of every column would shuffle the table many times over. Instead both sides are counted in
+Sorting every value of every column would shuffle a large table many times over. Instead both sides are counted in
 narrow cells cut at the reference's quantiles. The counts give the exact gap between the two distributions at
 every cell border, and a limit for the gap inside each cell. Only cells whose limit exceeds the largest known gap
-can hold the answer, and only their values are sorted.
+can hold the answer, and only their values are sorted. Small tables skip all that and are sorted column by column.
+
+The reference's columns must be finite; in the batches, other values are left out.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.expressions import array_sum, name_at, named
+from scorewarden.functions.expressions import array_sum, finite, name_at, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
+from scorewarden.operators.columns import fits_column_tasks, summarize_sorted_columns
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.ordering import running_totals, with_ranges
-from scorewarden.operators.quantiles import Sketch
+from scorewarden.operators.quantiles import guide_points
 from scorewarden.session import concurrently, materialize
 
-# Every n-th sketched quantile is a cell border. With 8, a cell holds at most 0.9% of the reference.
+# Every n-th guide point is a cell border. With 8, a cell holds less than 1% of the reference.
 ESTIMATE_STRIDE = 8
-EXACT_STRIDE = 2
+EXACT_STRIDE = 1
 SERIES_TERMS = 8
 
 _KEYS = ["batch", "column_no"]
 _CELL = ["column_no", "cell"]
+_OFFSETS = ["n_below", "n_rows", "reference_start"]
 
 
-def estimated_distances(reference: Sketch, values: DataFrame) -> DataFrame:
-    """Per batch and feature of long-form ``values``: both sizes and ``ks_estimate``, within 0.005 of the truth."""
-    cells = _bounded_cells(reference, values, _cell_edges(reference, ESTIMATE_STRIDE))
-    return _per_feature(cells, reference, ks_estimate="(max(gap) + max(gap_limit)) / 2")
-
-
-def exact_distances(reference: Sketch, values: DataFrame) -> DataFrame:
-    """Per batch and feature of long-form ``values``: both sizes, the exact ``ks_stat`` and its ``ks_pvalue``."""
-    edges = _cell_edges(reference, EXACT_STRIDE)
-    contenders = materialize(
-        _bounded_cells(reference, values, edges)
-        .select("*", *named(known_gap="max(gap) OVER (PARTITION BY batch, column_no)"))
-        .where("gap_limit >= known_gap")
-    )
-    inside = _gaps_inside(reference, values, edges, contenders.where("gap_limit > known_gap"))
-    gaps = contenders.select(*_KEYS, "n_rows", "gap").unionByName(inside)
-    return _per_feature(gaps, reference, ks_stat="max(gap)").select("*", *named(ks_pvalue=f"bround({_p_value()}, 4)"))
-
-
-def _per_feature(gaps: DataFrame, reference: Sketch, **distance: str) -> DataFrame:
-    found = gaps.groupBy(*_KEYS).agg(*named(n_rows="max(n_rows)", **distance))
-    described = named(feature=name_at(reference.columns, "column_no"), n_reference=f"{reference.n_rows}L")
-    return found.select("batch", *described, "n_rows", *distance).where("n_reference > 0")
-
-
-def _cell_edges(reference: Sketch, stride: int) -> list[list[float]]:
-    """Each quantile is a cell of its own (the odd cells), so heavy ties never widen a cell."""
-    quantiles = [np.unique(grid[::stride]) for grid in reference.grid]
-    return [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in quantiles]
-
-
-def _reference_cells(reference: Sketch, edges: list[list[float]]) -> DataFrame:
-    return with_column_bin(long_form(reference.rows, [], reference.columns), "cell", edges)
-
-
-def _bounded_cells(reference: Sketch, values: DataFrame, edges: list[list[float]]) -> DataFrame:
-    """For each cell that a batch occupies: the larger ``gap`` at its borders and the ``gap_limit`` inside it."""
-    counts = [np.zeros(len(column_edges) + 2, dtype=np.int64) for column_edges in edges]
-    tallies = _reference_cells(reference, edges).groupBy(*_CELL).count().toArrow()
-    for column_no, cell, count in zip(*tallies.to_pydict().values()):
-        counts[column_no][cell + 1] = count
-    reference_below = per_column([np.cumsum(column).tolist() for column in counts], "array<bigint>")
-    n_reference = max(reference.n_rows, 1)
-
-    # These windows see one row per cell, however large the batch is.
-    upwards = "PARTITION BY batch, column_no ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return (
-        with_column_bin(values, "cell", edges)
-        .groupBy(*_KEYS, "cell")
-        .agg(*named(n="count(*)"))
-        .select(
-            "*",
-            *named(
-                n_below=f"sum(n) OVER ({upwards} CURRENT ROW) - n",
-                n_rows=f"sum(n) OVER ({upwards} UNBOUNDED FOLLOWING)",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                reference_start=f"{reference_below}[cell] / {n_reference}",
-                reference_end=f"{reference_below}[cell + 1] / {n_reference}",
-                batch_start="n_below / n_rows",
-                batch_end="(n_below + n) / n_rows",
-                gap="greatest(abs(batch_start - reference_start), abs(batch_end - reference_end))",
-                gap_limit="IF(cell % 2 = 1, gap, greatest(batch_end - reference_start, reference_end - batch_start))",
-            ),
-        )
-        .select(*_KEYS, "cell", "n_below", "n_rows", "reference_start", "gap", "gap_limit")
-    )
-
-
-def _gaps_inside(reference: Sketch, values: DataFrame, edges: list[list[float]], cells: DataFrame) -> DataFrame:
-    """The gap just below and at every batch value in the given cells; between those it can only be smaller.
+def distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+    """Per batch and ``feature`` with values on both sides: ``n_reference``, ``n_rows``, ``ks_stat`` and ``ks_pvalue``.
 
-    The reference's values are ranked once for all batches. Each batch value sends two probes into that order,
-    one before the equal reference values (``side`` 0) and one after them (``side`` 2).
+    Without ``exact``, a large table is only counted in cells, and ``ks_stat`` may be off by up to 0.005.
     """
-    offsets = ["n_below", "n_rows", "reference_start"]
-    batch_values, reference_values = concurrently(
-        values.sparkSession,
-        lambda: lookup(with_column_bin(values, "cell", edges), cells.select("batch", *_CELL, *offsets), [*_KEYS, "cell"]),
-        lambda: lookup(_reference_cells(reference, edges), cells.select(*_CELL).distinct(), _CELL),
-    )
-    probes = (
-        batch_values.groupBy("batch", *_CELL, *offsets, "value")
-        .count()
-        .selectExpr("batch", *_CELL, *offsets, "value", "stack(2, 0, 0L, 2, count) AS (side, n)")
-    )
-    marks = reference_values.groupBy(*_CELL, "value").agg(*named(side="1", n="count(*)"))
-    order = ["value", "side"]
-    ranged = with_ranges(materialize(probes.unionByName(marks, allowMissingColumns=True)), order)
-    with_reference = running_totals(ranged, _CELL, order, reference="IF(side = 1, n, 0)").where("side != 1")
-    gap = f"abs((n_below + own_through) / n_rows - reference_start - reference_through / {max(reference.n_rows, 1)})"
-    return running_totals(with_reference, ["batch", *_CELL], order, own="n").select(*_KEYS, "n_rows", *named(gap=gap))
+    n_reference, n_rows = concurrently(rows.sparkSession, reference.count, rows.count)
+    if fits_column_tasks(n_reference + n_rows):
+        gaps = _gaps_by_sorting(reference, rows, columns)
+    else:
+        cells = _Cells(reference, rows, columns, n_reference, EXACT_STRIDE if exact else ESTIMATE_STRIDE)
+        gaps = cells.exact_gaps() if exact else cells.estimated_gaps()
+    return gaps.select(
+        "batch",
+        *named(feature=name_at(columns, "column_no"), n_reference=f"{n_reference}L"),
+        "n_rows",
+        *named(ks_stat="gap", ks_pvalue=f"bround({_p_value()}, 4)"),
+    ).where("n_reference > 0")
+
+
+def _gaps_by_sorting(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The largest gap lies just below or at one of the batch's own values."""
+
+    def largest_gaps(batches: dict[str | None, np.ndarray]) -> Iterator[tuple]:
+        baseline = batches.pop(None, None)
+        for batch, own in batches.items() if baseline is not None else ():
+            shares = [[of.searchsorted(own, side) / len(of) for side in ("left", "right")] for of in (own, baseline)]
+            yield batch, len(own), np.abs(np.subtract(*shares)).max()
+
+    pooled = rows.select("batch", *columns).unionByName(reference.select(*columns), allowMissingColumns=True)
+    return summarize_sorted_columns(pooled, "batch", columns, largest_gaps, "batch string, n_rows bigint, gap double")
+
+
+class _Cells:
+    """The values of both sides, placed in the same cells. Each border is a cell of its own (the odd cells), so
+    heavy ties never widen a cell."""
+
+    def __init__(self, reference: DataFrame, rows: DataFrame, columns: Sequence[str], n_reference: int, stride: int):
+        borders = [np.unique(points[::stride]) for points in guide_points(reference, columns, n_reference)]
+        self.edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
+        self.n_reference = max(n_reference, 1)
+        self.reference = with_column_bin(long_form(reference, [], columns), "cell", self.edges)
+        self.batches = with_column_bin(long_form(rows, ["batch"], columns).where(finite("value")), "cell", self.edges)
+
+    def estimated_gaps(self) -> DataFrame:
+        middle = named(n_rows="max(n_rows)", gap="(max(gap) + max(gap_limit)) / 2")
+        return self._bounds().groupBy(*_KEYS).agg(*middle)
+
+    def exact_gaps(self) -> DataFrame:
+        known = named(known_gap="max(gap) OVER (PARTITION BY batch, column_no)")
+        contenders = materialize(self._bounds().select("*", *known).where("gap_limit >= known_gap"))
+        inside = self._gaps_inside(contenders.where("gap_limit > known_gap"))
+        gaps = contenders.select(*_KEYS, "n_rows", "gap").unionByName(inside)
+        return gaps.groupBy(*_KEYS).agg(*named(n_rows="max(n_rows)", gap="max(gap)"))
+
+    def _bounds(self) -> DataFrame:
+        """For each cell that a batch occupies: the larger ``gap`` at its borders and the ``gap_limit`` inside it."""
+        counts = [np.zeros(len(edges) + 2, dtype=np.int64) for edges in self.edges]
+        for column_no, cell, count in zip(*self.reference.groupBy(*_CELL).count().toArrow().to_pydict().values()):
+            counts[column_no][cell + 1] = count
+        reference_below = per_column([np.cumsum(column).tolist() for column in counts], "array<bigint>")
+
+        # These windows see one row per cell, however large the batch is.
+        upwards = "PARTITION BY batch, column_no ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        totals = named(
+            n_below=f"sum(n) OVER ({upwards} CURRENT ROW) - n", n_rows=f"sum(n) OVER ({upwards} UNBOUNDED FOLLOWING)"
+        )
+        gaps = named(
+            reference_start=f"{reference_below}[cell] / {self.n_reference}",
+            reference_end=f"{reference_below}[cell + 1] / {self.n_reference}",
+            batch_start="n_below / n_rows",
+            batch_end="(n_below + n) / n_rows",
+            gap="greatest(abs(batch_start - reference_start), abs(batch_end - reference_end))",
+            gap_limit="IF(cell % 2 = 1, gap, greatest(batch_end - reference_start, reference_end - batch_start))",
+        )
+        tallies = self.batches.groupBy(*_KEYS, "cell").agg(*named(n="count(*)"))
+        return tallies.select("*", *totals).select("*", *gaps).select(*_KEYS, "cell", *_OFFSETS, "gap", "gap_limit")
+
+    def _gaps_inside(self, cells: DataFrame) -> DataFrame:
+        """The gap just below and at every batch value in the given cells.
+
+        The reference's values are ranked once for all batches. Each batch value sends two probes into that order,
+        one before the equal reference values (``side`` 0) and one after them (``side`` 2).
+        """
+        batch_values, reference_values = concurrently(
+            cells.sparkSession,
+            partial(lookup, self.batches, cells.select("batch", *_CELL, *_OFFSETS), ["batch", *_CELL]),
+            partial(lookup, self.reference, cells.select(*_CELL).distinct(), _CELL),
+        )
+        place = ["batch", *_CELL, *_OFFSETS, "value"]
+        probes = batch_values.groupBy(*place).count().selectExpr(*place, "stack(2, 0, 0L, 2, count) AS (side, n)")
+        marks = reference_values.groupBy(*_CELL, "value").agg(*named(side="1", n="count(*)"))
+        order = ["value", "side"]
+        ranged = with_ranges(materialize(probes.unionByName(marks, allowMissingColumns=True)), order)
+        with_reference = running_totals(ranged, _CELL, order, reference="IF(side = 1, n, 0)").where("side != 1")
+        gap = named(gap=f"abs((n_below + own_through) / n_rows - reference_start - reference_through / {self.n_reference})")
+        return running_totals(with_reference, ["batch", *_CELL], order, own="n").select(*_KEYS, "n_rows", *gap)
 
 
 def _p_value() -> str:

@@ -20,7 +20,7 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import with_bin
 
 RANGE = "_range"
-MIN_RANGE_ROWS = 64
+MIN_RANGE_ROWS = 50_000
 TARGET_RANGE_ROWS = 1_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
@@ -39,17 +39,20 @@ def with_cut_count(df: DataFrame, name: str, order: Sequence[str], cuts: Sequenc
 
 
 def with_ranges(df: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Add the column ``RANGE``, which never falls along ``order``. Rows that tie in ``order`` share a range."""
+    """Add the column ``RANGE``, which never falls along ``order``. Rows that tie in ``order`` share a range.
+
+    Rows too few for two ranges come back without the column.
+    """
     n_rows = df.count() if n_rows is None else n_rows
     wanted = max(4 * df.sparkSession.sparkContext.defaultParallelism, n_rows // TARGET_RANGE_ROWS)
     n_ranges = min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES)
-    cuts = []
-    if n_ranges > 1:
-        sample_size = n_ranges * SAMPLES_PER_RANGE
-        sample = df.select(*named(key=sort_key(order))).sample(min(1.0, sample_size / n_rows), seed=0)
-        keys = sample.orderBy("key").limit(2 * sample_size).selectExpr(json_text("key")).collect()
-        cuts = [row[0] for row in keys[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
-    return with_cut_count(df, RANGE, order, cuts)
+    if n_ranges < 2:
+        return df
+    sample_size = n_ranges * SAMPLES_PER_RANGE
+    sample = df.select(*named(key=sort_key(order))).sample(min(1.0, sample_size / n_rows), seed=0)
+    keys = [row[0] for row in sample.orderBy("key").limit(2 * sample_size).selectExpr(json_text("key")).collect()]
+    stride = max(1, len(keys) // n_ranges)
+    return with_cut_count(df, RANGE, order, keys[stride::stride])
 
 
 def running_totals(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **weights: str) -> DataFrame:
@@ -58,10 +61,12 @@ def running_totals(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``ranged`` comes from ``with_ranges``. Rows that tie in ``order`` are summed in no particular order, so
     aggregate ties first or end the order with a unique column.
     """
+    if RANGE not in ranged.columns:
+        return ranged.select("*", *named(**_windowed_sums(keys, order, weights)))
     parts = [*keys, RANGE]
-    frame = f"PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     sums = ranged.groupBy(*parts).agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
-    inside = ranged.select("*", *named(**{f"_{name}_inside": f"sum({w}) OVER ({frame})" for name, w in weights.items()}))
+    windowed = _windowed_sums(parts, order, weights)
+    inside = ranged.select("*", *named(**{f"_{name}_inside": windowed[f"{name}_through"] for name in weights}))
     placed = _join_offsets(inside, sums, keys, weights) if keys else _inline_offsets(inside, sums, weights)
     through = {f"{name}_through": f"_{name}_before + _{name}_inside" for name in weights}
     return placed.select(*ranged.columns, *named(**through), *(f"{name}_total" for name in weights))
@@ -73,11 +78,19 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows:
     return totals.drop(RANGE).withColumnsRenamed({"rows_through": "rank", "rows_total": "group_size"})
 
 
+def _windowed_sums(keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str]) -> dict[str, str]:
+    """The running totals as plain windows, for groups of a bounded size."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    window = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ends = {"through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
+    return {f"{name}_{kind}": f"sum({weights[name]}) OVER ({window} {ends[kind]})" for kind in ends for name in weights}
+
+
 def _join_offsets(rows: DataFrame, sums: DataFrame, keys: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """A group has one row of ``sums`` per range, so these windows are bounded by the number of ranges."""
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY {RANGE} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    before = {f"_{name}_before": f"sum({name}) OVER ({group} CURRENT ROW) - {name}" for name in weights}
-    totals = {f"{name}_total": f"sum({name}) OVER ({group} UNBOUNDED FOLLOWING)" for name in weights}
+    """A group has one row of ``sums`` per range, so windows over them are bounded by the number of ranges."""
+    windowed = _windowed_sums(keys, [RANGE], {name: name for name in weights})
+    before = {f"_{name}_before": f"{windowed[f'{name}_through']} - {name}" for name in weights}
+    totals = {f"{name}_total": windowed[f"{name}_total"] for name in weights}
     return rows.join(sums.select(*keys, RANGE, *named(**before, **totals)), [*keys, RANGE])
 
 

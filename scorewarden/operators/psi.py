@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.config import Drift
 from scorewarden.functions.expressions import array_sum, double, name_at, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.quantiles import SKETCH_STEPS, Sketch, exact_column_quantiles, sketch
+from scorewarden.operators.quantiles import exact_column_quantiles
 from scorewarden.session import collect_bounded, local_frame
 
 N_BINS = 10
@@ -60,33 +60,22 @@ class Bins:
 
 def fit_bins(reference: DataFrame, columns: Sequence[str]) -> Bins:
     """Bins at the exact deciles of a reference whose ``columns`` are finite."""
-    return exact_bins(sketch(reference, columns))
-
-
-def exact_bins(reference: Sketch) -> Bins:
-    """``fit_bins`` for a reference that has been sketched already."""
-    edges, counts = [[] for _ in reference.columns], [[0] for _ in reference.columns]
-    if reference.n_rows:
-        for index, deciles in enumerate(exact_column_quantiles(reference, N_BINS)):
+    edges, counts = [[] for _ in columns], [[0] for _ in columns]
+    if n_rows := reference.count():
+        for index, deciles in enumerate(exact_column_quantiles(reference, columns, N_BINS, n_rows)):
             inner = sorted(set(deciles))[1:-1]
             edges[index] = [decile.value for decile in inner]
-            below = [0, *(decile.n_below for decile in inner), reference.n_rows]
+            below = [0, *(decile.n_below for decile in inner), n_rows]
             counts[index] = [upper - lower for lower, upper in pairwise(below)]
-    return Bins(reference.columns, edges, counts)
-
-
-def sketched_deciles(reference: Sketch) -> list[list[float]]:
-    """Per column: the exact minimum, nine approximate deciles and the exact maximum."""
-    return reference.grid[:, :: SKETCH_STEPS // N_BINS].tolist()
+    return Bins(tuple(columns), edges, counts)
 
 
-def approximate_bins(reference: Sketch) -> Bins:
-    """Bins at the sketched deciles, with exact counts. No value of the reference is shuffled or sorted."""
-    edges = [sorted(set(deciles))[1:-1] for deciles in sketched_deciles(reference)]
-    counts = [[0] for _ in edges]
-    for row in count_bins(long_form(reference.rows, [], reference.columns), [], edges).collect():
+def bins_at(reference: DataFrame, columns: Sequence[str], deciles: Sequence[Sequence[float]]) -> Bins:
+    """Bins at given deciles, such as sketched ones, with exact counts. No value of the reference is shuffled."""
+    edges, counts = [sorted(set(points))[1:-1] for points in deciles], [[0] for _ in columns]
+    for row in count_bins(long_form(reference, [], columns), [], edges).collect():
         counts[row.column_no] = row.counts[: len(edges[row.column_no]) + 1]
-    return Bins(reference.columns, edges, counts)
+    return Bins(tuple(columns), edges, counts)
 
 
 def count_bins(values: DataFrame, keys: Sequence[str], edges: Sequence[Sequence[float]], **extra: str) -> DataFrame:

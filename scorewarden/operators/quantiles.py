@@ -1,10 +1,9 @@
-"""Quantiles: sketched with a bounded rank error, and exact without gathering a group in one task."""
+"""Quantiles: sketched with a bounded rank error, and exact without gathering a large group in one task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -13,24 +12,17 @@ from pyspark.sql import DataFrame, Row
 
 from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
+from scorewarden.operators.columns import fits_column_tasks, summarize_sorted_columns
 from scorewarden.operators.ordering import running_totals, with_ranges
 from scorewarden.session import materialize
 
 SKETCH_ACCURACY = 2000
-SKETCH_STEPS = 1000
+GUIDE_STEPS = 1000
+GUIDE_ROWS = 2_000_000
+GUIDE_SIGMAS = 5
 MEDIAN = Fraction(1, 2)
 
 
-@dataclass(frozen=True)
-class Sketch:
-    """Approximate quantiles 0, 1/SKETCH_STEPS, ..., 1 of some finite columns; ``grid`` has one line per column."""
-
-    rows: DataFrame
-    columns: tuple[str, ...]
-    n_rows: int
-    grid: np.ndarray
-
-
 class Quantile(NamedTuple):
     value: float
     n_below: int
@@ -38,19 +30,23 @@ class Quantile(NamedTuple):
 
 def sketched_quantiles(value: str, fractions: Iterable[float]) -> str:
     """The aggregate for an array of observed values, each within 1/SKETCH_ACCURACY of its rank."""
-    return f"percentile_approx({value}, array({', '.join(f'{q!r}D' for q in fractions)}), {SKETCH_ACCURACY})"
+    return f"percentile_approx({value}, {constant(list(fractions), 'array<double>')}, {SKETCH_ACCURACY})"
 
 
-def sketch(rows: DataFrame, columns: Sequence[str]) -> Sketch:
-    """Sketch all columns in one pass. Without rows the grid is all zeros."""
-    steps = (step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+def sketch_columns(rows: DataFrame, columns: Sequence[str], parts: int) -> np.ndarray:
+    """The approximate quantiles 0, 1/parts, ..., 1 of finite columns, one line per column; zeros without rows."""
     # Each task contributes one partial sketch per column, so their number is tied to the cluster and not the data.
     values = long_form(rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism), [], columns)
-    found = values.groupBy("column_no").agg(*named(n_rows="count(*)", grid=sketched_quantiles("value", steps))).collect()
-    grid = np.zeros((len(columns), SKETCH_STEPS + 1))
-    for row in found:
-        grid[row.column_no] = row.grid
-    return Sketch(rows, tuple(columns), found[0].n_rows if found else 0, grid + 0.0)
+    quantiles = named(quantiles=sketched_quantiles("value", (part / parts for part in range(parts + 1))))
+    grid = np.zeros((len(columns), parts + 1))
+    for row in values.groupBy("column_no").agg(*quantiles).collect():
+        grid[row.column_no] += row.quantiles
+    return grid
+
+
+def guide_points(rows: DataFrame, columns: Sequence[str], n_rows: int) -> np.ndarray:
+    """``GUIDE_STEPS`` quantiles of a large sample. They only tell an exact pass over all rows where to look."""
+    return sketch_columns(rows.sample(min(1.0, GUIDE_ROWS / max(n_rows, 1)), seed=0), columns, GUIDE_STEPS)
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -71,33 +67,58 @@ def exact_quantile(fraction: Fraction) -> str:
     return f"{lower} + ({upper} - {lower}) * (max({scaled} % {denominator}) / {denominator})"
 
 
-def exact_column_quantiles(sketched: Sketch, parts: int) -> list[list[Quantile]]:
-    """The exact quantiles 0, 1/parts, ..., 1 of each sketched column, which must have rows.
-
-    The sketch brackets every quantile. Only values inside a bracket keep their identity; all values between two
-    brackets are merged into one on the map side, so that a few percent of the table are shuffled and sorted.
-    """
-    borders = _bracket_borders(sketched, parts)
-    zoned = with_column_bin(long_form(sketched.rows, [], sketched.columns), "zone", borders)
-    merged = f"IF(zone % 2 = 1, value, {per_column(borders, 'array<double>')}[zone - 1])"
-    positions = [Fraction(part * (sketched.n_rows - 1), parts) for part in range(parts + 1)]
-    neighbours = sorted({rounded(position) for position in positions for rounded in (math.floor, math.ceil)})
-    is_neighbour = f"exists({constant(neighbours, 'array<bigint>')}, p -> p >= n_through - n AND p < n_through)"
-    found = ranked_values(value_counts(zoned, ["column_no"], merged), ["column_no"]).where(is_neighbour).collect()
-    by_column = [[] for _ in sketched.columns]
+def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, n_rows: int) -> list[list[Quantile]]:
+    """The exact quantiles 0, 1/parts, ..., 1 of each finite column of ``n_rows`` rows, which must be one or more."""
+    positions = [Fraction(part * (n_rows - 1), parts) for part in range(parts + 1)]
+    places = sorted({rounded(position) for position in positions for rounded in (math.floor, math.ceil)})
+    if fits_column_tasks(n_rows):
+        found = _select_by_sorting(rows, columns, places)
+    else:
+        found = _select_by_bracketing(rows, columns, places, n_rows)
+    by_column = [[] for _ in columns]
     for row in sorted(found, key=lambda row: row.n_through):
         by_column[row.column_no].append(row)
     return [[_interpolate(values, position) for position in positions] for values in by_column]
 
 
-def _bracket_borders(sketched: Sketch, parts: int) -> list[list[float]]:
-    """Per column, the start and the exclusive end of each bracket in turn. Overlapping brackets touch instead."""
-    slack = 1 / SKETCH_ACCURACY + 2 / sketched.n_rows
-    centres = np.arange(parts + 1) / parts
-    first = np.floor((centres - slack) * SKETCH_STEPS).clip(0, SKETCH_STEPS).astype(int)
-    last = np.ceil((centres + slack) * SKETCH_STEPS).clip(0, SKETCH_STEPS).astype(int)
-    borders = np.stack([sketched.grid[:, first], np.nextafter(sketched.grid[:, last], np.inf)], axis=2)
-    return np.maximum.accumulate(borders.reshape(len(sketched.columns), -1), axis=1).tolist()
+def _select_by_sorting(rows: DataFrame, columns: Sequence[str], places: list[int]) -> list[Row]:
+    """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``."""
+
+    def select(groups: dict[str, np.ndarray]) -> Iterable[tuple]:
+        (values,) = groups.values()
+        below, through = (values.searchsorted(values[places], side) for side in ("left", "right"))
+        return zip(values[places] + 0.0, through - below, through)
+
+    return summarize_sorted_columns(rows, "''", columns, select, "value double, n bigint, n_through bigint").collect()
+
+
+def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
+    """The same for a table of any size, shuffling a few percent of it.
+
+    Guide points bracket every place. Only values inside a bracket keep their identity; those between two brackets
+    are merged into one stand-in on the map side. Should a place land on a stand-in, the brackets are widened.
+    """
+    guide = guide_points(rows, columns, n_rows)
+    slack = 1 / SKETCH_ACCURACY + GUIDE_SIGMAS / (2 * math.sqrt(GUIDE_ROWS))
+    is_wanted = f"exists({constant(places, 'array<bigint>')}, place -> place >= n_through - n AND place < n_through)"
+    while True:
+        borders = _bracket_borders(guide, np.array(places) / n_rows, slack)
+        zoned = with_column_bin(long_form(rows, [], columns), "zone", borders)
+        merged = f"IF(zone % 2 = 1, value, {per_column(borders, 'array<double>')}[zone - 1])"
+        counts = value_counts(zoned, ["column_no", "zone"], merged)
+        found = ranked_values(counts, ["column_no"]).where(is_wanted).collect()
+        if all(row.zone % 2 for row in found):
+            return found
+        slack *= 4
+
+
+def _bracket_borders(guide: np.ndarray, centres: np.ndarray, slack: float) -> list[list[float]]:
+    """Per column, the start and the exclusive end of each bracket in turn; the outer two brackets are open."""
+    steps = np.column_stack([np.floor((centres - slack) * GUIDE_STEPS), np.ceil((centres + slack) * GUIDE_STEPS)])
+    borders = guide[:, np.unique(steps.clip(0, GUIDE_STEPS).astype(int), axis=0).ravel()[:-1]]
+    borders[:, 1::2] = np.nextafter(borders[:, 1::2], np.inf)
+    borders[:, 0] = -np.inf
+    return np.maximum.accumulate(borders, axis=1).tolist()
 
 
 def _interpolate(values: Sequence[Row], position: Fraction) -> Quantile:

@@ -25,6 +25,7 @@ from scorewarden.operators.binning import long_form
 from scorewarden.schema import DEVELOPMENT_SLICES, HISTORY_COLUMNS, LABEL, NON_NEGATIVE, VALUE_COLUMNS
 
 MAX_FRAUD_RATE = 0.05
+FRAUD_RATE_IN_RANGE = holds(f"fraud_rate > 0 AND fraud_rate <= {MAX_FRAUD_RATE}D")
 RANGE_COLUMNS = (*NON_NEGATIVE, LABEL)
 DATASETS = ("raw", *DEVELOPMENT_SLICES)
 
@@ -108,7 +109,7 @@ def check_datasets(sliced: DataFrame, stored: DataFrame) -> DataFrame:
             non_negative_time_and_amount="n_negative = 0",
             binary_target="n_not_binary = 0",
             both_target_classes="n_classes = 2",
-            fraud_rate_in_range=holds(f"fraud_rate > 0 AND fraud_rate <= {MAX_FRAUD_RATE}D"),
+            fraud_rate_in_range=FRAUD_RATE_IN_RANGE,
         ),
     )
 

@@ -13,8 +13,8 @@ from scorewarden.operators.decisions import SUMMARY_KEY, current_summaries
 from scorewarden.operators.feeds import data_lines, typed_rows
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.labels import final_labels
-from scorewarden.session import concurrently, materialize
-from scorewarden.sources.files import number_lines, stored_digests, text_lines
+from scorewarden.session import concurrently, local_frame, materialize
+from scorewarden.sources.files import narrow_to, number_lines, stored_digests, text_lines
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
@@ -73,26 +73,29 @@ def feed_tables(out: Location) -> tuple[Table, Table]:
 def load_files(listed: DataFrame, folder: Location, out: Location) -> None:
     """Load each listed file that isn't loaded yet, whole or not at all; the ledger records why not.
 
-    A file is hashed before and after its lines are read, so one that changes meanwhile is refused.
+    A file is hashed before and after its lines are read, so one that changes meanwhile is refused. Loaded files
+    aren't opened again, and an unreadable one is parsed again only once its bytes have changed.
     """
     target, ledger = feed_tables(out)
-    due = listed.select("file_id", "expected_sha256")
-    if ledger.exists():
-        due = due.join(ledger.read().where("status = 'loaded'"), "file_id", "left_anti")
-    digests = stored_digests(folder)
-    obstacles = {"missing": "digest IS NULL", "mismatch": "digest != expected_sha256"}
-    files = materialize(due.join(digests, "file_id", "left").select("*", *named(refusal=first_where(obstacles))))
-
-    verified = files.where("refusal IS NULL").select("file_id")
-    lines = number_lines(text_lines(out.spark.read, folder), only=verified)
-    rows = materialize(typed_rows(data_lines(lines), "file_id", "line_no", "malformed"))
-    faults = {"changed": fails("digest = digest_after"), "unreadable": "has_malformed"}
-    statuses = materialize(
-        files.join(stored_digests(folder).withColumnRenamed("digest", "digest_after"), "file_id", "left")
-        .join(rows.groupBy("file_id").agg(*named(has_malformed="any(malformed)")), "file_id", "left")
-        .select("file_id", "digest", *named(status=f"coalesce(refusal, {first_where(faults, 'loaded')})"))
-    )
-    loaded = statuses.where("status = 'loaded'").select("file_id", "digest")
-    # A stop between these two writes is harmless: the next load replaces the file's rows.
-    target.upsert(lookup(rows.drop("malformed"), loaded, ["file_id"]))
-    ledger.upsert(statuses)
+    known = ledger.read() if ledger.exists() else local_frame(out.spark, [], "file_id bigint, digest string, status string")
+    due = listed.join(known.withColumnRenamed("digest", "known_digest"), "file_id", "left").where(fails("status = 'loaded'"))
+    digests = stored_digests(folder, narrow_to(due))
+    obstacles = {
+        "missing": "digest IS NULL",
+        "mismatch": "digest != expected_sha256",
+        "unreadable": "status = 'unreadable' AND digest = known_digest",
+    }
+    files = materialize(due.join(digests, "file_id", "left").select("file_id", "digest", *named(status=first_where(obstacles))))
+    verified = files.where("status IS NULL").select("file_id")
+    if not (target.exists() and verified.isEmpty()):
+        lines = number_lines(text_lines(out.spark.read, folder).where(narrow_to(verified)), only=verified)
+        rows = materialize(typed_rows(data_lines(lines), "file_id", "line_no", "malformed"))
+        faults = {"changed": fails("digest = digest_after"), "unreadable": "has_malformed"}
+        files = materialize(
+            files.join(digests.withColumnRenamed("digest", "digest_after"), "file_id", "left")
+            .join(rows.groupBy("file_id").agg(*named(has_malformed="any(malformed)")), "file_id", "left")
+            .select("file_id", "digest", *named(status=f"coalesce(status, {first_where(faults, 'loaded')})"))
+        )
+        # A stop between this write and the ledger's is harmless: the next load replaces the file's rows.
+        target.upsert(lookup(rows.drop("malformed"), files.where("status = 'loaded'").drop("status"), ["file_id"]))
+    ledger.upsert(files)

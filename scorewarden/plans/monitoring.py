@@ -12,9 +12,7 @@ from scorewarden.functions.documents import sorted_struct
 from scorewarden.functions.expressions import double, named, one_of, text
 from scorewarden.models.store import OperatingPoint
 from scorewarden.operators import ks, psi
-from scorewarden.operators.binning import long_form
 from scorewarden.operators.labels import OUTCOME_METRICS, outcomes_once_labelled
-from scorewarden.operators.quantiles import sketch
 from scorewarden.operators.reconciliation import MAX_BATCHES, check_predictions
 from scorewarden.operators.validation import check_batches
 from scorewarden.schema import FEATURES, STAMPS
@@ -70,12 +68,10 @@ def feature_evidence(reference: DataFrame, rows: DataFrame, drift: Drift) -> Dat
 
     Only the PSI flags. At production sizes the KS test calls even negligible differences significant.
     """
-    sketched = sketch(reference, FEATURES)
-    rows = rows if sketched.n_rows else rows.limit(0)
     flags, distances = concurrently(
         rows.sparkSession,
-        lambda: materialize(psi.feature_drift(rows, ["batch"], psi.exact_bins(sketched), drift)),
-        lambda: ks.exact_distances(sketched, long_form(rows, ["batch"], FEATURES)),
+        lambda: materialize(psi.feature_drift(rows, ["batch"], feature_bins(reference, drift), drift)),
+        lambda: materialize(ks.distances(reference, rows, FEATURES)),
     )
     return flags.join(distances.select("batch", "feature", "ks_stat", "ks_pvalue"), ["batch", "feature"])
 

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from scorewarden.config import Parameters, fingerprint
-from scorewarden.errors import ContractError, UnfitDataError
+from scorewarden.errors import ContractError, ScorewardenError, UnfitDataError
 from scorewarden.functions.expressions import double, named, text
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.functions.payments import CALIBRATION, HELD_OUT, PRODUCTION
@@ -102,7 +102,7 @@ class Workflow:
     def run_stage(self, name: str) -> None:
         """Run one stage on the stored outputs of the earlier ones, and record it."""
         if name not in self.stages:
-            raise ValueError(f"no stage is called {name!r}; choose from {', '.join(self.stages)}")
+            raise ScorewardenError(f"no stage is called {name!r}; choose from {', '.join(self.stages)}")
         self.stages[name].action()
         self._record_file(name).write_json(self._record(self.stages[name]))
 

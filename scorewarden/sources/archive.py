@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorewarden.functions.documents import is_well_formed, parse_document
 from scorewarden.functions.expressions import named, text
+from scorewarden.sources.storage import Location
 
 DETAIL_PREFIX = "drift/"
 VIEW_ROLES = {"metrics_default": "comparison_default_threshold", "metrics_operating": "primary_operating_point"}
@@ -86,6 +87,14 @@ DOCUMENT_TYPES = {
 READABLE = is_well_formed("body")
 
 
+def read_run_folder(folder: Location, run_id: int = 0) -> DataFrame:
+    """The documents that a workflow has written to ``folder``, as archive rows."""
+    files = folder.spark.read.text([f"{folder}/*.json", f"{folder}/{DETAIL_PREFIX}*.json"], wholetext=True)
+    prefix = f"IF(endswith(_metadata.file_path, '/{DETAIL_PREFIX}' || _metadata.file_name), '{DETAIL_PREFIX}', '')"
+    name = f"{prefix} || substring_index(_metadata.file_name, '.json', 1)"
+    return files.select(*named(run_id=f"{run_id}L", doc_name=name, body="value"))
+
+
 def run_documents(evidence: DataFrame, *names: str) -> DataFrame:
     """One row per run: a typed column for each named document, and the names of those not readable in ``unreadable``.
 

@@ -1,4 +1,4 @@
-"""Delivered files in a folder. Each lies in a subfolder ``file_id=<id>``, because file names may repeat."""
+"""Comma-separated files in folders. A delivered file lies in a subfolder ``file_id=<id>``, as names may repeat."""
 
 from __future__ import annotations
 
@@ -8,23 +8,30 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from scorewarden.functions.expressions import named
 from scorewarden.operators.joins import lookup
-from scorewarden.session import materialize
+from scorewarden.operators.validation import conform_history
+from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
+from scorewarden.session import local_frame, materialize
 from scorewarden.sources.storage import Location
 
 WHOLE_FILE_BYTES = 64 << 20
 READ_BYTES = 8 << 20
+MAX_NAMED_FILES = 50_000
+LINE_BITS = 40
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
 
 
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
     """Add files to the folder, byte for byte, from their lines. Each appears there whole."""
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
+    # Writing many small files takes time that their bytes don't show, so the number of tasks isn't left to Spark.
+    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
+    in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
     in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
 
 
@@ -48,11 +55,37 @@ def number_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
         .agg(*named(n_lines="count(*)", first_serial="min(serial)"))
         .select("file_id", "block", *named(shift=f"{lines_before} - first_serial"))
     )
-    return lookup(read, blocks, ["file_id", "block"]).select("file_id", *named(line_no="serial + shift"), "line_text")
+    numbered = lookup(read, blocks, ["file_id", "block"]).select("*", *named(line_no="serial + shift"))
+    return numbered.drop("block", "serial", "shift")
 
 
-def stored_digests(folder: Location) -> DataFrame:
-    """The SHA-256 ``digest`` of the bytes of each file in the folder. Large files are streamed, never held whole."""
+def read_history_files(location: Location) -> DataFrame:
+    """A history table from files with the canonical header. ``txn_id`` rises with the file name and the line.
+
+    A cell that isn't a number becomes null, which validation then reports. Another header is an error.
+    """
+    schema = ", ".join(f"{name} double" for name in FILE_HEADER)
+    cells = location.spark.read.csv(location.uri, schema, header=True, enforceSchema=False)
+    files = local_frame(location.spark, enumerate(sorted(cells.inputFiles())), "file_id bigint, uri string")
+    # Spark spells a file's URI in two ways; the part after the last slash is the same in both.
+    name = named(file_name="substring_index(uri, '/', -1)")
+    rows = cells.select("*", *named(uri="_metadata.file_path", block="_metadata.file_block_start")).select("*", *name)
+    numbered = number_lines(rows.join(F.broadcast(files.select("file_id", *name)), "file_name").drop("uri", "file_name"))
+    txn_id = f"shiftleft(file_id, {LINE_BITS}) + line_no"
+    return conform_history(numbered.select(*named(txn_id=txn_id, **dict(zip(VALUE_COLUMNS, FILE_HEADER)))))
+
+
+def narrow_to(files: DataFrame) -> str:
+    """A condition on ``file_id`` that all these files meet, by which a scan leaves other files unopened."""
+    ids = [str(file.file_id) for file in files.select("file_id").take(MAX_NAMED_FILES + 1)]
+    return f"file_id IN ({', '.join(ids) or 'NULL'})" if len(ids) <= MAX_NAMED_FILES else "true"
+
+
+def stored_digests(folder: Location, condition: str = "true") -> DataFrame:
+    """The SHA-256 ``digest`` of each file's bytes, as they are when the result is computed.
+
+    Large files are streamed, never held whole.
+    """
 
     def stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
@@ -63,7 +96,7 @@ def stored_digests(folder: Location) -> DataFrame:
                     digest.update(content)
             yield pa.record_batch({"file_id": [file["file_id"]], "digest": [digest.hexdigest()]})
 
-    files = folder.spark.read.format("binaryFile").schema(_BINARY_SCHEMA).load(folder.uri)
+    files = folder.spark.read.load(folder.uri, "binaryFile", _BINARY_SCHEMA, ignoreMissingFiles=True).where(condition)
     small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
     large = files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("file_id", *named(uri="_metadata.file_path"))
     return small.unionByName(large.mapInArrow(stream_digests, "file_id bigint, digest string"))

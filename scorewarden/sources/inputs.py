@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.functions.expressions import all_of
@@ -15,16 +17,11 @@ MIN_TASK_BYTES = 256 << 10
 
 
 class Inputs:
-    """Reads ``<data_dir>/<table>.parquet``, which may be one file or a folder of files.
-
-    With ``spread``, a table too small to give every core a row group is redistributed first. That pays off for
-    jobs that do much work per row; larger tables are never shuffled for it.
-    """
+    """Reads ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, spread: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = Location(spark, data_dir)
-        self.spread = spread
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
@@ -32,9 +29,7 @@ class Inputs:
     def table(self, name: str, *conditions: str) -> DataFrame:
         """The rows that meet all conditions, read with the table's declared schema."""
         rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).uri)
-        if conditions:
-            rows = rows.where(all_of(conditions))
-        return self._over_all_cores(rows, name) if self.spread else rows
+        return rows.where(all_of(conditions)) if conditions else rows
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns and types that it really has, for checks of the schema itself."""
@@ -52,10 +47,14 @@ class Inputs:
         """Logged predictions that have a finite score."""
         return self.table("predictions", *conditions, SCORED)
 
-    def _over_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Redistribute rows whose files are few and hardly more than one row group in all.
+
+        That pays off before much work per row. Larger tables are returned as they are, without a shuffle.
+        """
+        cores, files = self.spark.sparkContext.defaultParallelism, rows.inputFiles()
+        if len(files) >= cores:
             return rows
-        size = self.location(name).size()
+        size = sum(Location(self.spark, unquote(file)).size() for file in files)
         tasks = min(cores, size // MIN_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+        return rows.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else rows

@@ -1,0 +1,36 @@
+"""Every job that has a statement in SQL returns exactly that."""
+
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from scorewarden.jobs import JOBS
+from tests.rough_data import write_rough_tables
+from tests.support import assert_same_rows, data_folder, sql_rows
+
+
+def statement_of(name):
+    module = f"{JOBS[name].run.__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+STATED = [name for name in JOBS if statement_of(name)]
+
+
+@pytest.fixture(scope="module")
+def rough_data(tmp_path_factory):
+    return write_rough_tables(tmp_path_factory.mktemp("rough"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_delivered_tables(spark, name):
+    data = data_folder("sf0.001")
+    assert_same_rows(JOBS[name].run(spark, data), sql_rows(statement_of(name), data))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_skewed_dirty_tables_taken_for_large(spark, as_if_large, rough_data, name):
+    expected = sql_rows(statement_of(name), rough_data)
+    assert expected
+    assert_same_rows(JOBS[name].run(spark, rough_data), expected)
