@@ -168,6 +168,8 @@ def fingerprint(settings: Any) -> str:
 
 
 def _require_known(section: Any, names: Mapping[str, Any]) -> None:
+    if not isinstance(names, Mapping):
+        raise ValueError(f"{names!r} is no section of settings")
     unknown = set(names) - {field.name for field in fields(section)}
     if unknown:
         raise ValueError(f"unknown parameter: {', '.join(sorted(unknown))}")

@@ -19,7 +19,6 @@ from scorewarden.functions.expressions import (
 )
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.functions.payments import SCORED
-from scorewarden.operators.joins import lookup
 from scorewarden.schema import STAMPS
 from scorewarden.session import collect_bounded, local_frame
 

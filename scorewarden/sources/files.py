@@ -24,7 +24,8 @@ READ_BYTES = 8 << 20
 MAX_NAMED_FILES = 50_000
 LINE_BITS = 40
 
-_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
+# Taken from the path instead of by partition discovery, which fails on a folder that is still empty.
+_FILE_ID = "try_cast(regexp_extract(_metadata.file_path, '/file_id=([^/]+)/[^/]+$') AS bigint)"
 
 
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
@@ -37,8 +38,8 @@ def lay_out_files(lines: DataFrame, folder: Location) -> None:
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
     """The folder's lines in reading order, as a table or a stream. A large file is read in blocks by many tasks."""
-    lines = reader.schema("value string, file_id bigint").text(folder.uri, lineSep="\n")
-    return lines.select("file_id", *named(block="_metadata.file_block_start", line_text="value"))
+    lines = reader.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(*named(file_id=_FILE_ID, block="_metadata.file_block_start", line_text="value"))
 
 
 def number_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -96,7 +97,9 @@ def stored_digests(folder: Location, condition: str = "true") -> DataFrame:
                     digest.update(content)
             yield pa.record_batch({"file_id": [file["file_id"]], "digest": [digest.hexdigest()]})
 
-    files = folder.spark.read.load(folder.uri, "binaryFile", _BINARY_SCHEMA, ignoreMissingFiles=True).where(condition)
-    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
-    large = files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("file_id", *named(uri="_metadata.file_path"))
+    files = folder.spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    facts = named(file_id=_FILE_ID, uri="_metadata.file_path", size="_metadata.file_size")
+    files = files.select("content", *facts).where(condition)
+    small = files.where(f"size <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
+    large = files.where(f"size > {WHOLE_FILE_BYTES}").select("file_id", "uri")
     return small.unionByName(large.mapInArrow(stream_digests, "file_id bigint, digest string"))

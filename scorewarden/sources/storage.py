@@ -41,6 +41,12 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def as_folder(self) -> Location:
+        """Create the folder if it isn't there yet."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         system, path = self._resolve()

@@ -100,7 +100,7 @@ class StreamJob(ABC):
         rows.write.mode("append").parquet((self.inbox / table).uri)
 
     def source(self, table: str) -> DataFrame:
-        return self.reader().schema(TABLE_SCHEMAS[table]).parquet((self.inbox / table).uri)
+        return self.reader().schema(TABLE_SCHEMAS[table]).parquet((self.inbox / table).as_folder().uri)
 
     def reader(self) -> DataStreamReader:
         """Works off a backlog in micro-batches of limited size, so that a stop costs only the one under way."""

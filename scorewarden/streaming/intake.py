@@ -13,7 +13,7 @@ from scorewarden.operators.feeds import ACCEPTABLE, data_lines, typed_rows
 from scorewarden.operators.validation import separate_invalid
 from scorewarden.plans.merges import as_loads
 from scorewarden.plans.scoring import with_decision
-from scorewarden.session import concurrently, materialize
+from scorewarden.session import concurrently, local_frame, materialize
 from scorewarden.sources.files import lay_out_files, number_lines, text_lines
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
@@ -49,9 +49,12 @@ class FeedIntake(StreamJob):
     tables = ("feed_lines",)
 
     def flows(self) -> dict[str, Flow]:
-        return {"intake": Flow(text_lines(self.reader(), self.inbox / "feed_lines"), self._take_in)}
+        return {"intake": Flow(text_lines(self.reader(), (self.inbox / "feed_lines").as_folder()), self._take_in)}
 
     def result(self) -> DataFrame:
+        if not Table(self.out / "accepted").exists():
+            schema = "file_id bigint, n_accepted bigint, n_rejected bigint, n_fraud bigint, total_amount double"
+            return local_frame(self.spark, [], schema)
         accepted = Table(self.out / "accepted").read().select("file_id", "amount", "label_value")
         rejected = Table(self.out / "quarantine").read().select("file_id")
         return (

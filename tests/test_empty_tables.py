@@ -1,0 +1,28 @@
+"""Every job copes with tables that have no rows, and none plans a cross join or a row-wise Python function."""
+
+import pytest
+
+from scorewarden.jobs import JOBS
+from tests.support import write_tables
+
+ROWS_WITHOUT_DATA = {
+    "class_weights": 2,
+    "import_canonical_dataset": 1,
+    "register_model_versions": 12,
+    "validate_dataset": 32,
+    "verify_canonical_dataset": 31,
+    "walk_forward_backtest": 4,
+}
+
+
+@pytest.fixture(scope="module")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_without_rows(spark, no_data, name):
+    result = JOBS[name].run(spark, no_data)
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
