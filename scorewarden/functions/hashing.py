@@ -7,30 +7,27 @@ accidents; it is not a signature against someone who crafts rows to collide.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql.types import DoubleType, StructType
 
 from scorewarden.functions.expressions import text
 
-_LANE_SEEDS = (1, 2)
-
-
-def row_hashes(columns: Sequence[str]) -> list[str]:
-    """The hashes of one row, in a type that is wide enough to be summed over any table."""
-    # xxhash64 skips nulls, so a mask of the null columns keeps (1, null) apart from (null, 1).
-    null_mask = " + ".join(f"IF({name} IS NULL, {1 << index}L, 0L)" for index, name in enumerate(columns))
-    return [f"CAST(xxhash64({seed}, {null_mask}, {', '.join(columns)}) AS decimal(28, 0))" for seed in _LANE_SEEDS]
-
-
-def digest_of_sums(n_rows: str, sums: Iterable[str]) -> str:
-    """64 hex digits from a row count and the sums of ``row_hashes``."""
-    return f"sha2(concat_ws(':', {n_rows}, {', '.join(sums)}), 256)"
+_SEEDS = (1, 2)
+# A hash is summed in three pieces of this width, whose sums fit a bigint up to four trillion rows.
+_PIECE_BITS = 21
 
 
 def content_fingerprint(columns: Sequence[str]) -> str:
-    """The aggregate that fingerprints a group's rows."""
-    return digest_of_sums("count(*)", (f"sum({lane})" for lane in row_hashes(columns)))
+    """The aggregate that fingerprints a group's numeric ``columns`` as 64 hex digits."""
+    # xxhash64 skips nulls, so a separator keeps (1, null) apart from (null, 1).
+    values = ", '|', ".join(columns)
+    sums = [
+        f"sum(shiftright(xxhash64({seed}, {values}), {piece * _PIECE_BITS}) & {2**_PIECE_BITS - 1})"
+        for seed in _SEEDS
+        for piece in range(3)
+    ]
+    return f"sha2(concat_ws(':', count(*), {', '.join(sums)}), 256)"
 
 
 def row_digest(schema: StructType) -> str:

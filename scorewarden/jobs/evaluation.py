@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
-from scorewarden.functions.confusion import COUNTS, business_cost, flagged
+from scorewarden.functions.confusion import business_cost, flagged
 from scorewarden.functions.expressions import double, named, ratio
 from scorewarden.functions.payments import CALIBRATION, LABELLED, PRODUCTION
 from scorewarden.jobs.catalogue import gated_job, has_rows, job
@@ -18,6 +18,7 @@ from scorewarden.operators import metrics, thresholds
 from scorewarden.operators.intervals import bootstrap_intervals
 from scorewarden.plans.evaluation import Calibration, choose_operating_point, evaluate_views
 from scorewarden.session import local_frame
+from scorewarden.sources.archive import with_column_names
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 
@@ -38,9 +39,8 @@ def select_operating_point(
     except UnfitDataError:
         return local_frame(spark, [], schema)
     point = choose_operating_point(calibration, params.costs, Location.for_output(spark, output))
-    names = ("threshold", "estimated_business_cost", *COUNTS, "precision", "recall", "pr_auc", "roc_auc")
-    row = (calibration.model_id, *(point["calibration_metrics"][name] for name in names), calibration.fingerprint)
-    return local_frame(spark, [row], schema)
+    stamps = {"promoted_model_id": calibration.model_id, "calibration_fingerprint": calibration.fingerprint}
+    return local_frame(spark, [with_column_names(point["calibration_metrics"]) | stamps], schema)
 
 
 @gated_job(has_rows)
@@ -63,11 +63,7 @@ def evaluate_model_views(
     except UnfitDataError:
         return local_frame(spark, [], schema)
     views = evaluate_views(calibration, point.threshold, params.costs, Location.for_output(spark, output))
-    names = (
-        *("evidence_role", "promoted_model_id", "threshold", *COUNTS, "precision", "recall", "f1"),
-        *("false_positive_rate", "false_negative_rate", "estimated_business_cost", "pr_auc", "roc_auc"),
-    )
-    return local_frame(spark, [[view[name] for name in names] for view in views], schema)
+    return local_frame(spark, map(with_column_names, views), schema)
 
 
 @job

@@ -40,10 +40,9 @@ def explain_model(
     except UnfitDataError:
         return local_frame(spark, [], schema)
     report = explain_sample(calibration, params.explain, Location.for_output(spark, output))
-    payment = [report["explained_payment"][name] for name in ("row_position", "proba", "is_fraud")]
     ranking = [
-        (scope, rank, entry["feature"], entry["attribution"], report["sample_size"], *about)
-        for scope, about in (("global", [None] * len(payment)), ("local", payment))
+        entry | about | {"scope": scope, "feature_rank": rank, "sample_size": report["sample_size"]}
+        for scope, about in (("global", {}), ("local", report["explained_payment"]))
         for rank, entry in enumerate(report[scope], start=1)
     ]
     return local_frame(spark, ranking, schema)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
-from scorewarden.functions.expressions import named, ratio
+from scorewarden.functions.expressions import double, named, ratio
 from scorewarden.jobs.catalogue import all_passed, gated_job, has_rows, job
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.splitting import with_slice_name
-from scorewarden.operators.validation import FRAUD_RATE_IN_RANGE
+from scorewarden.operators.validation import MAX_FRAUD_RATE
 from scorewarden.plans.ingestion import screen_history, validate_history, write_slices
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
 from scorewarden.session import concurrently, local_frame
@@ -100,4 +100,5 @@ def preview_time_slices(spark: SparkSession, data_dir: str, params: Parameters =
     """Show each slice's size, frauds and period under the given split, without writing or shuffling any payment."""
     facts = named(n_rows="count(*)", n_fraud="sum(is_fraud)", first_time_s="min(time_s)", last_time_s="max(time_s)")
     slices = with_slice_name(Inputs(spark, data_dir).history(), params.split).groupBy("slice_name").agg(*facts)
-    return slices.select("*", *named(fraud_rate="n_fraud / n_rows", fraud_rate_in_range=FRAUD_RATE_IN_RANGE))
+    in_range = f"fraud_rate > 0 AND fraud_rate <= {double(MAX_FRAUD_RATE)}"
+    return slices.select("*", *named(fraud_rate="n_fraud / n_rows", fraud_rate_in_range=in_range))

@@ -12,10 +12,11 @@ from scorewarden.functions.payments import CALIBRATION, PRODUCTION
 from scorewarden.jobs.catalogue import job
 from scorewarden.models.store import OperatingPoint, registered_point
 from scorewarden.operators import psi
-from scorewarden.operators.decisions import ALERT_LEVELS, STATUSES, decide
+from scorewarden.operators.decisions import ALERT_LEVELS, decide, worst_status
 from scorewarden.operators.reconciliation import MAX_BATCHES
 from scorewarden.plans import monitoring
 from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
+from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -35,7 +36,7 @@ def monitor_batches(
     concurrently(
         spark,
         lambda: Table(out / "drift_details", "json").replace(monitoring.with_feature_detail(summaries, features)),
-        lambda: Table(out / "drift_summaries", "json").replace(summaries.withColumnsRenamed(monitoring.DOCUMENT_NAMES)),
+        lambda: Table(out / "drift_summaries", "json").replace(summaries.withColumnsRenamed(DOCUMENT_NAMES)),
     )
     return summaries
 
@@ -78,7 +79,7 @@ def scheduled_batch_review(
         lambda: Table(out / "summary_history", keys=["batch"]).upsert(summaries),
         lambda: Table(out / "decision_history", keys=["batch"]).upsert(review.coalesce(1)),
     )
-    overall = max((row.status for row in rows if row.status in STATUSES), key=STATUSES.index, default=None)
+    overall = worst_status(row.status for row in rows)
     if overall in ALERT_LEVELS:
         alert = {
             "level": ALERT_LEVELS[overall],

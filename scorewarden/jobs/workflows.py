@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
-from scorewarden.functions.expressions import named, text
 from scorewarden.jobs.catalogue import gated_job, has_rows
 from scorewarden.models.store import registered_model
 from scorewarden.plans.training import PROMOTION
@@ -28,11 +27,13 @@ def full_model_run(
 ) -> DataFrame:
     """Validate, split, train, promote, set the threshold, evaluate, explain, score, monitor and decide."""
     workflow = open_workflow(Inputs(spark, data_dir), Location.for_output(spark, output), params, frozen=False)
+    schema = f"{OUTCOME_SCHEMA}, model_name string"
     try:
         workflow.run()
     except UnfitDataError:
-        return local_frame(spark, [], f"{OUTCOME_SCHEMA}, model_name string")
-    return workflow.outcome().select("*", *named(model_name=text((workflow.out / PROMOTION).read_json()["model_name"])))
+        return local_frame(spark, [], schema)
+    winner = {"model_name": (workflow.out / PROMOTION).read_json()["model_name"]}
+    return local_frame(spark, [batch | winner for batch in workflow.outcome()], schema)
 
 
 @gated_job(has_rows)
@@ -45,7 +46,7 @@ def frozen_model_run(
         workflow.run()
     except UnfitDataError:
         return local_frame(spark, [], OUTCOME_SCHEMA)
-    return workflow.outcome()
+    return local_frame(spark, workflow.outcome(), OUTCOME_SCHEMA)
 
 
 @gated_job(has_rows)
@@ -68,8 +69,8 @@ def rerun_changed_stages(
             redone = workflow.run()
         except UnfitDataError:
             break
-        batches = workflow.outcome().select("batch", "threshold", "n_flagged", "recall", "status").collect()
-        rows += [(attempt, *batch, "ingest" not in redone, "threshold" not in redone) for batch in batches]
+        reuse = {"slices_reused": "ingest" not in redone, "threshold_reused": "threshold" not in redone}
+        rows += [batch | reuse | {"attempt": attempt} for batch in workflow.outcome()]
     schema = """attempt int, batch string, threshold double, n_flagged bigint, recall double, status string,
         slices_reused boolean, threshold_reused boolean"""
     return local_frame(spark, rows, schema)

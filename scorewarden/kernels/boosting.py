@@ -46,20 +46,27 @@ def add_trees(rows: BinnedRows, trees: list[tuple[list[Level], np.ndarray]]) ->
 
 
 def histograms(rows: BinnedRows, growing: dict[int, list[Level]], objective: Objective, n_bins: int) -> np.ndarray:
-    """Sums of gradient, curvature and rows, by statistic, feature, open node of each tree in turn, and bin."""
+    """Sums of gradient and curvature, by statistic, feature, open node of each tree in turn, and bin."""
     score = sigmoid(rows.margin)
     weight = np.where(rows.is_fraud, objective.fraud_weight, 1.0) / objective.quantum
     derivatives = np.rint(weight * np.stack([score - rows.is_fraud, score * (1 - score)])) * objective.quantum
     parts = []
     for tree_no, levels in growing.items():
-        gradient, curvature = derivatives * _is_drawn(rows.ticket, tree_no, objective.subsample)
-        cells = _descend(rows.bins, levels) * n_bins + rows.bins
-        size = n_bins << len(levels)
-        sums = [[np.bincount(line, values, size) for line in cells] for values in (gradient, curvature, None)]
-        parts.append(np.reshape(sums, (3, len(cells), -1, n_bins)))
+        drawn = derivatives * _is_drawn(rows.ticket, tree_no, objective.subsample)
+        first_cell, n_cells = _descend(rows.bins, levels) * n_bins, n_bins << len(levels)
+        sums = np.empty((len(drawn), len(rows.bins), n_cells))
+        for feature, line in enumerate(rows.bins):
+            cells = first_cell + line
+            sums[:, feature] = [np.bincount(cells, values, n_cells) for values in drawn]
+        parts.append(sums.reshape(*sums.shape[:2], -1, n_bins))
     return np.concatenate(parts, axis=2)
 
 
+def leaf_sizes(rows: BinnedRows, trees: list[list[Level]]) -> np.ndarray:
+    """The number of rows in each leaf of each tree."""
+    return np.array([np.bincount(_descend(rows.bins, levels), minlength=1 << len(levels)) for levels in trees])
+
+
 def _descend(bins: np.ndarray, levels: list[Level]) -> np.ndarray:
     """Each row's node number below the last of the levels."""
     n_rows = bins.shape[1]

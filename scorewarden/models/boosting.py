@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from scorewarden.config import Training
 from scorewarden.functions.expressions import named
 from scorewarden.functions.hashing import lottery_number
-from scorewarden.kernels.boosting import Level, Objective, add_trees, bin_rows, histograms
+from scorewarden.kernels.boosting import Level, Objective, add_trees, bin_rows, histograms, leaf_sizes
 from scorewarden.kernels.trees import Tree
 from scorewarden.models.blocks import Blocks
 from scorewarden.models.ensemble import Node, TreeEnsemble, build_tree
@@ -30,7 +30,7 @@ N_BINS = 32
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 MIN_GAIN = 1e-6
-TREES_PER_MARGIN_UPDATE = 16
+TREES_PER_MARGIN_UPDATE = 10
 
 
 def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training) -> TreeEnsemble:
@@ -46,25 +46,23 @@ def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training)
     total_weight = 2 * facts.class_sizes[0]
     objective = Objective(facts.boosting_weights[1], training.subsample, quantum=math.ulp(2.0 * total_weight))
 
-    trees: list[Tree] = []
     growing: dict[int, list[Level]] = {}
-    recent: list[tuple[list[Level], np.ndarray]] = []
+    finished: list[tuple[list[Level], np.ndarray]] = []
+    n_cached = 0
     with Blocks(inputs, inputs.columns, facts.n_rows, partial(bin_rows, edges=edges)) as blocks:
-        while len(trees) < training.n_trees:
-            if (n_started := len(trees) + len(growing)) < training.n_trees:
+        while len(finished) < training.n_trees:
+            if (n_started := len(finished) + len(growing)) < training.n_trees:
                 growing[n_started] = []
-            for tree_no, sums in _sum_histograms(blocks, recent, growing, objective).items():
-                level, children = _best_splits(sums)
+            for tree_no, sums in _sum_histograms(blocks, finished[n_cached:], growing, objective).items():
+                level, (gradient, curvature) = _best_splits(sums)
                 growing[tree_no].append(level)
                 if len(growing[tree_no]) == training.boosting_depth:
-                    gradient, curvature, cover = children
-                    outputs = -training.learning_rate * gradient / (curvature + LEAF_PENALTY)
-                    recent.append((growing.pop(tree_no), outputs))
-                    trees.append(_to_tree(*recent[-1], cover, edges))
-            if len(recent) == TREES_PER_MARGIN_UPDATE:
-                blocks.update(partial(add_trees, trees=recent))
-                recent = []
-    return TreeEnsemble(facts.scaler, 0.0, trees)
+                    finished.append((growing.pop(tree_no), -training.learning_rate * gradient / (curvature + LEAF_PENALTY)))
+            if len(finished) - n_cached == TREES_PER_MARGIN_UPDATE:
+                blocks.update(partial(add_trees, trees=finished[n_cached:]))
+                n_cached = len(finished)
+        covers = blocks.total(partial(leaf_sizes, trees=[levels for levels, _ in finished]))
+    return TreeEnsemble(facts.scaler, 0.0, [_to_tree(*tree, cover, edges) for tree, cover in zip(finished, covers)])
 
 
 def _split_candidates(inputs: DataFrame, n_rows: int) -> list[np.ndarray]:

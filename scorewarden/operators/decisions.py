@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,11 @@ def status_of(severity_level: str) -> str:
     return f"get({_STATUS_ARRAY}, {severity_level} - 1)"
 
 
+def worst_status(statuses: Iterable[str]) -> str | None:
+    """The worst of those statuses that are recommendations; None if there is none."""
+    return max((status for status in statuses if status in STATUSES), key=STATUSES.index, default=None)
+
+
 def _rules(limits: Limits) -> dict[str, str]:
     """The condition for each reason code, in the order in which codes are listed."""
     warn_from, retrain_above = double(limits.warning_drift_pct), double(limits.retrain_drift_pct)

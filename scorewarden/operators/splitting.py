@@ -13,6 +13,7 @@ from scorewarden.functions.documents import json_text
 from scorewarden.functions.expressions import constant, double, name_at, named
 from scorewarden.operators.binning import with_bin
 from scorewarden.operators.ordering import sort_key, with_cut_count, with_rank
+from scorewarden.session import materialize
 
 # Rows without a usable time come last. The id breaks ties, so one busy second can span many tasks.
 TIME_ORDER = ("coalesce(time_s, double('nan'))", "txn_id")
@@ -31,7 +32,7 @@ def with_period(rows: DataFrame, starts_for: Callable[[int], Sequence[int]]) ->
     Only the sort keys are ranked, to find the first row of each period. The wide rows are then placed by
     comparison with those few keys and are never shuffled.
     """
-    keys = rows.select("time_s", "txn_id")
+    keys = materialize(rows.select("time_s", "txn_id"))
     n_rows = keys.count()
     starts = list(starts_for(n_rows))
     firsts = with_rank(keys, [], TIME_ORDER, n_rows).where(

@@ -3,43 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import NumericType, StructType
 
 from scorewarden.errors import ContractError
 from scorewarden.functions import payments
-from scorewarden.functions.expressions import (
-    constant,
-    fails,
-    finite,
-    finite_or_null,
-    holds,
-    missing,
-    name_at,
-    named,
-    names_where,
-)
-from scorewarden.functions.hashing import digest_of_sums, row_hashes
+from scorewarden.functions.expressions import fails, finite, finite_or_null, missing, name_at, named, names_where
+from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.operators.binning import long_form
 from scorewarden.schema import DEVELOPMENT_SLICES, HISTORY_COLUMNS, LABEL, NON_NEGATIVE, VALUE_COLUMNS
+from scorewarden.session import collect_bounded
 
 MAX_FRAUD_RATE = 0.05
-FRAUD_RATE_IN_RANGE = holds(f"fraud_rate > 0 AND fraud_rate <= {MAX_FRAUD_RATE}D")
 RANGE_COLUMNS = (*NON_NEGATIVE, LABEL)
 DATASETS = ("raw", *DEVELOPMENT_SLICES)
-
-# The checks of the labelled contract, in the order in which reports list them.
-CHECKS = (
-    "strict_schema",
-    "complete_column_set",
-    "numeric_and_finite",
-    "no_nulls",
-    "non_negative_time_and_amount",
-    "binary_target",
-    "both_target_classes",
-    "fraud_rate_in_range",
-)
+MAX_TALLIES = 100_000
 
 
 def require_columns(df: DataFrame, expected: Sequence[str]) -> None:
@@ -49,6 +29,11 @@ def require_columns(df: DataFrame, expected: Sequence[str]) -> None:
         raise ContractError(f"wrong columns: missing {absent}, unexpected {unexpected}")
 
 
+def fingerprint_payments(rows: DataFrame) -> str:
+    """The fingerprint of a set of payments, whatever their order."""
+    return rows.selectExpr(content_fingerprint(HISTORY_COLUMNS)).collect()[0][0]
+
+
 def conform_history(stored: DataFrame) -> DataFrame:
     """The history columns in their declared types. An absent column, or a cell that isn't a number, is null."""
 
@@ -62,56 +47,62 @@ def conform_history(stored: DataFrame) -> DataFrame:
     return stored.select(*named(txn_id=typed("txn_id", "bigint"), **columns))
 
 
-def check_datasets(sliced: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per name in ``DATASETS``, with a boolean for each of ``CHECKS`` and the facts behind them.
-
-    ``sliced`` has the history columns and ``slice_name``; ``stored`` is the table as it was found, and only its
-    schema is used. The rows are read once: ``raw`` is rolled up from the tallies of the slices.
-    """
-    sums = {
-        "n_rows": "1",
-        "n_fraud": "int(is_fraud <=> 1)",
-        "n_not_finite": f"int(NOT {payments.MEASURES_FINITE} OR is_fraud IS NULL)",
-        "n_negative": f"int(NOT {payments.SIGNS_VALID})",
-        "n_not_binary": f"int({payments.LABEL_NOT_BINARY})",
-        **{f"nulls_{name}": f"int({missing(name)})" for name in VALUE_COLUMNS},
-    }
-    hashes = {f"hash_{index}": lane for index, lane in enumerate(row_hashes(HISTORY_COLUMNS))}
-    extremes = {f"{end}_{name}": (end, finite_or_null(name)) for name in RANGE_COLUMNS for end in ("min", "max")}
-    tallies = sliced.groupBy("slice_name", LABEL).agg(
-        *named(**{name: f"sum({value})" for name, value in (sums | hashes).items()}),
-        *named(**{name: f"{end}({value})" for name, (end, value) in extremes.items()}),
-    )
-    datasets = constant(DATASETS, "array<string>")
-    every_dataset = sliced.sparkSession.sql(f"SELECT explode({datasets}) AS dataset")
-    totals = (
-        tallies.select("*", *named(dataset=f"explode(array_intersect(array('raw', slice_name), {datasets}))"))
-        .unionByName(every_dataset, allowMissingColumns=True)
-        .groupBy("dataset")
-        .agg(
-            *named(**{name: f"coalesce(sum({name}), 0)" for name in sums}),
-            *named(**{name: f"sum({name})" for name in hashes}),
-            *named(**{name: f"double({end}({name}))" for name, (end, _) in extremes.items()}),
-            *named(n_classes="count(DISTINCT is_fraud)"),
-        )
-    )
-    complete = sorted(stored.columns) == sorted(HISTORY_COLUMNS)
-    numeric = all(isinstance(field.dataType, NumericType) for field in stored.schema if field.name in VALUE_COLUMNS)
-    return totals.select(
-        "*",
-        *named(
-            fingerprint=digest_of_sums("n_rows", hashes),
-            fraud_rate="try_divide(n_fraud, n_rows)",
-            strict_schema="n_not_finite + n_negative + n_not_binary = 0",
-            complete_column_set=str(complete),
-            numeric_and_finite=f"{numeric} AND n_not_finite = 0",
-            no_nulls=" + ".join(f"nulls_{name}" for name in VALUE_COLUMNS) + " = 0",
-            non_negative_time_and_amount="n_negative = 0",
-            binary_target="n_not_binary = 0",
-            both_target_classes="n_classes = 2",
-            fraud_rate_in_range=FRAUD_RATE_IN_RANGE,
-        ),
+@dataclass(frozen=True)
+class DatasetTally:
+    """What the labelled contract needs to know about a dataset, as rows that each cover one slice and label value."""
+
+    parts: Sequence[Row]
+
+    def total(self, count: str) -> int:
+        return sum(part[count] for part in self.parts)
+
+    @property
+    def labels(self) -> set[int]:
+        return {part.is_fraud for part in self.parts} - {None}
+
+    @property
+    def n_fraud(self) -> int:
+        return sum(part.n_rows for part in self.parts if part.is_fraud == 1)
+
+    @property
+    def fraud_rate(self) -> float | None:
+        return self.n_fraud / self.total("n_rows") if self.parts else None
+
+    @property
+    def null_counts(self) -> dict[str, int]:
+        return {name: self.total(f"nulls_{name}") for name in VALUE_COLUMNS}
+
+    def finite_range(self, name: str) -> dict[str, float | None]:
+        ends = {part[f"{end}_{name}"] for part in self.parts for end in ("min", "max")} - {None}
+        return {"min": min(ends, default=None), "max": max(ends, default=None)}
+
+    def checks(self, schema: StructType) -> dict[str, bool]:
+        """The checks of the labelled contract, in the order of reports. ``schema`` is that of the table as found."""
+        numeric = all(isinstance(field.dataType, NumericType) for field in schema if field.name in VALUE_COLUMNS)
+        finite_only, signs_valid = not self.total("n_not_finite"), not self.total("n_negative")
+        return {
+            "strict_schema": finite_only and signs_valid and self.labels <= {0, 1},
+            "complete_column_set": sorted(schema.names) == sorted(HISTORY_COLUMNS),
+            "numeric_and_finite": numeric and finite_only,
+            "no_nulls": not any(self.null_counts.values()),
+            "non_negative_time_and_amount": signs_valid,
+            "binary_target": self.labels <= {0, 1},
+            "both_target_classes": len(self.labels) == 2,
+            "fraud_rate_in_range": 0 < (self.fraud_rate or 0) <= MAX_FRAUD_RATE,
+        }
+
+
+def tally_datasets(sliced: DataFrame) -> dict[str, DatasetTally]:
+    """Tally all of ``DATASETS`` in one pass over history rows that have a ``slice_name``."""
+    counts = named(
+        n_rows="count(*)",
+        n_not_finite=f"count_if(NOT {payments.MEASURES_FINITE} OR is_fraud IS NULL)",
+        n_negative=f"count_if(NOT {payments.SIGNS_VALID})",
+        **{f"nulls_{name}": f"count_if({missing(name)})" for name in VALUE_COLUMNS},
+        **{f"{end}_{name}": f"{end}({finite_or_null(name)})" for name in RANGE_COLUMNS for end in ("min", "max")},
     )
+    parts = collect_bounded(sliced.groupBy("slice_name", LABEL).agg(*counts), MAX_TALLIES, "different labels")
+    return {name: DatasetTally([part for part in parts if name in ("raw", part.slice_name)]) for name in DATASETS}
 
 
 def check_batches(rows: DataFrame, **extra: str) -> DataFrame:

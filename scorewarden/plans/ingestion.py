@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from scorewarden.config import Parameters, Split, fingerprint
 from scorewarden.errors import ContractError, UnfitDataError
@@ -16,14 +16,15 @@ from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.operators.audits import gate_verdicts
 from scorewarden.operators.splitting import apply_shift, split_by_time, with_slice_name
 from scorewarden.operators.validation import (
-    CHECKS,
     DATASETS,
     RANGE_COLUMNS,
-    check_datasets,
+    DatasetTally,
     conform_history,
+    fingerprint_payments,
     separate_invalid,
+    tally_datasets,
 )
-from scorewarden.schema import HISTORY_COLUMNS, VALUE_COLUMNS
+from scorewarden.schema import HISTORY_COLUMNS
 from scorewarden.session import concurrently, local_frame
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -45,13 +46,15 @@ def validate_history(read: Callable[[], DataFrame], split: Split, out: Location)
     """
     try:
         stored = read()
-        checked = check_datasets(with_slice_name(conform_history(stored), split), stored).collect()
+        rows = conform_history(stored)
+        tallies, data_fingerprint = concurrently(
+            out.spark, lambda: tally_datasets(with_slice_name(rows, split)), lambda: fingerprint_payments(rows)
+        )
     except (PySparkException, Py4JJavaError) as error:
         failure = {"status": "failed", "checks": [{"name": "readable", "passed": False}], "details": str(error)}
         datasets, data_fingerprint = dict.fromkeys(DATASETS, failure), None
     else:
-        datasets = {row.dataset: _dataset_report(row, stored) for row in checked}
-        data_fingerprint = next(row.fingerprint for row in checked if row.dataset == "raw")
+        datasets = {name: _dataset_report(tally, stored) for name, tally in tallies.items()}
     report = {
         "overall_status": _status(all(dataset["status"] == "passed" for dataset in datasets.values())),
         "raw_data_fingerprint": data_fingerprint,
@@ -123,15 +126,16 @@ def _status(passed: bool) -> str:
     return "passed" if passed else "failed"
 
 
-def _dataset_report(row: Row, stored: DataFrame) -> dict:
+def _dataset_report(tally: DatasetTally, stored: DataFrame) -> dict:
+    checks = tally.checks(stored.schema)
     return {
         "contract": "labeled",
-        "status": _status(all(row[name] for name in CHECKS)),
-        "checks": [{"name": name, "passed": row[name]} for name in CHECKS],
-        "row_count": row.n_rows,
-        "fraud_count": row.n_fraud,
-        "fraud_rate": row.fraud_rate,
+        "status": _status(all(checks.values())),
+        "checks": [{"name": name, "passed": passed} for name, passed in checks.items()],
+        "row_count": tally.total("n_rows"),
+        "fraud_count": tally.n_fraud,
+        "fraud_rate": tally.fraud_rate,
         "column_types": dict(stored.dtypes),
-        "null_counts": {name: row[f"nulls_{name}"] for name in VALUE_COLUMNS},
-        "ranges": {name: {"min": row[f"min_{name}"], "max": row[f"max_{name}"]} for name in RANGE_COLUMNS},
+        "null_counts": tally.null_counts,
+        "ranges": {name: tally.finite_range(name) for name in RANGE_COLUMNS},
     }

@@ -17,12 +17,10 @@ from scorewarden.operators.reconciliation import MAX_BATCHES, check_predictions
 from scorewarden.operators.validation import check_batches
 from scorewarden.schema import FEATURES, STAMPS
 from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
+from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
-# Evidence documents spell these two summary columns differently.
-DOCUMENT_NAMES = {"precision_score": "precision", "business_cost": "estimated_business_cost"}
-
 
 @dataclass(frozen=True)
 class Admission:

@@ -1,54 +1,38 @@
-"""The whole way from raw history to a retraining recommendation, as a list of stages over one output folder.
+"""The whole way from raw history to a retraining recommendation.
 
-Stages hand over through that folder only, so each can also run alone. After a stage has run, a record notes the
-fingerprints of its settings, inputs and outputs. A later run skips every stage whose record still matches, which
-serves both restarts and changed parameters.
+The stages hand over through the output folder only, so each can also run alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import cached_property, partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from scorewarden.config import Parameters, fingerprint
-from scorewarden.errors import ContractError, ScorewardenError, UnfitDataError
-from scorewarden.functions.expressions import double, named, text
-from scorewarden.functions.hashing import content_fingerprint
+from scorewarden.errors import ContractError, ScorewardenError
 from scorewarden.functions.payments import CALIBRATION, HELD_OUT, PRODUCTION
-from scorewarden.models.store import Model, model_document
-from scorewarden.operators import decisions
-from scorewarden.plans import evaluation, ingestion, monitoring, scoring, training
-from scorewarden.schema import HISTORY_COLUMNS, TABLE_SCHEMAS
+from scorewarden.models.store import Model, OperatingPoint, model_document
+from scorewarden.operators.validation import fingerprint_payments
+from scorewarden.plans import evaluation, ingestion, monitoring, review, scoring, training
+from scorewarden.plans.stages import Stage
+from scorewarden.schema import TABLE_SCHEMAS
 from scorewarden.session import concurrently, local_frame
-from scorewarden.sources import archive
+from scorewarden.sources.archive import VIEW_ROLES
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
 MANIFEST_VERSION = 1
-FEATURE_DRIFT = "feature_drift"
-SUMMARY = "drift_summary.json"
-DECISIONS = "trigger_decisions.json"
-DECISION_LOG = "decision_log.md"
 MANIFEST = "run_manifest.json"
+FEATURE_DRIFT = "feature_drift"
 
 OUTCOME_SCHEMA = """
     batch string, n_rows bigint, threshold double, baseline_pr_auc double, n_flagged bigint,
     pct_drifted_features double, prediction_psi double, pr_auc double, recall double, status string,
     reason_codes array<string>, overall_status string"""
 
-
-@dataclass(frozen=True)
-class Stage:
-    """A step with the settings that it depends on, and the documents and tables that it reads and writes."""
-
-    action: Callable[[], object]
-    settings: Any
-    reads: Sequence[str]
-    writes: Sequence[str]
+_TRAIN = "batch = 'train'"
 
 
 class Workflow:
@@ -62,108 +46,92 @@ class Workflow:
 
     @cached_property
     def stages(self) -> dict[str, Stage]:
-        """The stages by name, in the order in which they depend on each other."""
-        p, slices, report, point = self.params, ingestion.SLICES, ingestion.REPORT, evaluation.OPERATING_POINT
-        raw = self.history.selectExpr(content_fingerprint(HISTORY_COLUMNS)).collect()[0][0]
+        params, slices, report, point = self.params, ingestion.SLICES, ingestion.REPORT, evaluation.OPERATING_POINT
         champion = [training.MODEL, training.CHAMPION]
-        fitted = [training.CANDIDATES, *map(training.candidate_file, p.training.candidates)]
+        fitted = [training.CANDIDATES, *map(training.candidate_file, params.training.candidates)]
         calibrated = [slices, *champion, point]
-        details = [f"{archive.DETAIL_PREFIX}{batch}.json" for batch in p.split.production_names]
-        views = [f"{name}.json" for name in archive.VIEW_ROLES]
-        stages = {
-            "validate": Stage(self._validate, [raw, p.split], [], [report, ingestion.QUARANTINE]),
-            "ingest": Stage(self._ingest, [p.split, p.shift], [report], [slices]),
-            "adopt": Stage(self._adopt, self.frozen and [model_document(self.frozen[0]), self.frozen[1]], [], champion),
-            "train": Stage(self._train, p.training, [slices], fitted),
-            "promote": Stage(self._promote, p, [report, *fitted], [*champion, training.COMPARISON, training.PROMOTION]),
-            "threshold": Stage(self._choose_threshold, p.costs, [slices, *champion], [point, evaluation.TRADE_OFF]),
-            "evaluate": Stage(self._evaluate, p.costs, calibrated, [*views, evaluation.PR_CURVE]),
-            "explain": Stage(self._explain, p.explain, calibrated, [evaluation.EXPLANATION, evaluation.CONTRIBUTIONS]),
-            "score": Stage(self._score, None, calibrated, [scoring.PREDICTIONS, scoring.REPORT]),
-            "drift": Stage(self._measure_feature_drift, p.drift, [slices], [FEATURE_DRIFT]),
-            "monitor": Stage(
-                self._monitor, p.costs, [*calibrated, scoring.PREDICTIONS, FEATURE_DRIFT], [SUMMARY, *details]
-            ),
-            "decide": Stage(self._decide, p.limits, [SUMMARY, point], [DECISIONS, DECISION_LOG]),
-            "manifest": Stage(self._write_manifest, p, [report, DECISIONS], [MANIFEST]),
-        }
-        unused = ("train", "promote", "evaluate", "explain") if self.frozen else ("adopt",)
-        return {name: stage for name, stage in stages.items() if name not in unused}
+        measured = [*calibrated, scoring.PREDICTIONS, FEATURE_DRIFT]
+        promoted = [*champion, training.COMPARISON, training.PROMOTION]
+        views = [*(f"{name}.json" for name in VIEW_ROLES), evaluation.PR_CURVE]
+        explanation = [evaluation.EXPLANATION, evaluation.CONTRIBUTIONS]
+        evidence = [review.SUMMARY, *map(review.detail_file, params.split.production_names)]
+        decisions = [review.DECISIONS, review.DECISION_LOG]
+        stages = [
+            Stage("validate", self._validate, self._history_and_split, [], [report, ingestion.QUARANTINE]),
+            Stage("ingest", self._ingest, lambda: [params.split, params.shift], [report], [slices]),
+            Stage("train", self._train, lambda: params.training, [slices], fitted),
+            Stage("promote", self._promote, lambda: params, [report, *fitted], promoted),
+            Stage("adopt", self._adopt, self._frozen_model, [], champion),
+            Stage("threshold", self._threshold, lambda: params.costs, [slices, *champion], [point, evaluation.TRADE_OFF]),
+            Stage("evaluate", self._evaluate, lambda: params.costs, calibrated, views),
+            Stage("explain", self._explain, lambda: params.explain, calibrated, explanation),
+            Stage("score", self._score, lambda: None, calibrated, [scoring.PREDICTIONS, scoring.REPORT]),
+            Stage("drift", self._measure_feature_drift, lambda: params.drift, [slices], [FEATURE_DRIFT]),
+            Stage("monitor", self._monitor, lambda: params.costs, measured, evidence),
+            Stage("decide", self._decide, lambda: params.limits, [review.SUMMARY, point], decisions),
+            Stage("manifest", self._write_manifest, lambda: params, [report, review.DECISIONS], [MANIFEST]),
+        ]
+        unused = ("train", "promote") if self.frozen else ("adopt",)
+        return {stage.name: stage for stage in stages if stage.name not in unused}
 
     def run(self) -> set[str]:
         """Bring the output folder up to date, and return the names of the stages that had to run for it."""
-        names = list(self.stages)
-        first, last = names.index("ingest") + 1, names.index("drift")
-        redone = self._update(names[:first])
-        # Feature drift needs no model, so it is measured while the model is being prepared.
-        branches = (partial(self._update, branch) for branch in (names[first:last], ["drift"]))
-        return redone.union(*concurrently(self.out.spark, *branches), self._update(names[last + 1 :]))
+        redone = set()
+
+        def update(*names: str) -> None:
+            redone.update([name for name in names if self.stages[name].update(self.out)])
+
+        def use_model() -> None:
+            if self.frozen:
+                update("adopt", "threshold", "score")
+            else:
+                update("train", "promote", "threshold")
+                concurrently(self.out.spark, *(partial(update, name) for name in ("evaluate", "explain", "score")))
+
+        update("validate", "ingest")
+        concurrently(self.out.spark, use_model, partial(update, "drift"))
+        update("monitor", "decide", "manifest")
+        return redone
 
     def run_stage(self, name: str) -> None:
-        """Run one stage on the stored outputs of the earlier ones, and record it."""
+        """Run one stage on the stored outputs of the earlier ones, whether or not it is current."""
         if name not in self.stages:
             raise ScorewardenError(f"no stage is called {name!r}; choose from {', '.join(self.stages)}")
-        self.stages[name].action()
-        self._record_file(name).write_json(self._record(self.stages[name]))
-
-    def outcome(self) -> DataFrame:
-        """One row per production batch, from the stored evidence."""
-        report, point = (self.out / DECISIONS).read_json(), evaluation.stored_operating_point(self.out)
-        flags = {entry["batch"]: entry["n_flagged"] for entry in (self.out / scoring.REPORT).read_json()}
-        rows = [
-            (
-                *(summary["batch"], summary["n_rows"], point.threshold, point.baseline_pr_auc, flags[summary["batch"]]),
-                *(summary[name] for name in ("pct_drifted_features", "prediction_psi", "pr_auc", "recall")),
-                *(decision["status"], decision["reason_codes"], report["overall_status"]),
-            )
-            for summary, decision in zip((self.out / SUMMARY).read_json(), report["decisions"], strict=True)
+        self.stages[name].run(self.out)
+
+    def outcome(self) -> list[dict]:
+        """What the stored evidence says about each production batch, including all fields of ``OUTCOME_SCHEMA``."""
+        report, point = (self.out / review.DECISIONS).read_json(), evaluation.stored_operating_point(self.out)
+        scored = {entry["batch"]: entry for entry in (self.out / scoring.REPORT).read_json()}
+        return [
+            summary | decision | scored[summary["batch"]] | asdict(point) | {"overall_status": report["overall_status"]}
+            for summary, decision in zip((self.out / review.SUMMARY).read_json(), report["decisions"], strict=True)
         ]
-        return local_frame(self.out.spark, rows, OUTCOME_SCHEMA)
-
-    def _update(self, names: Sequence[str]) -> set[str]:
-        redone = set()
-        for name in names:
-            if not self._is_current(name):
-                self.run_stage(name)
-                redone.add(name)
-        return redone
-
-    def _is_current(self, name: str) -> bool:
-        try:
-            return self._record_file(name).read_json() == self._record(self.stages[name])
-        except ContractError:
-            return False
 
-    def _record_file(self, name: str) -> Location:
-        return self.out / f"_stages/{name}.json"
+    def _history_and_split(self) -> list:
+        return [fingerprint_payments(self.history), self.params.split]
 
-    def _record(self, stage: Stage) -> dict:
-        return {
-            "parameters": fingerprint(stage.settings),
-            "inputs": {name: self._stored_state(name) for name in stage.reads},
-            "outputs": {name: self._stored_state(name) for name in stage.writes},
-        }
+    def _frozen_model(self) -> list:
+        model, model_id = self.frozen
+        return [model_document(model), model_id]
 
-    def _stored_state(self, name: str) -> str:
-        """A document is known by its text; a table by its commit and its bytes, so that lost files are noticed."""
-        location = self.out / name
-        if "." in name:
-            return fingerprint(location.read_text())
-        commit = Table(location).current()
-        return fingerprint([commit, [(location / write).size() for write in commit.writes]])
+    def _slices(self) -> DataFrame:
+        return ingestion.slice_table(self.out).read().withColumnRenamed("slice_name", "batch")
 
-    def _slices(self, condition: str) -> DataFrame:
-        return ingestion.slice_table(self.out).read().withColumnRenamed("slice_name", "batch").where(condition)
+    def _slice_fingerprints(self) -> dict[str, str]:
+        return {name: note["fingerprint"] for name, note in ingestion.slice_table(self.out).current().notes.items()}
 
     def _slice_register(self) -> DataFrame:
-        stamps = [(name, note["fingerprint"]) for name, note in ingestion.slice_table(self.out).current().notes.items()]
-        return local_frame(self.out.spark, stamps, "batch string, data_fingerprint string")
+        return local_frame(self.out.spark, self._slice_fingerprints().items(), "batch string, data_fingerprint string")
 
-    def _calibration(self, expected: str | None = None) -> evaluation.Calibration:
-        return evaluation.Calibration.verified(self._slices(CALIBRATION), *training.load_champion(self.out), expected)
+    def _calibration(self) -> evaluation.Calibration:
+        rows = self._slices().where(CALIBRATION)
+        return evaluation.Calibration(rows, *training.load_champion(self.out), self._slice_fingerprints()["calibration"])
 
-    def _calibration_of_operating_point(self) -> evaluation.Calibration:
-        return self._calibration((self.out / evaluation.OPERATING_POINT).read_json()["calibration_data_fingerprint"])
+    def _calibrated(self) -> tuple[evaluation.Calibration, OperatingPoint]:
+        """The stored operating point, provided that it was chosen for the present model and calibration slice."""
+        calibration = self._calibration()
+        return calibration, evaluation.stored_operating_point(self.out, chosen_for=calibration)
 
     def _validate(self) -> None:
         ingestion.screen_history(self.history, self.params.split, self.out)
@@ -175,82 +143,52 @@ class Workflow:
         training.install_champion(*self.frozen, self.out)
 
     def _train(self) -> None:
-        training.fit_candidates(self._slices("batch = 'train'"), self._slices(HELD_OUT), self.params.training, self.out)
+        slices = self._slices()
+        training.fit_candidates(slices.where(_TRAIN), slices.where(HELD_OUT), self.params.training, self.out)
 
     def _promote(self) -> None:
         no_versions = local_frame(self.out.spark, [], TABLE_SCHEMAS["model_versions"])
         report = (self.out / ingestion.REPORT).read_json()
         training.promote_best(no_versions, report["raw_data_fingerprint"], self.params, self.out)
 
-    def _choose_threshold(self) -> None:
+    def _threshold(self) -> None:
         evaluation.choose_operating_point(self._calibration(), self.params.costs, self.out)
 
     def _evaluate(self) -> None:
-        threshold = evaluation.stored_operating_point(self.out).threshold
-        evaluation.evaluate_views(self._calibration_of_operating_point(), threshold, self.params.costs, self.out)
+        calibration, point = self._calibrated()
+        evaluation.evaluate_views(calibration, point.threshold, self.params.costs, self.out)
 
     def _explain(self) -> None:
-        evaluation.explain_sample(self._calibration_of_operating_point(), self.params.explain, self.out)
+        calibration, _ = self._calibrated()
+        evaluation.explain_sample(calibration, self.params.explain, self.out)
 
     def _score(self) -> None:
-        model, point = training.load_champion(self.out)[0], evaluation.stored_operating_point(self.out)
-        scoring.BatchScoring(self._slices(PRODUCTION), self._slice_register(), model, point, self.out).run()
+        calibration, point = self._calibrated()
+        production = self._slices().where(PRODUCTION)
+        scoring.BatchScoring(production, self._slice_register(), calibration.model, point, self.out).run()
 
     def _measure_feature_drift(self) -> None:
-        reference, production = self._slices("batch = 'train'"), self._slices(PRODUCTION)
-        Table(self.out / FEATURE_DRIFT).replace(monitoring.feature_evidence(reference, production, self.params.drift))
+        slices = self._slices()
+        features = monitoring.feature_evidence(slices.where(_TRAIN), slices.where(PRODUCTION), self.params.drift)
+        Table(self.out / FEATURE_DRIFT).replace(features)
 
     def _monitor(self) -> None:
-        point, predictions = evaluation.stored_operating_point(self.out), scoring.prediction_table(self.out).read()
-        admission, calibration = concurrently(
+        calibration, point = self._calibrated()
+        slices, predictions = self._slices(), scoring.prediction_table(self.out).read()
+        references = slices.where(_TRAIN), calibration.model.score(calibration.rows)
+        admission, outcomes = concurrently(
             self.out.spark,
-            lambda: monitoring.Admission.check(self._slices(PRODUCTION), predictions, self._slice_register(), point),
-            self._calibration_of_operating_point,
+            lambda: monitoring.Admission.check(slices.where(PRODUCTION), predictions, self._slice_register(), point),
+            lambda: monitoring.prediction_evidence(predictions, *references, point.threshold, self.params.costs),
         )
         if admission.refusals:
             raise ContractError(f"stored batches or predictions fail their checks: {admission.refusals}")
-        reference, reference_scores = self._slices("batch = 'train'"), calibration.model.score(calibration.rows)
-        outcomes = monitoring.prediction_evidence(
-            predictions, reference, reference_scores, point.threshold, self.params.costs
-        )
         features = Table(self.out / FEATURE_DRIFT).read()
         details = monitoring.with_feature_detail(monitoring.summarize(features, outcomes, admission, point), features)
-        documents = [row.asDict(recursive=True) for row in self._in_batch_order(details)]
-        for document in documents:
-            (self.out / f"{archive.DETAIL_PREFIX}{document['batch']}.json").write_json(document)
-            del document["per_feature"]
-        (self.out / SUMMARY).write_json(documents)
+        review.write_drift_evidence(details, self.params.split.production_names, self.out)
 
     def _decide(self) -> None:
-        point, limits = evaluation.stored_operating_point(self.out), self.params.limits
-        entries = (self.out / SUMMARY).read_json()
-        if not entries:
-            raise UnfitDataError("no production batch has rows to decide on")
-        if {(e["promoted_model_id"], e["operating_threshold"]) for e in entries} != {(point.model_id, point.threshold)}:
-            raise ContractError("the stored summaries were made for another operating point")
-        names = ("batch", "label_status", *archive.OBSERVED_FIELDS)
-        schema = ", ".join(f"{name} {archive.ENTRY_FIELDS[name]}" for name in names)
-        summaries = local_frame(self.out.spark, [[entry[name] for name in names] for entry in entries], schema)
-        decided = decisions.decide(summaries.select("*", *named(baseline_pr_auc=double(point.baseline_pr_auc))), limits)
-        rows = self._in_batch_order(decisions.describe(decided, "batch", limits))
-        overall = max((row.status for row in rows), key=decisions.STATUSES.index)
-        heading, footer = (
-            decided.select("*", *named(overall_status=text(overall)))
-            .selectExpr(decisions.log_heading("'the production batches'"), decisions.log_footer(limits))
-            .first()
-        )
-        (self.out / DECISION_LOG).write_text("\n".join([heading, *(row.log_line for row in rows), footer]))
-        (self.out / DECISIONS).write_json(
-            {
-                "overall_status": overall,
-                "limits": limits.as_document(),
-                "baseline": rows[0].baseline.asDict(),
-                "decisions": [
-                    {name: row.asDict(recursive=True)[name] for name in ("batch", *decisions.DOCUMENT_FIELDS)}
-                    for row in rows
-                ],
-            }
-        )
+        review.write_decisions(evaluation.stored_operating_point(self.out), self.params.limits, self.out)
 
     def _write_manifest(self) -> None:
         report = (self.out / ingestion.REPORT).read_json()
@@ -263,7 +201,3 @@ class Workflow:
         }
         parameters = {"values": asdict(self.params), "fingerprint_sha256": fingerprint(self.params)}
         (self.out / MANIFEST).write_json({"schema_version": MANIFEST_VERSION, "data": data, "parameters": parameters})
-
-    def _in_batch_order(self, per_batch: DataFrame) -> list:
-        """There is one row per production slice, and the parameters say how many those are."""
-        return sorted(per_batch.collect(), key=lambda row: self.params.split.names.index(row.batch))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -75,10 +75,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
-    """A small DataFrame that lives in the plan: its size is known and reading it starts no Python worker."""
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | StructType) -> DataFrame:
+    """A small DataFrame that lives in the plan: its size is known and reading it starts no Python worker.
+
+    A row is a sequence in column order, or a mapping from which the columns are picked; absent ones are null.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

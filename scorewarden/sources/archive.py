@@ -11,6 +11,9 @@ from scorewarden.sources.storage import Location
 DETAIL_PREFIX = "drift/"
 VIEW_ROLES = {"metrics_default": "comparison_default_threshold", "metrics_operating": "primary_operating_point"}
 
+# Documents spell these two metric columns differently.
+DOCUMENT_NAMES = {"precision_score": "precision", "business_cost": "estimated_business_cost"}
+
 # Every number is read as a double, so that 8, 8.0 and 0.8e1 compare equal.
 METRIC_FIELDS = (
     "pr_auc",
@@ -87,6 +90,11 @@ DOCUMENT_TYPES = {
 READABLE = is_well_formed("body")
 
 
+def with_column_names(metrics: dict) -> dict:
+    """A document's metric fields, also under their names as columns."""
+    return metrics | {column: metrics[field] for column, field in DOCUMENT_NAMES.items()}
+
+
 def read_run_folder(folder: Location, run_id: int = 0) -> DataFrame:
     """The documents that a workflow has written to ``folder``, as archive rows."""
     files = folder.spark.read.text([f"{folder}/*.json", f"{folder}/{DETAIL_PREFIX}*.json"], wholetext=True)
