@@ -9,6 +9,7 @@ from scorewarden.functions.expressions import text
 # One cell with its trailing comma. A quote opens only at the start of a cell; inside, "" is a literal quote.
 _CELL = r'("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),'
 _QUOTED = r'(?s)\A"(.*)"( *)\z'
+_ONLY_NUMERALS = r"\A[0-9eE+\-., ]*+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
@@ -32,9 +33,13 @@ def split_cells(line: str) -> str:
         END"""
 
 
-def cell_number(cell: str) -> str:
-    """The cell's value if it is a decimal in ASCII digits. A huge exponent still gives an infinity."""
-    return f"IF({cell} RLIKE {text(_NUMBER)}, try_cast({cell} AS double), NULL)"
+def cell_numbers(line: str, cells: str) -> str:
+    """The value of each cell that is a decimal in ASCII digits, else null. A huge exponent gives an infinity.
+
+    A cast would also take ``inf``, ``1d`` or ``0x1p3``, so it is trusted only on lines that have no such letters.
+    """
+    checked = f"transform({cells}, cell -> IF(cell RLIKE {text(_NUMBER)}, cell, NULL))"
+    return f"try_cast(IF({line} RLIKE {text(_ONLY_NUMERALS)}, {cells}, {checked}) AS array<double>)"
 
 
 def cell_is_missing(cell: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column
@@ -67,12 +68,12 @@ def fails(condition: str) -> str:
 
 
 def finite(*values: str) -> str:
-    """No value is null, NaN or infinite. Spark orders NaN above infinity, so one comparison covers both.
+    """No value is null, NaN or infinite: only a finite number times zero is zero.
 
-    There is one conjunct per value on purpose: from a single condition over many columns, the optimizer infers
+    The values are tested a few at a time. From a single condition over many columns, the optimizer would infer
     exponentially many others as soon as those columns are renamed.
     """
-    return all_of(holds(f"abs(double({value})) < double('inf')") for value in values)
+    return all_of(" + ".join(f"({value}) * 0D" for value in group) + " <=> 0D" for group in batched(values, 5))
 
 
 def finite_or_null(value: str) -> str:

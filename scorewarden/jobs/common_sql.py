@@ -102,7 +102,8 @@ def best_threshold(scored: str, miss_cost: int = 100) -> str:
 
 def by_feature(rows: str, key: str = "0", columns: Sequence[str] = FEATURES) -> str:
     """One row per row and column: the key, ``feature`` and ``x``."""
-    return f"(SELECT {key}, unnest({list(columns)}) AS feature, unnest([{', '.join(columns)}])::DOUBLE AS x FROM {rows})"
+    values = ", ".join(columns)
+    return f"(SELECT {key}, unnest({list(columns)}) AS feature, unnest([{values}])::DOUBLE AS x FROM {rows})"
 
 
 def decile_bins(reference: str, columns: Sequence[str] = FEATURES) -> str:

@@ -11,7 +11,7 @@ from scorewarden.jobs.catalogue import job
 from scorewarden.operators import decisions
 from scorewarden.operators.decisions import SUMMARY_KEY
 from scorewarden.operators.joins import lookup
-from scorewarden.plans.merges import as_loads, merge_summaries
+from scorewarden.plans.merges import as_loads, merge_summaries, summary_table
 from scorewarden.schema import STAMPS
 from scorewarden.session import concurrently, materialize
 from scorewarden.sources.inputs import Inputs
@@ -63,12 +63,15 @@ def run_status_report(spark: SparkSession, data_dir: str, params: Parameters = D
 
 
 @job
-def upsert_batch_summaries(spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3) -> DataFrame:
+def upsert_batch_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
+) -> DataFrame:
     """Keep one current summary per run and batch in a table, as revisions arrive late, twice or out of order."""
-    out = Location.for_output(spark, output)
-    tables = [merge_summaries(load, out) for load in as_loads(Inputs(spark, data_dir).table("batch_summaries"), n_loads)]
+    table = summary_table(Location.for_output(spark, output))
+    for load in as_loads(Inputs(spark, data_dir).table("batch_summaries"), n_loads):
+        merge_summaries(table, load)
     measures = ("label_status", "n_rows", "pct_drifted_features", "pr_auc", "recall")
-    return tables[-1].read().select(*SUMMARY_KEY, "revision", "model_id", *measures)
+    return table.read().select(*SUMMARY_KEY, "revision", "model_id", *measures)
 
 
 @job

@@ -17,11 +17,13 @@ def _distances(rows: str, columns: Sequence[str]) -> str:
         SELECT batch, feature, x, 0 AS in_reference FROM own
         UNION ALL
         SELECT batch, feature, x, 1
-        FROM {sql.by_feature(sql.HISTORY, columns=columns)} JOIN (SELECT DISTINCT batch, feature FROM own) USING (feature))
+        FROM {sql.by_feature(sql.HISTORY, columns=columns)}
+        JOIN (SELECT DISTINCT batch, feature FROM own) USING (feature))
     SELECT batch, feature, n::BIGINT AS n_reference, m::BIGINT AS n_rows, max(gap) AS ks_stat
     FROM (
         SELECT batch, feature, sum(in_reference) OVER whole AS n, sum(1 - in_reference) OVER whole AS m,
-            abs(sum(in_reference) OVER (whole ORDER BY x) / n - sum(1 - in_reference) OVER (whole ORDER BY x) / m) AS gap
+            abs(sum(in_reference) OVER (whole ORDER BY x) / n
+                - sum(1 - in_reference) OVER (whole ORDER BY x) / m) AS gap
         FROM pooled WINDOW whole AS (PARTITION BY batch, feature))
     WHERE n > 0 GROUP BY ALL)"""
 

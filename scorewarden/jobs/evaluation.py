@@ -32,7 +32,8 @@ def select_operating_point(
     """Score the calibration batch with the promoted model, and choose the threshold of least business cost."""
     inputs = Inputs(spark, data_dir)
     schema = """promoted_model_id string, threshold double, business_cost double, tp bigint, fp bigint, fn bigint,
-        tn bigint, precision_score double, recall double, pr_auc double, roc_auc double, calibration_fingerprint string"""
+        tn bigint, precision_score double, recall double, pr_auc double, roc_auc double,
+        calibration_fingerprint string"""
     model, registered = registered_model(inputs, params.models.promoted)
     try:
         calibration = Calibration.verified(inputs.payments(CALIBRATION, LABELLED), model, registered.model_id)

@@ -38,8 +38,8 @@ SELECT batch, max(tp + fp + fn + tn) AS n_rows,
     first(threshold ORDER BY business_cost, step_no) AS own_threshold,
     min(business_cost) AS own_cost, held_out_cost - own_cost AS regret
 FROM (
-    SELECT *, (SELECT sum(business_cost) FROM steps other WHERE other.step_no = own.step_no AND other.batch != own.batch)
-        AS elsewhere
+    SELECT *, (SELECT sum(business_cost) FROM steps other
+        WHERE other.step_no = own.step_no AND other.batch != own.batch) AS elsewhere
     FROM steps own)
 WHERE elsewhere IS NOT NULL GROUP BY batch"""
 

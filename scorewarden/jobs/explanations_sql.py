@@ -23,8 +23,8 @@ FROM (
 
 FLAG_REASONS = f"""
 SELECT batch, row_position,
-    (row_number() OVER (PARTITION BY batch, row_position ORDER BY abs(coefficient * (x - centre)) DESC, feature_no))::INT
-        AS reason_rank,
+    (row_number() OVER (PARTITION BY batch, row_position
+        ORDER BY abs(coefficient * (x - centre)) DESC, feature_no))::INT AS reason_rank,
     txn_id, feature, coefficient * (x - centre) AS contribution, proba
 FROM {_INPUTS}
 JOIN (SELECT feature, avg(x) AS centre FROM {_INPUTS} WHERE batch = 'calibration' GROUP BY feature) USING (feature)

@@ -30,8 +30,9 @@ MAX_FILES = 100_000
 def import_canonical_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the history, valid or not, as comma-separated files in id order, with a provenance record."""
     inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
-    n_files = max(spark.sparkContext.defaultParallelism, inputs.location("transactions").size() // SOURCE_BYTES_PER_FILE)
-    ordered = inputs.table("transactions").repartitionByRange(min(n_files, MAX_FILES), "txn_id")
+    by_size = inputs.location("transactions").size() // SOURCE_BYTES_PER_FILE
+    n_files = min(max(spark.sparkContext.defaultParallelism, by_size), MAX_FILES)
+    ordered = inputs.table("transactions").repartitionByRange(n_files, "txn_id")
     canonical = ordered.sortWithinPartitions("txn_id").select(*named(**dict(zip(FILE_HEADER, VALUE_COLUMNS))))
     dataset = Table(out / "dataset", "csv").replace(canonical)
     counts = dataset.read().agg(*named(n_rows="count(*)", n_fraud="count_if(Class = 1)"))
@@ -68,8 +69,9 @@ def validate_dataset(
     """Check the raw history and its three development slices against the labelled contract, check by check."""
     inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
     report = validate_history(lambda: inputs.as_stored("transactions"), params.split, out)
+    overall = report["overall_status"]
     rows = [
-        (name, check["name"], check["passed"], found.get("row_count"), found.get("fraud_count"), report["overall_status"])
+        (name, check["name"], check["passed"], found.get("row_count"), found.get("fraud_count"), overall)
         for name, found in report["datasets"].items()
         for check in found["checks"]
     ]

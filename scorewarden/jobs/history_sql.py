@@ -54,5 +54,6 @@ SELECT txn_id, slice_name, row_position, time_s, {", ".join(sql.SIGNAL_FEATURES)
 
 PREVIEW_TIME_SLICES = f"""
 SELECT slice_name, count(*) AS n_rows, sum(is_fraud)::BIGINT AS n_fraud, min(time_s) AS first_time_s,
-    max(time_s) AS last_time_s, avg(is_fraud) AS fraud_rate, n_fraud > 0 AND n_fraud * 20 <= n_rows AS fraud_rate_in_range
+    max(time_s) AS last_time_s, avg(is_fraud) AS fraud_rate,
+    n_fraud > 0 AND n_fraud * 20 <= n_rows AS fraud_rate_in_range
 FROM {_sliced(sql.HISTORY)} GROUP BY slice_name"""

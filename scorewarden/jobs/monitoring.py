@@ -59,7 +59,7 @@ def scheduled_batch_review(
 
     admission, _, summaries = _summarize_admitted(inputs, point, params, flag_features)
     decided = decide(summaries.select("*", *named(baseline_pr_auc=double(point.baseline_pr_auc))), params.limits)
-    sizes = local_frame(spark, [(batch.batch, batch.n_rows) for batch in admission.batches], "batch string, size bigint")
+    sizes = local_frame(spark, [(row.batch, row.n_rows) for row in admission.batches], "batch string, size bigint")
     announced = inputs.table("batches", PRODUCTION).join(sizes, "batch", "left").join(decided, "batch", "left")
     review = announced.select(
         "batch",

@@ -12,7 +12,12 @@ from scorewarden.jobs.catalogue import job
 from scorewarden.models.linear import score_with_all
 from scorewarden.models.store import registered_linear_models
 from scorewarden.operators.metrics import performance
-from scorewarden.operators.promotion import compare_with_winners, deciding_candidates, distinct_candidates, winners_among
+from scorewarden.operators.promotion import (
+    compare_with_winners,
+    deciding_candidates,
+    distinct_candidates,
+    winners_among,
+)
 from scorewarden.plans.training import register_winners
 from scorewarden.session import concurrently, local_frame, materialize
 from scorewarden.sources.inputs import Inputs

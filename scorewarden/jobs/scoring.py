@@ -44,7 +44,8 @@ def resume_scoring(
     counts = named(
         n_rows="count(*)", n_positions="count(DISTINCT row_position)", n_flagged="sum(pred)", mean_proba="avg(proba)"
     )
-    return table.read().groupBy("batch").agg(*counts).join(local_frame(spark, attempts, "batch string, attempt int"), "batch")
+    batches = table.read().groupBy("batch").agg(*counts)
+    return batches.join(local_frame(spark, attempts, "batch string, attempt int"), "batch")
 
 
 @job

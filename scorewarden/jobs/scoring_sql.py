@@ -9,7 +9,8 @@ _ACCEPTED = f"""(
 
 SCORE_PRODUCTION_BATCHES = f"""
 SELECT batch, row_position, txn_id, time_s, amount, proba, (proba >= threshold)::INT AS pred,
-    threshold AS operating_threshold, model_id AS promoted_model_id, data_fingerprint AS batch_data_fingerprint, is_fraud
+    threshold AS operating_threshold, model_id AS promoted_model_id, data_fingerprint AS batch_data_fingerprint,
+    is_fraud
 FROM {sql.linear_scores(_ACCEPTED)} LEFT JOIN batches USING (batch)"""
 
 SCORE_WITH_TREE_MODEL = f"""
@@ -25,7 +26,8 @@ visits AS (
     FROM visits JOIN nodes USING (tree_no, node_no) JOIN payments USING (id) WHERE feature_no > 0)
 SELECT batch, row_position, txn_id, 1 / (1 + exp(-(intercept + leaves))) AS proba, (proba >= threshold)::INT AS pred
 FROM payments JOIN (
-    SELECT id, sum(node_value) AS leaves FROM visits JOIN nodes USING (tree_no, node_no) WHERE feature_no = 0 GROUP BY id
+    SELECT id, sum(node_value) AS leaves
+    FROM visits JOIN nodes USING (tree_no, node_no) WHERE feature_no = 0 GROUP BY id
 ) USING (id)"""
 
 REVIEW_QUEUE = f"""

@@ -57,7 +57,8 @@ def fit_boosted_trees(rows: DataFrame, facts: TrainingFacts, training: Training)
                 level, (gradient, curvature) = _best_splits(sums)
                 growing[tree_no].append(level)
                 if len(growing[tree_no]) == training.boosting_depth:
-                    finished.append((growing.pop(tree_no), -training.learning_rate * gradient / (curvature + LEAF_PENALTY)))
+                    outputs = -training.learning_rate * gradient / (curvature + LEAF_PENALTY)
+                    finished.append((growing.pop(tree_no), outputs))
             if len(finished) - n_cached == TREES_PER_MARGIN_UPDATE:
                 blocks.update(partial(add_trees, trees=finished[n_cached:]))
                 n_cached = len(finished)

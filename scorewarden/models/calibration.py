@@ -62,7 +62,7 @@ class StepMapping:
     @classmethod
     def fit(cls, counts: DataFrame) -> StepMapping:
         """Spark ML pools each range of scores in its own task and joins only the pooled steps."""
-        points = counts.select(*named(features="proba", label="frauds / (frauds + legit)", weight="frauds + legit + 0D"))
+        points = counts.select(*named(features="proba", weight="double(frauds + legit)", label="frauds / weight"))
         fitted = IsotonicRegression(weightCol="weight").fit(points)
         scores, levels = fitted.boundaries.toArray(), fitted.predictions.toArray().clip(0, 1)
         if not len(scores):

@@ -38,8 +38,9 @@ def build_tree(nodes: Mapping[int, Node], root: int = 0) -> Tree:
         if len(order) > len(nodes):
             raise ValueError("the nodes don't form a tree")
     place = {number: index for index, number in enumerate(order)}
-    renumbered = [nodes[n]._replace(left=place.get(nodes[n].left, -1), right=place.get(nodes[n].right, -1)) for n in order]
-    return Tree(*map(np.array, zip(*renumbered)))
+    feature, value, *children, cover = zip(*(nodes[number] for number in order))
+    left, right = ([place.get(child, -1) for child in side] for side in children)
+    return Tree(*map(np.array, (feature, value, left, right, cover)))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,9 @@ class TreeEnsemble:
             parts = [shapley_values(paths, inputs[:, at : at + chunk]) for at in range(0, inputs.shape[1], chunk)]
             return [proba(inputs), to_lists(np.hstack(parts))]
 
-        return self._map_inputs(rows, keep, "proba double, contributions array<double>", compute)
+        # Explaining a row costs a hundred times more than moving it, and the rows of interest often share one file.
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        return self._map_inputs(spread, keep, "proba double, contributions array<double>", compute)
 
     def scoring_function(self) -> Callable[[np.ndarray], np.ndarray]:
         intercept, trees, link = self.intercept, self.trees, sigmoid if self.log_odds else lambda z: z.clip(0, 1)

@@ -47,20 +47,19 @@ class LinearModel:
         """
         inputs = self.scaler.inputs
         means = background.selectExpr(*(f"avg({value})" for value in inputs)).collect()[0]
-        terms = (f"{double(c)} * ({value} - {double(mean)})" for c, value, mean in zip(self.coefficients, inputs, means))
+        terms = (f"{double(c)} * ({x} - {double(mean)})" for c, x, mean in zip(self.coefficients, inputs, means))
         explained = rows.select(*keep, *named(proba=self.proba, contributions=f"array({', '.join(terms)})"))
         return explained.limit(0) if means[0] is None else explained
 
 
 def score_with_all(rows: DataFrame, models: Mapping[str, LinearModel], *keep: str) -> DataFrame:
     """Every row's ``proba`` under each ``model_id``, in one pass and with one expression for any number of models."""
-    catalogue = constant(
-        [{"id": model_id, **asdict(model)} for model_id, model in models.items()],
-        "array<struct<id string, scaler struct<mean double, scale double>, intercept double, coefficients array<double>>>",
-    )
+    fields = "id string, scaler struct<mean double, scale double>, intercept double, coefficients array<double>"
+    catalogue = constant([{"id": name, **asdict(model)} for name, model in models.items()], f"array<struct<{fields}>>")
     proba = _linear_score(
         "model.intercept",
         [f"model.coefficients[{index}]" for index in range(len(FEATURES))],
         [*COMPONENTS, "((amount - model.scaler.mean) / model.scaler.scale)"],
     )
-    return rows.select("*", *named(model=f"explode({catalogue})")).select(*keep, *named(model_id="model.id", proba=proba))
+    paired = rows.select("*", *named(model=f"explode({catalogue})"))
+    return paired.select(*keep, *named(model_id="model.id", proba=proba))

@@ -23,6 +23,7 @@ from scorewarden.functions.expressions import (
 )
 from scorewarden.functions.hashing import is_digest
 from scorewarden.operators.decisions import severity, status_of
+from scorewarden.operators.joins import first_per_key
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.quantiles import MEDIAN, exact_quantile, ranked_values, value_counts
 from scorewarden.operators.validation import DATASETS
@@ -55,9 +56,9 @@ def gate_verdicts(evidence: DataFrame, split: Split) -> DataFrame:
 def audit_lineage(evidence: DataFrame) -> DataFrame:
     """Do all documents of a run name the same promoted model, dataset, parameters and calibration data?"""
     calibrated = ("operating_point", *_VIEWS)
-    runs = archive.run_documents(
-        evidence, "validation_report", "experiment_comparison", "promotion_record", "run_manifest", *calibrated
-    ).select("*", *named(record="promotion_record", promoted="filter(experiment_comparison.candidates, c -> c.promoted)"))
+    needed = ("validation_report", "experiment_comparison", "promotion_record", "run_manifest", *calibrated)
+    parts = named(record="promotion_record", promoted="filter(experiment_comparison.candidates, c -> c.promoted)")
+    runs = archive.run_documents(evidence, *needed).select("*", *parts)
     rules = {
         "promotion": f"""size(promoted) = 1 AND get(promoted, 0).model_name = record.model_name
             AND {_equal("record.run_id", "get(promoted, 0).run_id", "experiment_comparison.promoted_run_id")}""",
@@ -99,25 +100,26 @@ def audit_decisions(evidence: DataFrame) -> DataFrame:
         "*", *named(point="operating_point", baseline="trigger_decisions.baseline", **_LISTS)
     )
     levels = f"transform(decisions, d -> coalesce({severity('d.status')}, 0))"
-    # What entries and decisions say about the batches that both name. One version per batch means that they agree.
+    # What entries and decisions say, sorted by batch. Two versions of a batch that both name are a disagreement.
     said_by_entry = ", ".join(f"e.{name}" for name in archive.OBSERVED_FIELDS)
     said_by_decision = ", ".join(f"d.observed.{name}" for name in archive.OBSERVED_FIELDS)
-    versions = f"""array_union(
+    versions = f"""sort_array(concat(
         transform(entries, e -> struct(e.batch, e.label_status, {said_by_entry})),
-        transform(decisions, d -> struct(d.batch, d.label_status, {said_by_decision})))"""
+        transform(decisions, d -> struct(d.batch, d.label_status, {said_by_decision}))))"""
+    contested = "filter(versions, (v, at) -> at > 0 AND v.batch <=> versions[at - 1].batch AND v != versions[at - 1])"
     rules = {
         "batches": "entries.batch <=> decisions.batch",
-        "overall": f"array_min({levels}) > 0 AND trigger_decisions.overall_status = {status_of(f'array_max({levels})')}",
+        "overall": f"array_min(levels) > 0 AND trigger_decisions.overall_status = {status_of('array_max(levels)')}",
         "baseline": """baseline.promoted_model_id <=> point.promoted_model_id
             AND baseline.operating_threshold <=> point.threshold
             AND baseline.pr_auc <=> point.calibration_metrics.pr_auc""",
         "binding": """forall(entries, e ->
             e.promoted_model_id <=> point.promoted_model_id AND e.operating_threshold <=> point.threshold)""",
         "fingerprint": f"forall(entries, e -> {is_digest('e.batch_data_fingerprint')})",
-        "mirror": f"size(filter({versions}, v -> exists(shared, batch -> batch <=> v.batch))) = size(shared)",
+        "mirror": f"size(array_intersect({contested}.batch, array_intersect(entries.batch, decisions.batch))) = 0",
         "codes": "forall(decisions, d -> array_size(d.reason_codes) > 0)",
     }
-    return _findings(runs.select("*", *named(shared="array_intersect(entries.batch, decisions.batch)")), rules)
+    return _findings(runs.select("*", *named(versions=versions, levels=levels)), rules)
 
 
 def check_details(evidence: DataFrame) -> DataFrame:
@@ -164,10 +166,13 @@ def build_board(evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(bad_details, "run_id", "left")
         .select("run_id", "unreadable", *named(**_LISTS, **of_run, reason=first_where(obstacles)))
     )
+    publishable = runs.where("reason IS NULL")
+    decisions = publishable.selectExpr("run_id", "posexplode(decisions) AS (turn, decision)")
+    last_decisions = first_per_key(decisions.select("*", "decision.batch"), ["run_id", "batch"], "turn DESC")
     board = (
-        runs.where("reason IS NULL")
-        .selectExpr("*", "posexplode(entries) AS (place, entry)")
-        .select("*", *named(decision="try_element_at(filter(decisions, d -> d.batch = entry.batch), -1)"))
+        publishable.selectExpr("*", "posexplode(entries) AS (place, entry)")
+        .select("*", "entry.batch")
+        .join(last_decisions, ["run_id", "batch"])
         .select(
             "run_id",
             *named(entry_no="place + 1", batch="entry.batch", n_rows="try_cast(entry.n_rows AS bigint)"),

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from scorewarden.kernels.arrays import to_matrix
 
-COLUMN_TASK_ROWS = 4_000_000
+COLUMN_TASK_ROWS = 2_000_000
 
 Summarize = Callable[[dict[str | None, np.ndarray]], Iterable[tuple]]
 
@@ -42,7 +42,8 @@ def summarize_sorted_columns(
             codes = groups.indices.to_numpy()
             for code, name in enumerate(groups.dictionary):
                 lines = [line[np.isfinite(line)].tobytes() for line in matrix.compress(codes == code, axis=1)]
-                yield pa.record_batch({"name": pa.repeat(name, len(lines)), "column_no": range(len(lines)), "part": lines})
+                names = pa.repeat(name, len(lines))
+                yield pa.record_batch({"name": names, "column_no": range(len(lines)), "part": lines})
 
     def unpack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         parts = defaultdict(list)

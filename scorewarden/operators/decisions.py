@@ -154,8 +154,8 @@ def with_baseline(summaries: DataFrame, versions: DataFrame) -> DataFrame:
         "model": "threshold IS NULL OR promoted_model_id != model_id",
         "threshold": "operating_threshold != threshold",
     }
-    points = versions.select("model_id", "threshold", "baseline_pr_auc")
-    return summaries.join(points, "model_id", "left").select("*", *named(error_kind=first_where(errors))).drop("threshold")
+    joined = summaries.join(versions.select("model_id", "threshold", "baseline_pr_auc"), "model_id", "left")
+    return joined.select("*", *named(error_kind=first_where(errors))).drop("threshold")
 
 
 def run_statuses(decisions: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def rolling_review(summaries: DataFrame, limits: Limits) -> DataFrame:
 
 
 def drift_while_healthy(summaries: DataFrame, limits: Limits) -> DataFrame:
-    """Per model, the feature drift of batches that passed both performance rules, and the alarms that it would raise."""
+    """Per model, the feature drift of batches that passed both performance rules, and the alarms it would raise."""
     rules = _rules(limits)
     healthy = summaries.where(f"{_MEASURABLE} AND NOT ({rules['PR_AUC_DROP']} OR {rules['RECALL_BELOW_FLOOR']})")
     levels = ranked_values(value_counts(healthy, ["model_id"], "pct_drifted_features"), ["model_id"])

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.delimited import cell_is_missing, cell_number, is_blank, split_cells, without_final_cr
-from scorewarden.functions.expressions import constant, fails, finite_or_null, holds, named, names_where
+from scorewarden.functions.delimited import cell_is_missing, cell_numbers, is_blank, split_cells, without_final_cr
+from scorewarden.functions.expressions import constant, fails, finite, finite_or_null, holds, named, names_where
 from scorewarden.operators.joins import lookup
 from scorewarden.schema import FILE_HEADER, MEASURES
 
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     - ``is_data``: it is neither the header nor blank;
     - ``n_names`` and ``places``: the header's length, and where it has each canonical name first (-1 if nowhere);
-    - ``cells`` and ``malformed``;
+    - ``cells``, their ``cell_values``, and ``malformed``;
     - ``numbers``: the values in canonical order, null where there is none, and null as a whole if malformed.
     """
     header_lines = lines.groupBy("file_id").agg(*named(line_no="min(line_no)"))
@@ -45,13 +45,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     headers = _with_cells(lookup(lines, header_lines, ["file_id", "line_no"])).select(
         "file_id", *named(header_no="line_no", n_names="array_size(cells)", places=places)
     )
-    raw_numbers = f"transform(places, place -> {cell_number('get(cells, place)')})"
     return _with_cells(lookup(lines, headers, ["file_id"])).select(
         "*",
         *named(
             is_data=f"line_no > header_no AND NOT {is_blank('line_text')}",
             malformed=fails("array_size(cells) = n_names"),
-            numbers=f"IF(malformed, NULL, transform({raw_numbers}, number -> {finite_or_null('number')}))",
+            numbers=f"IF(malformed, NULL, transform(places, at -> {finite_or_null('get(cell_values, at)')}))",
         ),
     )
 
@@ -71,7 +70,7 @@ def check_files(lines: DataFrame) -> DataFrame:
     label = f"get(cells, places[{_CLASS}])"
     faults = {
         "unreadable": "malformed",
-        "non_numeric": f"exists(transform(cells, cell -> {cell_number('cell')}), n -> {finite_or_null('n')} IS NULL)",
+        "non_numeric": f"exists(cell_values, value -> NOT {finite('value')})",
         "has_gaps": f"exists(cells, cell -> {cell_is_missing('cell')})",
         "negative": f"NOT {_SIGNS_VALID}",
         "not_binary": f"{_HAS_LABELS} AND NOT {cell_is_missing(label)} AND {fails(f'numbers[{_CLASS}] IN (0, 1)')}",
@@ -113,8 +112,8 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 def measure_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to the listed files what their own content says: ``counted_rows``, ``counted_fraud`` and ``digest``."""
-    is_fraud = f"NOT malformed AND {cell_number(f'get(cells, places[{_CLASS}])')} = 1"
-    counts = data_lines(lines).groupBy("file_id").agg(*named(counted_rows="count(*)", counted_fraud=f"count_if({is_fraud})"))
+    tallies = named(counted_rows="count(*)", counted_fraud=f"count_if(numbers[{_CLASS}] = 1)")
+    counts = data_lines(lines).groupBy("file_id").agg(*tallies)
     measured = files.join(counts, "file_id", "left").join(file_digests(lines), "file_id", "left")
     return measured.fillna(0, ["counted_rows", "counted_fraud"])
 
@@ -146,4 +145,5 @@ def file_digests(lines: DataFrame) -> DataFrame:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.select("*", *named(_line=without_final_cr("line_text"), cells=split_cells("_line"))).drop("_line")
+    cells = named(cells=split_cells("_line"), cell_values=cell_numbers("_line", "cells"))
+    return lines.select("*", *named(_line=without_final_cr("line_text")), *cells).drop("_line")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +35,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.select("*", *named(_place=place)).where("_place = 1").drop("_place")
 
 
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive.
+
+    Spark's stateful deduplication has no map-side step, so neighbouring copies are dropped before the shuffle.
+    """
+
+    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_neighbouring_copies, rows.schema).distinct()
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, and copy only its facts to each of them."""
     fan_outs = rows.groupBy(*keys).agg(*named(_fan_out=f"ceil(count(*) / {ROWS_PER_SALT})"))
     # The limit bounds the broadcast. A key beyond it is still joined, only without salt.
     hot = F.broadcast(materialize(fan_outs.where("_fan_out > 1").orderBy(F.desc("_fan_out")).limit(MAX_HOT_KEYS)))
-    salt = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_fan_out, 1))"
+    # Unlike a hash of the row, the partition splits identical copies; unlike a random number, it survives a retry.
+    salt = "spark_partition_id() % coalesce(_fan_out, 1)"
     salted = rows.join(hot, keys, "left").select(*rows.columns, *named(_salt=salt))
     every_salt = "explode(sequence(0L, coalesce(_fan_out, 1) - 1))"
     copies = facts.join(hot, keys, "left").select(*facts.columns, *named(_salt=every_salt))

@@ -128,7 +128,8 @@ class _Cells:
         order = ["value", "side"]
         ranged = with_ranges(materialize(probes.unionByName(marks, allowMissingColumns=True)), order)
         with_reference = running_totals(ranged, _CELL, order, reference="IF(side = 1, n, 0)").where("side != 1")
-        gap = named(gap=f"abs((n_below + own_through) / n_rows - reference_start - reference_through / {self.n_reference})")
+        reference_share = f"(reference_start + reference_through / {self.n_reference})"
+        gap = named(gap=f"abs((n_below + own_through) / n_rows - {reference_share})")
         return running_totals(with_reference, ["batch", *_CELL], order, own="n").select(*_KEYS, "n_rows", *gap)
 
 

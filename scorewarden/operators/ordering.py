@@ -20,7 +20,7 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import with_bin
 
 RANGE = "_range"
-MIN_RANGE_ROWS = 50_000
+MIN_RANGE_ROWS = 10_000
 TARGET_RANGE_ROWS = 1_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16

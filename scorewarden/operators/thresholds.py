@@ -78,13 +78,13 @@ def best_by_miss_cost(counts: DataFrame, miss_costs: Sequence[int], costs: Costs
 def cross_validate(counts: DataFrame, fold: str, costs: Costs) -> DataFrame:
     """For each fold, what the threshold chosen on all other folds costs, beside the fold's own best.
 
-    Costs add up over rows, so the other folds' cost is the pooled cost minus the fold's own.
+    Costs add up over rows, so the other folds' cost is the pooled cost, one row per threshold, minus the fold's own.
     """
     steps = sweep(counts, [fold], costs)
     pooled = steps.groupBy("step_no").agg(*named(all_fn="sum(fn)", all_fp="sum(fp)", n_folds="count(*)"))
     elsewhere = business_cost(costs, "all_fn - fn", "all_fp - fp")
     return (
-        steps.join(pooled.where("n_folds > 1"), "step_no")
+        steps.join(pooled.where("n_folds > 1").hint("broadcast"), "step_no")
         .groupBy(fold)
         .agg(
             *named(

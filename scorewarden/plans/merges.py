@@ -18,6 +18,8 @@ from scorewarden.sources.files import narrow_to, number_lines, stored_digests, t
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
+_LEDGER_SCHEMA = "file_id bigint, digest string, status string"
+
 
 def as_loads(rows: DataFrame, n_loads: int, together: Sequence[str] = ()) -> list[DataFrame]:
     """Deal all rows into loads, regardless of their time, as an unordered source would deliver them.
@@ -28,14 +30,17 @@ def as_loads(rows: DataFrame, n_loads: int, together: Sequence[str] = ()) -> lis
     return [rows.where(f"{load} = {number}") for number in range(n_loads)]
 
 
-def merge_summaries(load: DataFrame, out: Location) -> Table:
+def summary_table(out: Location) -> Table:
+    return Table(out / "summaries", keys=SUMMARY_KEY)
+
+
+def merge_summaries(table: Table, load: DataFrame) -> None:
     """Keep the highest revision of each summary, whatever the order of arrival."""
-    table = Table(out / "summaries", keys=SUMMARY_KEY)
     newest = current_summaries(load).withColumns({name: F.expr(finite_or_null(name)) for name in ("pr_auc", "recall")})
     if table.exists():
         stored = table.read().select(*SUMMARY_KEY, *named(stored_revision="revision"))
         newest = newest.join(stored, SUMMARY_KEY, "left").where(fails("revision <= stored_revision"))
-    return table.upsert(newest.select(*load.columns))
+    table.upsert(newest.select(*load.columns))
 
 
 def open_payments(rows: DataFrame, out: Location) -> Table:
@@ -53,7 +58,7 @@ def merge_labels(payments: Table, events: DataFrame, out: Location) -> None:
     """
     matched = materialize(lookup(payments.read(), final_labels(events), ["txn_id"]))
     is_newer = "labeled_at IS NULL OR final_at > labeled_at OR final_at = labeled_at AND final_label > is_fraud"
-    relabelled = matched.where(is_newer).withColumns({"is_fraud": F.col("final_label"), "labeled_at": F.col("final_at")})
+    relabelled = matched.where(is_newer).withColumns({"is_fraud": matched.final_label, "labeled_at": matched.final_at})
 
     def set_aside() -> None:
         known = matched.select("txn_id", *named(is_known="true")).distinct()
@@ -77,15 +82,17 @@ def load_files(listed: DataFrame, folder: Location, out: Location) -> None:
     aren't opened again, and an unreadable one is parsed again only once its bytes have changed.
     """
     target, ledger = feed_tables(out)
-    known = ledger.read() if ledger.exists() else local_frame(out.spark, [], "file_id bigint, digest string, status string")
-    due = listed.join(known.withColumnRenamed("digest", "known_digest"), "file_id", "left").where(fails("status = 'loaded'"))
+    known = ledger.read() if ledger.exists() else local_frame(out.spark, [], _LEDGER_SCHEMA)
+    due = listed.join(known.withColumnRenamed("digest", "known_digest"), "file_id", "left")
+    due = due.where(fails("status = 'loaded'"))
     digests = stored_digests(folder, narrow_to(due))
     obstacles = {
         "missing": "digest IS NULL",
         "mismatch": "digest != expected_sha256",
         "unreadable": "status = 'unreadable' AND digest = known_digest",
     }
-    files = materialize(due.join(digests, "file_id", "left").select("file_id", "digest", *named(status=first_where(obstacles))))
+    hashed = due.join(digests, "file_id", "left")
+    files = materialize(hashed.select("file_id", "digest", *named(status=first_where(obstacles))))
     verified = files.where("status IS NULL").select("file_id")
     if not (target.exists() and verified.isEmpty()):
         lines = number_lines(text_lines(out.spark.read, folder).where(narrow_to(verified)), only=verified)

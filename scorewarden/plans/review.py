@@ -29,7 +29,8 @@ def detail_file(batch: str) -> str:
 
 def write_drift_evidence(details: DataFrame, batches: Sequence[str], out: Location) -> None:
     """Write each batch's detail document, and then the list of their summaries in the order of ``batches``."""
-    documents = sorted((row.asDict(recursive=True) for row in details.collect()), key=lambda d: batches.index(d["batch"]))
+    in_order = sorted(details.collect(), key=lambda row: batches.index(row.batch))
+    documents = [row.asDict(recursive=True) for row in in_order]
     for document in documents:
         (out / detail_file(document["batch"])).write_json(document)
         del document["per_feature"]

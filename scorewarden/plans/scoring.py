@@ -69,7 +69,8 @@ class BatchScoring:
         for group in _commit_groups(accepted):
             self.commit(group, attempt, withdrawn)
         counts = table.read().groupBy("batch").agg(*named(n_scored="count(*)", n_flagged="sum(pred)"))
-        (self.out / REPORT).write_json([row.asDict() for row in sorted(collect_bounded(counts, MAX_BATCHES, "batches"))])
+        report = sorted(collect_bounded(counts, MAX_BATCHES, "batches"))
+        (self.out / REPORT).write_json([batch.asDict() for batch in report])
         return table
 
     def screen(self) -> list[Row]:

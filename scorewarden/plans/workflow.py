@@ -52,6 +52,7 @@ class Workflow:
         calibrated = [slices, *champion, point]
         measured = [*calibrated, scoring.PREDICTIONS, FEATURE_DRIFT]
         promoted = [*champion, training.COMPARISON, training.PROMOTION]
+        choice = [point, evaluation.TRADE_OFF]
         views = [*(f"{name}.json" for name in VIEW_ROLES), evaluation.PR_CURVE]
         explanation = [evaluation.EXPLANATION, evaluation.CONTRIBUTIONS]
         evidence = [review.SUMMARY, *map(review.detail_file, params.split.production_names)]
@@ -62,7 +63,7 @@ class Workflow:
             Stage("train", self._train, lambda: params.training, [slices], fitted),
             Stage("promote", self._promote, lambda: params, [report, *fitted], promoted),
             Stage("adopt", self._adopt, self._frozen_model, [], champion),
-            Stage("threshold", self._threshold, lambda: params.costs, [slices, *champion], [point, evaluation.TRADE_OFF]),
+            Stage("threshold", self._threshold, lambda: params.costs, [slices, *champion], choice),
             Stage("evaluate", self._evaluate, lambda: params.costs, calibrated, views),
             Stage("explain", self._explain, lambda: params.explain, calibrated, explanation),
             Stage("score", self._score, lambda: None, calibrated, [scoring.PREDICTIONS, scoring.REPORT]),
@@ -125,8 +126,8 @@ class Workflow:
         return local_frame(self.out.spark, self._slice_fingerprints().items(), "batch string, data_fingerprint string")
 
     def _calibration(self) -> evaluation.Calibration:
-        rows = self._slices().where(CALIBRATION)
-        return evaluation.Calibration(rows, *training.load_champion(self.out), self._slice_fingerprints()["calibration"])
+        rows, stamp = self._slices().where(CALIBRATION), self._slice_fingerprints()["calibration"]
+        return evaluation.Calibration(rows, *training.load_champion(self.out), stamp)
 
     def _calibrated(self) -> tuple[evaluation.Calibration, OperatingPoint]:
         """The stored operating point, provided that it was chosen for the present model and calibration slice."""

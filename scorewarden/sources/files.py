@@ -29,11 +29,11 @@ _FILE_ID = "try_cast(regexp_extract(_metadata.file_path, '/file_id=([^/]+)/[^/]+
 
 
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
-    """Add files to the folder, byte for byte, from their lines. Each appears there whole."""
+    """Write files to a new folder, byte for byte, from their lines."""
     # Writing many small files takes time that their bytes don't show, so the number of tasks isn't left to Spark.
     by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
     in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
-    in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
@@ -70,8 +70,9 @@ def read_history_files(location: Location) -> DataFrame:
     files = local_frame(location.spark, enumerate(sorted(cells.inputFiles())), "file_id bigint, uri string")
     # Spark spells a file's URI in two ways; the part after the last slash is the same in both.
     name = named(file_name="substring_index(uri, '/', -1)")
+    ids = files.select("file_id", *name)
     rows = cells.select("*", *named(uri="_metadata.file_path", block="_metadata.file_block_start")).select("*", *name)
-    numbered = number_lines(rows.join(F.broadcast(files.select("file_id", *name)), "file_name").drop("uri", "file_name"))
+    numbered = number_lines(rows.join(F.broadcast(ids), "file_name").drop("uri", "file_name"))
     txn_id = f"shiftleft(file_id, {LINE_BITS}) + line_no"
     return conform_history(numbered.select(*named(txn_id=txn_id, **dict(zip(VALUE_COLUMNS, FILE_HEADER)))))
 

@@ -92,9 +92,13 @@ class Location:
         """Make a new document appear whole or not at all. It is an error if one is there already."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         draft.write_json(document, indent=None)
+        draft.publish_as(self)
+
+    def publish_as(self, target: Location) -> None:
+        """Give a finished draft, file or folder, its final name, which must still be free."""
         system, path = self._resolve()
-        if system.exists(path) or not system.rename(draft._resolve()[1], path):
-            raise ScorewardenError(f"another job has written {self} in the meantime")
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise ScorewardenError(f"another job has written {target} in the meantime")
 
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -13,8 +13,10 @@ Superseded folders stay in place; ``Table.unused_folders`` lists them for whoeve
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from urllib.parse import unquote, unquote_plus
 
@@ -74,12 +76,17 @@ class Table:
         self.keys = list(keys)
 
     def current(self) -> Commit:
-        records = self.location / "_commits"
-        names = [name for name in records.names() if name.endswith(".json")]
-        return Commit(**(records / names[-1]).read_json()) if names else Commit()
+        """The newest commit. Versions have no gaps, so it is found by bisection, without listing them all."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._record(version).exists()
+
+        beyond = next(1 << power for power in count() if is_unwritten(1 << power))
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+        return Commit(**self._record(version).read_json()) if version else Commit()
 
     def exists(self) -> bool:
-        return self.current().version > 0
+        return self._record(1).exists()
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of the newest commit, or of the given one."""
@@ -116,7 +123,7 @@ class Table:
         return Commit(after.version + 1, rows.schema.jsonValue(), folders, after.last_load, after.notes)
 
     def publish(self, commit: Commit) -> Table:
-        (self.location / "_commits" / f"{commit.version:08d}.json").create_json(asdict(commit))
+        self._record(commit.version).create_json(asdict(commit))
         return self
 
     def replace(self, rows: DataFrame) -> Table:
@@ -157,6 +164,9 @@ class Table:
         writes = (name for name in self.location.names() if name.startswith("write="))
         return [(self.location / name).uri for name in writes if name not in live]
 
+    def _record(self, version: int) -> Location:
+        return self.location / f"_commits/{version:08d}.json"
+
     def _encoded(self, rows: DataFrame) -> DataFrame:
         if self.partition_by:
             # Folder names stay ASCII, because file systems disagree about Unicode forms and special characters.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict
@@ -79,28 +80,29 @@ class StreamJob(ABC):
                 query.stop()
 
     def replay(self, n_deliveries: int = 2) -> DataFrame:
-        """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery.
-
-        A delivery that an earlier replay has completed in this inbox is not made again.
-        """
+        """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery."""
         for number in range(n_deliveries):
             for table in self.tables:
-                receipt = self.inbox / f"_replayed/{table}-{number + 1}-of-{n_deliveries}"
-                if not receipt.exists():
-                    self.deliver(table, self.deliveries(table, n_deliveries)[number])
-                    receipt.write_text("")
+                self.deliver(table, f"replay-{number + 1}", self.deliveries(table, n_deliveries)[number])
             self.run()
         return self.result()
 
     def deliveries(self, table: str, n_deliveries: int) -> list[DataFrame]:
         return as_loads(self.inputs.table(table), n_deliveries)
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        """Put rows into the inbox."""
-        rows.write.mode("append").parquet((self.inbox / table).uri)
+    def deliver(self, table: str, name: str, rows: DataFrame) -> None:
+        """Put rows into the inbox all at once, unless a delivery of that name is there already."""
+        target, draft = (self.inbox / table).as_folder() / name, self.inbox / f"_drafts/{uuid.uuid4().hex}"
+        if not target.exists():
+            self.write_files(rows, draft)
+            draft.publish_as(target)
+
+    def write_files(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.parquet(folder.uri)
 
     def source(self, table: str) -> DataFrame:
-        return self.reader().schema(TABLE_SCHEMAS[table]).parquet((self.inbox / table).as_folder().uri)
+        folder = (self.inbox / table).as_folder()
+        return self.reader().schema(TABLE_SCHEMAS[table]).parquet(folder.uri, recursiveFileLookup=True)
 
     def reader(self) -> DataStreamReader:
         """Works off a backlog in micro-batches of limited size, so that a stop costs only the one under way."""

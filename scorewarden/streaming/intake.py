@@ -15,6 +15,7 @@ from scorewarden.plans.merges import as_loads
 from scorewarden.plans.scoring import with_decision
 from scorewarden.session import concurrently, local_frame, materialize
 from scorewarden.sources.files import lay_out_files, number_lines, text_lines
+from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
 
@@ -25,7 +26,8 @@ class PaymentScoring(StreamJob):
     tables = ("batch_rows",)
 
     def flows(self) -> dict[str, Flow]:
-        return {"scoring": Flow(self.source("batch_rows").where(PRODUCTION), partial(self._score, *self.frozen_model()))}
+        sink = partial(self._score, *self.frozen_model())
+        return {"scoring": Flow(self.source("batch_rows").where(PRODUCTION), sink)}
 
     def result(self) -> DataFrame:
         identity = ("batch", "row_position", "txn_id")
@@ -73,8 +75,8 @@ class FeedIntake(StreamJob):
     def deliveries(self, table: str, n_deliveries: int) -> list[DataFrame]:
         return as_loads(self.inputs.table(table), n_deliveries, together=["file_id"])
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        lay_out_files(rows, self.inbox / table)
+    def write_files(self, rows: DataFrame, folder: Location) -> None:
+        lay_out_files(rows, folder)
 
     def _take_in(self, lines: DataFrame, load: int) -> None:
         judged = data_lines(number_lines(lines)).select("*", *named(acceptable=ACCEPTABLE))

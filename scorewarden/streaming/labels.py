@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import fails, named, text
 from scorewarden.functions.payments import LABELLED
-from scorewarden.operators.joins import lookup
+from scorewarden.operators.joins import distinct_in_stream, lookup
 from scorewarden.operators.labels import FINAL_LABEL, LABEL_WAIT_DAYS, PREDICTION_KEY, match_labels
 from scorewarden.session import concurrently, materialize
 from scorewarden.sources.table import Table
@@ -25,9 +25,7 @@ class FinalLabels(StreamJob):
     def flows(self) -> dict[str, Flow]:
         events = self.source("label_events")
         finals = (
-            events.where(LABELLED)
-            .select("txn_id", "is_fraud", "labeled_at")
-            .distinct()
+            distinct_in_stream(events.where(LABELLED).select("txn_id", "is_fraud", "labeled_at"))
             .groupBy("txn_id")
             .agg(*named(is_fraud=FINAL_LABEL, n_events="count(*)", disputed="min(is_fraud) != max(is_fraud)"))
         )

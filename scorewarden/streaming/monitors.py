@@ -14,6 +14,7 @@ from scorewarden.models.store import Model, OperatingPoint
 from scorewarden.operators import psi
 from scorewarden.operators.binning import long_form
 from scorewarden.operators.decisions import decide
+from scorewarden.operators.joins import distinct_in_stream
 from scorewarden.operators.labels import count_scores_and_labels, outcomes_of_counts
 from scorewarden.operators.validation import separate_invalid
 from scorewarden.plans.monitoring import feature_bins
@@ -78,19 +79,18 @@ class BatchCounters(StreamJob):
         return Table(self.out / "counters", keys=["batch"])
 
     def flows(self) -> dict[str, Flow]:
-        is_flagged = flagged(self.frozen_point(self.params.models.live).threshold)
+        threshold = self.frozen_point(self.params.models.live).threshold
         rows = self.source("predictions").where(SCORED)
-        marks = named(identity=row_digest(rows.schema), frauds="int(is_fraud <=> 1)", legit="int(is_fraud <=> 0)")
+        marks = named(is_flagged=flagged(threshold), frauds="int(is_fraud <=> 1)", legit="int(is_fraud <=> 0)")
         counts = (
-            rows.select("batch", "proba", *marks)
-            .dropDuplicates(["identity"])
+            distinct_in_stream(rows.select(*named(identity=row_digest(rows.schema)), "batch", *marks))
             .groupBy("batch")
             .agg(
                 *named(
                     n_rows="count(*)",
-                    n_flagged=f"count_if({is_flagged})",
+                    n_flagged="count_if(is_flagged)",
                     n_unlabeled="sum(1 - frauds - legit)",
-                    **confusion_counts(is_flagged),
+                    **confusion_counts("is_flagged"),
                 )
             )
             .select("*", *named(business_cost=f"IF(n_unlabeled < n_rows, {business_cost(self.params.costs)}, NULL)"))

@@ -34,7 +34,8 @@ def random_tree(dice, depth, n_features):
             nodes[number] = Node(-1, dice.normal(), -1, -1, int(dice.integers(1, 50)))
         else:
             cover = grow(2 * number, levels - 1) + grow(2 * number + 1, levels - 1)
-            nodes[number] = Node(dice.integers(n_features), float(dice.integers(-2, 3)), 2 * number, 2 * number + 1, cover)
+            feature, cut = dice.integers(n_features), float(dice.integers(-2, 3))
+            nodes[number] = Node(feature, cut, 2 * number, 2 * number + 1, cover)
         return nodes[number].cover
 
     grow(1, depth)

@@ -2,10 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from scorewarden.operators import columns, joins, ordering
 from scorewarden.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import lowered_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -24,12 +22,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Lower the size limits, so that a few rows take the ways meant for large tables."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 4)
-    monkeypatch.setattr(columns, "COLUMN_TASK_ROWS", 0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+def as_if_large():
+    with lowered_size_limits():
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

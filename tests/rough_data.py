@@ -12,6 +12,7 @@ from tests.support import data_folder, table_rows, write_tables
 
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -0.0, -1.0)
 ODD_BATCH_NAMES = {"prod_2": "prod_é/ü 100%", "prod_3": "prod_é='${x}'\\", "prod_8": "PROD_8", "prod_13": ""}
+SPOILT_BATCHES = ("calibration", "model_valid", "prod_6", "prod_28")
 HOT_BATCH = {f"prod_{number}" for number in range(14, 26)}
 
 
@@ -28,7 +29,7 @@ def write_rough_tables(folder: Path) -> str:
             row["txn_id"] = waiting["txn_id"]
     for row in tables["batch_rows"] + tables["predictions"] + tables["batches"]:
         row["batch"] = ODD_BATCH_NAMES.get(row["batch"], row["batch"])
-    spoilt = [row for row in tables["batch_rows"] if row["batch"] in ("calibration", "model_valid", "prod_6", "prod_28")]
+    spoilt = [row for row in tables["batch_rows"] if row["batch"] in SPOILT_BATCHES]
     for row in dice.sample(tables["transactions"], 200) + dice.sample(spoilt, 200):
         row[dice.choice(MEASURES)] = dice.choice(ODD_NUMBERS)
     for row in dice.sample(tables["transactions"], 1300):

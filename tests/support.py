@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,13 +13,26 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from scorewarden.operators import columns, joins, ordering
 from scorewarden.schema import COMPONENTS, TABLE_SCHEMAS
 
 START = datetime(2025, 3, 3)
 
 
+@contextmanager
+def lowered_size_limits() -> Iterator[None]:
+    """Make a few rows take the ways meant for large tables: many ranges, no broadcasts, and salted joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_RANGE_ROWS", 4)
+        patch.setattr(columns, "COLUMN_TASK_ROWS", 0)
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_SALT", 20)
+        yield
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

@@ -14,6 +14,7 @@ from scorewarden.sources.archive import ENTRY_FIELDS, METRIC_FIELDS, OBSERVED_FI
 from tests.support import assert_same_rows, data_folder, table_rows, write_tables
 
 SPLIT = b'{"calibration_frac":0.1,"model_valid_frac":0.1,"n_prod_batches":3,"train_frac":0.5}'
+DATASETS = ("raw", "train", "model_valid", "calibration")
 STATUSES = ["ok", "warning", "retrain"]
 VIEWS = ("metrics_default", "metrics_operating")
 
@@ -96,7 +97,7 @@ def detail_verdict(run, entry):
 
 def test_validation_gate(spark, data, runs):
     present = {r["run_id"]: r["input_sha256"] for r in table_rows(data, "evidence_files") if r["doc_name"][0] == "v"}
-    statuses = ["overall_status", *(f"datasets.{name}.status" for name in ("raw", "train", "model_valid", "calibration"))]
+    statuses = ["overall_status", *(f"datasets.{name}.status" for name in DATASETS)]
     expected = []
     for run_id, run in runs.items():
         report = run.get("validation_report")
@@ -119,12 +120,13 @@ def test_lineage(spark, data, runs):
         record, comparison = run["promotion_record"], run["experiment_comparison"]
         promoted = [candidate for candidate in comparison.get("candidates") or [] if candidate.get("promoted")]
         spelled = f"{record.get('registered_model_name')}:v{record.get('registered_model_version')}"
+        model_ids = [run[name].get("promoted_model_id") for name in ("promotion_record", *calibrated)]
         data_stamps = ("validation_report.raw_data_fingerprint", "run_manifest.data.fingerprint_sha256")
         return {
             "promotion": len(promoted) == 1
             and agree(promoted[0].get("model_name"), record.get("model_name"))
             and agree(promoted[0].get("run_id"), record.get("run_id"), comparison.get("promoted_run_id")),
-            "model_id": agree(spelled, *(run[name].get("promoted_model_id") for name in ("promotion_record", *calibrated))),
+            "model_id": agree(spelled, *model_ids),
             "data": digests_agree(record.get("data_fingerprint"), *(at(run, path) for path in data_stamps)),
             "parameters": digests_agree(
                 record.get("parameter_fingerprint"), at(run, "run_manifest.parameters.fingerprint_sha256")
@@ -152,7 +154,9 @@ def test_metric_evidence(spark, data, runs):
             "roles": default.get("evidence_role") == "comparison_default_threshold"
             and operating.get("evidence_role") == "primary_operating_point",
             "metrics": all(operating.get(name) == chosen.get(name) for name in METRIC_FIELDS),
-            "cost": is_priced(default) and is_priced(operating) and agree(*(d.get(cost) for d in (point, chosen, operating))),
+            "cost": is_priced(default)
+            and is_priced(operating)
+            and agree(*(d.get(cost) for d in (point, chosen, operating))),
             "counts": all(None not in four and sum(four) > 0 for four in counts),
         }
 
@@ -168,7 +172,8 @@ def test_decision_evidence(spark, data, runs):
         baseline = [at(report, f"baseline.{name}") for name in ("promoted_model_id", "operating_threshold", "pr_auc")]
         return {
             "batches": [entry.get("batch") for entry in entries] == [decision.get("batch") for decision in decisions],
-            "overall": set() < statuses <= set(STATUSES) and report.get("overall_status") == max(statuses, key=STATUSES.index),
+            "overall": set() < statuses <= set(STATUSES)
+            and report.get("overall_status") == max(statuses, key=STATUSES.index),
             "baseline": baseline == [*stamps, at(point, "calibration_metrics.pr_auc")],
             "binding": all([e.get("promoted_model_id"), e.get("operating_threshold")] == stamps for e in entries),
             "fingerprint": all(digests_agree(entry.get("batch_data_fingerprint")) for entry in entries),

@@ -12,11 +12,13 @@ def test_a_setting_overrides_the_file_which_overrides_the_defaults(tmp_path):
     (tmp_path / "params.toml").write_text("[costs]\nfalse_negative = 5\nfalse_positive = 2\n")
     params = load_parameters(str(tmp_path / "params.toml"), ["costs.false_negative=7", 'training.candidates=["a"]'])
     assert (params.costs.false_negative, params.costs.false_positive, params.training.candidates) == (7, 2, ("a",))
-    assert fingerprint(load_parameters(None, ["costs.false_negative=100"])) == fingerprint(DEFAULTS) != fingerprint(params)
+    assert fingerprint(load_parameters(None, ["costs.false_negative=100"])) == fingerprint(DEFAULTS)
+    assert fingerprint(params) != fingerprint(DEFAULTS)
 
 
 @pytest.mark.parametrize(
-    "setting", ["costs.typo=1", "typo.seed=1", "costs=1", "split.n_prod_batches=0", 'split.train_frac="half"', "nonsense"]
+    "setting",
+    ["costs.typo=1", "typo.seed=1", "costs=1", "split.n_prod_batches=0", 'split.train_frac="half"', "nonsense"],
 )
 def test_a_wrong_parameter_is_a_usage_error(setting):
     with pytest.raises(SystemExit) as stop:
@@ -44,5 +46,5 @@ def test_a_comma_separated_history_is_imported_in_line_order(spark, tmp_path):
     lines = [",".join(f'"{name}"' for name in FILE_HEADER), "9," + "0," * 29 + '"1"', "oops," + "0," * 29 + '"0"']
     (tmp_path / "raw süd 100%.csv").write_text("\n".join(lines) + "\n")
     assert main(["import-history", str(tmp_path / "raw süd 100%.csv"), "--data", str(tmp_path)]) == 0
-    imported = sorted((row["txn_id"], row["time_s"], row["is_fraud"]) for row in table_rows(str(tmp_path), "transactions"))
-    assert imported == [(0, 9.0, 1), (1, None, 0)]
+    imported = table_rows(str(tmp_path), "transactions")
+    assert sorted((row["txn_id"], row["time_s"], row["is_fraud"]) for row in imported) == [(0, 9.0, 1), (1, None, 0)]

@@ -7,7 +7,7 @@ from collections import defaultdict
 from scorewarden.config import Limits
 from scorewarden.jobs import decisions, monitoring
 from scorewarden.operators.decisions import decide
-from scorewarden.plans.merges import merge_summaries
+from scorewarden.plans.merges import merge_summaries, summary_table
 from scorewarden.session import local_frame
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
@@ -31,7 +31,7 @@ CASES = {
 
 
 def summary(batch_no, **values):
-    stamps = {"model_id": "m:v1", "promoted_model_id": "m:v1", "operating_threshold": 0.98, "batch_data_fingerprint": "f"}
+    stamps = {"model_id": "m:v1", "promoted_model_id": "m:v1", "operating_threshold": 0.98}
     return {"run_id": 1, "batch_no": batch_no, "revision": 1, "label_status": "available", **stamps, **values}
 
 
@@ -63,9 +63,10 @@ def test_a_run_with_natural_drift_and_one_broken_batch_is_logged_in_order(spark,
 
 def test_only_a_higher_revision_replaces_a_stored_summary(spark, tmp_path):
     rows = [summary(1, revision=1, pr_auc=0.5), summary(1, revision=2, pr_auc=math.nan)]
-    loads, out = Inputs(spark, write_tables(tmp_path, batch_summaries=rows)), Location(spark, str(tmp_path))
+    loads = Inputs(spark, write_tables(tmp_path, batch_summaries=rows))
+    table = summary_table(Location(spark, str(tmp_path)))
     for revision in (1, 2, 2, 1):
-        table = merge_summaries(loads.table("batch_summaries", f"revision = {revision}"), out)
+        merge_summaries(table, loads.table("batch_summaries", f"revision = {revision}"))
     assert table.read().select("revision", "pr_auc").collect() == [(2, None)]
 
 

@@ -47,7 +47,7 @@ def test_the_operating_point_is_stored_and_binds_the_evaluation_to_its_data(spar
     stamp = point.calibration_fingerprint
     assert evaluation.evaluate_model_views(spark, data, expected_fingerprint=stamp).first().pr_auc == point.pr_auc
     with pytest.raises(ContractError, match="fingerprint"):
-        evaluation.evaluate_model_views(spark, data_folder("sf0.001"), str(tmp_path / "other"), expected_fingerprint=stamp)
+        evaluation.evaluate_model_views(spark, data_folder("sf0.001"), f"{tmp_path}/other", expected_fingerprint=stamp)
     assert not (tmp_path / "other").exists()
 
 
@@ -58,7 +58,8 @@ def test_estimated_aucs_hold_where_scores_crowd_or_tie(spark):
     cases = {"crowded": 1 - 1e-9 * np.exp(-z), "tied": np.round(z), "reversed": -z, "constant": 0 * z}
     rows = [(name, int(label), float(score)) for name in cases for label, score in zip(y, cases[name])]
     rows += [("only frauds", 1, 0.3), ("no frauds", 0, 0.3)]
-    found = keyed(estimated_aucs(local_frame(spark, rows, "batch string, is_fraud int, proba double"), ["batch"]), "batch")
+    log = local_frame(spark, rows, "batch string, is_fraud int, proba double")
+    found = keyed(estimated_aucs(log, ["batch"]), "batch")
     for name, scores in cases.items():
         assert found[name]["pr_auc_estimate"] == pytest.approx(average_precision(y, scores), abs=0.003)
         assert found[name]["roc_auc_estimate"] == pytest.approx(roc_auc(y, scores), abs=0.0015)
@@ -69,14 +70,15 @@ def test_estimated_aucs_hold_where_scores_crowd_or_tie(spark):
 @pytest.mark.parametrize("labels", [[0, 0, 1, 0, 1, 1], [0, 0, 0, 1, 1, 1], [0] * 6])
 def test_the_sigmoid_sits_where_the_gradient_vanishes(spark, tmp_path, labels):
     y, scores = np.array(labels), np.array([0.0, 0.2, 0.2, 0.6, 0.9, 1.0])
-    log = [prediction(i, score, is_fraud=label, batch="calibration") for i, (score, label) in enumerate(zip(scores, labels))]
+    log = [prediction(i, scores[i], is_fraud=label, batch="calibration") for i, label in enumerate(labels)]
     found = evaluation.calibrate_scores_sigmoid(spark, write_tables(tmp_path, predictions=log)).first()
     clipped = scores.clip(1e-6, 1 - 1e-6)
     x = np.log(clipped / (1 - clipped))
     calibrated = 1 / (1 + np.exp(-(found.slope * x + found.intercept)))
     residual = calibrated - np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
     assert (residual.sum(), residual @ x) == pytest.approx((0, 0), abs=1e-8)
-    assert (found.brier_before, found.brier_after) == pytest.approx([np.mean((p - y) ** 2) for p in (scores, calibrated)])
+    assert found.brier_before == pytest.approx(np.mean((scores - y) ** 2))
+    assert found.brier_after == pytest.approx(np.mean((calibrated - y) ** 2))
 
 
 def test_intervals_match_a_plain_bootstrap_and_repeat(spark, monkeypatch):

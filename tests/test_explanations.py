@@ -80,7 +80,8 @@ def test_tree_attributions_add_up_to_the_distance_from_the_expected_output(spark
 
 def test_flags_of_a_promoted_tree_model_are_explained_too(spark):
     params = DEFAULTS.updated(models={"promoted": "card-boost:v1"}, explain={"top_k": 2})
-    reasons = keyed(explanations.flag_reasons(spark, data_folder("sf0.001"), params), "batch", "row_position", "reason_rank")
+    found = explanations.flag_reasons(spark, data_folder("sf0.001"), params)
+    reasons = keyed(found, "batch", "row_position", "reason_rank")
     assert reasons and all(row["proba"] >= 0.55 for row in reasons.values())
     assert all(abs(reasons[b, p, 1]["contribution"]) >= abs(reasons[b, p, 2]["contribution"]) for b, p, _ in reasons)
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from scorewarden.functions.documents import is_well_formed
-from scorewarden.functions.expressions import constant, double, fixed_point, text
+from scorewarden.functions.expressions import constant, double, fixed_point, named, text
 from scorewarden.functions.hashing import content_fingerprint, is_digest
 from scorewarden.session import local_frame
 
@@ -35,9 +35,9 @@ def test_fingerprints_tell_multisets_apart(spark):
         "null moved": [base[0], (None, 3.0), base[2]],
         "null for NaN": [*base[:2], (0.0, None)],
     }
-    rows = local_frame(spark, [(name, *row) for name in contents for row in contents[name]], "name string, a double, b double")
-    rows.repartition(3).createOrReplaceTempView("contents")
-    found = dict(spark.sql(f"SELECT name, {content_fingerprint(['a', 'b'])} FROM contents GROUP BY name").collect())
+    rows = [(name, *row) for name in contents for row in contents[name]]
+    groups = local_frame(spark, rows, "name string, a double, b double").repartition(3).groupBy("name")
+    found = dict(groups.agg(*named(fingerprint=content_fingerprint(["a", "b"]))).collect())
     assert found.pop("reordered, with a negative zero") == found["base"]
     assert len(set(found.values())) == len(found)
 
@@ -51,7 +51,8 @@ def test_a_digest_is_exactly_64_lower_case_hex_digits(spark):
 def test_only_strict_json_is_well_formed(spark):
     good = ['{"a": 1}', ' [1, {"b": null}]\n', "null", "3e2", '"text"', "{}", '{"a": 1, "a": 2}', '{"a": "\\u00e9"}']
     # Deliberately broken texts, made up for this test.
-    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[1,]", " ", None]
-    bad += ['{"a": "\\x"}', '{"a": "line\nbreak"}', '{"a": {"b": tru}}', '{a: 1}', '{"a": [1}}']
-    found = dict(local_frame(spark, zip(good + bad), "body string").selectExpr("body", is_well_formed("body")).collect())
+    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    bad += ['{"a": "\\x"}', '{"a": "line\nbreak"}', '{"a": {"b": tru}}', "{a: 1}", '{"a": [1}}', "[1,]", " ", None]
+    bodies = local_frame(spark, zip(good + bad), "body string")
+    found = dict(bodies.selectExpr("body", is_well_formed("body")).collect())
     assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)

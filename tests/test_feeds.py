@@ -104,7 +104,8 @@ def parsed(data):
 
 def test_lines_are_typed_by_their_own_header(spark, either_size, data, parsed):
     expected = [
-        {"file_id": file_id, "line_no": no, "malformed": no in file.malformed} | dict(zip(TYPED_COLUMNS, file.values(no)))
+        {"file_id": file_id, "line_no": no, "malformed": no in file.malformed}
+        | dict(zip(TYPED_COLUMNS, file.values(no)))
         for file_id, file in parsed.items()
         for no in file.cells
     ]
@@ -161,8 +162,8 @@ def test_only_verified_readable_files_are_loaded_and_only_once(spark, data, pars
         else:
             amounts = file.column("Amount")
         known = [amount for amount in amounts if amount is not None]
-        total = sum(known) if known else None
-        expected.append({"file_id": claim["file_id"], "status": status, "n_loaded": len(amounts), "total_amount": total})
+        loaded = {"n_loaded": len(amounts), "total_amount": sum(known) if known else None}
+        expected.append({"file_id": claim["file_id"], "status": status} | loaded)
     assert_same_rows(feeds.verified_feed_load(spark, data), expected)
 
 

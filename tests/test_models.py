@@ -33,7 +33,8 @@ def weighted_logistic_fit(frame):
     w = np.zeros(30)
     for _ in range(100):
         p = 1 / (1 + np.exp(-x @ w))
-        w -= 0.5 * np.linalg.solve(x.T * weight * p * (1 - p) @ x + np.diag(penalty), x.T @ (weight * (p - y)) + penalty * w)
+        gradient = x.T @ (weight * (p - y)) + penalty * w
+        w -= 0.5 * np.linalg.solve(x.T * weight * p * (1 - p) @ x + np.diag(penalty), gradient)
     return design, (lambda w: weight @ (np.logaddexp(0, x @ w) - y * (x @ w)) + penalty @ w**2 / 2), w
 
 
@@ -70,7 +71,8 @@ def test_backtest_folds_see_only_their_past(spark):
 
 def test_the_challenger_never_trains_on_payments_of_its_test_batch(spark, tmp_path):
     history = [payment(i, v14=-5.0 * (i < 3), is_fraud=int(i < 3)) for i in range(30)]
-    delivered = [payment(100), payment(101), payment(102, batch="prod_unlisted"), payment(103, batch="prod_3", is_fraud=None)]
+    delivered = [payment(100), payment(101), payment(102, batch="prod_unlisted")]
+    delivered += [payment(103, batch="prod_3", is_fraud=None)]
     delivered += [payment(100, batch="prod_2"), payment(104, batch="prod_2", v14=-5.0, is_fraud=1)]
     register = [{"batch": f"prod_{number}", "batch_no": number} for number in (1, 2, 3)]
     data = write_tables(tmp_path, transactions=history, batch_rows=delivered, batches=register)
@@ -125,7 +127,7 @@ def test_trees_of_any_shape_score_like_a_walk_from_the_root(depth):
 def test_promotion_registers_the_winner_once_and_saves_what_was_measured(spark, tmp_path):
     data, out = data_folder("sf0.01"), Location(spark, str(tmp_path))
     training.train_and_promote(spark, data, out.uri, FEW_TREES)
-    loser, winner = sorted(rows_of(training.train_and_promote(spark, data, out.uri, FEW_TREES)), key=lambda c: c["pr_auc"])
+    loser, winner = rows_of(training.train_and_promote(spark, data, out.uri, FEW_TREES).orderBy("pr_auc"))
     assert [(c["promoted"], c["promoted_model_id"]) for c in (winner, loser)] == [(True, "card-risk:v4"), (False, None)]
     assert json.loads((tmp_path / "promotion_record.json").read_text())["model_name"] == winner["model_name"]
     held_out = Inputs(spark, data).payments("batch = 'model_valid'", "is_fraud IS NOT NULL")

@@ -1,5 +1,8 @@
 """Streams end up with the result of the whole tables, also when a micro-batch has to be done again."""
 
+import math
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +11,7 @@ from scorewarden.jobs import streams_sql
 from scorewarden.jobs.streams import STREAMS
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
-from tests.support import assert_same_rows, data_folder, rows_of, sql_rows, write_tables
+from tests.support import START, assert_same_rows, data_folder, prediction, rows_of, sql_rows, write_tables
 
 
 def stopping_after_the_write(flow):
@@ -34,7 +37,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
     nothing = Inputs(spark, write_tables(tmp_path / "empty", model_versions=[]))
     restarted = STREAMS[name](nothing, out / "inbox", out, DEFAULTS)
     for table in job.tables:
-        job.deliver(table, job.deliveries(table, 2)[1])
+        job.deliver(table, "rest", job.deliveries(table, 2)[1])
     restarted.run()
 
     if statement := getattr(streams_sql, name.upper(), None):
@@ -42,3 +45,26 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, name):
     else:
         expected = rows_of(STREAMS[name](job.inputs, out / "again/inbox", out / "again", DEFAULTS).replay(1))
     assert_same_rows(restarted.result(), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_batch_counters", "stream_label_upserts", "stream_late_labels"])
+def test_copies_and_old_rows_in_a_later_delivery(spark, tmp_path, name):
+    def event(txn_id, is_fraud, days):
+        return {"txn_id": txn_id, "is_fraud": is_fraud, "labeled_at": START + timedelta(days=days)}
+
+    early = {
+        "predictions": [prediction(1, 0.0, is_fraud=None, amount=math.nan), prediction(3, 0.9, is_fraud=1)],
+        "label_events": [event(2, 0, 14), event(2, 1, 300)],
+    }
+    late = {
+        "predictions": [prediction(1, -0.0, is_fraud=None, amount=math.nan), prediction(2, 0.7, is_fraud=None)],
+        "label_events": [event(2, 1, 300), event(2, 0, 299), event(1, 1, 0), event(1, 0, 0), event(1, None, 1)],
+    }
+    whole = write_tables(tmp_path / "whole", **{table: early[table] + late[table] for table in early})
+    out = Location(spark, str(tmp_path / "out"))
+    job = STREAMS[name](Inputs(spark, whole), out / "inbox", out, DEFAULTS)
+    for delivery, tables in {"early": early, "late": late}.items():
+        for table in job.tables:
+            job.deliver(table, delivery, Inputs(spark, write_tables(tmp_path / delivery, **tables)).table(table))
+        job.run()
+    assert_same_rows(job.result(), sql_rows(getattr(streams_sql, name.upper()), whole))
