@@ -116,11 +116,15 @@ class Explain:
 
 @dataclass(frozen=True)
 class Models:
-    """Registry ids: the model that scores here, the stored tree ensemble, and the one that writes the log."""
+    """Registry ids: the model that scores here, the stored tree ensemble, and the one that writes the log.
+
+    If ``promoted_run`` names the output folder of a workflow run, its model and threshold replace ``promoted``.
+    """
 
     promoted: str = "card-risk:v3"
     trees: str = "card-boost:v1"
     live: str = "gateway:v4"
+    promoted_run: str = ""
 
 
 @dataclass(frozen=True)

@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Limits, Parameters
-from scorewarden.functions.documents import has_non_finite, json_text, sorted_struct
+from scorewarden.functions.documents import sorted_struct
 from scorewarden.functions.expressions import double, named
 from scorewarden.jobs.catalogue import job
 from scorewarden.operators import decisions
 from scorewarden.operators.decisions import SUMMARY_KEY
 from scorewarden.operators.joins import lookup
 from scorewarden.plans.merges import as_loads, merge_summaries, summary_table
-from scorewarden.schema import STAMPS
 from scorewarden.session import concurrently, materialize
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
-EXPORTED_FIELDS = (
-    *("batch_no", "n_rows", "label_status", *STAMPS),
-    *("pct_drifted_features", "amount_psi", "prediction_psi", "pr_auc", "recall"),
-)
-
 
 @job
 def review_decisions(
@@ -92,27 +86,7 @@ def export_strict_evidence(spark: SparkSession, data_dir: str, output: str | Non
     """Export each run's current summaries as one strict JSON document; refuse runs with a NaN or an infinity."""
     out = Location.for_output(spark, output)
     current = decisions.current_summaries(Inputs(spark, data_dir).table("batch_summaries"))
-    n_bad = " + ".join(f"int({has_non_finite(name, current.schema[name].dataType)})" for name in EXPORTED_FIELDS)
-    entry = json_text(sorted_struct({name: name for name in EXPORTED_FIELDS}))
-    runs = materialize(
-        current.groupBy("run_id")
-        .agg(
-            *named(
-                n_batches="count(*)",
-                n_bad_values=f"sum({n_bad})",
-                entries=f"sort_array(collect_list(struct(batch_no, {entry} AS entry))).entry",
-            )
-        )
-        .select(
-            "run_id",
-            "n_batches",
-            "n_bad_values",
-            *named(
-                status="IF(n_bad_values = 0, 'written', 'refused')",
-                document="IF(n_bad_values = 0, concat('[', array_join(entries, ','), ']\\n'), NULL)",
-            ),
-        )
-    )
+    runs = materialize(decisions.export_documents(current))
     written, refused = runs.where("n_bad_values = 0"), runs.where("n_bad_values > 0")
     concurrently(
         spark,

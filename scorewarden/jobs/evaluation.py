@@ -13,7 +13,7 @@ from scorewarden.functions.expressions import double, named, ratio
 from scorewarden.functions.payments import CALIBRATION, LABELLED, PRODUCTION
 from scorewarden.jobs.catalogue import gated_job, has_rows, job
 from scorewarden.models.calibration import SigmoidMapping, StepMapping
-from scorewarden.models.store import registered_model, registered_point
+from scorewarden.models.store import promoted_model, registered_point
 from scorewarden.operators import metrics, thresholds
 from scorewarden.operators.intervals import bootstrap_intervals
 from scorewarden.plans.evaluation import Calibration, choose_operating_point, evaluate_views
@@ -34,7 +34,7 @@ def select_operating_point(
     schema = """promoted_model_id string, threshold double, business_cost double, tp bigint, fp bigint, fn bigint,
         tn bigint, precision_score double, recall double, pr_auc double, roc_auc double,
         calibration_fingerprint string"""
-    model, registered = registered_model(inputs, params.models.promoted)
+    model, registered = promoted_model(inputs, params.models)
     try:
         calibration = Calibration.verified(inputs.payments(CALIBRATION, LABELLED), model, registered.model_id)
     except UnfitDataError:
@@ -57,7 +57,7 @@ def evaluate_model_views(
     schema = """evidence_role string, promoted_model_id string, threshold double, tp bigint, fp bigint, fn bigint,
         tn bigint, precision_score double, recall double, f1 double, false_positive_rate double,
         false_negative_rate double, business_cost double, pr_auc double, roc_auc double"""
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     rows = inputs.payments(CALIBRATION, LABELLED)
     try:
         calibration = Calibration.verified(rows, model, point.model_id, expected_fingerprint)

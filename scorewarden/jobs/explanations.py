@@ -11,7 +11,7 @@ from scorewarden.functions.expressions import named
 from scorewarden.functions.payments import CALIBRATION, LABELLED, PRODUCTION
 from scorewarden.jobs.catalogue import gated_job, has_rows, job
 from scorewarden.models.linear import LinearModel
-from scorewarden.models.store import registered_model
+from scorewarden.models.store import promoted_model, registered_model
 from scorewarden.operators import attribution
 from scorewarden.operators.sampling import sample_per_group
 from scorewarden.plans.evaluation import Calibration, explain_sample
@@ -33,7 +33,7 @@ def explain_model(
     inputs = Inputs(spark, data_dir)
     schema = """scope string, feature_rank int, feature string, attribution double, sample_size bigint,
         row_position bigint, proba double, is_fraud int"""
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     rows = inputs.payments(CALIBRATION, LABELLED)
     try:
         calibration = Calibration.verified(rows, model, point.model_id, expected_fingerprint)
@@ -60,7 +60,7 @@ def seeded_sample(spark: SparkSession, data_dir: str, params: Parameters = DEFAU
 def attribution_by_batch(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Rank what drives the promoted linear model in each batch, beside the ranking that its coefficients suggest."""
     inputs = Inputs(spark, data_dir)
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     if not isinstance(model, LinearModel):
         raise MissingModelError(f"{point.model_id} has no coefficients")
     return attribution.linear_importance(inputs.payments(), model)
@@ -70,7 +70,7 @@ def attribution_by_batch(spark: SparkSession, data_dir: str, params: Parameters
 def flag_reasons(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Tell analysts why each flagged production payment was queued, by its largest feature contributions."""
     inputs, identity = Inputs(spark, data_dir), ("batch", "row_position", "txn_id")
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     queued = model.score(inputs.payments(PRODUCTION), *identity, *FEATURES).where(flagged(point.threshold))
     explained = model.explain(queued, inputs.payments(CALIBRATION), *identity)
     reasons = attribution.top_reasons(explained, params.explain.top_k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters, fingerprint
 from scorewarden.functions.expressions import NO_NAMES, double, named, text
@@ -21,6 +21,10 @@ from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
+_REVIEW_SCHEMA = """
+    batch string, n_rows bigint, pct_drifted_features double, pr_auc double, recall double, status string,
+    reason_codes array<string>"""
+
 
 @job
 def monitor_batches(
@@ -48,7 +52,6 @@ def scheduled_batch_review(
     """Review every announced production batch, keep the history of reviews, and alert on the worst result.
 
     A batch without rows is ``empty``, and one that can't be monitored is ``refused``; neither affects the others.
-    An alert is named after its findings, so running the review again doesn't raise it twice.
     """
     inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
     point = registered_point(inputs, params.models.live)
@@ -59,21 +62,8 @@ def scheduled_batch_review(
 
     admission, _, summaries = _summarize_admitted(inputs, point, params, flag_features)
     decided = decide(summaries.select("*", *named(baseline_pr_auc=double(point.baseline_pr_auc))), params.limits)
-    sizes = local_frame(spark, [(row.batch, row.n_rows) for row in admission.batches], "batch string, size bigint")
-    announced = inputs.table("batches", PRODUCTION).join(sizes, "batch", "left").join(decided, "batch", "left")
-    review = announced.select(
-        "batch",
-        *named(n_rows="coalesce(size, 0)"),
-        "pct_drifted_features",
-        "pr_auc",
-        "recall",
-        *named(
-            status="coalesce(status, IF(size IS NULL, 'empty', 'refused'))",
-            reason_codes=f"coalesce(reason_codes, {NO_NAMES})",
-        ),
-    )
-    rows = collect_bounded(review, MAX_BATCHES, "registered batches")
-    review = local_frame(spark, rows, review.schema)
+    rows = collect_bounded(_with_unmonitored(decided, admission, inputs), MAX_BATCHES, "registered batches")
+    review = local_frame(spark, rows, _REVIEW_SCHEMA)
     concurrently(
         spark,
         lambda: Table(out / "summary_history", keys=["batch"]).upsert(summaries),
@@ -81,18 +71,36 @@ def scheduled_batch_review(
     )
     overall = worst_status(row.status for row in rows)
     if overall in ALERT_LEVELS:
-        alert = {
-            "level": ALERT_LEVELS[overall],
-            "overall_status": overall,
-            "promoted_model_id": point.model_id,
-            "batches": {row.batch: row.reason_codes for row in rows if row.status in ALERT_LEVELS},
-        }
-        file = out / f"alerts/{fingerprint(alert)[:16]}.json"
-        if not file.exists():
-            file.create_json(alert)
+        _raise_alert(overall, rows, point, out)
     return review.select("*", *named(overall_status=text(overall)))
 
 
+def _with_unmonitored(decided: DataFrame, admission: monitoring.Admission, inputs: Inputs) -> DataFrame:
+    """Every announced production batch, in the columns of the review."""
+    sizes = [(batch.batch, batch.n_rows) for batch in admission.batches]
+    delivered = local_frame(inputs.spark, sizes, "batch string, size bigint")
+    announced = inputs.table("batches", PRODUCTION).join(delivered, "batch", "left").join(decided, "batch", "left")
+    verdict = named(
+        status="coalesce(status, IF(size IS NULL, 'empty', 'refused'))",
+        reason_codes=f"coalesce(reason_codes, {NO_NAMES})",
+    )
+    measures = ("pct_drifted_features", "pr_auc", "recall")
+    return announced.select("batch", *named(n_rows="coalesce(size, 0)"), *measures, *verdict)
+
+
+def _raise_alert(overall: str, batches: list[Row], point: OperatingPoint, out: Location) -> None:
+    """An alert is named after its findings, so running the review again doesn't raise it twice."""
+    alert = {
+        "level": ALERT_LEVELS[overall],
+        "overall_status": overall,
+        "promoted_model_id": point.model_id,
+        "batches": {batch.batch: batch.reason_codes for batch in batches if batch.status in ALERT_LEVELS},
+    }
+    file = out / f"alerts/{fingerprint(alert)[:16]}.json"
+    if not file.exists():
+        file.create_json(alert)
+
+
 def _summarize_admitted(
     inputs: Inputs,
     point: OperatingPoint,

@@ -9,7 +9,7 @@ from scorewarden.functions.confusion import flagged
 from scorewarden.functions.expressions import named
 from scorewarden.functions.payments import LABELLED, PRODUCTION
 from scorewarden.jobs.catalogue import job
-from scorewarden.models.store import registered_model, registered_point
+from scorewarden.models.store import promoted_model, registered_model, registered_point
 from scorewarden.operators.metrics import curve_metrics, score_counts, score_curve
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.splitting import apply_shift
@@ -22,7 +22,7 @@ from scorewarden.sources.table import Table
 
 def production_scoring(inputs: Inputs, out: Location, params: Parameters) -> BatchScoring:
     """The scoring of all production batches with the promoted model."""
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     return BatchScoring(inputs.table("batch_rows", PRODUCTION), inputs.table("batches"), model, point, out)
 
 
@@ -77,7 +77,7 @@ def review_queue(
 def shift_stress_test(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Apply the drift drill to every labelled production batch, and compare the promoted model before and after."""
     inputs, keys = Inputs(spark, data_dir), ["batch", "scenario"]
-    model, point = registered_model(inputs, params.models.promoted)
+    model, point = promoted_model(inputs, params.models)
     rows = inputs.payments(PRODUCTION, LABELLED).select("*", *named(scenario="explode(array('original', 'shifted'))"))
     scored = model.score(apply_shift(rows, params.shift, "scenario = 'shifted'"), *keys, "amount", "is_fraud")
     curve = score_curve(score_counts(scored, keys, amounts="sum(amount)"), keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
 from scorewarden.jobs.catalogue import gated_job, has_rows
-from scorewarden.models.store import registered_model
+from scorewarden.models.store import promoted_model
 from scorewarden.plans.training import PROMOTION
 from scorewarden.plans.workflow import OUTCOME_SCHEMA, Workflow
 from scorewarden.session import local_frame
@@ -16,9 +16,11 @@ from scorewarden.sources.storage import Location
 
 
 def open_workflow(inputs: Inputs, out: Location, params: Parameters, frozen: bool) -> Workflow:
-    """The workflow over the history: with the registered promoted model if ``frozen``, else with training."""
-    model = (registered_model(inputs, params.models.promoted)[0], params.models.promoted) if frozen else None
-    return Workflow(inputs.table("transactions"), params, out, model)
+    """The workflow over the history: with the promoted model if ``frozen``, else with training."""
+    if not frozen:
+        return Workflow(inputs.table("transactions"), params, out)
+    model, point = promoted_model(inputs, params.models)
+    return Workflow(inputs.table("transactions"), params, out, frozen=(model, point.model_id))
 
 
 @gated_job(has_rows)

@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from scorewarden.kernels.arrays import sigmoid, to_lists, to_matrix
 from scorewarden.kernels.trees import Tree, leaf_paths, output_sum, shapley_values
 from scorewarden.models.scaler import Scaler
+from scorewarden.session import spread_evenly
 
 MAX_NODES = 2_000_000
+MIN_EXPLAINED_PER_TASK = 250
 SHAPLEY_CHUNK_CELLS = 200_000
 
 
@@ -66,7 +68,7 @@ class TreeEnsemble:
             return [proba(inputs), to_lists(np.hstack(parts))]
 
         # Explaining a row costs a hundred times more than moving it, and the rows of interest often share one file.
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        spread = spread_evenly(rows, rows.count(), MIN_EXPLAINED_PER_TASK)
         return self._map_inputs(spread, keep, "proba double, contributions array<double>", compute)
 
     def scoring_function(self) -> Callable[[np.ndarray], np.ndarray]:

@@ -65,3 +65,6 @@ class TrainingFacts:
     def boosting_weights(self) -> tuple[float, float]:
         """The same balance, with a legitimate row weighing 1."""
         return 1.0, self.class_sizes[0] / max(self.n_fraud, 1)
+
+
+NO_ROWS = TrainingFacts(0, 0, Scaler(None, None))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from scorewarden.errors import MissingModelError
+from scorewarden.config import Models
+from scorewarden.errors import ContractError, MissingModelError
 from scorewarden.functions.expressions import text
 from scorewarden.kernels.trees import Tree
 from scorewarden.models.ensemble import MAX_NODES, Node, TreeEnsemble, build_tree
@@ -18,6 +20,8 @@ from scorewarden.session import collect_bounded
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 
+MODEL = "model.json"
+OPERATING_POINT = "operating_point.json"
 MAX_COMPARED_MODELS = 10_000
 
 Model = LinearModel | TreeEnsemble
@@ -48,6 +52,22 @@ def registered_model(inputs: Inputs, model_id: str) -> tuple[Model, OperatingPoi
     raise MissingModelError(f"the registry holds neither coefficients nor trees for {model_id}")
 
 
+def promoted_model(inputs: Inputs, models: Models) -> tuple[Model, OperatingPoint]:
+    """The model that jobs score with: that of a finished run if the parameters name one, else the registered one."""
+    if models.promoted_run:
+        run = Location(inputs.spark, models.promoted_run)
+        return load_model(run / MODEL), stored_operating_point(run)
+    return registered_model(inputs, models.promoted)
+
+
+def stored_operating_point(out: Location, stamps: Mapping[str, str] | None = None) -> OperatingPoint:
+    """The operating point that a run has chosen. One that lacks the given ``stamps`` is refused."""
+    point = (out / OPERATING_POINT).read_json()
+    if any(point[name] != stamp for name, stamp in (stamps or {}).items()):
+        raise ContractError("the stored operating point was chosen for another model or other calibration rows")
+    return OperatingPoint(point["promoted_model_id"], point["threshold"], point["calibration_metrics"]["pr_auc"])
+
+
 def registered_linear_models(inputs: Inputs) -> dict[str, LinearModel]:
     entries = inputs.table("model_versions", "model_family = 'linear'")
     return {entry.model_id: _linear(entry) for entry in collect_bounded(entries, MAX_COMPARED_MODELS, "linear models")}

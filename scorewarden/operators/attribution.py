@@ -18,9 +18,10 @@ from scorewarden.operators.binning import long_form, per_column
 from scorewarden.operators.joins import first_per_key, lookup
 from scorewarden.operators.ordering import with_rank
 from scorewarden.schema import FEATURES
-from scorewarden.session import concurrently, materialize
+from scorewarden.session import concurrently, materialize, spread_evenly
 
 WALKS_PER_ROW = 2048
+MIN_WALKS_PER_TASK = 2000
 RANK_DECIMALS = 9
 
 _FEATURE = name_at(FEATURES, "column_no")
@@ -129,7 +130,7 @@ def _deal_walks(background: DataFrame, inputs: str, n_background: int, n_seats:
     per_row = math.ceil(WALKS_PER_ROW * n_seats / max(n_background, 1))
     walks = background.select(*named(number=lottery_number(["batch", "row_position"], seed), start=inputs))
     walks = walks.select("*", *named(walk_no=f"explode(sequence(1, {per_row}))"))
-    walks = walks.repartition(background.sparkSession.sparkContext.defaultParallelism, "number", "walk_no")
+    walks = spread_evenly(walks, n_background * per_row, MIN_WALKS_PER_TASK)
     lots = f"array({', '.join(f'xxhash64(number, walk_no, {index})' for index in range(len(FEATURES)))})"
     return walks.select("start", *named(seat=f"pmod(number - walk_no, {n_seats})", lots=lots))
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from scorewarden.config import Limits
-from scorewarden.functions.documents import sorted_struct
+from scorewarden.functions.documents import has_non_finite, json_text, sorted_struct
 from scorewarden.functions.expressions import (
     constant,
     double,
@@ -31,6 +31,7 @@ STATUSES = ("ok", "warning", "retrain")
 ALERT_LEVELS = {"warning": "notice", "retrain": "warning"}
 SUMMARY_KEY = ["run_id", "batch_no"]
 DOCUMENT_FIELDS = ("label_status", "status", "reason_codes", "reasons", "observed")
+EXPORTED_FIELDS = ("batch_no", "n_rows", "label_status", "amount_psi", "prediction_psi", *OBSERVED_FIELDS)
 ROLLING_BATCHES = 3
 
 _STATUS_ARRAY = constant(STATUSES, "array<string>")
@@ -186,6 +187,22 @@ def run_statuses(decisions: DataFrame) -> DataFrame:
     )
 
 
+def export_documents(summaries: DataFrame) -> DataFrame:
+    """Each run's summaries as one JSON list in batch order, unless it has a value that JSON can't hold.
+
+    Entries are rendered before the shuffle, so the task that finishes a document only joins their texts.
+    """
+    n_bad = " + ".join(f"int({has_non_finite(name, summaries.schema[name].dataType)})" for name in EXPORTED_FIELDS)
+    entry = json_text(sorted_struct({name: name for name in EXPORTED_FIELDS}))
+    entries = f"sort_array(collect_list(struct(batch_no, {entry} AS entry))).entry"
+    runs = summaries.groupBy("run_id").agg(*named(n_batches="count(*)", n_bad_values=f"sum({n_bad})", entries=entries))
+    outcome = named(
+        status="IF(n_bad_values = 0, 'written', 'refused')",
+        document="IF(n_bad_values = 0, concat('[', array_join(entries, ','), ']\\n'), NULL)",
+    )
+    return runs.select("run_id", "n_batches", "n_bad_values", *outcome)
+
+
 def rolling_review(summaries: DataFrame, limits: Limits) -> DataFrame:
     """Compare each usable summary's PR-AUC with the mean of the usable ones just before it in its run.
 

@@ -14,7 +14,7 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
 from scorewarden.operators.columns import fits_column_tasks, summarize_sorted_columns
 from scorewarden.operators.ordering import running_totals, with_ranges
-from scorewarden.session import materialize
+from scorewarden.session import materialize, parallelism
 
 SKETCH_ACCURACY = 2000
 GUIDE_STEPS = 1000
@@ -36,7 +36,7 @@ def sketched_quantiles(value: str, fractions: Iterable[float]) -> str:
 def sketch_columns(rows: DataFrame, columns: Sequence[str], parts: int) -> np.ndarray:
     """The approximate quantiles 0, 1/parts, ..., 1 of finite columns, one line per column; zeros without rows."""
     # Each task contributes one partial sketch per column, so their number is tied to the cluster and not the data.
-    values = long_form(rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism), [], columns)
+    values = long_form(rows.coalesce(parallelism(rows.sparkSession)), [], columns)
     quantiles = named(quantiles=sketched_quantiles("value", (part / parts for part in range(parts + 1))))
     grid = np.zeros((len(columns), parts + 1))
     for row in values.groupBy("column_no").agg(*quantiles).collect():

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from scorewarden.config import Parameters, fingerprint
 from scorewarden.errors import ContractError, ScorewardenError
 from scorewarden.functions.payments import CALIBRATION, HELD_OUT, PRODUCTION
-from scorewarden.models.store import Model, OperatingPoint, model_document
+from scorewarden.models.store import (
+    MODEL,
+    OPERATING_POINT,
+    Model,
+    OperatingPoint,
+    model_document,
+    stored_operating_point,
+)
 from scorewarden.operators.validation import fingerprint_payments
 from scorewarden.plans import evaluation, ingestion, monitoring, review, scoring, training
 from scorewarden.plans.stages import Stage
@@ -46,8 +53,8 @@ class Workflow:
 
     @cached_property
     def stages(self) -> dict[str, Stage]:
-        params, slices, report, point = self.params, ingestion.SLICES, ingestion.REPORT, evaluation.OPERATING_POINT
-        champion = [training.MODEL, training.CHAMPION]
+        params, slices, report, point = self.params, ingestion.SLICES, ingestion.REPORT, OPERATING_POINT
+        champion = [MODEL, training.CHAMPION]
         fitted = [training.CANDIDATES, *map(training.candidate_file, params.training.candidates)]
         calibrated = [slices, *champion, point]
         measured = [*calibrated, scoring.PREDICTIONS, FEATURE_DRIFT]
@@ -102,7 +109,7 @@ class Workflow:
 
     def outcome(self) -> list[dict]:
         """What the stored evidence says about each production batch, including all fields of ``OUTCOME_SCHEMA``."""
-        report, point = (self.out / review.DECISIONS).read_json(), evaluation.stored_operating_point(self.out)
+        report, point = (self.out / review.DECISIONS).read_json(), stored_operating_point(self.out)
         scored = {entry["batch"]: entry for entry in (self.out / scoring.REPORT).read_json()}
         return [
             summary | decision | scored[summary["batch"]] | asdict(point) | {"overall_status": report["overall_status"]}
@@ -132,7 +139,7 @@ class Workflow:
     def _calibrated(self) -> tuple[evaluation.Calibration, OperatingPoint]:
         """The stored operating point, provided that it was chosen for the present model and calibration slice."""
         calibration = self._calibration()
-        return calibration, evaluation.stored_operating_point(self.out, chosen_for=calibration)
+        return calibration, stored_operating_point(self.out, calibration.stamps)
 
     def _validate(self) -> None:
         ingestion.screen_history(self.history, self.params.split, self.out)
@@ -189,7 +196,7 @@ class Workflow:
         review.write_drift_evidence(details, self.params.split.production_names, self.out)
 
     def _decide(self) -> None:
-        review.write_decisions(evaluation.stored_operating_point(self.out), self.params.limits, self.out)
+        review.write_decisions(stored_operating_point(self.out), self.params.limits, self.out)
 
     def _write_manifest(self) -> None:
         report = (self.out / ingestion.REPORT).read_json()

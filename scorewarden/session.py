@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from scorewarden.errors import ScorewardenError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_SIZE_SPAN = 500
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,6 +62,20 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/scorewarden-{uuid.uuid4().hex}"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks for work that costs much more than its bytes suggest.
+
+    Under dynamic allocation the present cores may be few, so the configured shuffle width counts as well.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_evenly(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
+    """Shuffle rows into even tasks before costly work on each: one per core, unless those would be tiny or huge."""
+    by_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // min_task_rows)
+    return rows.repartition(max(1, by_cores, n_rows // (TASK_SIZE_SPAN * min_task_rows)))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for reuse that survives the loss of executors."""
     shared_folder(df.sparkSession)

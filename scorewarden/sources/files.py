@@ -16,7 +16,7 @@ from scorewarden.functions.expressions import named
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.validation import conform_history
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
-from scorewarden.session import local_frame, materialize
+from scorewarden.session import local_frame, materialize, parallelism
 from scorewarden.sources.storage import Location
 
 WHOLE_FILE_BYTES = 64 << 20
@@ -31,7 +31,7 @@ _FILE_ID = "try_cast(regexp_extract(_metadata.file_path, '/file_id=([^/]+)/[^/]+
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
     """Write files to a new folder, byte for byte, from their lines."""
     # Writing many small files takes time that their bytes don't show, so the number of tasks isn't left to Spark.
-    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
+    by_file = lines.repartition(parallelism(lines.sparkSession), "file_id")
     in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
     in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
 

@@ -17,7 +17,7 @@ from scorewarden.models.store import (
     OperatingPoint,
     model_document,
     model_from_document,
-    registered_model,
+    promoted_model,
     registered_point,
 )
 from scorewarden.operators.psi import Bins
@@ -120,7 +120,7 @@ class StreamJob(ABC):
         """The promoted model as it was at the first start."""
 
         def read() -> dict:
-            model, point = registered_model(self.inputs, self.params.models.promoted)
+            model, point = promoted_model(self.inputs, self.params.models)
             return {"model": model_document(model), "point": asdict(point)}
 
         frozen = self._frozen("model", read)

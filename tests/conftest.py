@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import chdir
+
 import pytest
 
 from scorewarden.session import build_session
@@ -7,7 +9,7 @@ from tests.support import lowered_size_limits
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any arithmetic that depends on the session's time zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -16,7 +18,9 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Started from another folder, the Python workers can't import the library, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

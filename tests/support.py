@@ -34,7 +34,7 @@ def lowered_size_limits() -> Iterator[None]:
 
 
 def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / name)
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

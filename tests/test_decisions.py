@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from scorewarden.config import Limits
 from scorewarden.jobs import decisions, monitoring
-from scorewarden.operators.decisions import decide
+from scorewarden.operators.decisions import EXPORTED_FIELDS, decide
 from scorewarden.plans.merges import merge_summaries, summary_table
 from scorewarden.session import local_frame
 from scorewarden.sources.inputs import Inputs
@@ -73,7 +73,7 @@ def test_only_a_higher_revision_replaces_a_stored_summary(spark, tmp_path):
 def test_exported_documents_parse_back_to_the_same_values(spark):
     data, runs = data_folder("sf0.01"), defaultdict(dict)
     for row in sorted(table_rows(data, "batch_summaries"), key=lambda row: (row["batch_no"], row["revision"])):
-        runs[row["run_id"]][row["batch_no"]] = [(name, row[name]) for name in sorted(decisions.EXPORTED_FIELDS)]
+        runs[row["run_id"]][row["batch_no"]] = [(name, row[name]) for name in sorted(EXPORTED_FIELDS)]
     found = keyed(decisions.export_strict_evidence(spark, data), "run_id")
     assert found.keys() == runs.keys() and {row["status"] for row in found.values()} == {"written", "refused"}
     for run_id, batches in runs.items():

@@ -1,6 +1,7 @@
 """Fitted models: optimal where there is an optimum, accurate on held-out rows, and the same after a reload."""
 
 import json
+from itertools import count
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from scorewarden.jobs import training
 from scorewarden.kernels import trees as tree_kernels
 from scorewarden.models import blocks
 from scorewarden.models.boosting import fit_boosted_trees
+from scorewarden.models.forest import fit_random_forest
 from scorewarden.models.scaler import TrainingFacts
 from scorewarden.models.store import load_model, model_document, registered_model
 from scorewarden.schema import FEATURES
@@ -117,6 +119,26 @@ def test_boosted_trees_do_not_depend_on_the_partitioning(spark, monkeypatch):
     assert model_document(in_one_task) != model_document(fit_boosted_trees(rows, facts, Training(n_trees=8, seed=1)))
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
+    rows = Inputs(spark, data_folder("sf0.001")).history()
+    facts, total, passes = TrainingFacts.of(rows), blocks.Blocks.total, count(1)
+    undisturbed = fit_boosted_trees(rows, facts, Training(n_trees=14))
+
+    def total_after_a_loss(self, summarize):
+        if next(passes) % 8 == 0:
+            self._blocks.unpersist(blocking=True)
+        return total(self, summarize)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    assert model_document(fit_boosted_trees(rows, facts, Training(n_trees=14))) == model_document(undisturbed)
+
+
+def test_a_forest_repeats_whatever_the_row_order(spark):
+    rows = Inputs(spark, data_folder("sf0.001")).history()
+    forests = [fit_random_forest(each, TrainingFacts.of(rows), Training(n_trees=3)) for each in (rows, rows.sort("v1"))]
+    assert model_document(forests[0]) == model_document(forests[1])
+
+
 @pytest.mark.parametrize("depth", [0, 1, 4, 12])
 def test_trees_of_any_shape_score_like_a_walk_from_the_root(depth):
     dice = np.random.default_rng(depth)

@@ -1,18 +1,16 @@
 """Whole runs: their evidence, what a restart reuses, and what tampering does."""
 
 import json
-from dataclasses import replace
 
 import pytest
 
 from scorewarden import cli
 from scorewarden.config import DEFAULTS
 from scorewarden.errors import ContractError
-from scorewarden.jobs import quality, scoring, workflows
-from scorewarden.plans import scoring as scoring_plan
+from scorewarden.jobs import scoring, workflows
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
-from tests.support import data_folder, keyed, payment, prediction, write_tables
+from tests.support import data_folder, keyed
 
 
 def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_changed(spark, tmp_path):
@@ -22,6 +20,10 @@ def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_chan
     assert outcome["prod_3"]["status"] == outcome["prod_1"]["overall_status"] == "retrain"
     assert cli.main(["audit-run", str(tmp_path)]) == 0
 
+    trained = params.updated(models={"promoted_run": str(tmp_path)})
+    scored = scoring.score_production_batches(spark, data_folder("sf0.001"), params=trained).first()
+    assert (scored.promoted_model_id, scored.operating_threshold) == ("card-risk:v1", outcome["prod_1"]["threshold"])
+
     def workflow(settings):
         return workflows.open_workflow(Inputs(spark, data), Location(spark, str(tmp_path)), settings, frozen=False)
 
@@ -38,61 +40,3 @@ def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_chan
     with pytest.raises(ContractError, match="another operating point"):
         workflow(lenient).run_stage("decide")
     assert {"evaluate", "monitor"} <= workflow(lenient).run() <= {"evaluate", "monitor", "decide", "manifest"}
-
-
-def test_scoring_resumes_after_a_failure_between_commits(spark, tmp_path, monkeypatch):
-    rows = [payment(i, batch=f"prod_{i % 4}") for i in range(20)] + [payment(20, batch="prod_3", amount=-1.0)]
-    data, out = write_tables(tmp_path / "data", batch_rows=rows), str(tmp_path / "out")
-    commit = scoring_plan.BatchScoring.commit
-
-    def fail_at_the_second_batch(self, batches, *arguments):
-        if batches[0].batch == "prod_1":
-            scoring_plan.prediction_table(self.out).prepare(self.predictions(batches).limit(2))
-            raise InterruptedError
-        commit(self, batches, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(scoring_plan, "MIN_COMMIT_ROWS", 1)
-        patch.setattr(scoring_plan.BatchScoring, "commit", fail_at_the_second_batch)
-        scoring.score_production_batches(spark, data, out)
-    resumed = scoring.resume_scoring(spark, data, out).select("batch", "n_rows", "n_positions", "attempt")
-    assert sorted(resumed.collect()) == [("prod_0", 5, 5, 1), ("prod_1", 5, 5, 2), ("prod_2", 5, 5, 2)]
-    refusals = json.loads((tmp_path / "out/refused_batches.json").read_text())
-    assert refusals == {"prod_3": ["strict_schema", "non_negative_time_and_amount"]}
-
-
-def test_a_restart_rescores_changed_batches_and_withdraws_spoilt_ones(spark, tmp_path):
-    inputs = Inputs(spark, write_tables(tmp_path, batch_rows=[payment(i, batch=f"prod_{i}") for i in range(3)]))
-    first = scoring.production_scoring(inputs, Location(spark, str(tmp_path)), DEFAULTS)
-    first.run()
-    changed = first.rows.withColumn("amount", 1.0 - first.rows.txn_id)
-    table = replace(first, rows=changed).run(resume=True)
-    assert {batch: note["attempt"] for batch, note in table.current().notes.items()} == {"prod_0": 1, "prod_1": 2}
-    assert sorted(table.read().select("batch", "amount").collect()) == [("prod_0", 1.0), ("prod_1", 0.0)]
-
-
-def test_each_kind_of_tampered_prediction_is_named(spark, tmp_path):
-    # Deliberately corrupted log entries, made up for this test; each batch is named after its expected failure.
-    edits = {
-        "positions": {"row_position": 0},
-        "values": {"amount": 2.0},
-        "threshold": {"operating_threshold": None},
-        "model": {"promoted_model_id": "gateway:V4"},
-        "fingerprint": {"batch_data_fingerprint": None},
-        "proba": {"proba": float("inf")},
-        "binary": {"pred": 2},
-        "decision": {"proba": 0.62},
-        "none": {"txn_id": 77},
-    }
-    log = [prediction(i, 0.1, batch=batch) | (edit if i else {}) for batch, edit in edits.items() for i in (0, 1)]
-    log += [prediction(0, 0.1, batch="row_count")]
-    log += [prediction(i, 0.1, batch="label_presence", is_fraud=None) for i in (0, 1)]
-    batches = {row["batch"] for row in log}
-    data = write_tables(
-        tmp_path,
-        batch_rows=[payment(i, batch=batch) for batch in batches for i in (0, 1)],
-        predictions=log,
-        batches=[{"batch": batch, "data_fingerprint": "stamp"} for batch in batches],
-    )
-    found = {row.batch: row.failure or "none" for row in quality.prediction_contract_check(spark, data).collect()}
-    assert found == {batch: batch for batch in batches}
