@@ -20,6 +20,7 @@ from scorewarden.jobs import JOBS
 from scorewarden.jobs.catalogue import all_passed
 from scorewarden.jobs.streams import STREAMS
 from scorewarden.jobs.workflows import open_workflow
+from scorewarden.models.candidates import fitter_for
 from scorewarden.operators.audits import audit_all
 from scorewarden.session import build_session
 from scorewarden.sources.archive import read_run_folder
@@ -51,6 +52,8 @@ def load_parameters(file: str | None, assignments: Sequence[str]) -> Parameters:
     params = DEFAULTS
     for source in (Path(file).read_text(encoding="utf-8") if file else "", *assignments):
         params = params.updated(**tomllib.loads(source))
+    for candidate in params.training.candidates:
+        fitter_for(candidate)
     return params
 
 

@@ -65,6 +65,12 @@ class Training:
     subsample: float = 0.9
     forest_depth: int = 6
 
+    def __post_init__(self) -> None:
+        if min(len(self.candidates), self.max_iterations, self.n_trees, self.boosting_depth, self.forest_depth) < 1:
+            raise ValueError("training needs a candidate, and positive counts and depths")
+        if not 0 < self.subsample <= 1:
+            raise ValueError("the subsample must be a share above 0")
+
 
 @dataclass(frozen=True)
 class Costs:

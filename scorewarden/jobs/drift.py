@@ -54,7 +54,7 @@ def feature_psi(spark: SparkSession, data_dir: str, params: Parameters = DEFAULT
 def feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact Kolmogorov-Smirnov distance and its p-value for each feature and production batch."""
     inputs = Inputs(spark, data_dir)
-    return ks.distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES)
+    return ks.exact_distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES)
 
 
 @job
@@ -131,7 +131,6 @@ def approx_feature_psi(spark: SparkSession, data_dir: str, params: Parameters =
 
 @job
 def approx_feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's Kolmogorov-Smirnov distance per batch within 0.005, from counts alone."""
+    """Estimate each feature's Kolmogorov-Smirnov distance per batch within 0.005, without a large sort."""
     inputs = Inputs(spark, data_dir)
-    estimates = ks.distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES, exact=False)
-    return estimates.drop("ks_pvalue").withColumnRenamed("ks_stat", "ks_estimate")
+    return ks.estimated_distances(inputs.history(), inputs.payments(PRODUCTION), FEATURES)

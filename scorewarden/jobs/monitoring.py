@@ -13,8 +13,8 @@ from scorewarden.jobs.catalogue import job
 from scorewarden.models.store import OperatingPoint, registered_point
 from scorewarden.operators import psi
 from scorewarden.operators.decisions import ALERT_LEVELS, decide, worst_status
-from scorewarden.operators.reconciliation import MAX_BATCHES
 from scorewarden.plans import monitoring
+from scorewarden.schema import MAX_BATCHES
 from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
 from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.inputs import Inputs

@@ -1,0 +1,44 @@
+"""Sorted values with their counts, packed as bytes for a shuffle and merged again behind it."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+_ENTRY = np.dtype([("value", "<f8"), ("count", "<u4")])
+
+
+class SortedValues(NamedTuple):
+    """Sorted entries, and for each of them and for the end the number of rows that come before."""
+
+    values: np.ndarray
+    rows_before: np.ndarray
+
+    @property
+    def n_rows(self) -> int:
+        return self.rows_before[-1]
+
+    def ranks(self, points: np.ndarray) -> np.ndarray:
+        """Two lines: the number of rows below each point, and at or below it."""
+        return self.rows_before[[self.values.searchsorted(points, side) for side in ("left", "right")]]
+
+    def at(self, places: list[int]) -> np.ndarray:
+        """The values of the rows at 0-based sorted places."""
+        return self.values[self.rows_before.searchsorted(places, "right") - 1]
+
+
+def cut_runs(line: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The finite values of ``line`` as one packed run per range that has any, and the numbers of those ranges."""
+    values, counts = np.unique(line[np.isfinite(line)] + 0.0, return_counts=True)
+    entries = np.empty(len(values), _ENTRY)
+    entries["value"], entries["count"] = values, counts
+    starts = np.concatenate([[0], values.searchsorted(cuts), [len(values)]])
+    filled = np.flatnonzero(np.diff(starts))
+    offsets = np.append(starts[filled], len(values)).astype(np.int32) * _ENTRY.itemsize
+    return filled, pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(offsets), pa.py_buffer(entries)])
+
+
+def merge_runs(runs: list[bytes]) -> SortedValues:
+    entries = np.frombuffer(b"".join(runs), _ENTRY)
+    order = entries["value"].argsort(kind="stable")
+    return SortedValues(entries["value"][order], np.append(0, entries["count"][order].cumsum(dtype=np.int64)))

@@ -39,7 +39,7 @@ def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
         return materialize(both.where(f"column_name != '{LABEL}' OR n_finite > 0"))
 
     described, distances = concurrently(
-        rows.sparkSession, describe, lambda: materialize(ks.distances(reference, rows, COLUMNS))
+        rows.sparkSession, describe, lambda: materialize(ks.exact_distances(reference, rows, COLUMNS))
     )
     distances = distances.select("batch", *named(column_name="feature"), "ks_stat")
     return described.join(distances, ["batch", "column_name"], "left")

@@ -1,13 +1,15 @@
-"""Order statistics of tables that are small enough for one task to sort one column.
+"""Sorting many numeric columns at once, at a fraction of the cost of one shuffled row per value.
 
-Callers count their rows first and ask ``fits_column_tasks``. Up to that size, one shuffle of packed arrays is much
-quicker than the several passes by which larger tables are narrowed down.
+Each task sorts its rows column by column, merges equal values, and cuts the result at common range borders. The
+pieces are shuffled as packed bytes, and each range of each column is finished by a task of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,43 +18,62 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scorewarden.kernels.arrays import to_matrix
+from scorewarden.kernels.runs import SortedValues, cut_runs, merge_runs
 
-COLUMN_TASK_ROWS = 2_000_000
+RANGE_ROWS = 2_000_000
+MAX_RANGES = 50_000
+SAMPLES_PER_RANGE = 16
+ARROW_BATCHES_PER_SORT = 25
 
-Summarize = Callable[[dict[str | None, np.ndarray]], Iterable[tuple]]
+Summarize = Callable[[int, dict[str | None, SortedValues]], Iterable[tuple]]
 
 
-def fits_column_tasks(n_rows: int) -> bool:
-    return n_rows <= COLUMN_TASK_ROWS
+def count_ranges(n_rows: int) -> int:
+    return min(max(1, math.ceil(n_rows / RANGE_ROWS)), MAX_RANGES)
 
 
-def summarize_sorted_columns(
-    rows: DataFrame, group: str, columns: Sequence[str], summarize: Summarize, schema: str
+def summarize_sorted_ranges(
+    rows: DataFrame, n_rows: int, group: str, columns: Sequence[str], summarize: Summarize, schema: str
 ) -> DataFrame:
-    """Call ``summarize`` for each column with its sorted finite values by ``group``, a text expression.
+    """Call ``summarize`` for each column and range with the column's number and its finite values by ``group``.
 
-    The tuples that it gives become rows in ``schema``, after ``column_no``.
+    ``group`` is a text expression. The tuples that come back become rows in ``schema``, after ``column_no`` and
+    ``range_no``. There are ``count_ranges(n_rows)`` ranges, in ascending order of value.
     """
-    result = StructType.fromDDL(f"column_no int, {schema}")
+    selected = rows.selectExpr(f"{group} AS name", *(f"double({c}) AS c{index}" for index, c in enumerate(columns)))
+    cuts = _range_borders(selected.drop("name"), n_rows)
+    result = StructType.fromDDL(f"column_no int, range_no int, {schema}")
     arrow_result = to_arrow_schema(result)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            groups, matrix = batch.column(0).dictionary_encode(null_encoding="encode"), to_matrix(batch.columns[1:])
+        for chunk in map(pa.concat_batches, batched(filter(len, batches), ARROW_BATCHES_PER_SORT)):
+            groups, matrix = chunk["name"].dictionary_encode(null_encoding="encode"), to_matrix(chunk.columns[1:])
             codes = groups.indices.to_numpy()
-            for code, name in enumerate(groups.dictionary):
-                lines = [line[np.isfinite(line)].tobytes() for line in matrix.compress(codes == code, axis=1)]
-                names = pa.repeat(name, len(lines))
-                yield pa.record_batch({"name": names, "column_no": range(len(lines)), "part": lines})
-
-    def unpack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        parts = defaultdict(list)
-        for name, part in zip(table["name"].to_pylist(), table["part"].to_pylist()):
-            parts[name].append(part)
-        values = {name: np.sort(np.frombuffer(b"".join(pieces))) for name, pieces in parts.items() if any(pieces)}
-        found = [dict(zip(arrow_result.names, (key[0].as_py(), *row))) for row in summarize(values)]
-        return pa.Table.from_pylist(found, arrow_result)
+            members = np.split(codes.argsort(kind="stable"), np.bincount(codes).cumsum()[:-1])
+            for name, own in zip(groups.dictionary, members):
+                ranges, runs = zip(*map(cut_runs, matrix.take(own, axis=1), cuts))
+                numbers = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+                pieces = [numbers, np.concatenate(ranges), pa.repeat(name, len(numbers)), pa.concat_arrays(runs)]
+                yield pa.record_batch(pieces, ["column_no", "range_no", "name", "run"])
 
-    selected = rows.selectExpr(f"{group} AS name", *(f"double({c}) AS c{index}" for index, c in enumerate(columns)))
-    packed = selected.mapInArrow(pack, "name string, column_no bigint, part binary")
-    return packed.groupBy("column_no").applyInArrow(unpack, result)
+    def finish(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        column_no, range_no = (part.as_py() for part in key)
+        runs = defaultdict(list)
+        for name, run in zip(pieces["name"].to_pylist(), pieces["run"].to_pylist()):
+            runs[name].append(run)
+        found = summarize(column_no, {name: merge_runs(own) for name, own in runs.items()})
+        records = [dict(zip(arrow_result.names, (column_no, range_no, *row))) for row in found]
+        return pa.Table.from_pylist(records, arrow_result)
+
+    packed = selected.mapInArrow(pack, "column_no bigint, range_no bigint, name string, run binary")
+    return packed.groupBy("column_no", "range_no").applyInArrow(finish, result)
+
+
+def _range_borders(values: DataFrame, n_rows: int) -> list[np.ndarray]:
+    """Borders from a sample, which affects only the balance of the tasks."""
+    n_ranges = count_ranges(n_rows)
+    if n_ranges == 1:
+        return [np.empty(0)] * len(values.columns)
+    sample = values.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0).toArrow()
+    stride = max(1, len(sample) // n_ranges)
+    return [np.unique(np.sort(line[np.isfinite(line)])[stride::stride]) for line in to_matrix(sample.columns)]

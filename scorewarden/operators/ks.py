@@ -1,136 +1,109 @@
 """The two-sample Kolmogorov-Smirnov distance between a reference and every batch, for many columns at once.
 
-Sorting every value of every column would shuffle a large table many times over. Instead both sides are counted in
-narrow cells cut at the reference's quantiles. The counts give the exact gap between the two distributions at
-every cell border, and a limit for the gap inside each cell. Only cells whose limit exceeds the largest known gap
-can hold the answer, and only their values are sorted. Small tables skip all that and are sorted column by column.
-
-The reference's columns must be finite; in the batches, other values are left out.
+The *lead* at a value is the batch's share of rows up to it minus the reference's; the distance is the largest
+absolute lead. The reference is ranked once for all batches, never copied for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import array_sum, finite, name_at, named
+from scorewarden.kernels.runs import SortedValues, merge_runs
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.columns import fits_column_tasks, summarize_sorted_columns
-from scorewarden.operators.joins import lookup
-from scorewarden.operators.ordering import running_totals, with_ranges
+from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
 from scorewarden.operators.quantiles import guide_points
-from scorewarden.session import concurrently, materialize
+from scorewarden.schema import MAX_BATCHES
+from scorewarden.session import collect_bounded, concurrently
 
-# Every n-th guide point is a cell border. With 8, a cell holds less than 1% of the reference.
-ESTIMATE_STRIDE = 8
-EXACT_STRIDE = 1
+# Every eighth guide point is a cell border, so that a cell holds less than 1% of the reference.
+CELL_STRIDE = 8
 SERIES_TERMS = 8
 
-_KEYS = ["batch", "column_no"]
-_CELL = ["column_no", "cell"]
-_OFFSETS = ["n_below", "n_rows", "reference_start"]
+_PAIR = "PARTITION BY batch, column_no"
 
 
-def distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
-    """Per batch and ``feature`` with values on both sides: ``n_reference``, ``n_rows``, ``ks_stat`` and ``ks_pvalue``.
+def exact_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per batch and ``feature`` with finite values on both sides: their counts, ``ks_stat`` and ``ks_pvalue``.
 
-    Without ``exact``, a large table is only counted in cells, and ``ks_stat`` may be off by up to 0.005.
+    Each range of values reports how far the lead rises and falls inside it, and where it ends up. Adding up the
+    ranges before it turns that into the true lead.
     """
-    n_reference, n_rows = concurrently(rows.sparkSession, reference.count, rows.count)
-    if fits_column_tasks(n_reference + n_rows):
-        gaps = _gaps_by_sorting(reference, rows, columns)
-    else:
-        cells = _Cells(reference, rows, columns, n_reference, EXACT_STRIDE if exact else ESTIMATE_STRIDE)
-        gaps = cells.exact_gaps() if exact else cells.estimated_gaps()
-    return gaps.select(
-        "batch",
-        *named(feature=name_at(columns, "column_no"), n_reference=f"{n_reference}L"),
-        "n_rows",
-        *named(ks_stat="gap", ks_pvalue=f"bround({_p_value()}, 4)"),
-    ).where("n_reference > 0")
-
-
-def _gaps_by_sorting(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The largest gap lies just below or at one of the batch's own values."""
-
-    def largest_gaps(batches: dict[str | None, np.ndarray]) -> Iterator[tuple]:
-        baseline = batches.pop(None, None)
-        for batch, own in batches.items() if baseline is not None else ():
-            shares = [[of.searchsorted(own, side) / len(of) for side in ("left", "right")] for of in (own, baseline)]
-            yield batch, len(own), np.abs(np.subtract(*shares)).max()
-
+    # In the pooled rows, the reference is the batch without a name.
     pooled = rows.select("batch", *columns).unionByName(reference.select(*columns), allowMissingColumns=True)
-    return summarize_sorted_columns(pooled, "batch", columns, largest_gaps, "batch string, n_rows bigint, gap double")
-
-
-class _Cells:
-    """The values of both sides, placed in the same cells. Each border is a cell of its own (the odd cells), so
-    heavy ties never widen a cell."""
-
-    def __init__(self, reference: DataFrame, rows: DataFrame, columns: Sequence[str], n_reference: int, stride: int):
-        borders = [np.unique(points[::stride]) for points in guide_points(reference, columns, n_reference)]
-        self.edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
-        self.n_reference = max(n_reference, 1)
-        self.reference = with_column_bin(long_form(reference, [], columns), "cell", self.edges)
-        self.batches = with_column_bin(long_form(rows, ["batch"], columns).where(finite("value")), "cell", self.edges)
-
-    def estimated_gaps(self) -> DataFrame:
-        middle = named(n_rows="max(n_rows)", gap="(max(gap) + max(gap_limit)) / 2")
-        return self._bounds().groupBy(*_KEYS).agg(*middle)
-
-    def exact_gaps(self) -> DataFrame:
-        known = named(known_gap="max(gap) OVER (PARTITION BY batch, column_no)")
-        contenders = materialize(self._bounds().select("*", *known).where("gap_limit >= known_gap"))
-        inside = self._gaps_inside(contenders.where("gap_limit > known_gap"))
-        gaps = contenders.select(*_KEYS, "n_rows", "gap").unionByName(inside)
-        return gaps.groupBy(*_KEYS).agg(*named(n_rows="max(n_rows)", gap="max(gap)"))
-
-    def _bounds(self) -> DataFrame:
-        """For each cell that a batch occupies: the larger ``gap`` at its borders and the ``gap_limit`` inside it."""
-        counts = [np.zeros(len(edges) + 2, dtype=np.int64) for edges in self.edges]
-        for column_no, cell, count in zip(*self.reference.groupBy(*_CELL).count().toArrow().to_pydict().values()):
-            counts[column_no][cell + 1] = count
-        reference_below = per_column([np.cumsum(column).tolist() for column in counts], "array<bigint>")
-
-        # These windows see one row per cell, however large the batch is.
-        upwards = "PARTITION BY batch, column_no ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        totals = named(
-            n_below=f"sum(n) OVER ({upwards} CURRENT ROW) - n", n_rows=f"sum(n) OVER ({upwards} UNBOUNDED FOLLOWING)"
-        )
-        gaps = named(
-            reference_start=f"{reference_below}[cell] / {self.n_reference}",
-            reference_end=f"{reference_below}[cell + 1] / {self.n_reference}",
-            batch_start="n_below / n_rows",
-            batch_end="(n_below + n) / n_rows",
-            gap="greatest(abs(batch_start - reference_start), abs(batch_end - reference_end))",
-            gap_limit="IF(cell % 2 = 1, gap, greatest(batch_end - reference_start, reference_end - batch_start))",
-        )
-        tallies = self.batches.groupBy(*_KEYS, "cell").agg(*named(n="count(*)"))
-        return tallies.select("*", *totals).select("*", *gaps).select(*_KEYS, "cell", *_OFFSETS, "gap", "gap_limit")
-
-    def _gaps_inside(self, cells: DataFrame) -> DataFrame:
-        """The gap just below and at every batch value in the given cells.
-
-        The reference's values are ranked once for all batches. Each batch value sends two probes into that order,
-        one before the equal reference values (``side`` 0) and one after them (``side`` 2).
-        """
-        batch_values, reference_values = concurrently(
-            cells.sparkSession,
-            partial(lookup, self.batches, cells.select("batch", *_CELL, *_OFFSETS), ["batch", *_CELL]),
-            partial(lookup, self.reference, cells.select(*_CELL).distinct(), _CELL),
-        )
-        place = ["batch", *_CELL, *_OFFSETS, "value"]
-        probes = batch_values.groupBy(*place).count().selectExpr(*place, "stack(2, 0, 0L, 2, count) AS (side, n)")
-        marks = reference_values.groupBy(*_CELL, "value").agg(*named(side="1", n="count(*)"))
-        order = ["value", "side"]
-        ranged = with_ranges(materialize(probes.unionByName(marks, allowMissingColumns=True)), order)
-        with_reference = running_totals(ranged, _CELL, order, reference="IF(side = 1, n, 0)").where("side != 1")
-        reference_share = f"(reference_start + reference_through / {self.n_reference})"
-        gap = named(gap=f"abs((n_below + own_through) / n_rows - {reference_share})")
-        return running_totals(with_reference, ["batch", *_CELL], order, own="n").select(*_KEYS, "n_rows", *gap)
+    counts = named(sizes=f"array({', '.join(f'count_if({finite(column)})' for column in columns)})")
+    sizes = dict(collect_bounded(pooled.groupBy("batch").agg(*counts), MAX_BATCHES, "batches"))
+    n_pooled = sum(map(max, sizes.values()))
+    reference_sizes = sizes.pop(None, [0] * len(columns))
+
+    def leads(column_no: int, found: dict[str | None, SortedValues]) -> Iterator[tuple]:
+        nothing, n = merge_runs([]), reference_sizes[column_no]
+        baseline = found.get(None, nothing)
+        for batch, own_sizes in sizes.items():
+            if n and (m := own_sizes[column_no]):
+                own = found.get(batch, nothing)
+                lead = own.ranks(own.values) / m - baseline.ranks(own.values) / n
+                yield batch, m, lead.max(initial=0), lead.min(initial=0), own.n_rows / m - baseline.n_rows / n
+
+    schema = "batch string, n_rows bigint, highest double, lowest double, change double"
+    before = f"sum(change) OVER ({_PAIR} ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        summarize_sorted_ranges(pooled, n_pooled, "batch", columns, leads, schema)
+        .select("*", *named(start=f"coalesce({before}, 0)"))
+        .groupBy("batch", "column_no", "n_rows")
+        .agg(*named(ks_stat="max(greatest(abs(start + highest), abs(start + lowest)))"))
+        .select("*", *named(feature=name_at(columns, "column_no"), n_reference=per_column(reference_sizes, "bigint")))
+        .select("batch", "feature", "n_reference", "n_rows", "ks_stat", *named(ks_pvalue=f"bround({_p_value()}, 4)"))
+    )
+
+
+def estimated_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per batch and ``feature`` of finite columns: both counts and ``ks_estimate``, within 0.005 of the distance.
+
+    Both sides are only counted, in narrow cells. The lead is known at every cell border, and inside a cell it can
+    stray by no more than the reference's share of that cell. Small tables are quicker to measure exactly.
+    """
+    n_reference, n_rows = concurrently(rows.sparkSession, reference.count, rows.count)
+    if not n_reference or count_ranges(n_reference + n_rows) == 1:
+        return exact_distances(reference, rows, columns).drop("ks_pvalue").withColumnRenamed("ks_stat", "ks_estimate")
+
+    # Each border is a cell of its own (the odd cells), so heavy ties never widen a cell.
+    borders = [np.unique(points[::CELL_STRIDE]) for points in guide_points(reference, columns, n_reference)]
+    edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
+    reference_below = per_column(_shares_below(reference, columns, edges), "array<double>")
+    # These windows see one row per cell, however large the batch is.
+    totals = named(n_through=f"sum(n) OVER ({_PAIR} ORDER BY cell)", n_rows=f"sum(n) OVER ({_PAIR})")
+    bounds = named(
+        reference_start=f"{reference_below}[cell]",
+        reference_end=f"{reference_below}[cell + 1]",
+        batch_start="(n_through - n) / n_rows",
+        batch_end="n_through / n_rows",
+        at_least="greatest(abs(batch_start - reference_start), abs(batch_end - reference_end))",
+        at_most="IF(cell % 2 = 1, at_least, greatest(batch_end - reference_start, reference_end - batch_start))",
+    )
+    return (
+        _count_cells(rows, ["batch"], columns, edges)
+        .select("*", *totals)
+        .select("*", *bounds)
+        .groupBy("batch", *named(feature=name_at(columns, "column_no")))
+        .agg(*named(n_reference=f"{n_reference}L", n_rows="sum(n)", ks_estimate="(max(at_least) + max(at_most)) / 2"))
+    )
+
+
+def _count_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], edges: list[list[float]]) -> DataFrame:
+    cells = with_column_bin(long_form(rows, keys, columns), "cell", edges)
+    return cells.groupBy(*keys, "column_no", "cell").agg(*named(n="count(*)"))
+
+
+def _shares_below(reference: DataFrame, columns: Sequence[str], edges: list[list[float]]) -> list[list[float]]:
+    """Per column, the reference's share below each cell, and a final 1."""
+    counts = [np.zeros(len(column_edges) + 2) for column_edges in edges]
+    for row in _count_cells(reference, [], columns, edges).collect():
+        counts[row.column_no][row.cell + 1] = row.n
+    return [(column.cumsum() / column.sum()).tolist() for column in counts]
 
 
 def _p_value() -> str:

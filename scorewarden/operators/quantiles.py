@@ -11,14 +11,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from scorewarden.functions.expressions import constant, named
+from scorewarden.kernels.runs import SortedValues
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.columns import fits_column_tasks, summarize_sorted_columns
+from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
 from scorewarden.operators.ordering import running_totals, with_ranges
 from scorewarden.session import materialize, parallelism
 
 SKETCH_ACCURACY = 2000
 GUIDE_STEPS = 1000
-GUIDE_ROWS = 2_000_000
+GUIDE_ROWS = 1_000_000
 GUIDE_SIGMAS = 5
 MEDIAN = Fraction(1, 2)
 
@@ -71,25 +72,25 @@ def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int,
     """The exact quantiles 0, 1/parts, ..., 1 of each finite column of ``n_rows`` rows, which must be one or more."""
     positions = [Fraction(part * (n_rows - 1), parts) for part in range(parts + 1)]
     places = sorted({rounded(position) for position in positions for rounded in (math.floor, math.ceil)})
-    if fits_column_tasks(n_rows):
-        found = _select_by_sorting(rows, columns, places)
-    else:
-        found = _select_by_bracketing(rows, columns, places, n_rows)
+    select = _select_by_sorting if count_ranges(n_rows) == 1 else _select_by_bracketing
+    found = select(rows, columns, places, n_rows)
     by_column = [[] for _ in columns]
     for row in sorted(found, key=lambda row: row.n_through):
         by_column[row.column_no].append(row)
     return [[_interpolate(values, position) for position in positions] for values in by_column]
 
 
-def _select_by_sorting(rows: DataFrame, columns: Sequence[str], places: list[int]) -> list[Row]:
-    """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``."""
+def _select_by_sorting(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
+    """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``; for rows of one range."""
 
-    def select(groups: dict[str, np.ndarray]) -> Iterable[tuple]:
-        (values,) = groups.values()
-        below, through = (values.searchsorted(values[places], side) for side in ("left", "right"))
-        return zip(values[places] + 0.0, through - below, through)
+    def select(_: int, groups: dict[str, SortedValues]) -> Iterable[tuple]:
+        (column,) = groups.values()
+        values = column.at(places)
+        below, through = column.ranks(values)
+        return zip(values, through - below, through)
 
-    return summarize_sorted_columns(rows, "''", columns, select, "value double, n bigint, n_through bigint").collect()
+    schema = "value double, n bigint, n_through bigint"
+    return summarize_sorted_ranges(rows, n_rows, "''", columns, select, schema).collect()
 
 
 def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:

@@ -19,11 +19,9 @@ from scorewarden.functions.expressions import (
 )
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.functions.payments import SCORED
-from scorewarden.schema import STAMPS
+from scorewarden.schema import MAX_BATCHES, STAMPS
 from scorewarden.session import collect_bounded, local_frame
 
-MAX_BATCHES = 200_000
-
 _POSITION = ["batch", "row_position"]
 _VALUES = ("time_s", "amount", "is_fraud")
 _COPIED = ("txn_id", *_VALUES)

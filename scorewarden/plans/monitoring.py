@@ -13,9 +13,9 @@ from scorewarden.functions.expressions import double, named, one_of, text
 from scorewarden.models.store import OperatingPoint
 from scorewarden.operators import ks, psi
 from scorewarden.operators.labels import OUTCOME_METRICS, outcomes_once_labelled
-from scorewarden.operators.reconciliation import MAX_BATCHES, check_predictions
+from scorewarden.operators.reconciliation import check_predictions
 from scorewarden.operators.validation import check_batches
-from scorewarden.schema import FEATURES, STAMPS
+from scorewarden.schema import FEATURES, MAX_BATCHES, STAMPS
 from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
 from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.storage import Location
@@ -69,7 +69,7 @@ def feature_evidence(reference: DataFrame, rows: DataFrame, drift: Drift) -> Dat
     flags, distances = concurrently(
         rows.sparkSession,
         lambda: materialize(psi.feature_drift(rows, ["batch"], feature_bins(reference, drift), drift)),
-        lambda: materialize(ks.distances(reference, rows, FEATURES)),
+        lambda: materialize(ks.exact_distances(reference, rows, FEATURES)),
     )
     return flags.join(distances.select("batch", "feature", "ks_stat", "ks_pvalue"), ["batch", "feature"])
 

@@ -12,9 +12,8 @@ from scorewarden.functions.confusion import flagged
 from scorewarden.functions.expressions import double, named, one_of, text
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.models.store import Model, OperatingPoint
-from scorewarden.operators.reconciliation import MAX_BATCHES
 from scorewarden.operators.validation import check_batches
-from scorewarden.schema import HISTORY_COLUMNS
+from scorewarden.schema import HISTORY_COLUMNS, MAX_BATCHES
 from scorewarden.session import collect_bounded, local_frame
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table

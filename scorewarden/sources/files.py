@@ -67,12 +67,11 @@ def read_history_files(location: Location) -> DataFrame:
     """
     schema = ", ".join(f"{name} double" for name in FILE_HEADER)
     cells = location.spark.read.csv(location.uri, schema, header=True, enforceSchema=False)
-    files = local_frame(location.spark, enumerate(sorted(cells.inputFiles())), "file_id bigint, uri string")
-    # Spark spells a file's URI in two ways; the part after the last slash is the same in both.
-    name = named(file_name="substring_index(uri, '/', -1)")
-    ids = files.select("file_id", *name)
-    rows = cells.select("*", *named(uri="_metadata.file_path", block="_metadata.file_block_start")).select("*", *name)
-    numbered = number_lines(rows.join(F.broadcast(ids), "file_name").drop("uri", "file_name"))
+    # Spark spells the start of a file's URI in two ways, so files are matched by the part after the last slash.
+    names = sorted(uri.rsplit("/", 1)[1] for uri in cells.inputFiles())
+    ids = local_frame(location.spark, enumerate(names), "file_id bigint, file_name string")
+    origin = named(file_name="substring_index(_metadata.file_path, '/', -1)", block="_metadata.file_block_start")
+    numbered = number_lines(cells.select("*", *origin).join(F.broadcast(ids), "file_name").drop("file_name"))
     txn_id = f"shiftleft(file_id, {LINE_BITS}) + line_no"
     return conform_history(numbered.select(*named(txn_id=txn_id, **dict(zip(VALUE_COLUMNS, FILE_HEADER)))))
 

@@ -10,15 +10,24 @@ from tests.support import data_folder, table_rows
 
 def test_a_setting_overrides_the_file_which_overrides_the_defaults(tmp_path):
     (tmp_path / "params.toml").write_text("[costs]\nfalse_negative = 5\nfalse_positive = 2\n")
-    params = load_parameters(str(tmp_path / "params.toml"), ["costs.false_negative=7", 'training.candidates=["a"]'])
-    assert (params.costs.false_negative, params.costs.false_positive, params.training.candidates) == (7, 2, ("a",))
+    params = load_parameters(str(tmp_path / "params.toml"), ["costs.false_negative=7", 'shift.features=["v1"]'])
+    assert (params.costs.false_negative, params.costs.false_positive, params.shift.features) == (7, 2, ("v1",))
     assert fingerprint(load_parameters(None, ["costs.false_negative=100"])) == fingerprint(DEFAULTS)
     assert fingerprint(params) != fingerprint(DEFAULTS)
 
 
 @pytest.mark.parametrize(
     "setting",
-    ["costs.typo=1", "typo.seed=1", "costs=1", "split.n_prod_batches=0", 'split.train_frac="half"', "nonsense"],
+    [
+        "nonsense",
+        "costs=1",
+        "costs.typo=1",
+        "typo.seed=1",
+        "split.n_prod_batches=0",
+        'split.train_frac="half"',
+        'training.candidates=["tea_leaves"]',
+        "training.subsample=0",
+    ],
 )
 def test_a_wrong_parameter_is_a_usage_error(setting):
     with pytest.raises(SystemExit) as stop:

@@ -51,13 +51,17 @@ def test_only_moved_features_drift_and_frozen_bins_give_the_same(spark, data, tm
     assert_same_rows(drift.feature_psi(spark, data, params), list(flags.values()))
 
 
-@pytest.mark.parametrize(("exact", "error"), [(True, 1e-12), (False, 0.005)])
-def test_ks_distances(spark, either_size, data, exact, error):
+@pytest.mark.parametrize(
+    ("measure", "column", "error"),
+    [(ks.exact_distances, "ks_stat", 1e-12), (ks.estimated_distances, "ks_estimate", 0.005)],
+)
+def test_ks_distances(spark, either_size, data, measure, column, error):
     inputs = Inputs(spark, data)
-    found = keyed(ks.distances(inputs.history(), inputs.payments(), list(REFERENCE), exact), "batch", "feature")
+    found = keyed(measure(inputs.history(), inputs.payments(), list(REFERENCE)), "batch", "feature")
     assert len(found) == len(BATCHES) * len(REFERENCE)
     for (batch, name), row in found.items():
-        assert row["ks_stat"] == pytest.approx(ks_distance(REFERENCE[name], BATCHES[batch][name]), abs=error)
+        assert (row["n_reference"], row["n_rows"]) == (N_ROWS, len(BATCHES[batch][name]))
+        assert row[column] == pytest.approx(ks_distance(REFERENCE[name], BATCHES[batch][name]), abs=error)
 
 
 def test_sketched_deciles_keep_their_rank_error(spark, data):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from scorewarden.functions.expressions import named
-from scorewarden.operators import quantiles
+from scorewarden.operators import columns, quantiles
 from scorewarden.operators.binning import with_fixed_bin
 from scorewarden.operators.joins import first_per_key, lookup
 from scorewarden.operators.ordering import RANGE, with_ranges, with_rank
@@ -59,7 +59,9 @@ def test_group_quantiles_interpolate(spark, either_size):
 
 
 @pytest.mark.parametrize("n_rows", [1, 2, 13, 3001])
-def test_column_quantiles_are_exact(spark, either_size, n_rows):
+@pytest.mark.parametrize("range_rows", [1, 10_000])
+def test_column_quantiles_are_exact(spark, monkeypatch, n_rows, range_rows):
+    monkeypatch.setattr(columns, "RANGE_ROWS", range_rows)
     dice = np.random.default_rng(n_rows)
     table = np.column_stack([dice.normal(size=n_rows), dice.integers(0, 3, n_rows), np.full(n_rows, -0.0)])
     rows = local_frame(spark, table.tolist(), "a double, b double, c double")
