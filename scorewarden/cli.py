@@ -63,7 +63,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, params: Parameters)
     result = run(spark, args.data, **{name: offered[name] for name in list(inspect.signature(run).parameters)[2:]})
     if args.output:
         result = Table(Location(spark, args.output) / f"results/{args.command}").replace(result).read()
-    result.show(args.show, truncate=False)
+    result.orderBy(*result.columns[:2]).show(args.show, truncate=False)
     if gate:
         gate(result, params)
 

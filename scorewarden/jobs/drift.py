@@ -87,7 +87,8 @@ def column_drift_report(spark: SparkSession, data_dir: str, output: str | None =
     inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
     reports = Table(out / "column_reports", partition_by="batch")
     try:
-        reports.replace(column_report.compare_columns(inputs.history(), inputs.table("batch_rows", PRODUCTION)))
+        rows = inputs.spread(inputs.table("batch_rows", PRODUCTION))
+        reports.replace(column_report.compare_columns(inputs.history(), rows))
         status = {"status": "written"}
     except (PySparkException, Py4JJavaError, ScorewardenError) as error:
         reports.replace(local_frame(spark, [], column_report.SCHEMA))

@@ -15,7 +15,7 @@ from scorewarden.functions.confusion import COUNTS, RATES, business_cost, confus
 from scorewarden.functions.expressions import named, ratio
 from scorewarden.operators.binning import with_bin
 from scorewarden.operators.joins import lookup
-from scorewarden.operators.ordering import running_totals, with_ranges
+from scorewarden.operators.ordering import running_totals
 from scorewarden.operators.quantiles import sketched_quantiles
 from scorewarden.session import materialize
 
@@ -42,7 +42,7 @@ def score_counts(scored: DataFrame, keys: Sequence[str], **extra: str) -> DataFr
 
 def score_curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``frauds_through`` and ``legit_through``, the rows scoring at least ``proba``, and the group's totals."""
-    return running_totals(with_ranges(counts, ["-proba"]), keys, ["-proba"], frauds="frauds", legit="legit")
+    return running_totals(counts, keys, ["-proba"], {"frauds": "frauds", "legit": "legit"})
 
 
 def curve_metrics(curve: DataFrame, keys: Sequence[str], is_flagged: str, costs: Costs, **extra: str) -> DataFrame:

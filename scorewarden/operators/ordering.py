@@ -4,15 +4,16 @@ A window over a whole group puts that group into one task. Here the sort order i
 size. Windows run inside one range, and the small table of range totals supplies what lies before it. The cut
 points come from a sample, which only affects the balance of the tasks, never the result.
 
-An ``order`` is a list of SQL expressions, all ascending; negate a number to descend. Keys must not be null.
+An ``order`` is a list of SQL expressions, all ascending; negate a number to descend. Keys must not be null. The
+input is read several times, so one that is costly to compute should be materialized first.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.documents import json_text
@@ -26,62 +27,58 @@ MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
 
-def sort_key(order: Sequence[str]) -> str:
-    """One comparable value for a sort order."""
-    return f"struct({', '.join(f'{expression} AS k{index}' for index, expression in enumerate(order))})"
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str], n_rows: int | None = None
+) -> DataFrame:
+    """For each integer weight add ``<name>_through``, its sum up to and including the row, and ``<name>_total``.
 
+    Rows that tie in ``order`` are summed in no particular order, so aggregate ties first or end the order with a
+    unique column. Pass ``n_rows`` if it is known already.
+    """
+    n_rows = df.count() if n_rows is None else n_rows
+    if keys and n_rows <= MIN_RANGE_ROWS:
+        return df.select("*", *named(**_windowed_sums(keys, order, weights)))
+    ranged, parts = with_ranges(df, order, n_rows), [*keys, RANGE]
+    sums = ranged.groupBy(*parts).agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
+    windowed = _windowed_sums(parts, order, weights)
+    inside = ranged.select("*", *named(**{f"_{name}_inside": windowed[f"{name}_through"] for name in weights}))
+    placed = _join_offsets(inside, sums, keys, weights) if keys else _inline_offsets(inside, sums, weights)
+    through = {f"{name}_through": f"_{name}_before + _{name}_inside" for name in weights}
+    return placed.select(*df.columns, *named(**through), *(f"{name}_total" for name in weights))
 
-def with_cut_count(df: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
-    """Add ``name``: how many of the sorted ``cuts``, sort keys as JSON texts, lie at or before the row."""
-    key_type = df.selectExpr(sort_key(order)).schema[0].dataType.simpleString()
-    edges = constant([json.loads(cut) for cut in cuts], f"array<{key_type}>")
-    return with_bin(df, name, sort_key(order), edges, len(cuts))
 
+def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Add ``rank``, from 1 within each group, and ``group_size``. ``order`` must be unique within a group."""
+    totals = running_totals(df, keys, order, {"rows": "1"}, n_rows)
+    return totals.withColumnsRenamed({"rows_through": "rank", "rows_total": "group_size"})
 
-def with_ranges(df: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Add the column ``RANGE``, which never falls along ``order``. Rows that tie in ``order`` share a range.
 
-    Rows too few for two ranges come back without the column.
-    """
-    n_rows = df.count() if n_rows is None else n_rows
+def with_ranges(df: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Add the column ``RANGE``, which never falls along ``order``. Rows that tie in ``order`` share a range."""
     wanted = max(4 * df.sparkSession.sparkContext.defaultParallelism, n_rows // TARGET_RANGE_ROWS)
-    n_ranges = min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES)
-    if n_ranges < 2:
-        return df
+    n_ranges = max(2, min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES))
     sample_size = n_ranges * SAMPLES_PER_RANGE
-    sample = df.select(*named(key=sort_key(order))).sample(min(1.0, sample_size / n_rows), seed=0)
+    sample = df.select(*named(key=sort_key(order))).sample(sample_size / max(n_rows, sample_size), seed=0)
     keys = [row[0] for row in sample.orderBy("key").limit(2 * sample_size).selectExpr(json_text("key")).collect()]
     stride = max(1, len(keys) // n_ranges)
     return with_cut_count(df, RANGE, order, keys[stride::stride])
 
 
-def running_totals(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **weights: str) -> DataFrame:
-    """For each integer weight add ``<name>_through``, its sum up to and including the row, and ``<name>_total``.
-
-    ``ranged`` comes from ``with_ranges``. Rows that tie in ``order`` are summed in no particular order, so
-    aggregate ties first or end the order with a unique column.
-    """
-    if RANGE not in ranged.columns:
-        return ranged.select("*", *named(**_windowed_sums(keys, order, weights)))
-    parts = [*keys, RANGE]
-    sums = ranged.groupBy(*parts).agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
-    windowed = _windowed_sums(parts, order, weights)
-    inside = ranged.select("*", *named(**{f"_{name}_inside": windowed[f"{name}_through"] for name in weights}))
-    placed = _join_offsets(inside, sums, keys, weights) if keys else _inline_offsets(inside, sums, weights)
-    through = {f"{name}_through": f"_{name}_before + _{name}_inside" for name in weights}
-    return placed.select(*ranged.columns, *named(**through), *(f"{name}_total" for name in weights))
+def with_cut_count(df: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add ``name``: how many of the sorted ``cuts``, sort keys as JSON texts, lie at or before the row."""
+    key_type = df.selectExpr(sort_key(order)).schema[0].dataType.simpleString()
+    edges = constant([json.loads(cut) for cut in cuts], f"array<{key_type}>")
+    return with_bin(df, name, sort_key(order), edges, len(cuts))
 
 
-def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Add ``rank``, from 1 within each group, and ``group_size``. ``order`` must be unique within a group."""
-    totals = running_totals(with_ranges(df, order, n_rows), keys, order, rows="1")
-    return totals.drop(RANGE).withColumnsRenamed({"rows_through": "rank", "rows_total": "group_size"})
+def sort_key(order: Sequence[str]) -> str:
+    """One comparable value for a sort order."""
+    return f"struct({', '.join(f'{expression} AS k{index}' for index, expression in enumerate(order))})"
 
 
 def _windowed_sums(keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str]) -> dict[str, str]:
     """The running totals as plain windows, for groups of a bounded size."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    window = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     ends = {"through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
     return {f"{name}_{kind}": f"sum({weights[name]}) OVER ({window} {ends[kind]})" for kind in ends for name in weights}
 
@@ -100,7 +97,7 @@ def _inline_offsets(rows: DataFrame, sums: DataFrame, weights: Mapping[str, str]
     columns = {}
     for name in weights:
         sizes = [by_range[index][name] if index in by_range else 0 for index in range(max(by_range, default=0) + 1)]
-        starts = np.cumsum([0, *sizes]).tolist()
+        starts = list(accumulate(sizes, initial=0))
         columns[f"_{name}_before"] = f"{constant(starts, 'array<bigint>')}[{RANGE}]"
         columns[f"{name}_total"] = f"{starts[-1]}L"
     return rows.select("*", *named(**columns))

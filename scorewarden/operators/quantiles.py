@@ -14,7 +14,7 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.kernels.runs import SortedValues
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
 from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
-from scorewarden.operators.ordering import running_totals, with_ranges
+from scorewarden.operators.ordering import running_totals
 from scorewarden.session import materialize, parallelism
 
 SKETCH_ACCURACY = 2000
@@ -57,7 +57,7 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to ``value_counts`` the rows at or below each value, ``n_through``, and the group's ``n_total``."""
-    return running_totals(with_ranges(counts, ["value"]), keys, ["value"], n="n")
+    return running_totals(counts, keys, ["value"], {"n": "n"})
 
 
 def exact_quantile(fraction: Fraction) -> str:

@@ -6,6 +6,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from scorewarden.models.store import (
 from scorewarden.operators.psi import Bins
 from scorewarden.plans.merges import as_loads
 from scorewarden.schema import TABLE_SCHEMAS
+from scorewarden.session import concurrently
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 
@@ -82,8 +84,9 @@ class StreamJob(ABC):
     def replay(self, n_deliveries: int = 2) -> DataFrame:
         """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery."""
         for number in range(n_deliveries):
-            for table in self.tables:
-                self.deliver(table, f"replay-{number + 1}", self.deliveries(table, n_deliveries)[number])
+            parts = {table: self.deliveries(table, n_deliveries)[number] for table in self.tables}
+            writes = (partial(self.deliver, table, f"replay-{number + 1}", rows) for table, rows in parts.items())
+            concurrently(self.spark, *writes)
             self.run()
         return self.result()
 

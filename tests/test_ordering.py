@@ -35,7 +35,7 @@ def test_ranks_follow_the_order_through_heavy_ties(spark, either_size, keys):
 
 def test_a_value_with_a_third_of_the_rows_is_spread_over_ranges(spark, as_if_large):
     rows = local_frame(spark, skewed_rows(9000), "part string, x double, id bigint")
-    sizes = [row["count"] for row in with_ranges(rows, ["x", "id"]).groupBy(RANGE).count().collect()]
+    sizes = [row["count"] for row in with_ranges(rows, ["x", "id"], 9000).groupBy(RANGE).count().collect()]
     assert len(sizes) >= 3
     assert max(sizes) < 3 * 9000 / len(sizes)
 
