@@ -1,6 +1,6 @@
 """What makes a payment valid, labelled, scored or part of production."""
 
-from scorewarden.functions.expressions import all_of, any_of, finite, first_where, holds, missing
+from scorewarden.functions.expressions import all_of, any_of, finite, first_where, holds, missing, name_at, one_of
 from scorewarden.schema import LABEL, MEASURES, NON_NEGATIVE, PRODUCTION_PREFIX, VALUE_COLUMNS
 
 LABELLED = "is_fraud IN (0, 1)"
@@ -27,18 +27,24 @@ def label_status(n_labelled: str, n_rows: str) -> str:
     return f"IF({n_labelled} = {n_rows}, 'available', 'pending')"
 
 
+def out_of_range(column: str, value: str) -> str:
+    """The rule that a finite value breaks in the column of that name, ``negative`` or ``not_binary``; else null."""
+    rules = {
+        "negative": f"{one_of(column, NON_NEGATIVE)} AND {value} < 0",
+        "not_binary": f"{column} = '{LABEL}' AND {value} NOT IN (0, 1)",
+    }
+    return first_where(rules)
+
+
 def violations(label_required: bool) -> str:
-    """The array of ``<column>:<rule>`` entries, one for each column that makes a row invalid."""
-    entries = []
-    for name in VALUE_COLUMNS:
-        rules = {}
-        if name != LABEL or label_required:
-            rules["null"] = missing(name)
-        if name == LABEL:
-            rules["not_binary"] = LABEL_NOT_BINARY
-        else:
-            rules["infinite"] = f"abs({name}) = double('inf')"
-        if name in NON_NEGATIVE:
-            rules["negative"] = f"{name} < 0"
-        entries.append(first_where({f"{name}:{rule}": broken for rule, broken in rules.items()}))
-    return f"array_compact(array({', '.join(entries)}))"
+    """The array of ``<column>:<rule>`` entries, one for each column that makes a row invalid.
+
+    One lambda serves all columns. Spelled out, the rules would make the scan's code too long for the JIT compiler.
+    """
+    column = name_at(VALUE_COLUMNS, "at")
+    unusable = {
+        "null": f"{missing('value')} AND ({label_required} OR {column} != '{LABEL}')",
+        "infinite": "abs(value) = double('inf')",
+    }
+    entry = f"concat({column}, ':', coalesce({first_where(unusable)}, {out_of_range(column, 'value')}))"
+    return f"array_compact(transform(array({', '.join(VALUE_COLUMNS)}), (value, at) -> {entry}))"

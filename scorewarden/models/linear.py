@@ -47,8 +47,9 @@ class LinearModel:
         """
         inputs = self.scaler.inputs
         means = background.selectExpr(*(f"avg({value})" for value in inputs)).collect()[0]
-        terms = (f"{double(c)} * ({x} - {double(mean)})" for c, x, mean in zip(self.coefficients, inputs, means))
-        explained = rows.select(*keep, *named(proba=self.proba, contributions=f"array({', '.join(terms)})"))
+        slopes, centres = (constant(list(values), "array<double>") for values in (self.coefficients, means))
+        contributions = f"transform(array({', '.join(inputs)}), (x, at) -> {slopes}[at] * (x - {centres}[at]))"
+        explained = rows.select(*keep, *named(proba=self.proba, contributions=contributions))
         return explained.limit(0) if means[0] is None else explained
 
 

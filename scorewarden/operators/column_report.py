@@ -21,7 +21,8 @@ _STATISTICS = {"mean": "avg(value)", "std": "stddev_pop(value)", "min": "min(val
 
 def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
     """Per batch and column: statistics of both sides, PSI and KS distance. The label appears where a batch has any."""
-    values = long_form(rows, ["batch"], COLUMNS).select("batch", "column_no", *named(value=finite_or_null("value")))
+    usable = rows.select("batch", *named(**{name: finite_or_null(name) for name in COLUMNS}))
+    values = long_form(usable, ["batch"], COLUMNS)
     of_batch, of_reference = ({f"{side}_{name}": sql for name, sql in _STATISTICS.items()} for side in ("batch", "ref"))
 
     def describe() -> DataFrame:
@@ -39,7 +40,7 @@ def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
         return materialize(both.where(f"column_name != '{LABEL}' OR n_finite > 0"))
 
     described, distances = concurrently(
-        rows.sparkSession, describe, lambda: materialize(ks.exact_distances(reference, rows, COLUMNS))
+        rows.sparkSession, describe, lambda: materialize(ks.exact_distances(reference, usable, COLUMNS))
     )
     distances = distances.select("batch", *named(column_name="feature"), "ks_stat")
     return described.join(distances, ["batch", "column_name"], "left")

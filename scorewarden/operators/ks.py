@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.expressions import array_sum, finite, name_at, named
+from scorewarden.functions.expressions import array_sum, name_at, named
 from scorewarden.kernels.runs import SortedValues, merge_runs
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
 from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
@@ -27,14 +27,14 @@ _PAIR = "PARTITION BY batch, column_no"
 
 
 def exact_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per batch and ``feature`` with finite values on both sides: their counts, ``ks_stat`` and ``ks_pvalue``.
+    """Per batch and ``feature`` with values on both sides: their counts, ``ks_stat`` and ``ks_pvalue``.
 
-    Each range of values reports how far the lead rises and falls inside it, and where it ends up. Adding up the
-    ranges before it turns that into the true lead.
+    Values must be finite or null. Each range of them reports how far the lead rises and falls inside it, and where
+    it ends up. Adding up the ranges before it turns that into the true lead.
     """
     # In the pooled rows, the reference is the batch without a name.
     pooled = rows.select("batch", *columns).unionByName(reference.select(*columns), allowMissingColumns=True)
-    counts = named(sizes=f"array({', '.join(f'count_if({finite(column)})' for column in columns)})")
+    counts = named(sizes=f"array({', '.join(f'count({column})' for column in columns)})")
     sizes = dict(collect_bounded(pooled.groupBy("batch").agg(*counts), MAX_BATCHES, "batches"))
     n_pooled = sum(map(max, sizes.values()))
     reference_sizes = sizes.pop(None, [0] * len(columns))

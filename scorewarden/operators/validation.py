@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from scorewarden.errors import ContractError
 from scorewarden.functions import payments
-from scorewarden.functions.expressions import fails, finite, finite_or_null, missing, name_at, named, names_where
+from scorewarden.functions.expressions import fails, finite_or_null, missing, name_at, named, names_where
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.operators.binning import long_form
 from scorewarden.schema import DEVELOPMENT_SLICES, HISTORY_COLUMNS, LABEL, NON_NEGATIVE, VALUE_COLUMNS
@@ -70,7 +70,7 @@ class DatasetTally:
 
     @property
     def null_counts(self) -> dict[str, int]:
-        return {name: self.total(f"nulls_{name}") for name in VALUE_COLUMNS}
+        return {name: self.total("n_rows") - self.total(f"present_{name}") for name in VALUE_COLUMNS}
 
     def finite_range(self, name: str) -> dict[str, float | None]:
         ends = {part[f"{end}_{name}"] for part in self.parts for end in ("min", "max")} - {None}
@@ -98,7 +98,7 @@ def tally_datasets(sliced: DataFrame) -> dict[str, DatasetTally]:
         n_rows="count(*)",
         n_not_finite=f"count_if(NOT {payments.MEASURES_FINITE} OR is_fraud IS NULL)",
         n_negative=f"count_if(NOT {payments.SIGNS_VALID})",
-        **{f"nulls_{name}": f"count_if({missing(name)})" for name in VALUE_COLUMNS},
+        **{f"present_{name}": f"count(nanvl({name}, NULL))" for name in VALUE_COLUMNS},
         **{f"{end}_{name}": f"{end}({finite_or_null(name)})" for name in RANGE_COLUMNS for end in ("min", "max")},
     )
     parts = collect_bounded(sliced.groupBy("slice_name", LABEL).agg(*counts), MAX_TALLIES, "different labels")
@@ -157,14 +157,12 @@ def separate_invalid(rows: DataFrame, label_required: bool = False) -> tuple[Dat
 
 def profile_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and column: counts of missing, infinite and out-of-range values, and the finite range."""
-    signed = ", ".join(str(VALUE_COLUMNS.index(name)) for name in NON_NEGATIVE)
-    out_of_range = f"""{finite("value")} AND (
-        column_no IN ({signed}) AND value < 0 OR column_no = {VALUE_COLUMNS.index(LABEL)} AND value NOT IN (0, 1))"""
+    column = name_at(VALUE_COLUMNS, "column_no")
     measures = {
         "n_rows": "count(*)",
         "n_null": f"count_if({missing('value')})",
         "n_infinite": "count_if(abs(value) = double('inf'))",
-        "n_out_of_range": f"count_if({out_of_range})",
+        "n_out_of_range": f"count({payments.out_of_range(column, finite_or_null('value'))})",
         "min_value": f"min({finite_or_null('value')})",
         "max_value": f"max({finite_or_null('value')})",
     }
@@ -172,5 +170,5 @@ def profile_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         long_form(rows, keys, VALUE_COLUMNS)
         .groupBy(*keys, "column_no")
         .agg(*named(**measures))
-        .select(*keys, *named(column_name=name_at(VALUE_COLUMNS, "column_no")), *measures)
+        .select(*keys, *named(column_name=column), *measures)
     )
