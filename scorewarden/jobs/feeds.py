@@ -10,7 +10,7 @@ from scorewarden.config import DEFAULTS, Parameters, fingerprint
 from scorewarden.functions.expressions import fails, finite, first_where, named, ratio, text
 from scorewarden.jobs.catalogue import gated_job, job, require_none
 from scorewarden.operators.feeds import check_files, data_lines, measure_files, typed_rows
-from scorewarden.plans.merges import feed_tables, load_files
+from scorewarden.plans.feed_load import feed_tables, load_files
 from scorewarden.plans.workflow import MANIFEST_VERSION
 from scorewarden.session import local_frame
 from scorewarden.sources.files import lay_out_files

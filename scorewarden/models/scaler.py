@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from scorewarden.functions.expressions import double, named
+from scorewarden.functions.expressions import double, finite, named
 from scorewarden.schema import COMPONENTS
 
 TRAINING_FACTS = {
@@ -24,13 +25,14 @@ class Scaler:
     mean: float | None
     scale: float | None
 
-    def scaled(self, amount: str = "amount") -> str:
-        return f"(({amount} - {double(self.mean)}) / {double(self.scale)})"
-
     @property
     def inputs(self) -> list[str]:
         """The model inputs in feature order. The components come standardised already."""
-        return [*COMPONENTS, self.scaled()]
+        return [*COMPONENTS, f"((amount - {double(self.mean)}) / {double(self.scale)})"]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Scale ``amount`` and leave every other column as it is. An amount that isn't finite becomes null."""
+        return rows.withColumn("amount", F.expr(f"IF({finite('amount')}, {self.inputs[-1]}, NULL)"))
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from scorewarden.functions.expressions import (
     names_where,
     text,
 )
-from scorewarden.operators.joins import first_per_key
+from scorewarden.operators.joins import first_per_key, lookup
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.quantiles import MEDIAN, exact_quantile, ranked_values, value_counts
 from scorewarden.session import materialize
@@ -190,17 +190,21 @@ def run_statuses(decisions: DataFrame) -> DataFrame:
 def export_documents(summaries: DataFrame) -> DataFrame:
     """Each run's summaries as one JSON list in batch order, unless it has a value that JSON can't hold.
 
-    Entries are rendered before the shuffle, so the task that finishes a document only joins their texts.
+    A document is one value, so one task has to finish it. Entries are rendered beforehand, and those of refused
+    runs are never gathered.
     """
     n_bad = " + ".join(f"int({has_non_finite(name, summaries.schema[name].dataType)})" for name in EXPORTED_FIELDS)
     entry = json_text(sorted_struct({name: name for name in EXPORTED_FIELDS}))
-    entries = f"sort_array(collect_list(struct(batch_no, {entry} AS entry))).entry"
-    runs = summaries.groupBy("run_id").agg(*named(n_batches="count(*)", n_bad_values=f"sum({n_bad})", entries=entries))
-    outcome = named(
-        status="IF(n_bad_values = 0, 'written', 'refused')",
-        document="IF(n_bad_values = 0, concat('[', array_join(entries, ','), ']\\n'), NULL)",
+    entries = materialize(summaries.select(*SUMMARY_KEY, *named(n_bad=n_bad, entry=entry)))
+    runs = entries.groupBy("run_id").agg(*named(n_batches="count(*)", n_bad_values="sum(n_bad)"))
+    in_order = "sort_array(collect_list(struct(batch_no, entry))).entry"
+    documents = (
+        lookup(entries, runs.where("n_bad_values > 0").select("run_id"), ["run_id"], "left_anti")
+        .groupBy("run_id")
+        .agg(*named(document=f"concat('[', array_join({in_order}, ','), ']\\n')"))
     )
-    return runs.select("run_id", "n_batches", "n_bad_values", *outcome)
+    status = named(status="IF(n_bad_values = 0, 'written', 'refused')")
+    return runs.select("*", *status).join(documents, "run_id", "left")
 
 
 def rolling_review(summaries: DataFrame, limits: Limits) -> DataFrame:

@@ -29,8 +29,7 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Model fits run hundreds of short Python tasks, which TCP's delayed acknowledgements would stall.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # A workflow repeats many of its plans, which then needn't be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

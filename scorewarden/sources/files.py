@@ -98,8 +98,7 @@ def stored_digests(folder: Location, condition: str = "true") -> DataFrame:
             yield pa.record_batch({"file_id": [file["file_id"]], "digest": [digest.hexdigest()]})
 
     files = folder.spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    facts = named(file_id=_FILE_ID, uri="_metadata.file_path", size="_metadata.file_size")
-    files = files.select("content", *facts).where(condition)
-    small = files.where(f"size <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
-    large = files.where(f"size > {WHOLE_FILE_BYTES}").select("file_id", "uri")
+    files = files.select("*", *named(file_id=_FILE_ID, uri="_metadata.file_path")).where(condition)
+    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
+    large = files.where(f"length > {WHOLE_FILE_BYTES}").select("file_id", "uri")
     return small.unionByName(large.mapInArrow(stream_digests, "file_id bigint, digest string"))

@@ -82,7 +82,10 @@ class StreamJob(ABC):
                 query.stop()
 
     def replay(self, n_deliveries: int = 2) -> DataFrame:
-        """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery."""
+        """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery.
+
+        On an inbox that has had a replay, this only completes that one; rows added to the tables since stay out.
+        """
         for number in range(n_deliveries):
             parts = {table: self.deliveries(table, n_deliveries)[number] for table in self.tables}
             writes = (partial(self.deliver, table, f"replay-{number + 1}", rows) for table, rows in parts.items())

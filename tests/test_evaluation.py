@@ -8,6 +8,7 @@ import pytest
 from scorewarden.config import DEFAULTS, Costs
 from scorewarden.errors import ContractError
 from scorewarden.jobs import common_sql, evaluation
+from scorewarden.models.calibration import StepMapping
 from scorewarden.operators import intervals, thresholds
 from scorewarden.operators.metrics import estimated_aucs, performance
 from scorewarden.session import local_frame
@@ -81,6 +82,19 @@ def test_the_sigmoid_sits_where_the_gradient_vanishes(spark, tmp_path, labels):
     assert found.brier_after == pytest.approx(np.mean((calibrated - y) ** 2))
 
 
+def test_the_isotonic_fit_pools_across_partitions(spark):
+    dice = np.random.default_rng(2)
+    sizes = dice.integers(1, 9, 200)
+    frauds = dice.binomial(sizes, np.linspace(0.2, 0.6, 200))
+    rows = zip(np.arange(200.0), frauds, sizes - frauds)
+    counts = local_frame(spark, rows, "proba double, frauds bigint, legit bigint").repartition(7)
+    found = StepMapping.fit(counts).apply(counts).orderBy("proba").collect()
+    n, hits = np.append(0, sizes.cumsum()), np.append(0, frauds.cumsum())
+    for at, row in enumerate(found, start=1):
+        means = (hits[at:] - hits[:at, None]) / (n[at:] - n[:at, None])
+        assert row.calibrated == pytest.approx(means.min(axis=1).max())
+
+
 def test_intervals_match_a_plain_bootstrap_and_repeat(spark, monkeypatch):
     monkeypatch.setattr(intervals, "MIN_BLOCK_FRAUDS", 4)
     dice = np.random.default_rng(1)

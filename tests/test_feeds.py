@@ -10,7 +10,7 @@ import pytest
 
 from scorewarden.jobs import feeds, streams
 from scorewarden.operators.feeds import TYPED_COLUMNS
-from scorewarden.plans import merges
+from scorewarden.plans import feed_load
 from scorewarden.schema import FILE_HEADER
 from scorewarden.sources import files
 from scorewarden.sources.inputs import Inputs
@@ -179,12 +179,12 @@ def test_a_file_that_changes_while_it_is_read_waits_for_the_next_load(spark, dat
         next(tmp_path.glob("files/*/.*.crc")).unlink()
         return numbered
 
-    target, ledger = merges.feed_tables(out)
+    target, ledger = feed_load.feed_tables(out)
     with monkeypatch.context() as patch:
-        patch.setattr(merges, "number_lines", read_while_growing)
-        merges.load_files(listed, folder, out)
+        patch.setattr(feed_load, "number_lines", read_while_growing)
+        feed_load.load_files(listed, folder, out)
     assert (ledger.read().first().status, target.read().count()) == ("changed", 0)
-    merges.load_files(listed, folder, out)
+    feed_load.load_files(listed, folder, out)
     assert (ledger.read().first().status, target.read().count()) == ("loaded", 3)
 
 
