@@ -58,7 +58,8 @@ class SlidingScoreDrift(StreamJob):
     def flows(self) -> dict[str, Flow]:
         bins = self.frozen_bins(lambda: psi.fit_bins(self.inputs.scores(CALIBRATION), ["proba"]))
         threshold = self.frozen_point(self.params.models.live).threshold
-        latest_start = f"floor(time_s / {SLIDE_SECONDS}) * {SLIDE_SECONDS}"
+        # A time beyond the range of bigint has no window, and must not stop the stream.
+        latest_start = f"try_multiply(floor(time_s / {SLIDE_SECONDS}), {SLIDE_SECONDS})"
         starts = f"sequence({latest_start} - {DAY_SECONDS - SLIDE_SECONDS}, {latest_start}, {SLIDE_SECONDS})"
         rows = self.source("predictions").where(f"{PRODUCTION} AND {SCORED} AND {finite('time_s')} AND time_s >= 0")
         windowed = rows.select("proba", *named(window_start_s=f"explode({starts})"))
