@@ -33,6 +33,7 @@ _COMMON = ("spark", "data_dir", "output", "params")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:

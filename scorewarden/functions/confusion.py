@@ -31,4 +31,5 @@ def confusion_counts(is_flagged: str) -> dict[str, str]:
 
 
 def business_cost(costs: Costs, missed: str = "fn", false_alarms: str = "fp") -> str:
+    """What the missed frauds and the false alarms cost together."""
     return f"({double(costs.false_negative)} * ({missed}) + {double(costs.false_positive)} * ({false_alarms}))"

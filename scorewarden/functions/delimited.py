@@ -18,6 +18,7 @@ def without_final_cr(line: str) -> str:
 
 
 def is_blank(line: str) -> str:
+    """The line has nothing but spaces and carriage returns."""
     pattern = r"\A[ \r]*+\z"
     return f"({line} RLIKE {text(pattern)})"
 
@@ -43,4 +44,5 @@ def cell_numbers(line: str, cells: str) -> str:
 
 
 def cell_is_missing(cell: str) -> str:
+    """The cell is empty or says NaN, as opposed to holding something unreadable."""
     return f"trim({cell}) IN ('', 'NaN')"

@@ -33,6 +33,7 @@ def sorted_struct(fields: Mapping[str, str]) -> str:
 
 
 def json_text(value: str) -> str:
+    """The value as JSON, with null fields spelled out."""
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
 

@@ -81,6 +81,7 @@ def finite_or_null(value: str) -> str:
 
 
 def missing(value: str) -> str:
+    """The value is null or NaN."""
     return f"({value} IS NULL OR isnan({value}))"
 
 

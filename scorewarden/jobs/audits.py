@@ -63,4 +63,5 @@ def monitoring_board(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("evidence_files")
+    inputs = Inputs(spark, data_dir)
+    return inputs.spread(inputs.table("evidence_files"))

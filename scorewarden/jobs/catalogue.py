@@ -17,6 +17,8 @@ Gate = Callable[[DataFrame, Parameters], None]
 
 
 class Job(NamedTuple):
+    """A job's function, and the check of its result that decides the exit status."""
+
     run: JobFunction
     gate: Gate | None = None
 
@@ -41,15 +43,18 @@ def gated_job(gate: Gate) -> Callable[[JobFunction], JobFunction]:
 
 
 def require_none(offenders: DataFrame, problem: str) -> None:
+    """Raise if there are any offending rows, and quote the first few."""
     examples = offenders.take(EXAMPLES_IN_ERRORS)
     if examples:
         raise ContractError(f"{problem}, for example: {'; '.join(str(row.asDict()) for row in examples)}")
 
 
 def all_passed(result: DataFrame, params: Parameters) -> None:
+    """The gate of a job that reports checks."""
     require_none(result.where("NOT passed"), "checks have failed")
 
 
 def has_rows(result: DataFrame, params: Parameters) -> None:
+    """The gate of a job that returns nothing when its data is unfit."""
     if result.isEmpty():
         raise ContractError("there is no result: the data failed validation, is empty or lacks a class")

@@ -24,15 +24,14 @@ LOAD_PASSES = 2
 @job
 def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read every data line into the canonical typed columns. Bad cells become nulls; bad lines are marked."""
-    lines = Inputs(spark, data_dir).table("feed_lines")
-    rows = typed_rows(data_lines(lines), "file_id", "line_no", "malformed")
+    rows = typed_rows(data_lines(_lines(Inputs(spark, data_dir))), "file_id", "line_no", "malformed")
     return Table(Location.for_output(spark, output) / "typed_rows").replace(rows).read()
 
 
 @job
 def feed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file, including its column set, against the labelled or the inference contract."""
-    return check_files(Inputs(spark, data_dir).table("feed_lines"))
+    return check_files(_lines(Inputs(spark, data_dir)))
 
 
 @job
@@ -57,7 +56,7 @@ def run_manifest(
 ) -> DataFrame:
     """Identify each raw dataset by source, counts and digest. Incomplete claims are replaced by a count of the file."""
     inputs = Inputs(spark, data_dir)
-    files = measure_files(inputs.table("feed_files"), inputs.table("feed_lines"))
+    files = measure_files(inputs.table("feed_files"), _lines(inputs))
     claimed = finite("declared_rows", "declared_fraud", "declared_rate")
     manifests = files.select(
         "file_id",
@@ -93,5 +92,9 @@ def dataset_identity_gate(spark: SparkSession, data_dir: str, params: Parameters
         "wrong_counts": fails("declared_rows = counted_rows AND declared_fraud = counted_fraud"),
         "wrong_fingerprint": fails("expected_sha256 = digest"),
     }
-    files = measure_files(inputs.table("feed_files"), inputs.table("feed_lines"))
+    files = measure_files(inputs.table("feed_files"), _lines(inputs))
     return files.select("file_id", *named(verdict=first_where(obstacles, "accepted"), admitted="verdict = 'accepted'"))
+
+
+def _lines(inputs: Inputs) -> DataFrame:
+    return inputs.spread(inputs.table("feed_lines"))

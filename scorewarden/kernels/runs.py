@@ -39,6 +39,7 @@ def cut_runs(line: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 
 def merge_runs(runs: list[bytes]) -> SortedValues:
+    """Unpack runs of ``cut_runs`` into one order. A stable sort makes use of their being sorted already."""
     entries = np.frombuffer(b"".join(runs), _ENTRY)
     order = entries["value"].argsort(kind="stable")
     return SortedValues(entries["value"][order], np.append(0, entries["count"][order].cumsum(dtype=np.int64)))

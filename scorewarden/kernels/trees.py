@@ -21,6 +21,7 @@ class Tree(NamedTuple):
 
 
 def output_sum(trees: list[Tree], inputs: np.ndarray) -> np.ndarray:
+    """Each row's sum of the leaves that it reaches."""
     total = np.zeros(inputs.shape[1])
     for tree in trees:
         find_leaves = _leaves_by_masks if len(tree.value) <= SMALL_TREE_NODES else _leaves_by_walking
@@ -61,6 +62,7 @@ class LeafPaths(NamedTuple):
 
 
 def leaf_paths(tree: Tree) -> LeafPaths:
+    """Collect the conditions above every leaf, merging those on the same feature."""
     unconstrained = (-np.inf, np.inf, 1.0)
     paths = {0: {}}
     for node in np.flatnonzero(tree.feature >= 0):

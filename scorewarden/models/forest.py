@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewarden.config import Training
 from scorewarden.functions.expressions import double, named
+from scorewarden.kernels.trees import Tree
 from scorewarden.models.ensemble import TreeEnsemble
 from scorewarden.models.scaler import TrainingFacts
 from scorewarden.models.store import collect_trees
@@ -39,28 +39,25 @@ def fit_random_forest(rows: DataFrame, facts: TrainingFacts, training: Training)
         seed=training.seed,
         cacheNodeIds=True,
     ).fit(materialize(examples))
+    return TreeEnsemble(facts.scaler, 0.0, _trees_of(forest, spark), log_odds=False)
+
 
-    # The saved model is Spark ML's only tabular view of its trees.
+def _trees_of(forest: RandomForestClassificationModel, spark: SparkSession) -> list[Tree]:
+    """The trees, with leaves that add up to the mean fraud share. Spark ML shows them as a table only once saved."""
     folder = output_folder(spark, None)
     forest.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    fraud_share = "impurityStats[1] / nullif(impurityStats[0] + impurityStats[1], 0)"
-    trees = collect_trees(
-        nodes.select(
-            *named(
-                tree_no="treeID",
-                node_no="id",
-                feature_no="IF(leftChild < 0, 0, split.featureIndex + 1)",
-                node_value=f"""IF(leftChild < 0, coalesce({fraud_share}, 0.5D) / {training.n_trees},
-                    split.leftCategoriesOrThreshold[0])""",
-                left_node="leftChild",
-                right_node="rightChild",
-                cover="rawCount",
-            )
-        )
+    fraud_share = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D)"
+    layout = named(
+        tree_no="treeID",
+        node_no="id",
+        feature_no="IF(leftChild < 0, 0, split.featureIndex + 1)",
+        node_value=f"IF(leftChild < 0, {fraud_share} / {forest.getNumTrees}, split.leftCategoriesOrThreshold[0])",
+        left_node="leftChild",
+        right_node="rightChild",
+        cover="rawCount",
     )
+    trees = collect_trees(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(*layout))
     for tree in trees:
         # Spark ML goes left at or below a threshold, the stored format strictly below.
-        splits = tree.feature >= 0
-        tree.value[splits] = [math.nextafter(value, math.inf) for value in tree.value[splits]]
-    return TreeEnsemble(facts.scaler, 0.0, trees, log_odds=False)
+        np.nextafter(tree.value, np.inf, out=tree.value, where=tree.feature >= 0)
+    return trees

@@ -25,6 +25,8 @@ def _linear_score(intercept: str, coefficients: Sequence[str], inputs: Sequence[
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A logistic model with one coefficient per model input."""
+
     scaler: Scaler
     intercept: float
     coefficients: Sequence[float]

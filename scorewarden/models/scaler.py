@@ -37,6 +37,8 @@ class Scaler:
 
 @dataclass(frozen=True)
 class TrainingFacts:
+    """The size and class balance of a training set, and the scaler fitted on it."""
+
     n_rows: int
     n_fraud: int
     scaler: Scaler

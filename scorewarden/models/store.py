@@ -42,6 +42,7 @@ def registered_point(inputs: Inputs, model_id: str) -> OperatingPoint:
 
 
 def registered_model(inputs: Inputs, model_id: str) -> tuple[Model, OperatingPoint]:
+    """A model of the registry with its operating point. One that only scores elsewhere is an error."""
     entry = _registry_entry(inputs, model_id)
     if entry.model_family == "linear":
         return _linear(entry), _point(entry)
@@ -69,6 +70,7 @@ def stored_operating_point(out: Location, stamps: Mapping[str, str] | None = Non
 
 
 def registered_linear_models(inputs: Inputs) -> dict[str, LinearModel]:
+    """All linear models of the registry, by id."""
     entries = inputs.table("model_versions", "model_family = 'linear'")
     return {entry.model_id: _linear(entry) for entry in collect_bounded(entries, MAX_COMPARED_MODELS, "linear models")}
 
@@ -83,6 +85,7 @@ def collect_trees(nodes: DataFrame) -> list[Tree]:
 
 
 def model_document(model: Model) -> dict:
+    """The model and its scaler as JSON values."""
     document = vars(model) | {"scaler": asdict(model.scaler)}
     if isinstance(model, TreeEnsemble):
         document["trees"] = [{name: array.tolist() for name, array in tree._asdict().items()} for tree in model.trees]
@@ -90,6 +93,7 @@ def model_document(model: Model) -> dict:
 
 
 def model_from_document(document: dict) -> Model:
+    """The inverse of ``model_document``."""
     fields = document | {"scaler": Scaler(**document["scaler"])}
     if "trees" not in fields:
         return LinearModel(**fields)
@@ -103,6 +107,7 @@ def save_model(model: Model, file: Location) -> None:
 
 
 def load_model(file: Location) -> Model:
+    """The model that ``save_model`` has written."""
     if not file.exists():
         raise MissingModelError(f"no model has been saved at {file}")
     return model_from_document(file.read_json())

@@ -51,8 +51,11 @@ def top_reasons(explained: DataFrame, top_k: int) -> DataFrame:
 
 
 def linear_importance(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """Per batch and feature: the mean absolute contribution against the batch's own mean, and the cruder
-    importance of coefficient times standard deviation, each with its rank."""
+    """Two importances per batch and feature, each with its rank.
+
+    One is the mean absolute contribution against the batch's own mean; the cruder other is the coefficient times
+    the standard deviation.
+    """
     mean = "IF(min(value) = max(value), min(value), avg(value))"
     moments = materialize(
         long_form(rows, ["batch"], FEATURES)
@@ -94,7 +97,7 @@ def sampled_shapley(subjects: DataFrame, background: DataFrame, model: Model, se
 
     A walk starts at a background row and adopts the subject's features one by one, in random order; each change
     of score is credited to the feature that caused it. Background rows are dealt out among the subjects so that
-    every one is used and each subject gets ``WALKS_PER_ROW`` walks or more, for a standard error of about 0.01.
+    every one is used and each subject gets about ``WALKS_PER_ROW`` walks or more, for a standard error near 0.01.
     The work grows with the larger of the two sides, not with their product.
     """
     subjects, (n_background, base_value) = concurrently(

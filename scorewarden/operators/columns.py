@@ -29,6 +29,7 @@ Summarize = Callable[[int, dict[str | None, SortedValues]], Iterable[tuple]]
 
 
 def count_ranges(n_rows: int) -> int:
+    """Into how many ranges each column of that many rows is cut."""
     return min(max(1, math.ceil(n_rows / RANGE_ROWS)), MAX_RANGES)
 
 

@@ -50,6 +50,7 @@ def severity(status: str) -> str:
 
 
 def status_of(severity_level: str) -> str:
+    """The inverse of ``severity``; null for 0."""
     return f"get({_STATUS_ARRAY}, {severity_level} - 1)"
 
 
@@ -88,12 +89,16 @@ def decide(summaries: DataFrame, limits: Limits) -> DataFrame:
 
 
 def shown(value: str, digits: int) -> str:
+    """A figure as the log shows it."""
     return f"IF({finite(value)}, {fixed_point(value, digits)}, 'n/a')"
 
 
 def describe(decisions: DataFrame, batch_name: str, limits: Limits) -> DataFrame:
-    """Add what evidence says about a decision: the structs ``observed`` and ``baseline``, the codes in words as
-    ``reasons``, and ``log_line``, a row of a Markdown table."""
+    """Add what the evidence says about a decision.
+
+    That is the structs ``observed`` and ``baseline``, the codes in words as ``reasons``, and ``log_line``, a row
+    of a Markdown table that starts with the expression ``batch_name``.
+    """
     # The wording of the audit log, by reason code.
     phrases = {
         "LABELS_PENDING": "'labels pending; performance rules were not evaluated'",

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.functions.expressions import named
+from scorewarden.functions.expressions import double, named
 from scorewarden.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
+SAMPLES_PER_SALT = 100
 MAX_HOT_KEYS = 100_000
 
 
@@ -49,8 +50,13 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key over as many tasks as its rows need, and copy only its facts to each of them."""
-    fan_outs = rows.groupBy(*keys).agg(*named(_fan_out=f"ceil(count(*) / {ROWS_PER_SALT})"))
+    """Spread each hot key over as many tasks as its rows need, and copy only its facts to each of them.
+
+    Hot keys are found in a sample, which affects the balance of the tasks and never the result.
+    """
+    share = min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT)
+    estimate = named(_fan_out=f"ceil(count(*) / {double(share * ROWS_PER_SALT)})")
+    fan_outs = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(*estimate)
     # The limit bounds the broadcast. A key beyond it is still joined, only without salt.
     hot = F.broadcast(materialize(fan_outs.where("_fan_out > 1").orderBy(F.desc("_fan_out")).limit(MAX_HOT_KEYS)))
     # Unlike a hash of the row, the partition splits identical copies; unlike a random number, it survives a retry.

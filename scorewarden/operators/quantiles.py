@@ -25,6 +25,8 @@ MEDIAN = Fraction(1, 2)
 
 
 class Quantile(NamedTuple):
+    """An interpolated quantile, and the number of rows strictly below it."""
+
     value: float
     n_below: int
 

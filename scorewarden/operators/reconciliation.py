@@ -25,6 +25,24 @@ from scorewarden.session import collect_bounded, local_frame
 _POSITION = ["batch", "row_position"]
 _VALUES = ("time_s", "amount", "is_fraud")
 _COPIED = ("txn_id", *_VALUES)
+_CONTENT = f"""named_struct(
+    'positions', {content_fingerprint(["row_position"])},
+    'labelled', count(is_fraud) > 0,
+    'values', {content_fingerprint(["row_position", *_VALUES])})"""
+
+# What must hold for a batch's predictions, in the order in which failures are named.
+_PREDICTION_RULES = {
+    "row_count": "n_rows = n_predictions",
+    "positions": "source.positions = logged.positions",
+    "label_presence": "source.labelled = logged.labelled",
+    "values": "source.values = logged.values",
+    "threshold": "same_threshold",
+    "model": "same_model",
+    "fingerprint": "lowest_stamp = stamp AND highest_stamp = stamp",
+    "proba": "all_scored",
+    "binary": "all_binary",
+    "decision": "flags_follow",
+}
 
 
 def compare_content(rows: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -52,15 +70,11 @@ def check_predictions(
     absent = {*_POSITION, *_VALUES, "proba", "pred", *STAMPS} - set(predictions.columns)
     if absent:
         raise ContractError(f"the predictions lack the columns {sorted(absent)}")
-    content = f"""named_struct(
-        'positions', {content_fingerprint(["row_position"])},
-        'labelled', count(is_fraud) > 0,
-        'values', {content_fingerprint(["row_position", *_VALUES])})"""
-    source = rows.groupBy("batch").agg(*named(n_rows="count(*)", source=content))
+    source = rows.groupBy("batch").agg(*named(n_rows="count(*)", source=_CONTENT))
     logged = predictions.groupBy("batch").agg(
         *named(
             n_predictions="count(*)",
-            logged=content,
+            logged=_CONTENT,
             same_threshold=f"every(operating_threshold <=> {double(threshold)})",
             same_model=f"every(promoted_model_id <=> {text(model_id)})",
             lowest_stamp="min(xxhash64(batch_data_fingerprint))",
@@ -70,18 +84,6 @@ def check_predictions(
             flags_follow=f"every(pred <=> int({flagged(threshold)}))",
         )
     )
-    rules = {
-        "row_count": "n_rows = n_predictions",
-        "positions": "source.positions = logged.positions",
-        "label_presence": "source.labelled = logged.labelled",
-        "values": "source.values = logged.values",
-        "threshold": "same_threshold",
-        "model": "same_model",
-        "fingerprint": "lowest_stamp = stamp AND highest_stamp = stamp",
-        "proba": "all_scored",
-        "binary": "all_binary",
-        "decision": "flags_follow",
-    }
     return (
         source.join(logged, "batch", "full")
         .join(register.select("batch", *named(stamp="xxhash64(data_fingerprint)")), "batch", "left")
@@ -90,7 +92,7 @@ def check_predictions(
             *named(
                 n_rows="coalesce(n_rows, 0)",
                 n_predictions="coalesce(n_predictions, 0)",
-                failure=first_where({name: fails(rule) for name, rule in rules.items()}),
+                failure=first_where({name: fails(rule) for name, rule in _PREDICTION_RULES.items()}),
                 passed="failure IS NULL",
             ),
         )

@@ -27,6 +27,7 @@ def as_loads(rows: DataFrame, n_loads: int, together: Sequence[str] = ()) -> lis
 
 
 def summary_table(out: Location) -> Table:
+    """The table with one current summary per run and batch."""
     return Table(out / "summaries", keys=SUMMARY_KEY)
 
 

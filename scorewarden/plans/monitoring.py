@@ -89,6 +89,7 @@ def prediction_evidence(
 
 
 def fraud_rate(labelled: DataFrame) -> float | None:
+    """The share of frauds; None without rows."""
     return labelled.selectExpr("avg(is_fraud)").collect()[0][0]
 
 

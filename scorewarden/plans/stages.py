@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from scorewarden import __version__
 from scorewarden.config import fingerprint
 from scorewarden.errors import ContractError
 from scorewarden.sources.storage import Location
@@ -48,7 +49,8 @@ class Stage:
         self._record_file(out).write_json(basis | self._outputs(out))
 
     def _basis(self, out: Location) -> dict:
-        return {"parameters": fingerprint(self.settings()), "inputs": {name: _state(out, name) for name in self.reads}}
+        inputs = {name: _state(out, name) for name in self.reads}
+        return {"library": __version__, "parameters": fingerprint(self.settings()), "inputs": inputs}
 
     def _outputs(self, out: Location) -> dict:
         return {"outputs": {name: _state(out, name) for name in self.writes}}

@@ -13,7 +13,7 @@ from scorewarden.sources.storage import Location
 
 # A Parquet row group, typically of this size, is read by a single task.
 ROW_GROUP_BYTES = 128 << 20
-MIN_TASK_BYTES = 256 << 10
+MIN_TASK_BYTES = 320 << 10
 
 
 class Inputs:
