@@ -1,4 +1,4 @@
-"""A copy of the test tables that is made as awkward as their promises allow. All changes are made up for the tests."""
+"""Copies of the test tables that are as awkward as their promises allow. All changes are made up for the tests."""
 
 from __future__ import annotations
 
@@ -52,3 +52,19 @@ def write_rough_tables(folder: Path) -> str:
     for rows in tables.values():
         dice.shuffle(rows)
     return write_tables(folder, **tables)
+
+
+def write_tables_without_references(folder: Path) -> str:
+    """Production batches that have neither a history nor development batches to be compared with."""
+    tables = {name: table_rows(data_folder("sf0.001"), name) for name in TABLE_SCHEMAS} | {"transactions": []}
+    for name in ("batch_rows", "predictions"):
+        tables[name] = [row for row in tables[name] if row["batch"].startswith("prod_")]
+    return write_tables(folder, **tables)
+
+
+def write_tables_without_fraud(folder: Path) -> str:
+    """Tables in which every labelled payment is legitimate."""
+    tables = {name: table_rows(data_folder("sf0.001"), name) for name in TABLE_SCHEMAS}
+    for row in (row for rows in tables.values() for row in rows if row.get("is_fraud") == 1):
+        row["is_fraud"] = 0
+    return write_tables(folder, **tables)

@@ -7,11 +7,12 @@ from importlib.util import find_spec
 import pytest
 
 from scorewarden.jobs import JOBS
-from tests.rough_data import write_rough_tables
+from tests.rough_data import write_rough_tables, write_tables_without_fraud, write_tables_without_references
 from tests.support import assert_same_rows, data_folder, lowered_size_limits, rows_of, sql_rows, write_tables
 
 JOBS_AT_ONCE = 5
 FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+MODEL_MODULES = ("drift", "evaluation", "explanations", "monitoring", "registry", "streams", "training", "workflows")
 ROWS_WITHOUT_DATA = {
     "class_weights": 2,
     "import_canonical_dataset": 1,
@@ -28,6 +29,7 @@ def statement_of(name):
 
 
 STATED = [name for name in JOBS if statement_of(name)]
+MODEL_JOBS = [name for name, job in JOBS.items() if job.run.__module__.endswith(MODEL_MODULES)]
 
 
 def run_selected_jobs(request, spark, data):
@@ -74,6 +76,32 @@ class TestSkewedDirtyTablesTakenForLarge:
         assert_same_rows(results[name].result(), expected)
 
 
+class TestTablesWithoutReferences:
+    write = staticmethod(write_tables_without_references)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data(cls, tmp_path_factory):
+        return cls.write(tmp_path_factory.mktemp("lacking"))
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data):
+        return run_selected_jobs(request, spark, data)
+
+    @pytest.mark.parametrize("name", MODEL_JOBS)
+    def test_result_matches_sql_if_there_is_any(self, results, data, name):
+        rows = results[name].result()
+        if statement_of(name):
+            assert_same_rows(rows, sql_rows(statement_of(name), data))
+        elif name.startswith("train_") or name in ("full_model_run", "operating_point_intervals"):
+            assert rows == []
+
+
+class TestTablesWithoutFraud(TestTablesWithoutReferences):
+    write = staticmethod(write_tables_without_fraud)
+
+
 class TestEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod
