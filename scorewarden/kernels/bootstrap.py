@@ -5,6 +5,7 @@ Both steps are multinomial, so together they are exactly a draw of n rows with r
 
 import numpy as np
 
+# Resamples are drawn in portions of this many numbers, which bounds a task's memory.
 CELLS_PER_DRAW = 2_000_000
 
 

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Up to this size a node's number fits one byte.
 SMALL_TREE_NODES = 256
 
 

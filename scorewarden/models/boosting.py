@@ -27,9 +27,11 @@ from scorewarden.operators.quantiles import exact_column_quantiles
 from scorewarden.schema import FEATURES, LABEL
 
 N_BINS = 32
+# Regularisation: the L2 penalty on leaf outputs, and what a split needs on either side and in gain.
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 MIN_GAIN = 1e-6
+# Finished trees are applied anew in every pass until this many are worth caching with the rows.
 TREES_PER_MARGIN_UPDATE = 10
 
 

@@ -15,6 +15,7 @@ from scorewarden.models.linear import logistic
 from scorewarden.models.logistic import minimise_log_loss
 from scorewarden.operators.binning import with_fixed_bin
 
+# Keeps the log-odds of scores of exactly 0 and 1 finite.
 SCORE_CLIP = 1e-6
 MAX_PASSES = 200
 

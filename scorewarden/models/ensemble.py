@@ -16,8 +16,10 @@ from scorewarden.kernels.trees import Tree, leaf_paths, output_sum, shapley_valu
 from scorewarden.models.scaler import Scaler
 from scorewarden.session import spread_evenly
 
+# A model travels with every task that uses it, so its size is limited.
 MAX_NODES = 2_000_000
 MIN_EXPLAINED_PER_TASK = 250
+# Rows are explained in chunks of this many (row, leaf, condition) cells, to stay within the processor's cache.
 SHAPLEY_CHUNK_CELLS = 200_000
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from scorewarden.kernels.arrays import to_matrix
 from scorewarden.kernels.runs import SortedValues, cut_runs, merge_runs
 
+# A task holds one range of one column in memory, at roughly a hundred bytes per value.
 RANGE_ROWS = 2_000_000
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 16

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewarden.functions.expressions import double, named
 from scorewarden.session import materialize
 
+# The limit applies to the facts as JSON text, which overstates their size.
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
 SAMPLES_PER_SALT = 100

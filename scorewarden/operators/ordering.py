@@ -21,6 +21,7 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import with_bin
 
 RANGE = "_range"
+# Grouped rows that are no more than this in all need no ranges.
 MIN_RANGE_ROWS = 10_000
 TARGET_RANGE_ROWS = 1_000_000
 MAX_RANGES = 32_768

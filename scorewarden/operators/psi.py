@@ -15,6 +15,7 @@ from scorewarden.operators.quantiles import exact_column_quantiles
 from scorewarden.session import collect_bounded, local_frame
 
 N_BINS = 10
+# An empty bin counts as this share, which keeps the logarithm finite.
 MIN_SHARE = 1e-6
 PSI_DECIMALS = 4
 

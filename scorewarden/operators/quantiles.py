@@ -19,7 +19,9 @@ from scorewarden.session import materialize, parallelism
 
 SKETCH_ACCURACY = 2000
 GUIDE_STEPS = 1000
-GUIDE_ROWS = 1_000_000
+GUIDE_SHARE = 0.001
+MIN_GUIDE_ROWS = 1_000_000
+# Brackets allow for this many standard errors of the guide's sample.
 GUIDE_SIGMAS = 5
 MEDIAN = Fraction(1, 2)
 
@@ -49,7 +51,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str], parts: int) -> np.nd
 
 def guide_points(rows: DataFrame, columns: Sequence[str], n_rows: int) -> np.ndarray:
     """``GUIDE_STEPS`` quantiles of a large sample. They only tell an exact pass over all rows where to look."""
-    return sketch_columns(rows.sample(min(1.0, GUIDE_ROWS / max(n_rows, 1)), seed=0), columns, GUIDE_STEPS)
+    return sketch_columns(rows.sample(min(1.0, _guide_rows(n_rows) / n_rows), seed=0), columns, GUIDE_STEPS)
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -82,6 +84,10 @@ def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int,
     return [[_interpolate(values, position) for position in positions] for values in by_column]
 
 
+def _guide_rows(n_rows: int) -> float:
+    return max(MIN_GUIDE_ROWS, GUIDE_SHARE * n_rows)
+
+
 def _select_by_sorting(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
     """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``; for rows of one range."""
 
@@ -102,7 +108,7 @@ def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[
     are merged into one stand-in on the map side. Should a place land on a stand-in, the brackets are widened.
     """
     guide = guide_points(rows, columns, n_rows)
-    slack = 1 / SKETCH_ACCURACY + GUIDE_SIGMAS / (2 * math.sqrt(GUIDE_ROWS))
+    slack = 1 / SKETCH_ACCURACY + GUIDE_SIGMAS / (2 * math.sqrt(_guide_rows(n_rows)))
     is_wanted = f"exists({constant(places, 'array<bigint>')}, place -> place >= n_through - n AND place < n_through)"
     while True:
         borders = _bracket_borders(guide, np.array(places) / n_rows, slack)

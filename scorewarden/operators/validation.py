@@ -16,6 +16,7 @@ from scorewarden.operators.binning import long_form
 from scorewarden.schema import DEVELOPMENT_SLICES, HISTORY_COLUMNS, LABEL, NON_NEGATIVE, VALUE_COLUMNS
 from scorewarden.session import collect_bounded
 
+# Fraud is rare; a higher share points to broken labels or a filtered export.
 MAX_FRAUD_RATE = 0.05
 RANGE_COLUMNS = (*NON_NEGATIVE, LABEL)
 DATASETS = ("raw", *DEVELOPMENT_SLICES)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from scorewarden.errors import ScorewardenError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# How many times larger than its least worthwhile size a task may get.
 TASK_SIZE_SPAN = 500
 
 SESSION_DEFAULTS = {

@@ -19,9 +19,11 @@ from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
 from scorewarden.session import local_frame, materialize, parallelism
 from scorewarden.sources.storage import Location
 
+# Files up to this size are hashed in one piece by Spark itself.
 WHOLE_FILE_BYTES = 64 << 20
 READ_BYTES = 8 << 20
 MAX_NAMED_FILES = 50_000
+# An imported row's id has its line number in this many low bits, and its file's number above them.
 LINE_BITS = 40
 
 # Taken from the path instead of by partition discovery, which fails on a folder that is still empty.

@@ -128,18 +128,21 @@ class DailyDecisions(StreamJob):
         dated = valid.select("*", *named(day_no=DAY_NO))
         new_scores = count_scores_and_labels(model.score(dated, "day_no", "is_fraud"), "day_no")
         new_bins = psi.count_bins(long_form(dated, ["day_no"], FEATURES), ["day_no"], bins.edges)
-        days, score_counts, bin_counts, _ = concurrently(
+        score_counts, bin_counts, _ = concurrently(
             self.spark,
-            lambda: collect_bounded(dated.select("day_no").distinct(), MAX_DAYS_PER_LOAD, "days in one load"),
             lambda: Table(self.out / "score_counts").append(new_scores.sortWithinPartitions("day_no"), load),
-            lambda: Table(self.out / "bin_counts").append(new_bins, load),
+            lambda: Table(self.out / "bin_counts").append(new_bins.select("*", *named(load=f"{load}L")), load),
             lambda: Table(self.out / "quarantine").append(rejected, load),
         )
+        new_days = bin_counts.read().where(f"load = {load}").select("day_no").distinct()
+        days = collect_bounded(new_days, MAX_DAYS_PER_LOAD, "days in one load")
         touched = f"day_no IN ({', '.join(f'{day.day_no}L' for day in days)})" if days and bins.n_rows else "false"
-        totals = psi.add_up_bins(bin_counts.read().where(touched), ["day_no"])
-        flags = psi.drift_flags(totals, ["day_no"], bins, self.params.drift)
+        self._decide(score_counts.read().where(touched), bin_counts.read().where(touched), point, bins)
+
+    def _decide(self, score_counts: DataFrame, bin_counts: DataFrame, point: OperatingPoint, bins: psi.Bins) -> None:
+        flags = psi.drift_flags(psi.add_up_bins(bin_counts, ["day_no"]), ["day_no"], bins, self.params.drift)
         summaries = (
-            outcomes_of_counts(score_counts.read().where(touched), "day_no", point.threshold, self.params.costs)
+            outcomes_of_counts(score_counts, "day_no", point.threshold, self.params.costs)
             .join(flags.groupBy("day_no").agg(*named(pct_drifted_features=psi.percent_drifted())), "day_no")
             .select("day_no", "n_rows", "label_status", "pct_drifted_features", "pr_auc", "recall")
             .select("*", *named(baseline_pr_auc=double(point.baseline_pr_auc)))

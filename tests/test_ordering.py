@@ -71,7 +71,7 @@ def test_column_quantiles_are_exact(spark, monkeypatch, n_rows, range_rows):
 
 
 def test_column_quantiles_stay_exact_when_the_guide_sample_misleads(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(quantiles, "GUIDE_ROWS", 40)
+    monkeypatch.setattr(quantiles, "MIN_GUIDE_ROWS", 40)
     monkeypatch.setattr(quantiles, "GUIDE_SIGMAS", 0.2)
     rows = local_frame(spark, [(float(value),) for value in range(1001)], "a double")
     (found,) = quantiles.exact_column_quantiles(rows, ["a"], 10, 1001)
