@@ -10,7 +10,7 @@ from scorewarden.config import DEFAULTS, Training
 from scorewarden.errors import MissingModelError
 from scorewarden.jobs import training
 from scorewarden.kernels import trees as tree_kernels
-from scorewarden.models import blocks
+from scorewarden.models import blocks, boosting
 from scorewarden.models.boosting import fit_boosted_trees
 from scorewarden.models.forest import fit_random_forest
 from scorewarden.models.scaler import TrainingFacts
@@ -130,6 +130,8 @@ def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
         return total(self, summarize)
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "TREES_PER_MARGIN_UPDATE", 2)
     assert model_document(fit_boosted_trees(rows, facts, Training(n_trees=14))) == model_document(undisturbed)
 
 
