@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     size = facts.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(keys), how)
-    return _salted_join(rows, facts, list(keys), how)
+    return salted_join(rows, facts, list(keys), how)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -50,7 +50,7 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop_neighbouring_copies, rows.schema).distinct()
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, and copy only its facts to each of them.
 
     Hot keys are found in a sample, which affects the balance of the tasks and never the result.

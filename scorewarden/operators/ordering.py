@@ -21,7 +21,6 @@ from scorewarden.functions.expressions import constant, named
 from scorewarden.operators.binning import with_bin
 
 RANGE = "_range"
-# Grouped rows that are no more than this in all need no ranges.
 MIN_RANGE_ROWS = 10_000
 TARGET_RANGE_ROWS = 1_000_000
 MAX_RANGES = 32_768
@@ -29,17 +28,21 @@ SAMPLES_PER_RANGE = 16
 
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str], n_rows: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weights: Mapping[str, str],
+    n_rows: int | None = None,
+    cut_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """For each integer weight add ``<name>_through``, its sum up to and including the row, and ``<name>_total``.
 
     Rows that tie in ``order`` are summed in no particular order, so aggregate ties first or end the order with a
-    unique column. Pass ``n_rows`` if it is known already.
+    unique column. Pass ``n_rows`` if it is known already. If ``order`` holds long values, pass as ``cut_by`` a
+    shorter order that never contradicts it within a group.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    if keys and n_rows <= MIN_RANGE_ROWS:
-        return df.select("*", *named(**_windowed_sums(keys, order, weights)))
-    ranged, parts = with_ranges(df, order, n_rows), [*keys, RANGE]
+    ranged, parts = with_ranges(df, cut_by or order, n_rows), [*keys, RANGE]
     sums = ranged.groupBy(*parts).agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
     windowed = _windowed_sums(parts, order, weights)
     inside = ranged.select("*", *named(**{f"_{name}_inside": windowed[f"{name}_through"] for name in weights}))
@@ -48,9 +51,15 @@ def running_totals(
     return placed.select(*df.columns, *named(**through), *(f"{name}_total" for name in weights))
 
 
-def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+def with_rank(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n_rows: int | None = None,
+    cut_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Add ``rank``, from 1 within each group, and ``group_size``. ``order`` must be unique within a group."""
-    totals = running_totals(df, keys, order, {"rows": "1"}, n_rows)
+    totals = running_totals(df, keys, order, {"rows": "1"}, n_rows, cut_by)
     return totals.withColumnsRenamed({"rows_through": "rank", "rows_total": "group_size"})
 
 
