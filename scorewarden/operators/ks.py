@@ -1,109 +1,139 @@
 """The two-sample Kolmogorov-Smirnov distance between a reference and every batch, for many columns at once.
 
 The *lead* at a value is the batch's share of rows up to it minus the reference's; the distance is the largest
-absolute lead. The reference is ranked once for all batches, never copied for each.
+absolute lead. Both sides are first only counted, in narrow cells. That gives the lead at every cell border, and inside
+a cell it can stray by no more than the reference's share of that cell. The reference is never copied for each batch.
+
+The reference must be finite. The batches' values may also be null, and then don't count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import array_sum, name_at, named
-from scorewarden.kernels.runs import SortedValues, merge_runs
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
+from scorewarden.operators.joins import lookup
+from scorewarden.operators.ordering import RANGE, with_ranges
 from scorewarden.operators.quantiles import guide_points
-from scorewarden.schema import MAX_BATCHES
-from scorewarden.session import collect_bounded, concurrently
+from scorewarden.session import concurrently, materialize
 
 # Every eighth guide point is a cell border, so that a cell holds less than 1% of the reference.
 CELL_STRIDE = 8
 SERIES_TERMS = 8
 
 _PAIR = "PARTITION BY batch, column_no"
+_CELL = ["column_no", "cell"]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells of a reference. Each border is a cell of its own (the odd cells), so heavy ties never widen a cell."""
+
+    columns: Sequence[str]
+    edges: list[list[float]]
+    n_reference: int
+
+    @classmethod
+    def of(cls, reference: DataFrame, columns: Sequence[str]) -> _Cells:
+        n_rows = reference.count()
+        borders = [np.unique(points[::CELL_STRIDE]) for points in guide_points(reference, columns, max(n_rows, 1))]
+        edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
+        return cls(columns, edges, n_rows)
+
+    def place(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows' values in long form, each with its ``cell``."""
+        return with_column_bin(long_form(rows, keys, self.columns).where("value IS NOT NULL"), "cell", self.edges)
+
+    def bound_leads(self, reference: DataFrame, rows: DataFrame) -> DataFrame:
+        """Per batch and occupied cell: the lead at its ``start``, and bounds for the largest absolute lead in it."""
+        reference_counts, counts = concurrently(
+            rows.sparkSession,
+            self.place(reference).groupBy(*_CELL).count().collect,
+            lambda: materialize(self.place(rows, "batch").groupBy("batch", *_CELL).agg(*named(n="count(*)"))),
+        )
+        below = [np.zeros(len(column_edges) + 2) for column_edges in self.edges]
+        for column_no, cell, n in reference_counts:
+            below[column_no][cell + 1 :] += n
+        shares_below = per_column([(column / max(self.n_reference, 1)).tolist() for column in below], "array<double>")
+        # These windows see one row per cell, however large the batch is.
+        totals = named(n_through=f"sum(n) OVER ({_PAIR} ORDER BY cell)", n_rows=f"sum(n) OVER ({_PAIR})")
+        bounds = named(
+            reference_start=f"{shares_below}[cell]",
+            reference_end=f"{shares_below}[cell + 1]",
+            batch_start="(n_through - n) / n_rows",
+            batch_end="n_through / n_rows",
+            start="batch_start - reference_start",
+            at_least="greatest(abs(start), abs(batch_end - reference_end))",
+            at_most="IF(cell % 2 = 1, at_least, greatest(batch_end - reference_start, reference_end - batch_start))",
+        )
+        return (counts if self.n_reference else counts.limit(0)).select("*", *totals).select("*", *bounds)
+
+    def by_feature(self, cells: DataFrame, **measures: str) -> DataFrame:
+        grouped = cells.groupBy("batch", *named(feature=name_at(self.columns, "column_no")))
+        return grouped.agg(*named(n_reference=f"{self.n_reference}L", n_rows="max(n_rows)", **measures))
+
+
+def estimated_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per batch and ``feature`` with values on both sides: their counts, and ``ks_estimate`` within 0.005."""
+    cells = _Cells.of(reference, columns)
+    return cells.by_feature(cells.bound_leads(reference, rows), ks_estimate="(max(at_least) + max(at_most)) / 2")
 
 
 def exact_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and ``feature`` with values on both sides: their counts, ``ks_stat`` and ``ks_pvalue``.
 
-    Values must be finite or null. Each range of them reports how far the lead rises and falls inside it, and where
-    it ends up. Adding up the ranges before it turns that into the true lead.
+    Values are ranked only in the cells whose bound leaves room for a larger lead than some border has.
     """
-    # In the pooled rows, the reference is the batch without a name.
-    pooled = rows.select("batch", *columns).unionByName(reference.select(*columns), allowMissingColumns=True)
-    counts = named(sizes=f"array({', '.join(f'count({column})' for column in columns)})")
-    sizes = dict(collect_bounded(pooled.groupBy("batch").agg(*counts), MAX_BATCHES, "batches"))
-    n_pooled = sum(map(max, sizes.values()))
-    reference_sizes = sizes.pop(None, [0] * len(columns))
-
-    def leads(column_no: int, found: dict[str | None, SortedValues]) -> Iterator[tuple]:
-        nothing, n = merge_runs([]), reference_sizes[column_no]
-        baseline = found.get(None, nothing)
-        for batch, own_sizes in sizes.items():
-            if n and (m := own_sizes[column_no]):
-                own = found.get(batch, nothing)
-                lead = own.ranks(own.values) / m - baseline.ranks(own.values) / n
-                yield batch, m, lead.max(initial=0), lead.min(initial=0), own.n_rows / m - baseline.n_rows / n
-
-    schema = "batch string, n_rows bigint, highest double, lowest double, change double"
-    before = f"sum(change) OVER ({_PAIR} ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        summarize_sorted_ranges(pooled, n_pooled, "batch", columns, leads, schema)
-        .select("*", *named(start=f"coalesce({before}, 0)"))
-        .groupBy("batch", "column_no", "n_rows")
-        .agg(*named(ks_stat="max(greatest(abs(start + highest), abs(start + lowest)))"))
-        .select("*", *named(feature=name_at(columns, "column_no"), n_reference=per_column(reference_sizes, "bigint")))
-        .select("batch", "feature", "n_reference", "n_rows", "ks_stat", *named(ks_pvalue=f"bround({_p_value()}, 4)"))
+    cells = _Cells.of(reference, columns)
+    bounded = cells.bound_leads(reference, rows).select("*", *named(reached=f"max(at_least) OVER ({_PAIR})"))
+    contenders = bounded.where("at_most > reached OR at_least = reached")
+    contenders = materialize(contenders.select("batch", *_CELL, "n_rows", "start", "reached", "at_most"))
+    unsettled = contenders.where("at_most > reached").select("batch", *_CELL)
+    own, baseline = concurrently(
+        rows.sparkSession,
+        lambda: lookup(cells.place(rows, "batch"), unsettled, ["batch", *_CELL], "left_semi"),
+        lambda: lookup(cells.place(reference), unsettled.drop("batch").distinct(), _CELL, "left_semi"),
     )
+    extremes = _rises_and_falls(own.unionByName(baseline, allowMissingColumns=True), contenders, cells.n_reference)
+    ks_stat = "max(greatest(reached, abs(start + highest), abs(start + lowest)))"
+    distances = cells.by_feature(contenders.join(extremes, ["batch", *_CELL], "left"), ks_stat=ks_stat)
+    return distances.select("*", *named(ks_pvalue=f"bround({_p_value()}, 4)"))
 
 
-def estimated_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per batch and ``feature`` of finite columns: both counts and ``ks_estimate``, within 0.005 of the distance.
+def _rises_and_falls(pooled: DataFrame, contenders: DataFrame, n_reference: int) -> DataFrame:
+    """How far each batch's lead gets above (``highest``) and below (``lowest``) its value at the start of a cell.
 
-    Both sides are only counted, in narrow cells. The lead is known at every cell border, and inside a cell it can
-    stray by no more than the reference's share of that cell. Small tables are quicker to measure exactly.
+    In ``pooled``, the reference is the batch without a name. The tie-merged values are cut into ranges, which are
+    ranked separately; the ranges before one within its cell then only shift its result.
     """
-    n_reference, n_rows = concurrently(rows.sparkSession, reference.count, rows.count)
-    if not n_reference or count_ranges(n_reference + n_rows) == 1:
-        return exact_distances(reference, rows, columns).drop("ks_pvalue").withColumnRenamed("ks_stat", "ks_estimate")
-
-    # Each border is a cell of its own (the odd cells), so heavy ties never widen a cell.
-    borders = [np.unique(points[::CELL_STRIDE]) for points in guide_points(reference, columns, n_reference)]
-    edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
-    reference_below = per_column(_shares_below(reference, columns, edges), "array<double>")
-    # These windows see one row per cell, however large the batch is.
-    totals = named(n_through=f"sum(n) OVER ({_PAIR} ORDER BY cell)", n_rows=f"sum(n) OVER ({_PAIR})")
-    bounds = named(
-        reference_start=f"{reference_below}[cell]",
-        reference_end=f"{reference_below}[cell + 1]",
-        batch_start="(n_through - n) / n_rows",
-        batch_end="n_through / n_rows",
-        at_least="greatest(abs(batch_start - reference_start), abs(batch_end - reference_end))",
-        at_most="IF(cell % 2 = 1, at_least, greatest(batch_end - reference_start, reference_end - batch_start))",
-    )
-    return (
-        _count_cells(rows, ["batch"], columns, edges)
-        .select("*", *totals)
-        .select("*", *bounds)
-        .groupBy("batch", *named(feature=name_at(columns, "column_no")))
-        .agg(*named(n_reference=f"{n_reference}L", n_rows="sum(n)", ks_estimate="(max(at_least) + max(at_most)) / 2"))
+    values = materialize(pooled.groupBy("batch", *_CELL, "value").agg(*named(n="count(*)")))
+    sizes = contenders.select("batch", "column_no", "n_rows").distinct()
+    ranged = lookup(with_ranges(values, ["column_no", "value"], values.count()), sizes, ["batch", "column_no"], "left")
+    shares = ranged.select("*", *named(own="n / n_rows", base=f"IF(batch IS NULL, n / {max(n_reference, 1)}, 0)"))
+
+    in_range = f"PARTITION BY {RANGE}, column_no, cell"
+    ranked = shares.select("*", *named(base_through=f"sum(base) OVER ({in_range} ORDER BY value)"))
+    ranked = ranked.select("*", *named(base_tied=f"sum(base) OVER ({in_range}, value)"))
+    ranked = ranked.select("*", *named(own_through=f"sum(own) OVER ({in_range}, batch ORDER BY value)"))
+    within = named(
+        highest="max(own_through - base_through)",
+        lowest="min(own_through - own - base_through + base_tied)",
+        own="sum(own)",
+        base="sum(base)",
     )
+    ranges = ranked.groupBy(RANGE, *_CELL, "batch").agg(*within)
 
+    def earlier(share: str, *keys: str) -> str:
+        frame = f"ORDER BY {RANGE} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({share}) OVER (PARTITION BY {', '.join(keys)} {frame}), 0)"
 
-def _count_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], edges: list[list[float]]) -> DataFrame:
-    cells = with_column_bin(long_form(rows, keys, columns), "cell", edges)
-    return cells.groupBy(*keys, "column_no", "cell").agg(*named(n="count(*)"))
-
-
-def _shares_below(reference: DataFrame, columns: Sequence[str], edges: list[list[float]]) -> list[list[float]]:
-    """Per column, the reference's share below each cell, and a final 1."""
-    counts = [np.zeros(len(column_edges) + 2) for column_edges in edges]
-    for row in _count_cells(reference, [], columns, edges).collect():
-        counts[row.column_no][row.cell + 1] = row.n
-    return [(column.cumsum() / column.sum()).tolist() for column in counts]
+    shifted = ranges.select("*", *named(shift=f"{earlier('own', *_CELL, 'batch')} - {earlier('base', *_CELL)}"))
+    return shifted.select("batch", *_CELL, *named(highest="highest + shift", lowest="lowest + shift"))
 
 
 def _p_value() -> str:

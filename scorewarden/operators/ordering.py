@@ -65,13 +65,18 @@ def with_rank(
 
 def with_ranges(df: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """Add the column ``RANGE``, which never falls along ``order``. Rows that tie in ``order`` share a range."""
+    return with_cut_count(df, RANGE, order, range_cuts(df, order, n_rows))
+
+
+def range_cuts(df: DataFrame, order: Sequence[str], n_rows: int) -> list[str]:
+    """Ascending sort keys, as JSON texts, that cut the rows into ranges of similar size."""
     wanted = max(4 * df.sparkSession.sparkContext.defaultParallelism, n_rows // TARGET_RANGE_ROWS)
     n_ranges = max(2, min(wanted, n_rows // MIN_RANGE_ROWS, MAX_RANGES))
     sample_size = n_ranges * SAMPLES_PER_RANGE
     sample = df.select(*named(key=sort_key(order))).sample(sample_size / max(n_rows, sample_size), seed=0)
     keys = [row[0] for row in sample.orderBy("key").limit(2 * sample_size).selectExpr(json_text("key")).collect()]
     stride = max(1, len(keys) // n_ranges)
-    return with_cut_count(df, RANGE, order, keys[stride::stride])
+    return keys[stride::stride]
 
 
 def with_cut_count(df: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:

@@ -11,9 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from scorewarden.functions.expressions import constant, named
-from scorewarden.kernels.runs import SortedValues
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.columns import count_ranges, summarize_sorted_ranges
 from scorewarden.operators.ordering import running_totals
 from scorewarden.session import materialize, parallelism
 
@@ -76,8 +74,7 @@ def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int,
     """The exact quantiles 0, 1/parts, ..., 1 of each finite column of ``n_rows`` rows, which must be one or more."""
     positions = [Fraction(part * (n_rows - 1), parts) for part in range(parts + 1)]
     places = sorted({rounded(position) for position in positions for rounded in (math.floor, math.ceil)})
-    select = _select_by_sorting if count_ranges(n_rows) == 1 else _select_by_bracketing
-    found = select(rows, columns, places, n_rows)
+    found = _select_by_bracketing(rows, columns, places, n_rows)
     by_column = [[] for _ in columns]
     for row in sorted(found, key=lambda row: row.n_through):
         by_column[row.column_no].append(row)
@@ -88,21 +85,8 @@ def _guide_rows(n_rows: int) -> float:
     return max(MIN_GUIDE_ROWS, GUIDE_SHARE * n_rows)
 
 
-def _select_by_sorting(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
-    """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``; for rows of one range."""
-
-    def select(_: int, groups: dict[str, SortedValues]) -> Iterable[tuple]:
-        (column,) = groups.values()
-        values = column.at(places)
-        below, through = column.ranks(values)
-        return zip(values, through - below, through)
-
-    schema = "value double, n bigint, n_through bigint"
-    return summarize_sorted_ranges(rows, n_rows, "''", columns, select, schema).collect()
-
-
 def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
-    """The same for a table of any size, shuffling a few percent of it.
+    """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``; a few percent are shuffled.
 
     Guide points bracket every place. Only values inside a bracket keep their identity; those between two brackets
     are merged into one stand-in on the map side. Should a place land on a stand-in, the brackets are widened.

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from scorewarden.operators import columns, joins, ordering
+from scorewarden.operators import joins, ordering
 from scorewarden.schema import COMPONENTS, TABLE_SCHEMAS
 
 START = datetime(2025, 3, 3)
@@ -27,7 +27,6 @@ def lowered_size_limits() -> Iterator[None]:
     """Make a few rows take the ways meant for large tables: many ranges, no broadcasts, and salted joins."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_RANGE_ROWS", 4)
-        patch.setattr(columns, "RANGE_ROWS", 500)
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SALT", 20)
         yield
