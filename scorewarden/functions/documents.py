@@ -17,9 +17,15 @@ def _enveloped(body: str) -> str:
 
 
 def is_well_formed(body: str) -> str:
-    """The text is exactly one JSON value."""
-    envelope = f"from_json({_enveloped(body)}, 'values array<string>, envelope_end boolean, error string', {_STRICT})"
-    return holds(f"exists(array({envelope}), e -> e.error IS NULL AND e.envelope_end AND size(e.values) = 1)")
+    """The text is exactly one JSON value.
+
+    A crafted text could close one envelope early and reopen it. None can do that both in a list and in an object.
+    """
+    listed = f"from_json({_enveloped(body)}, 'values array<string>, envelope_end boolean, error string', {_STRICT})"
+    in_object = f"""concat('{{"value":', {body}, ',"envelope_end":true}}')"""
+    alone = f"from_json({in_object}, 'envelope_end boolean, error string', {_STRICT})"
+    intact = "e.error IS NULL AND e.envelope_end"
+    return holds(f"exists(array({listed}), e -> {intact} AND size(e.values) = 1) AND exists(array({alone}), e -> {intact})")
 
 
 def parse_document(body: str, data_type: str) -> str:

@@ -7,7 +7,8 @@ accidents; it is not a signature against someone who crafts rows to collide.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql.types import DoubleType, StructType
 
@@ -20,6 +21,11 @@ _PIECE_BITS = 21
 
 def content_fingerprint(columns: Sequence[str]) -> str:
     """The aggregate that fingerprints a group's numeric ``columns`` as 64 hex digits."""
+    return f"sha2(array_join(CAST({fingerprint_sums(columns)} AS array<string>), ':'), 256)"
+
+
+def fingerprint_sums(columns: Sequence[str]) -> str:
+    """The aggregate for the array of sums behind a fingerprint."""
     # xxhash64 skips nulls, so a separator keeps (1, null) apart from (null, 1).
     values = ", '|', ".join(columns)
     sums = [
@@ -27,7 +33,13 @@ def content_fingerprint(columns: Sequence[str]) -> str:
         for seed in _SEEDS
         for piece in range(3)
     ]
-    return f"sha2(concat_ws(':', count(*), {', '.join(sums)}), 256)"
+    return f"array(count(*), {', '.join(sums)})"
+
+
+def combined_fingerprint(parts: Iterable[Sequence[int | None]]) -> str:
+    """The fingerprint of several groups together, from the ``fingerprint_sums`` of each."""
+    sums = [sum(column) for column in zip(*(part for part in parts if part[0]))] or [0]
+    return hashlib.sha256(":".join(map(str, sums)).encode()).hexdigest()
 
 
 def row_digest(schema: StructType) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from scorewarden.functions.documents import is_well_formed
 from scorewarden.functions.expressions import constant, double, fixed_point, named, text
-from scorewarden.functions.hashing import content_fingerprint, is_digest
+from scorewarden.functions.hashing import combined_fingerprint, content_fingerprint, fingerprint_sums, is_digest
 from scorewarden.session import local_frame
 
 
@@ -42,6 +42,13 @@ def test_fingerprints_tell_multisets_apart(spark):
     assert len(set(found.values())) == len(found)
 
 
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_the_fingerprints_of_parts_combine_to_that_of_the_whole(spark, n_rows):
+    rows = spark.range(n_rows)
+    parts = rows.groupBy(rows.id % 3).agg(*named(sums=fingerprint_sums(["id"]))).collect()
+    assert combined_fingerprint(part.sums for part in parts) == rows.selectExpr(content_fingerprint(["id"])).first()[0]
+
+
 def test_a_digest_is_exactly_64_lower_case_hex_digits(spark):
     values = ["a" * 64, "A" * 64, "a" * 63, "a" * 64 + "\n", None]
     found = local_frame(spark, [(value,) for value in values], "x string").selectExpr(is_digest("x")).collect()
@@ -53,6 +60,7 @@ def test_only_strict_json_is_well_formed(spark):
     # Deliberately broken texts, made up for this test.
     bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     bad += ['{"a": "\\x"}', '{"a": "line\nbreak"}', '{"a": {"b": tru}}', "{a: 1}", '{"a": [1}}', "[1,]", " ", None]
+    bad += ['{}],"x":[1', '1,2],"values":[3', '{},"x":1', '1],"envelope_end":true}', '1,"envelope_end":true}']
     bodies = local_frame(spark, zip(good + bad), "body string")
     found = dict(bodies.selectExpr("body", is_well_formed("body")).collect())
     assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
