@@ -53,11 +53,17 @@ class Shift:
 
 @dataclass(frozen=True)
 class Training:
-    """Which candidates are fitted, and with what hyperparameters."""
+    """Which candidates are fitted, and with what hyperparameters.
+
+    With the ``class_weight`` "balanced" both classes weigh the same in total; with "none" every row weighs 1.
+    ``penalty`` multiplies the squared weights in the objective of the linear candidate.
+    """
 
     candidates: tuple[str, ...] = ("logistic_regression", "boosted_trees")
     registered_name: str = "card-risk"
     seed: int = 42
+    class_weight: str = "balanced"
+    penalty: float = 1.0
     max_iterations: int = 1000
     n_trees: int = 300
     boosting_depth: int = 5
@@ -70,6 +76,26 @@ class Training:
             raise ValueError("training needs a candidate, and positive counts and depths")
         if not 0 < self.subsample <= 1:
             raise ValueError("the subsample must be a share above 0")
+        if self.class_weight not in ("balanced", "none") or not self.penalty > 0:
+            raise ValueError("the class weight must be 'balanced' or 'none', and the penalty positive")
+
+    def row_weights(self, balanced: tuple[float, ...]) -> tuple[float, ...]:
+        """The weights of a legitimate row and of a fraud, given those that would balance the classes."""
+        return balanced if self.class_weight == "balanced" else (1.0, 1.0)
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """The settings that a search tries: weights and penalties for the linear candidate, depths and sizes for trees."""
+
+    class_weights: tuple[str, ...] = ("balanced", "none")
+    penalties: tuple[float, ...] = (1.0, 10.0, 100.0)
+    depths: tuple[int, ...] = (3, 5)
+    tree_counts: tuple[int, ...] = (100, 300)
+
+    def __post_init__(self) -> None:
+        if not all(asdict(self).values()):
+            raise ValueError("a search needs a value for each setting")
 
 
 @dataclass(frozen=True)
@@ -148,6 +174,7 @@ class Parameters:
     split: Split = Split()
     shift: Shift = Shift()
     training: Training = Training()
+    tuning: Tuning = Tuning()
     costs: Costs = Costs()
     drift: Drift = Drift()
     limits: Limits = Limits()

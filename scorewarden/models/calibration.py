@@ -33,18 +33,18 @@ class SigmoidMapping:
     @classmethod
     def fit(cls, counts: DataFrame) -> SigmoidMapping | None:
         """None if the scores have fewer than two distinct log-odds. Smoothed targets keep the slope finite."""
-        n_scores, frauds, legit, varies = counts.selectExpr(
-            "count(*)", "sum(frauds)", "sum(legit)", f"min({_LOG_ODDS}) < max({_LOG_ODDS})"
+        frauds, legit, varies = counts.selectExpr(
+            "sum(frauds)", "sum(legit)", f"min({_LOG_ODDS}) < max({_LOG_ODDS})"
         ).collect()[0]
         if not varies:
             return None
         target = f"(frauds * {double((frauds + 1) / (frauds + 2))} + legit * {double(1 / (legit + 2))})"
-        with Blocks(counts, [_LOG_ODDS, f"{target} / (frauds + legit)", "frauds + legit"], n_scores) as blocks:
-            weights, _ = minimise_log_loss(
-                lambda trial: blocks.total(lambda block: loss_terms(block[:1], block[1], block[2], trial)),
-                penalty=np.zeros(2),
-                max_passes=MAX_PASSES,
-            )
+        blocks = Blocks(counts, [_LOG_ODDS, f"{target} / (frauds + legit)", "frauds + legit"])
+        weights, _ = minimise_log_loss(
+            lambda trial: blocks.total(lambda block: loss_terms(block[:1], block[1], block[2], trial)),
+            penalty=np.zeros(2),
+            max_passes=MAX_PASSES,
+        )
         return cls(*weights.tolist())
 
     def apply(self, scored: DataFrame) -> DataFrame:
@@ -62,7 +62,11 @@ class StepMapping:
 
     @classmethod
     def fit(cls, counts: DataFrame) -> StepMapping:
-        """Spark ML pools each range of scores in its own task and joins only the pooled steps."""
+        """Spark ML pools each range of scores in its own task and joins only the pooled steps.
+
+        The steps are the model, and are few: their levels are distinct fractions whose denominators add up to the n
+        rows, so there can't be more than about n ** (2 / 3) of them, and noisy labels give about n ** (1 / 3).
+        """
         points = counts.select(*named(features="proba", weight="double(frauds + legit)", label="frauds / weight"))
         fitted = IsotonicRegression(weightCol="weight").fit(points)
         scores, levels = fitted.boundaries.toArray(), fitted.predictions.toArray().clip(0, 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,8 @@ def build_tree(nodes: Mapping[int, Node], root: int = 0) -> Tree:
 class TreeEnsemble:
     """Trees whose leaves add up to log-odds (boosting) or, with ``log_odds`` false, to the score itself (a forest)."""
 
+    explainer: ClassVar[str] = "tree"
+
     scaler: Scaler
     intercept: float
     trees: list[Tree]
@@ -80,12 +82,13 @@ class TreeEnsemble:
     def _map_inputs(
         self, rows: DataFrame, keep: Sequence[str], added: str, compute: Callable[[np.ndarray], list]
     ) -> DataFrame:
-        selected = rows.selectExpr(*keep, *(f"{value} AS _input_{i}" for i, value in enumerate(self.scaler.inputs)))
+        # Renaming the inputs one by one would make the optimizer restate any kept score in every mix of both names.
+        selected = rows.selectExpr(*keep, f"struct({', '.join(self.scaler.inputs)}) AS _inputs")
         schema = StructType([*selected.schema.fields[: len(keep)], *StructType.fromDDL(added)])
         n_kept, names = len(keep), schema.names
 
         def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield pa.record_batch([*batch.columns[:n_kept], *compute(to_matrix(batch.columns[n_kept:]))], names)
+                yield pa.record_batch([*batch.columns[:n_kept], *compute(to_matrix(batch[n_kept].flatten()))], names)
 
         return selected.mapInArrow(on_batches, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ def _linear_score(intercept: str, coefficients: Sequence[str], inputs: Sequence[
 class LinearModel:
     """A logistic model with one coefficient per model input."""
 
+    explainer: ClassVar[str] = "linear"
+
     scaler: Scaler
     intercept: float
     coefficients: Sequence[float]
