@@ -17,14 +17,16 @@ from pyspark.sql import SparkSession
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import ScorewardenError
 from scorewarden.jobs import JOBS
-from scorewarden.jobs.catalogue import all_passed
+from scorewarden.jobs.catalogue import all_passed, has_rows
+from scorewarden.jobs.feeds import all_files_passed
 from scorewarden.jobs.streams import STREAMS
-from scorewarden.jobs.workflows import open_workflow
+from scorewarden.jobs.workflows import board_from_files, open_workflow
 from scorewarden.models.candidates import fitter_for
 from scorewarden.operators.audits import audit_all
+from scorewarden.plans.raw_validation import validate_folder
 from scorewarden.session import build_session
 from scorewarden.sources.archive import read_run_folder
-from scorewarden.sources.files import read_history_files
+from scorewarden.sources.files import history_from_lines, read_lines
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -79,7 +81,20 @@ def _watch(spark: SparkSession, args: argparse.Namespace, params: Parameters) ->
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace, params: Parameters) -> None:
-    read_history_files(Location(spark, args.files)).write.parquet(Inputs(spark, args.data).location("transactions").uri)
+    history = history_from_lines(read_lines(Location(spark, args.files)))
+    history.write.parquet(Inputs(spark, args.data).location("transactions").uri)
+
+
+def _validate_files(spark: SparkSession, args: argparse.Namespace, params: Parameters) -> None:
+    findings = validate_folder(Location(spark, args.files), args.sha256, params.split, Location(spark, args.output))
+    findings.orderBy("file_id").show(truncate=False)
+    all_files_passed(findings, params)
+
+
+def _publish_board(spark: SparkSession, args: argparse.Namespace, params: Parameters) -> None:
+    board = board_from_files(spark, args.files, args.provenance, args.output, params)
+    board.orderBy("batch").show(truncate=False, vertical=True)
+    has_rows(board, params)
 
 
 def _audit_run(spark: SparkSession, args: argparse.Namespace, params: Parameters) -> None:
@@ -116,6 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     imports = command("import-history", "Create the history table from comma-separated files.", _import_history)
     imports.add_argument("files", help="a file or a folder of files with the canonical header")
 
+    raw = command("validate-files", "Validate raw history files where they lie.", _validate_files, reads_tables=False)
+    raw.add_argument("files", help="a file, or a folder of files that are each a history")
+    raw.add_argument("--sha256", help="the digest that the file must have")
+    raw.add_argument("--output", required=True)
+
+    board = command("publish-board", "Run the workflow from raw files to a board.", _publish_board, reads_tables=False)
+    board.add_argument("files", help="a file or a folder of files with the canonical header")
+    board.add_argument("--provenance", help="JSON record with source_name and, if known, n_rows, n_fraud, fraud_rate")
+    board.add_argument("--output", required=True)
+
     audit = command("audit-run", "Cross-check the evidence of a full run.", _audit_run, reads_tables=False)
     audit.add_argument("folder", help="the run's output folder")
 

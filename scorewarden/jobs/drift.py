@@ -87,8 +87,7 @@ def column_drift_report(spark: SparkSession, data_dir: str, output: str | None =
     inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
     reports = Table(out / "column_reports", partition_by="batch")
     try:
-        rows = inputs.spread(inputs.table("batch_rows", PRODUCTION))
-        reports.replace(column_report.compare_columns(inputs.history(), rows))
+        reports.replace(column_report.compare_columns(inputs.history(), inputs.table("batch_rows", PRODUCTION)))
         status = {"status": "written"}
     except (PySparkException, Py4JJavaError, ScorewardenError) as error:
         reports.replace(local_frame(spark, [], column_report.SCHEMA))
@@ -100,12 +99,13 @@ def column_drift_report(spark: SparkSession, data_dir: str, output: str | None =
 @job
 def approx_batch_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every feature's deciles per batch in one pass, with a rank error of at most 0.05%."""
-    inputs = Inputs(spark, data_dir)
-    deciles = sketched_quantiles("value", (decile / 10 for decile in range(1, 10)))
+    sketches = (sketched_quantiles(feature, (decile / 10 for decile in range(1, 10))) for feature in FEATURES)
     return (
-        long_form(inputs.spread(inputs.payments()), ["batch"], FEATURES)
-        .groupBy("batch", "column_no")
-        .agg(*named(n_rows="count(*)", deciles=deciles))
+        Inputs(spark, data_dir)
+        .payments()
+        .groupBy("batch")
+        .agg(*named(n_rows="count(*)", by_feature=f"array({', '.join(sketches)})"))
+        .selectExpr("batch", "n_rows", "posexplode(by_feature) AS (column_no, deciles)")
         .selectExpr("*", "posexplode(deciles) AS (place, approx_value)")
         .select("batch", *named(feature=_FEATURE, decile="place + 1"), "n_rows", "approx_value")
     )
@@ -115,7 +115,7 @@ def approx_batch_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_psi(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Measure feature drift against sketched decile edges, for references too large to rank at all."""
     inputs = Inputs(spark, data_dir)
-    deciles = sketch_columns(inputs.spread(inputs.history()), FEATURES, psi.N_BINS).tolist()
+    deciles = sketch_columns(inputs.history(), FEATURES, psi.N_BINS).tolist()
     bins = psi.bins_at(inputs.history(), FEATURES, deciles)
     counted = psi.count_bins(long_form(inputs.payments(PRODUCTION), ["batch"], FEATURES), ["batch"], bins.edges)
     return counted.select(

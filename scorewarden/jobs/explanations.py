@@ -15,6 +15,7 @@ from scorewarden.models.store import promoted_model, registered_model
 from scorewarden.operators import attribution
 from scorewarden.operators.sampling import sample_per_group
 from scorewarden.plans.evaluation import Calibration, explain_sample
+from scorewarden.plans.monitoring import feature_bins
 from scorewarden.schema import FEATURES
 from scorewarden.session import local_frame
 from scorewarden.sources.inputs import Inputs
@@ -60,10 +61,16 @@ def seeded_sample(spark: SparkSession, data_dir: str, params: Parameters = DEFAU
 def attribution_by_batch(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Rank what drives the promoted linear model in each batch, beside the ranking that its coefficients suggest."""
     inputs = Inputs(spark, data_dir)
-    model, point = promoted_model(inputs, params.models)
-    if not isinstance(model, LinearModel):
-        raise MissingModelError(f"{point.model_id} has no coefficients")
-    return attribution.linear_importance(inputs.payments(), model)
+    return attribution.linear_importance(inputs.payments(), _promoted_linear_model(inputs, params))
+
+
+@job
+def attribution_drift(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
+    """Tell harmless drift from drift that the model feels: each feature's PSI beside the shift of its contribution."""
+    inputs = Inputs(spark, data_dir)
+    model, bins = _promoted_linear_model(inputs, params), feature_bins(inputs.history(), params.drift)
+    batches, calibration = inputs.payments(PRODUCTION), inputs.payments(CALIBRATION)
+    return attribution.contribution_shifts(batches, calibration, model, bins, params.drift)
 
 
 @job
@@ -91,5 +98,13 @@ def model_agnostic_attribution(spark: SparkSession, data_dir: str, params: Param
     """Explain the most suspicious payment of each production batch, using nothing but the model's scores."""
     inputs = Inputs(spark, data_dir)
     model, _ = registered_model(inputs, params.models.trees)
-    subjects = attribution.most_suspicious(inputs.spread(inputs.payments(PRODUCTION)), model)
-    return attribution.sampled_shapley(subjects, inputs.payments(CALIBRATION), model, params.explain.seed)
+    subjects = attribution.most_suspicious(inputs.payments(PRODUCTION), model)
+    estimates = attribution.sampled_shapley(subjects, inputs.payments(CALIBRATION), model, params.explain.seed)
+    return estimates.drop("uncorrected")
+
+
+def _promoted_linear_model(inputs: Inputs, params: Parameters) -> LinearModel:
+    model, point = promoted_model(inputs, params.models)
+    if not isinstance(model, LinearModel):
+        raise MissingModelError(f"{point.model_id} has no coefficients")
+    return model

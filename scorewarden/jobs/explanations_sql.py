@@ -21,6 +21,22 @@ FROM (
     FROM (SELECT *, avg(x) OVER (PARTITION BY batch, feature) AS centre FROM {_INPUTS})
     GROUP BY batch, feature, feature_no)"""
 
+ATTRIBUTION_DRIFT = f"""
+WITH means AS (
+    SELECT batch, feature, feature_no, count(*) AS n_rows, avg(coefficient * (x - centre)) AS attribution_shift,
+        avg(abs(coefficient * (x - centre))) AS batch_mean_abs
+    FROM {_INPUTS}
+    JOIN (SELECT feature, avg(x) AS centre FROM {_INPUTS} WHERE batch = 'calibration' GROUP BY feature) USING (feature)
+    GROUP BY ALL)
+SELECT batch, feature, n_rows, attribution_shift, calibration_mean_abs, batch_mean_abs,
+    (row_number() OVER (PARTITION BY batch ORDER BY round(abs(attribution_shift), 9) DESC, feature_no))::INT
+        AS shift_rank,
+    psi, drifted
+FROM means
+JOIN (SELECT feature, batch_mean_abs AS calibration_mean_abs FROM means WHERE batch = 'calibration') USING (feature)
+LEFT JOIN (SELECT batch, feature, psi, drifted FROM {sql.stability(sql.HISTORY, sql.PRODUCTION)}) USING (batch, feature)
+WHERE {sql.IS_PRODUCTION}"""
+
 FLAG_REASONS = f"""
 SELECT batch, row_position,
     (row_number() OVER (PARTITION BY batch, row_position

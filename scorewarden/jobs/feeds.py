@@ -11,6 +11,7 @@ from scorewarden.functions.expressions import fails, finite, first_where, named,
 from scorewarden.jobs.catalogue import gated_job, job, require_none
 from scorewarden.operators.feeds import check_files, data_lines, measure_files, typed_rows
 from scorewarden.plans.feed_load import feed_tables, load_files
+from scorewarden.plans.raw_validation import validate_files
 from scorewarden.plans.workflow import MANIFEST_VERSION
 from scorewarden.session import local_frame
 from scorewarden.sources.files import lay_out_files
@@ -24,14 +25,14 @@ LOAD_PASSES = 2
 @job
 def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read every data line into the canonical typed columns. Bad cells become nulls; bad lines are marked."""
-    rows = typed_rows(data_lines(_lines(Inputs(spark, data_dir))), "file_id", "line_no", "malformed")
+    rows = typed_rows(data_lines(Inputs(spark, data_dir).table("feed_lines")), "file_id", "line_no", "malformed")
     return Table(Location.for_output(spark, output) / "typed_rows").replace(rows).read()
 
 
 @job
 def feed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file, including its column set, against the labelled or the inference contract."""
-    return check_files(_lines(Inputs(spark, data_dir)))
+    return check_files(Inputs(spark, data_dir).table("feed_lines"))
 
 
 @job
@@ -40,9 +41,8 @@ def verified_feed_load(spark: SparkSession, data_dir: str, output: str | None =
 
     The load makes a second pass, which picks up files that were changing during the first and skips all others.
     """
-    inputs, out = Inputs(spark, data_dir), Location.for_output(spark, output)
-    listed, folder = inputs.table("feed_files"), out / f"files/{uuid.uuid4().hex}"
-    lay_out_files(inputs.table("feed_lines").join(listed, "file_id", "left_semi"), folder)
+    out = Location.for_output(spark, output)
+    listed, folder = _lay_out(Inputs(spark, data_dir), out)
     for _ in range(LOAD_PASSES):
         load_files(listed, folder, out)
     target, ledger = feed_tables(out)
@@ -50,13 +50,30 @@ def verified_feed_load(spark: SparkSession, data_dir: str, output: str | None =
     return ledger.read().select("file_id", "status").join(loaded, "file_id", "left").fillna(0, ["n_loaded"])
 
 
+def all_files_passed(findings: DataFrame, params: Parameters) -> None:
+    """The gate of a validation of raw files."""
+    require_none(findings.where("size(failed_checks) > 0"), "raw files have failed validation")
+
+
+@gated_job(all_files_passed)
+def validate_raw_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS
+) -> DataFrame:
+    """Lay the listed files out in a folder, and validate each as a history: its digest, columns, values and slices.
+
+    Every file gets a report, also one that is missing, unreadable or wrongly headed.
+    """
+    out = Location.for_output(spark, output)
+    return validate_files(*_lay_out(Inputs(spark, data_dir), out), params.split, out)
+
+
 @job
 def run_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS
 ) -> DataFrame:
     """Identify each raw dataset by source, counts and digest. Incomplete claims are replaced by a count of the file."""
     inputs = Inputs(spark, data_dir)
-    files = measure_files(inputs.table("feed_files"), _lines(inputs))
+    files = measure_files(inputs.table("feed_files"), inputs.table("feed_lines"))
     claimed = finite("declared_rows", "declared_fraud", "declared_rate")
     manifests = files.select(
         "file_id",
@@ -92,9 +109,12 @@ def dataset_identity_gate(spark: SparkSession, data_dir: str, params: Parameters
         "wrong_counts": fails("declared_rows = counted_rows AND declared_fraud = counted_fraud"),
         "wrong_fingerprint": fails("expected_sha256 = digest"),
     }
-    files = measure_files(inputs.table("feed_files"), _lines(inputs))
+    files = measure_files(inputs.table("feed_files"), inputs.table("feed_lines"))
     return files.select("file_id", *named(verdict=first_where(obstacles, "accepted"), admitted="verdict = 'accepted'"))
 
 
-def _lines(inputs: Inputs) -> DataFrame:
-    return inputs.spread(inputs.table("feed_lines"))
+def _lay_out(inputs: Inputs, out: Location) -> tuple[DataFrame, Location]:
+    """The listed files, and a new folder that holds them."""
+    listed, folder = inputs.table("feed_files"), out / f"files/{uuid.uuid4().hex}"
+    lay_out_files(inputs.table("feed_lines").join(listed, "file_id", "left_semi"), folder)
+    return listed, folder

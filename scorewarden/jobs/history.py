@@ -16,7 +16,7 @@ from scorewarden.operators.validation import MAX_FRAUD_RATE
 from scorewarden.plans.ingestion import screen_history, validate_history, write_slices
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
 from scorewarden.session import concurrently, local_frame
-from scorewarden.sources.files import read_history_files
+from scorewarden.sources.files import history_from_lines, read_lines
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -49,7 +49,7 @@ def verify_canonical_dataset(spark: SparkSession, data_dir: str, output: str | N
     """Publish the history, read the files back as a recipient would, and compare both sides column by column."""
     out = Location.for_output(spark, output)
     import_canonical_dataset(spark, data_dir, out.uri)
-    published = read_history_files(out / (out / "provenance.json").read_json()["folder"])
+    published = history_from_lines(read_lines(out / (out / "provenance.json").read_json()["folder"]))
 
     def fingerprints(rows: DataFrame) -> Row:
         """Each value is hashed with its row's place, so the order counts as well."""
@@ -101,6 +101,7 @@ def ingest_time_slices(
 def preview_time_slices(spark: SparkSession, data_dir: str, params: Parameters = DEFAULTS) -> DataFrame:
     """Show each slice's size, frauds and period under the given split, without writing or shuffling any payment."""
     facts = named(n_rows="count(*)", n_fraud="sum(is_fraud)", first_time_s="min(time_s)", last_time_s="max(time_s)")
-    slices = with_slice_name(Inputs(spark, data_dir).history(), params.split).groupBy("slice_name").agg(*facts)
+    sliced, _ = with_slice_name(Inputs(spark, data_dir).history(), params.split)
+    slices = sliced.groupBy("slice_name").agg(*facts)
     in_range = f"fraud_rate > 0 AND fraud_rate <= {double(MAX_FRAUD_RATE)}"
     return slices.select("*", *named(fraud_rate="n_fraud / n_rows", fraud_rate_in_range=in_range))

@@ -4,27 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters, fingerprint
-from scorewarden.functions.expressions import NO_NAMES, double, named, text
+from scorewarden.functions.expressions import NO_NAMES, double, named, one_of, text
+from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.functions.payments import CALIBRATION, PRODUCTION
 from scorewarden.jobs.catalogue import job
 from scorewarden.models.store import OperatingPoint, registered_point
 from scorewarden.operators import psi
 from scorewarden.operators.decisions import ALERT_LEVELS, decide, worst_status
 from scorewarden.plans import monitoring
-from scorewarden.schema import MAX_BATCHES
-from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
+from scorewarden.session import concurrently, materialize
 from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
-_REVIEW_SCHEMA = """
-    batch string, n_rows bigint, pct_drifted_features double, pr_auc double, recall double, status string,
-    reason_codes array<string>"""
-
 
 @job
 def monitor_batches(
@@ -36,9 +32,9 @@ def monitor_batches(
     admission, features, summaries = _summarize_admitted(
         inputs, point, params, lambda reference, rows: monitoring.feature_evidence(reference, rows, params.drift)
     )
-    (out / "refused_batches.json").write_json(admission.refusals)
     concurrently(
         spark,
+        lambda: Table(out / "refused_batches", "json").replace(admission.refusals),
         lambda: Table(out / "drift_details", "json").replace(monitoring.with_feature_detail(summaries, features)),
         lambda: Table(out / "drift_summaries", "json").replace(summaries.withColumnsRenamed(DOCUMENT_NAMES)),
     )
@@ -62,23 +58,22 @@ def scheduled_batch_review(
 
     admission, _, summaries = _summarize_admitted(inputs, point, params, flag_features)
     decided = decide(summaries.select("*", *named(baseline_pr_auc=double(point.baseline_pr_auc))), params.limits)
-    rows = collect_bounded(_with_unmonitored(decided, admission, inputs), MAX_BATCHES, "registered batches")
-    review = local_frame(spark, rows, _REVIEW_SCHEMA)
-    concurrently(
+    review = materialize(_with_unmonitored(decided, admission, inputs))
+    statuses, *_ = concurrently(
         spark,
+        review.select("status").distinct().collect,
         lambda: Table(out / "summary_history", keys=["batch"]).upsert(summaries),
-        lambda: Table(out / "decision_history", keys=["batch"]).upsert(review.coalesce(1)),
+        lambda: Table(out / "decision_history", keys=["batch"]).upsert(review),
     )
-    overall = worst_status(row.status for row in rows)
+    overall = worst_status(row.status for row in statuses)
     if overall in ALERT_LEVELS:
-        _raise_alert(overall, rows, point, out)
+        _raise_alert(overall, review, point, out)
     return review.select("*", *named(overall_status=text(overall)))
 
 
 def _with_unmonitored(decided: DataFrame, admission: monitoring.Admission, inputs: Inputs) -> DataFrame:
     """Every announced production batch, in the columns of the review."""
-    sizes = [(batch.batch, batch.n_rows) for batch in admission.batches]
-    delivered = local_frame(inputs.spark, sizes, "batch string, size bigint")
+    delivered = admission.batches.select("batch", *named(size="n_rows"))
     announced = inputs.table("batches", PRODUCTION).join(delivered, "batch", "left").join(decided, "batch", "left")
     verdict = named(
         status="coalesce(status, IF(size IS NULL, 'empty', 'refused'))",
@@ -88,16 +83,20 @@ def _with_unmonitored(decided: DataFrame, admission: monitoring.Admission, input
     return announced.select("batch", *named(n_rows="coalesce(size, 0)"), *measures, *verdict)
 
 
-def _raise_alert(overall: str, batches: list[Row], point: OperatingPoint, out: Location) -> None:
-    """An alert is named after its findings, so running the review again doesn't raise it twice."""
+def _raise_alert(overall: str, review: DataFrame, point: OperatingPoint, out: Location) -> None:
+    """Write the alarming batches, then the alert. Both are named after the findings, so a rerun doesn't alert twice."""
+    findings = review.where(one_of("status", ALERT_LEVELS)).select("batch", "status", "reason_codes")
+    n_batches, identity = findings.selectExpr("count(*)", content_fingerprint(findings.columns)).first()
     alert = {
         "level": ALERT_LEVELS[overall],
         "overall_status": overall,
         "promoted_model_id": point.model_id,
-        "batches": {batch.batch: batch.reason_codes for batch in batches if batch.status in ALERT_LEVELS},
+        "n_batches": n_batches,
+        "findings": f"alert_findings/{identity[:16]}",
     }
     file = out / f"alerts/{fingerprint(alert)[:16]}.json"
     if not file.exists():
+        Table(out / alert["findings"], "json").replace(findings)
         file.create_json(alert)
 
 

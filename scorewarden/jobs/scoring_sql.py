@@ -30,6 +30,18 @@ FROM payments JOIN (
     FROM visits JOIN nodes USING (tree_no, node_no) WHERE feature_no = 0 GROUP BY id
 ) USING (id)"""
 
+SHADOW_MODEL_REVIEW = f"""
+SELECT batch, count(*) AS n_rows, count(*) FILTER (old AND new) AS n_both,
+    count(*) FILTER (old AND NOT new) AS n_champion_only, count(*) FILTER (new AND NOT old) AS n_challenger_only,
+    count(*) FILTER (NOT old AND NOT new) AS n_neither,
+    if(count(is_fraud) = count(*), 'available', 'pending') AS label_status,
+    if(label_status = 'available', count(*) FILTER (new AND NOT old AND is_fraud = 1), NULL) AS frauds_gained,
+    if(label_status = 'available', count(*) FILTER (old AND NOT new AND is_fraud = 1), NULL) AS frauds_lost,
+    if(label_status = 'available', sum((new::INT - old::INT) * if(is_fraud = 1, -100, 1))::DOUBLE, NULL) AS cost_change
+FROM (SELECT batch, row_position, is_fraud, proba >= threshold AS old FROM {sql.linear_scores(sql.PRODUCTION)})
+JOIN (SELECT batch, row_position, pred = 1 AS new FROM ({SCORE_WITH_TREE_MODEL})) USING (batch, row_position)
+GROUP BY batch"""
+
 REVIEW_QUEUE = f"""
 SELECT *, row_number() OVER (PARTITION BY batch ORDER BY proba DESC, txn_id) AS queue_rank,
     count(*) OVER (PARTITION BY batch) AS n_flagged

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import UnfitDataError
-from scorewarden.jobs.catalogue import gated_job, has_rows
+from scorewarden.jobs.catalogue import all_passed, gated_job, has_rows
 from scorewarden.models.store import promoted_model
+from scorewarden.operators.audits import audit_all
+from scorewarden.plans import board
 from scorewarden.plans.training import PROMOTION
 from scorewarden.plans.workflow import OUTCOME_SCHEMA, Workflow
 from scorewarden.session import local_frame
+from scorewarden.sources.archive import read_run_folder
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
 
@@ -18,9 +23,9 @@ from scorewarden.sources.storage import Location
 def open_workflow(inputs: Inputs, out: Location, params: Parameters, frozen: bool) -> Workflow:
     """The workflow over the history: with the promoted model if ``frozen``, else with training."""
     if not frozen:
-        return Workflow(inputs.table("transactions"), params, out)
+        return Workflow(inputs.table("transactions"), params, out, inputs.provenance())
     model, point = promoted_model(inputs, params.models)
-    return Workflow(inputs.table("transactions"), params, out, frozen=(model, point.model_id))
+    return Workflow(inputs.table("transactions"), params, out, inputs.provenance(), frozen=(model, point.model_id))
 
 
 @gated_job(has_rows)
@@ -38,6 +43,36 @@ def full_model_run(
     return local_frame(spark, [batch | winner for batch in workflow.outcome()], schema)
 
 
+@gated_job(all_passed)
+def audit_run_evidence(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS
+) -> DataFrame:
+    """Run the whole workflow, then audit its stored documents for lineage, metrics, decisions and batch details.
+
+    A run that ends at a failed gate is audited too, and fails for its missing documents.
+    """
+    out = Location.for_output(spark, output)
+    with suppress(UnfitDataError):
+        open_workflow(Inputs(spark, data_dir), out, params, frozen=False).run()
+    return audit_all(read_run_folder(out)).drop("run_id")
+
+
+def board_from_files(
+    spark: SparkSession,
+    files: str,
+    provenance: str | None = None,
+    output: str | None = None,
+    params: Parameters = DEFAULTS,
+) -> DataFrame:
+    """Take raw files and their provenance record through the whole workflow to a published board, one row per batch."""
+    nothing, record = local_frame(spark, [], board.SUMMARY_SCHEMA), Location(spark, provenance) if provenance else None
+    try:
+        workflow = board.run_on_files(Location(spark, files), record, params, Location.for_output(spark, output))
+    except UnfitDataError:
+        return nothing
+    return board.publish_board(workflow).select(*nothing.columns)
+
+
 @gated_job(has_rows)
 def frozen_model_run(
     spark: SparkSession, data_dir: str, output: str | None = None, params: Parameters = DEFAULTS

@@ -8,12 +8,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.expressions import array_sum, double, name_at, named, ratio
+from scorewarden.config import Drift
+from scorewarden.functions.expressions import array_sum, constant, double, name_at, named, ratio
 from scorewarden.functions.hashing import lottery_number
 from scorewarden.kernels.arrays import from_lists, to_lists
 from scorewarden.kernels.walks import walk_gains
 from scorewarden.models.linear import LinearModel
 from scorewarden.models.store import Model
+from scorewarden.operators import psi
 from scorewarden.operators.binning import long_form, per_column
 from scorewarden.operators.joins import first_per_key, lookup
 from scorewarden.operators.ordering import with_rank
@@ -25,6 +27,8 @@ MIN_WALKS_PER_TASK = 2000
 RANK_DECIMALS = 9
 
 _FEATURE = name_at(FEATURES, "column_no")
+# Exact for a constant column, whose contributions must be exactly 0.
+_MEAN = "IF(min(value) = max(value), min(value), avg(value))"
 
 
 def mean_contributions(explained: DataFrame) -> DataFrame:
@@ -56,11 +60,10 @@ def linear_importance(rows: DataFrame, model: LinearModel) -> DataFrame:
     One is the mean absolute contribution against the batch's own mean; the cruder other is the coefficient times
     the standard deviation.
     """
-    mean = "IF(min(value) = max(value), min(value), avg(value))"
     moments = materialize(
         long_form(rows, ["batch"], FEATURES)
         .groupBy("batch", "column_no")
-        .agg(*named(mean=mean, deviation="stddev_pop(value)"))
+        .agg(*named(mean=_MEAN, deviation="stddev_pop(value)"))
     )
     means = moments.groupBy("batch").agg(*named(means="sort_array(collect_list(struct(column_no, mean))).mean"))
     distances = (
@@ -68,25 +71,38 @@ def linear_importance(rows: DataFrame, model: LinearModel) -> DataFrame:
         .groupBy("batch", "column_no")
         .agg(*named(distance="avg(abs(value - means[column_no]))"))
     )
-    # The moments are those of the raw amount, so the scaler goes into its coefficient.
-    slopes = [*model.coefficients[:-1], model.coefficients[-1] / model.scaler.scale]
-    slope = f"abs({per_column(slopes, 'double')})"
-
-    def rank(value: str) -> str:
-        return f"row_number() OVER (PARTITION BY batch ORDER BY round({value}, {RANK_DECIMALS}) DESC, column_no)"
-
+    slope = f"abs({_raw_slope(model)})"
     return distances.join(moments, ["batch", "column_no"]).select(
         "batch",
         *named(
             feature=_FEATURE,
             mean_abs_attribution=f"{slope} * distance",
             coefficient_importance=f"{slope} * deviation",
-            feature_rank=rank(f"{slope} * distance"),
-            coefficient_rank=rank(f"{slope} * deviation"),
+            feature_rank=_rank_in_batch(f"{slope} * distance"),
+            coefficient_rank=_rank_in_batch(f"{slope} * deviation"),
         ),
     )
 
 
+def contribution_shifts(
+    rows: DataFrame, calibration: DataFrame, model: LinearModel, bins: psi.Bins, drift: Drift
+) -> DataFrame:
+    """Per batch and feature, how far the mean contribution has moved from calibration, beside the feature's PSI.
+
+    One pass over the batches gives both. Without calibration rows there is no result.
+    """
+    baseline = long_form(calibration, [], FEATURES).groupBy("column_no")
+    centres = [centre for _, centre in sorted(baseline.agg(*named(centre=_MEAN)).collect())]
+    contribution = f"{_raw_slope(model)} * (value - get({constant(centres, 'array<double>')}, column_no))"
+    means = {"attribution_shift": f"avg({contribution})", "batch_mean_abs": f"avg(abs({contribution}))"}
+    counted = psi.count_bins(long_form(rows, ["batch"], FEATURES), ["batch"], bins.edges, **means)
+    compared = counted.join(baseline.agg(*named(calibration_mean_abs=means["batch_mean_abs"])), "column_no")
+    ranked = compared.select("*", *named(shift_rank=_rank_in_batch("abs(attribution_shift)")))
+    measures = ["attribution_shift", "calibration_mean_abs", "batch_mean_abs", "shift_rank"]
+    flagged = psi.drift_flags(ranked, ["batch", *measures], bins, drift)
+    return flagged.select("batch", "feature", "n_rows", *measures, "psi", "drifted")
+
+
 def most_suspicious(rows: DataFrame, model: Model) -> DataFrame:
     """The features and ``proba`` of each batch's highest-scoring row; the lowest position wins a tie."""
     return first_per_key(model.score(rows, "batch", "row_position", *FEATURES), ["batch"], "proba DESC, row_position")
@@ -99,6 +115,8 @@ def sampled_shapley(subjects: DataFrame, background: DataFrame, model: Model, se
     of score is credited to the feature that caused it. Background rows are dealt out among the subjects so that
     every one is used and each subject gets about ``WALKS_PER_ROW`` walks or more, for a standard error near 0.01.
     The work grows with the larger of the two sides, not with their product.
+
+    ``uncorrected`` is the plain mean over the walks, and ``attribution`` is adjusted to add up exactly.
     """
     subjects, (n_background, base_value) = concurrently(
         subjects.sparkSession,
@@ -123,11 +141,20 @@ def sampled_shapley(subjects: DataFrame, background: DataFrame, model: Model, se
             "row_position",
             "proba",
             "base_value",
-            *named(attribution=f"gain + {shortfall} * {share}"),
+            *named(attribution=f"gain + {shortfall} * {share}", uncorrected="gain"),
         )
     )
 
 
+def _raw_slope(model: LinearModel) -> str:
+    """The coefficient of a long-form row's column. Those rows hold the raw amount, so the scaler goes into it."""
+    return per_column([*model.coefficients[:-1], model.coefficients[-1] / model.scaler.scale], "double")
+
+
+def _rank_in_batch(value: str) -> str:
+    return f"row_number() OVER (PARTITION BY batch ORDER BY round({value}, {RANK_DECIMALS}) DESC, column_no)"
+
+
 def _deal_walks(background: DataFrame, inputs: str, n_background: int, n_seats: int, seed: int) -> DataFrame:
     """Walks with their subject's ``seat``, their ``start``, and the ``lots`` that order their steps."""
     per_row = math.ceil(WALKS_PER_ROW * n_seats / max(n_background, 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,7 @@ from scorewarden.functions.expressions import (
     holds,
     named,
     names_where,
+    text,
 )
 from scorewarden.functions.hashing import is_digest
 from scorewarden.operators.decisions import severity, status_of
@@ -122,7 +123,7 @@ def audit_decisions(evidence: DataFrame) -> DataFrame:
     return _findings(runs.select("*", *named(versions=versions, levels=levels)), rules)
 
 
-def check_details(evidence: DataFrame) -> DataFrame:
+def check_details(evidence: DataFrame, *keep: str) -> DataFrame:
     """Per summary entry, whether its batch's detail document is ``ok``, ``missing``, ``unreadable`` or ``stale``."""
     differing = names_where({name: f"NOT entry.{name} <=> detail.{name}" for name in sorted(archive.ENTRY_FIELDS)})
     verdicts = {"missing": "readable IS NULL", "unreadable": "NOT readable", "stale": "size(different_fields) > 0"}
@@ -130,20 +131,21 @@ def check_details(evidence: DataFrame) -> DataFrame:
         archive.summary_entries(evidence)
         .join(archive.batch_details(evidence, archive.ENTRY_TYPE), ["run_id", "batch"], "left")
         .select("*", *named(different_fields=f"IF(readable, {differing}, {NO_NAMES})"))
-        .select("run_id", "entry_no", "batch", *named(verdict=first_where(verdicts, "ok")), "different_fields")
+        .select("run_id", "entry_no", "batch", *named(verdict=first_where(verdicts, "ok")), "different_fields", *keep)
     )
 
 
 def audit_all(evidence: DataFrame) -> DataFrame:
-    """The findings of every audit, by ``audit`` and run."""
-    faults = named(failed_rules="sort_array(collect_set(nullif(verdict, 'ok')))", passed="every(verdict = 'ok')")
-    findings = {
-        "lineage": audit_lineage(evidence),
-        "metrics": audit_metrics(evidence),
-        "decisions": audit_decisions(evidence),
-        "details": check_details(evidence).groupBy("run_id").agg(*faults),
-    }
-    return reduce(DataFrame.union, (found.select(*named(audit=f"'{name}'"), "*") for name, found in findings.items()))
+    """The findings of every audit by run, ``audit_name`` and ``subject``, which is the run or one of its batches."""
+    audits = {"lineage": audit_lineage, "metric": audit_metrics, "decision": audit_decisions}
+    findings = [audit(evidence).select("*", *named(audit_name=text(name), subject="'run'")) for name, audit in audits.items()]
+    verdicts = named(failed_rules="array_remove(array(verdict), 'ok')", passed="verdict = 'ok'")
+    details = check_details(evidence, "entry.n_rows").select("*", *verdicts, *named(audit_name="'detail'", subject="batch"))
+    runs = archive.run_documents(evidence, "run_manifest", "promotion_record")
+    n_rows = "try_cast(IF(audit_name = 'detail', n_rows, run_manifest.data.rows) AS bigint)"
+    described = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*findings, details]).join(runs, "run_id")
+    about = ("run_id", "audit_name", "subject", *named(n_rows=n_rows), "promotion_record.promoted_model_id")
+    return described.select(*about, "failed_rules", "passed")
 
 
 def build_board(evidence: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorewarden.functions.expressions import finite_or_null, name_at, named
 from scorewarden.operators import ks, psi
@@ -17,24 +18,23 @@ SCHEMA = """
     ks_stat double"""
 
 _STATISTICS = {"mean": "avg(value)", "std": "stddev_pop(value)", "min": "min(value)", "max": "max(value)"}
+_OF_BATCH, _OF_REFERENCE = ({f"{side}_{name}": sql for name, sql in _STATISTICS.items()} for side in ("batch", "ref"))
 
 
 def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
     """Per batch and column: statistics of both sides, PSI and KS distance. The label appears where a batch has any."""
     usable = rows.select("batch", *named(**{name: finite_or_null(name) for name in COLUMNS}))
     values = long_form(usable, ["batch"], COLUMNS)
-    of_batch, of_reference = ({f"{side}_{name}": sql for name, sql in _STATISTICS.items()} for side in ("batch", "ref"))
 
     def describe() -> DataFrame:
         bins = psi.fit_bins(reference, COLUMNS)
-        batches = psi.count_bins(values, ["batch"], bins.edges, n_missing="count_if(value IS NULL)", **of_batch)
-        references = long_form(reference, [], COLUMNS).groupBy("column_no").agg(*named(**of_reference))
-        both = batches.join(references, "column_no").select(
+        batches = psi.count_bins(values, ["batch"], bins.edges, n_missing="count_if(value IS NULL)", **_OF_BATCH)
+        both = batches.join(_describe_reference(reference), "column_no").select(
             "batch",
             *named(column_name=name_at(COLUMNS, "column_no"), n_finite="n_rows"),
             "n_missing",
-            *of_batch,
-            *of_reference,
+            *_OF_BATCH,
+            *_OF_REFERENCE,
             *named(psi=f"IF(n_rows > 0, {psi.stability_index(bins)}, NULL)"),
         )
         return materialize(both.where(f"column_name != '{LABEL}' OR n_finite > 0"))
@@ -44,3 +44,21 @@ def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
     )
     distances = distances.select("batch", *named(column_name="feature"), "ks_stat")
     return described.join(distances, ["batch", "column_name"], "left")
+
+
+def describe_measured(reference: DataFrame, rows: DataFrame, features: DataFrame) -> DataFrame:
+    """The same report for valid labelled rows whose ``features`` already have their ``psi`` and ``ks_stat``.
+
+    Nothing is ranked again. The label gets no PSI, and its KS distance is the difference of the fraud rates.
+    """
+    counts = named(n_finite="count(*)", n_missing="0L")
+    batches = long_form(rows, ["batch"], COLUMNS).groupBy("batch", "column_no").agg(*counts, *named(**_OF_BATCH))
+    both = batches.join(_describe_reference(reference), "column_no")
+    measured = features.select("batch", *named(column_name="feature"), "psi", "ks_stat")
+    both = both.select(*named(column_name=name_at(COLUMNS, "column_no")), "*").drop("column_no")
+    report = both.join(measured, ["batch", "column_name"], "left")
+    return report.withColumn("ks_stat", F.expr("coalesce(ks_stat, abs(batch_mean - ref_mean))"))
+
+
+def _describe_reference(reference: DataFrame) -> DataFrame:
+    return long_form(reference, [], COLUMNS).groupBy("column_no").agg(*named(**_OF_REFERENCE))

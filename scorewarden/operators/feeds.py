@@ -31,21 +31,40 @@ ACCEPTABLE = holds(
     AND (NOT {_HAS_LABELS} OR numbers[{_CLASS}] IN (0, 1))"""
 )
 
+_LABEL_CELL = f"get(cells, places[{_CLASS}])"
+# What can be wrong with a parsed data line.
+LINE_FAULTS = {
+    "unreadable": "malformed",
+    "non_numeric": holds(f"exists(cell_values, value -> NOT {finite('value')})"),
+    "has_gaps": holds(f"exists(cells, cell -> {cell_is_missing('cell')})"),
+    "negative": f"NOT {_SIGNS_VALID}",
+    "not_binary": holds(f"NOT {cell_is_missing(_LABEL_CELL)} AND {fails(f'numbers[{_CLASS}] IN (0, 1)')}"),
+}
+# What follows from a row of ``file_headers``.
+FILE_FACTS = {
+    "n_known": "size(filter(places, place -> place >= 0))",
+    "labelled": _HAS_LABELS,
+    "has_signed": f"places[{_TIME}] >= 0 AND places[{_AMOUNT}] >= 0",
+}
+
+
+def file_headers(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """Per file: its ``header`` and ``header_no``, ``n_names``, and the first ``places`` of the canonical names, or -1."""
+    first_lines = lines.groupBy(file).agg(*named(header_no="min(line_no)", line_text="min_by(line_text, line_no)"))
+    places = f"transform({constant(FILE_HEADER, 'array<string>')}, n -> int(coalesce(array_position(cells, n), 0)) - 1)"
+    described = named(header="cells", n_names="array_size(cells)", places=places)
+    return _with_cells(first_lines).select(file, "header_no", *described)
+
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to every line:
+def parse_lines(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """Add to every line of the files that the column ``file`` tells apart:
 
     - ``is_data``: it is neither the header nor blank;
-    - ``n_names`` and ``places``: the header's length, and where it has each canonical name first (-1 if nowhere);
+    - ``n_names`` and ``places`` of its file's header;
     - ``cells``, their ``cell_values``, and ``malformed``;
     - ``numbers``: the values in canonical order, null where there is none, and null as a whole if malformed.
     """
-    header_lines = lines.groupBy("file_id").agg(*named(line_no="min(line_no)"))
-    places = f"transform({constant(FILE_HEADER, 'array<string>')}, n -> int(coalesce(array_position(cells, n), 0)) - 1)"
-    headers = _with_cells(lookup(lines, header_lines, ["file_id", "line_no"])).select(
-        "file_id", *named(header_no="line_no", n_names="array_size(cells)", places=places)
-    )
-    return _with_cells(lookup(lines, headers, ["file_id"])).select(
+    return _with_cells(lookup(lines, file_headers(lines, file).drop("header"), [file])).select(
         "*",
         *named(
             is_data=f"line_no > header_no AND NOT {is_blank('line_text')}",
@@ -55,9 +74,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, file: str = "file_id") -> DataFrame:
     """``parse_lines`` without headers and blank lines."""
-    return parse_lines(lines).where("is_data")
+    return parse_lines(lines, file).where("is_data")
 
 
 def typed_rows(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -65,40 +84,25 @@ def typed_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.select(*keep, *named(**{name: f"numbers[{at}]" for at, name in enumerate(TYPED_COLUMNS)}))
 
 
-def check_files(lines: DataFrame) -> DataFrame:
-    """Check each file against the labelled contract if its header has a label, else against the inference one."""
-    label = f"get(cells, places[{_CLASS}])"
-    faults = {
-        "unreadable": "malformed",
-        "non_numeric": f"exists(cell_values, value -> NOT {finite('value')})",
-        "has_gaps": f"exists(cells, cell -> {cell_is_missing('cell')})",
-        "negative": f"NOT {_SIGNS_VALID}",
-        "not_binary": f"{_HAS_LABELS} AND NOT {cell_is_missing(label)} AND {fails(f'numbers[{_CLASS}] IN (0, 1)')}",
-    }
-    files = (
-        parse_lines(lines)
-        .groupBy("file_id")
-        .agg(
-            *named(
-                n_rows="count_if(is_data)",
-                n_names="max(n_names)",
-                n_known="max(size(filter(places, place -> place >= 0)))",
-                labelled=f"any({_HAS_LABELS})",
-                has_signed=f"any(places[{_TIME}] >= 0 AND places[{_AMOUNT}] >= 0)",
-                **{name: f"any(is_data AND {holds(fault)})" for name, fault in faults.items()},
-            )
-        )
-    )
-    n_required = f"({len(MEASURES)} + int(labelled))"
+def contract_checks(n_required: str, has_lines: str) -> dict[str, str]:
+    """What must hold for some lines, in the order of reports, given ``FILE_FACTS`` and which ``LINE_FAULTS`` occur."""
     checks = {
         "complete_column_set": f"n_names = {n_required} AND n_known = {n_required}",
-        "numeric_and_finite": f"n_rows > 0 AND n_names = {n_required} AND NOT non_numeric",
+        "numeric_and_finite": f"{has_lines} AND n_names = {n_required} AND NOT non_numeric",
         "no_nulls": "NOT has_gaps",
         "non_negative_time_and_amount": "has_signed AND NOT negative",
         "binary_target": "NOT not_binary",
     }
-    strict = f"{checks['complete_column_set']} AND NOT (non_numeric OR negative OR not_binary)"
-    failed = names_where({name: fails(check) for name, check in ({"strict_schema": strict} | checks).items()})
+    return {"strict_schema": f"{checks['complete_column_set']} AND NOT (non_numeric OR negative OR not_binary)"} | checks
+
+
+def check_files(lines: DataFrame) -> DataFrame:
+    """Check each file against the labelled contract if its header has a label, else against the inference one."""
+    faults = {name: f"any(is_data AND {fault})" for name, fault in LINE_FAULTS.items()}
+    files = parse_lines(lines).groupBy("file_id", "n_names", *named(**FILE_FACTS))
+    files = files.agg(*named(n_rows="count_if(is_data)", **faults))
+    checks = contract_checks(f"({len(MEASURES)} + int(labelled))", "n_rows > 0")
+    failed = names_where({name: fails(check) for name, check in checks.items()})
     return files.select(
         "file_id",
         *named(
@@ -118,8 +122,8 @@ def measure_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return measured.fillna(0, ["counted_rows", "counted_fraud"])
 
 
-def file_digests(lines: DataFrame) -> DataFrame:
-    """The SHA-256 ``digest`` of each file.
+def file_digests(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """The SHA-256 ``digest`` of each file. Lines end in a line feed, unless they have a column ``line_end``.
 
     SHA-256 is sequential by design, so a file's bytes have to pass through one task. They do so as a sorted,
     spillable stream of Arrow batches; no file is ever held in memory.
@@ -127,7 +131,7 @@ def file_digests(lines: DataFrame) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
         for batch in filter(len, batches):
-            ids = pc.run_end_encode(batch["file_id"])
+            ids = pc.run_end_encode(batch[file])
             by_file = pa.ListArray.from_arrays(np.append(0, ids.run_ends), batch["content"])
             joined = pc.binary_join(by_file, pa.scalar(b"", batch["content"].type))
             yield from zip(ids.values.to_pylist(), (content.as_buffer() for content in joined))
@@ -137,11 +141,12 @@ def file_digests(lines: DataFrame) -> DataFrame:
             digest = hashlib.sha256()
             for _, content in parts:
                 digest.update(content)
-            yield pa.record_batch({"file_id": [file_id], "digest": [digest.hexdigest()]})
+            yield pa.record_batch({file: [file_id], "digest": [digest.hexdigest()]})
 
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    content = in_order.select("file_id", *named(content="CAST(concat(line_text, '\\n') AS binary)"))
-    return content.mapInArrow(digests, "file_id bigint, digest string")
+    in_order = lines.repartition(file).sortWithinPartitions(file, "line_no")
+    line_end = "line_end" if "line_end" in lines.columns else r"'\n'"
+    content = in_order.select(file, *named(content=f"CAST(concat(line_text, {line_end}) AS binary)"))
+    return content.mapInArrow(digests, f"{file} {dict(lines.dtypes)[file]}, digest string")
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:

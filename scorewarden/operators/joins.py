@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from scorewarden.functions.expressions import double, named
 from scorewarden.session import materialize
 
-# The limit applies to the facts as JSON text, which overstates their size.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 1_000_000
 SAMPLES_PER_SALT = 100
 MAX_HOT_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-key ``facts`` to ``rows``; ``how`` is ``inner``, ``left`` or ``left_anti``.
+    """Join per-key ``facts`` to a large table with hot keys; ``how`` is any join type that keeps no unmatched facts.
 
-    The facts are computed once and measured. If they are small they are broadcast and ``rows`` is not shuffled;
-    otherwise both sides are shuffled, with the busiest keys salted.
+    The facts are computed once and measured. If they are small they are broadcast and ``rows`` is not shuffled, which
+    adaptive execution would find out only after the shuffle. Otherwise the busiest keys are salted.
     """
     facts = materialize(facts)
-    size = facts.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
-    if size <= BROADCAST_BYTES:
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in facts.schema)
+    if (facts.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, list(keys), how)
 
@@ -37,19 +36,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.select("*", *named(_place=place)).where("_place = 1").drop("_place")
 
 
-def distinct_in_stream(rows: DataFrame) -> DataFrame:
-    """Each row of a stream once, however far apart its copies arrive.
-
-    Spark's stateful deduplication has no map-side step, so neighbouring copies are dropped before the shuffle.
-    """
-
-    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(drop_neighbouring_copies, rows.schema).distinct()
-
-
 def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, and copy only its facts to each of them.
 
@@ -66,3 +52,15 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "
     every_salt = "explode(sequence(0L, coalesce(_fan_out, 1) - 1))"
     copies = facts.join(hot, keys, "left").select(*facts.columns, *named(_salt=every_salt))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """Roughly the bytes that a value takes in a row."""
+    content = "0"
+    if isinstance(data_type, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', data_type.elementType)})"
+    elif isinstance(data_type, StructType):
+        content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    return f"(8L + coalesce({content}, 0))"

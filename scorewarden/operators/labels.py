@@ -69,27 +69,29 @@ def outcomes_of_counts(counts: DataFrame, key: str, threshold: float, costs: Cos
     )
 
 
+def waiting_period(moment: str) -> str:
+    """The number of the period that a moment falls in, periods being as long as the wait for a label."""
+    return f"floor(unix_date(date({moment})) / {LABEL_WAIT_DAYS})"
+
+
 def match_labels(waiting: DataFrame, events: DataFrame) -> DataFrame:
     """Each prediction with every label that came within ``LABEL_WAIT_DAYS`` of it, or once as ``pending``.
 
-    Time is cut into periods as long as the wait, and a label meets only the predictions of its own period and
-    the one before.
+    A label meets only the predictions of its own waiting period and the one before.
     """
-
-    def period(moment: str) -> str:
-        return f"floor(unix_date(date({moment})) / {LABEL_WAIT_DAYS})"
-
-    predictions = waiting.select(*PREDICTION_KEY, *named(period=period("scored_at")))
-    periods = f"explode(array({period('labeled_at')}, {period('labeled_at')} - 1))"
+    predictions = waiting.select(*PREDICTION_KEY, *named(period=waiting_period("scored_at")))
+    periods = f"explode(array({waiting_period('labeled_at')}, {waiting_period('labeled_at')} - 1))"
     labels = events.select("txn_id", "is_fraud", "labeled_at", *named(period=periods))
+    delay = f"bigint({seconds_between('scored_at', 'labeled_at')})"
     matches = (
         lookup(predictions, labels, ["txn_id", "period"])
         .where(f"labeled_at BETWEEN scored_at AND scored_at + INTERVAL {LABEL_WAIT_DAYS} DAYS")
-        .select(*PREDICTION_KEY, "is_fraud", *named(delay_s=f"bigint({seconds_between('scored_at', 'labeled_at')})"))
-    )
-    return predictions.join(matches, PREDICTION_KEY, "left").select(
-        *PREDICTION_KEY, *named(label_status="IF(is_fraud IS NULL, 'pending', 'available')"), "is_fraud", "delay_s"
+        .select(*PREDICTION_KEY, *named(label_status="'available'"), "is_fraud", *named(delay_s=delay))
     )
+    # The many matches of one prediction shrink to one key on the map side, and are never shuffled themselves.
+    pending = predictions.join(matches.select(*PREDICTION_KEY).distinct(), PREDICTION_KEY, "left_anti")
+    pending = pending.select(*PREDICTION_KEY, *named(label_status="'pending'"))
+    return matches.unionByName(pending, allowMissingColumns=True)
 
 
 def label_delays(predictions: DataFrame, events: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ from scorewarden.functions.expressions import (
 )
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.functions.payments import SCORED
-from scorewarden.schema import MAX_BATCHES, STAMPS
-from scorewarden.session import collect_bounded, local_frame
+from scorewarden.operators.joins import lookup
+from scorewarden.schema import STAMPS
+from scorewarden.session import materialize
 
 _POSITION = ["batch", "row_position"]
 _VALUES = ("time_s", "amount", "is_fraud")
 _COPIED = ("txn_id", *_VALUES)
-_CONTENT = f"""named_struct(
+CONTENT = f"""named_struct(
     'positions', {content_fingerprint(["row_position"])},
     'labelled', count(is_fraud) > 0,
     'values', {content_fingerprint(["row_position", *_VALUES])})"""
@@ -67,14 +68,22 @@ def check_predictions(
     Positions and values are compared by fingerprint, so each table is scanned once and no row is shuffled.
     ``list_mismatches`` finds the offending rows of a batch that fails.
     """
+    batches = rows.groupBy("batch").agg(*named(n_rows="count(*)", source=CONTENT))
+    return check_against_content(batches, predictions, register, model_id, threshold)
+
+
+def check_against_content(
+    batches: DataFrame, predictions: DataFrame, register: DataFrame, model_id: str, threshold: float
+) -> DataFrame:
+    """``check_predictions`` for batches that are already aggregated to ``n_rows`` and their ``CONTENT`` as ``source``."""
     absent = {*_POSITION, *_VALUES, "proba", "pred", *STAMPS} - set(predictions.columns)
     if absent:
         raise ContractError(f"the predictions lack the columns {sorted(absent)}")
-    source = rows.groupBy("batch").agg(*named(n_rows="count(*)", source=_CONTENT))
+    source = batches.select("batch", "n_rows", "source")
     logged = predictions.groupBy("batch").agg(
         *named(
             n_predictions="count(*)",
-            logged=_CONTENT,
+            logged=CONTENT,
             same_threshold=f"every(operating_threshold <=> {double(threshold)})",
             same_model=f"every(promoted_model_id <=> {text(model_id)})",
             lowest_stamp="min(xxhash64(batch_data_fingerprint))",
@@ -125,26 +134,18 @@ def list_mismatches(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def delivery_order(register: DataFrame) -> list[str]:
-    """The names in the delivery register, by batch number and then name."""
-    listed = collect_bounded(register.select("batch_no", "batch"), MAX_BATCHES, "registered batches")
-    return [row.batch for row in sorted(listed)]
-
-
 def audit_order(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Per registered batch: payments sent twice, payments of earlier batches, and rows older than earlier batches."""
     timed = rows.select("batch", "txn_id", *named(time_s=finite_or_null("time_s")))
-    ends = timed.groupBy("batch").agg(*named(max_time="max(time_s)")).join(register, "batch", "left_semi")
-    latest = dict(collect_bounded(ends, MAX_BATCHES, "registered batches"))
-    sequence, reached = [], None
-    for place, batch in enumerate(delivery_order(register)):
-        sequence.append((batch, place, reached))
-        reached = max((time for time in (reached, latest.get(batch)) if time is not None), default=None)
-    batches = local_frame(rows.sparkSession, sequence, "batch string, place int, time_reached double")
+    ends = register.join(timed.groupBy("batch").agg(*named(max_time="max(time_s)")), "batch", "left")
+    # These windows see the delivery register: one row per batch.
+    in_order = "ORDER BY batch_no, batch"
+    time_reached = f"max(max_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    batches = materialize(ends.select("batch", *named(place=f"row_number() OVER ({in_order})", time_reached=time_reached)))
 
     # After this aggregate a payment has one row per batch, which bounds the window over its id.
     sightings = (
-        timed.join(batches.hint("broadcast"), "batch")
+        lookup(timed, batches, ["batch"])
         .groupBy("txn_id", "place")
         .agg(*named(n="count(*)", n_early="count_if(time_s < time_reached)", low="min(time_s)", high="max(time_s)"))
         .select("*", *named(first_place="min(place) OVER (PARTITION BY txn_id)"))

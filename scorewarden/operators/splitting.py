@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from scorewarden.config import Shift, Split
 from scorewarden.functions.documents import json_text
 from scorewarden.functions.expressions import constant, double, name_at, named
 from scorewarden.operators.binning import with_bin
-from scorewarden.operators.ordering import sort_key, with_cut_count, with_rank
+from scorewarden.operators.ordering import RANGE, range_cuts, sort_key, with_cut_count
 from scorewarden.session import materialize
 
 # Rows without a usable time come last. The id breaks ties, so one busy second can span many tasks.
@@ -26,40 +29,67 @@ def slice_starts(n_rows: int, split: Split) -> list[int]:
     return development + [first + number * rest // split.n_prod_batches for number in range(1, split.n_prod_batches)]
 
 
-def with_period(rows: DataFrame, starts_for: Callable[[int], Sequence[int]]) -> DataFrame:
+@dataclass(frozen=True)
+class TimeRanges:
+    """The time order of some rows, cut into ranges: their borders, and the number of rows before each and in all.
+
+    With these, any row's position follows from ranking just its own range.
+    """
+
+    cuts: list[str]
+    rows_before: list[int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> TimeRanges:
+        cuts = range_cuts(keys, TIME_ORDER, keys.count())
+        sizes = dict(with_cut_count(keys, RANGE, TIME_ORDER, cuts).groupBy(RANGE).count().collect())
+        return cls(cuts, list(accumulate((sizes.get(number, 0) for number in range(len(cuts) + 1)), initial=0)))
+
+    @property
+    def n_rows(self) -> int:
+        return self.rows_before[-1]
+
+    def with_position(self, rows: DataFrame) -> DataFrame:
+        """Add the 0-based ``position`` to rows that make up whole ranges."""
+        inside = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {', '.join(TIME_ORDER)})"
+        position = f"{constant(self.rows_before, 'array<bigint>')}[{RANGE}] + {inside} - 1"
+        return with_cut_count(rows, RANGE, TIME_ORDER, self.cuts).select(*rows.columns, *named(position=position))
+
+    def keys_at(self, keys: DataFrame, positions: Sequence[int]) -> list[str]:
+        """The sort keys at those of the positions that exist. Only the ranges that hold them are ranked."""
+        positions, key = [position for position in positions if position < self.n_rows], sort_key(TIME_ORDER)
+        borders = [None, *map(json.loads, self.cuts), None]
+        wanted = [borders[number - 1 : number + 1] for number in {bisect_right(self.rows_before, p) for p in positions}]
+        ends = constant(wanted, f"array<array<{keys.selectExpr(key).dtypes[0][1]}>>")
+        near = keys.where(f"exists({ends}, e -> coalesce({key} >= e[0], true) AND coalesce({key} < e[1], true))")
+        found = self.with_position(near).where(F.col("position").isin(positions))
+        by_position = dict(found.selectExpr("position", json_text(key)).collect())
+        return [by_position[position] for position in positions]
+
+
+def with_period(rows: DataFrame, starts_for: Callable[[int], Sequence[int]]) -> tuple[DataFrame, TimeRanges]:
     """Add ``period``, counting from 0 in time order. ``starts_for(n_rows)`` tells where the later periods begin.
 
-    Only the sort keys are ranked, to find the first row of each period. The wide rows are then placed by
-    comparison with those few keys and are never shuffled.
+    The first row of each period is found among the sort keys alone. The wide rows are then placed by comparison with
+    those few keys and are never shuffled.
     """
     keys = materialize(rows.select("time_s", "txn_id"))
-    n_rows = keys.count()
-    starts = list(starts_for(n_rows))
-    firsts = with_rank(keys, [], TIME_ORDER, n_rows).where(
-        f"array_contains({constant(starts, 'array<bigint>')}, rank - 1)"
-    )
-    first_keys = dict(firsts.selectExpr("rank - 1", json_text(sort_key(TIME_ORDER))).collect())
-    return with_cut_count(rows, "period", TIME_ORDER, [first_keys[start] for start in starts if start < n_rows])
+    ranges = TimeRanges.of(keys)
+    return with_cut_count(rows, "period", TIME_ORDER, ranges.keys_at(keys, starts_for(ranges.n_rows))), ranges
 
 
-def with_slice_name(rows: DataFrame, split: Split) -> DataFrame:
+def with_slice_name(rows: DataFrame, split: Split) -> tuple[DataFrame, TimeRanges]:
     """Add ``slice_name`` without shuffling the rows."""
-    periods = with_period(rows, lambda n_rows: slice_starts(n_rows, split))
-    return periods.select(*rows.columns, *named(slice_name=name_at(split.names, "period")))
-
-
-def split_by_time(rows: DataFrame, split: Split, n_rows: int | None = None) -> DataFrame:
-    """Add ``slice_name`` and ``row_position``, which counts from 0 within the slice."""
-    n_rows = rows.count() if n_rows is None else n_rows
-    starts = slice_starts(n_rows, split)
-    ranked = with_rank(rows, [], TIME_ORDER, n_rows)
-    return with_bin(ranked, "period", "rank - 1", constant(starts, "array<bigint>"), len(starts)).select(
-        *named(
-            slice_name=name_at(split.names, "period"),
-            row_position=f"rank - 1 - {constant([0, *starts], 'array<bigint>')}[period]",
-        ),
-        *rows.columns,
-    )
+    periods, ranges = with_period(rows, lambda n_rows: slice_starts(n_rows, split))
+    return periods.select(*rows.columns, *named(slice_name=name_at(split.names, "period"))), ranges
+
+
+def split_by_time(rows: DataFrame, split: Split, ranges: TimeRanges) -> DataFrame:
+    """Add ``slice_name`` and ``row_position``, which counts from 0 within the slice, in one scan and one shuffle."""
+    starts = slice_starts(ranges.n_rows, split)
+    periods = with_bin(ranges.with_position(rows), "period", "position", constant(starts, "array<bigint>"), len(starts))
+    row_position = f"position - {constant([0, *starts], 'array<bigint>')}[period]"
+    return periods.select(*named(slice_name=name_at(split.names, "period"), row_position=row_position), *rows.columns)
 
 
 def apply_shift(rows: DataFrame, shift: Shift, where: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import NumericType, StructType
@@ -11,16 +12,14 @@ from pyspark.sql.types import NumericType, StructType
 from scorewarden.errors import ContractError
 from scorewarden.functions import payments
 from scorewarden.functions.expressions import fails, finite_or_null, missing, name_at, named, names_where
-from scorewarden.functions.hashing import content_fingerprint
+from scorewarden.functions.hashing import combined_fingerprint, content_fingerprint, fingerprint_sums
 from scorewarden.operators.binning import long_form
 from scorewarden.schema import DEVELOPMENT_SLICES, HISTORY_COLUMNS, LABEL, NON_NEGATIVE, VALUE_COLUMNS
-from scorewarden.session import collect_bounded
 
 # Fraud is rare; a higher share points to broken labels or a filtered export.
 MAX_FRAUD_RATE = 0.05
 RANGE_COLUMNS = (*NON_NEGATIVE, LABEL)
 DATASETS = ("raw", *DEVELOPMENT_SLICES)
-MAX_TALLIES = 100_000
 
 
 def require_columns(df: DataFrame, expected: Sequence[str]) -> None:
@@ -35,6 +34,19 @@ def fingerprint_payments(rows: DataFrame) -> str:
     return rows.selectExpr(content_fingerprint(HISTORY_COLUMNS)).collect()[0][0]
 
 
+def describe_data(history: DataFrame, provenance: Mapping[str, Any]) -> dict:
+    """What evidence says about a history: what its ``provenance`` record states, and a count of whatever that lacks."""
+    counted = history.selectExpr("count(*)", "count_if(is_fraud = 1)", content_fingerprint(HISTORY_COLUMNS)).first()
+    stated = [provenance.get(name) for name in ("n_rows", "n_fraud", "fraud_rate")]
+    figures = [*counted[:2], round(counted[1] / max(counted[0], 1), 6)] if None in stated else stated
+    return {
+        "source": provenance.get("source_name") or "unknown",
+        **dict(zip(("rows", "fraud", "fraud_rate"), figures)),
+        "fingerprint_sha256": provenance.get("fingerprint") or counted[2],
+        "rows_fingerprint": counted[2],
+    }
+
+
 def conform_history(stored: DataFrame) -> DataFrame:
     """The history columns in their declared types. An absent column, or a cell that isn't a number, is null."""
 
@@ -50,20 +62,27 @@ def conform_history(stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatasetTally:
-    """What the labelled contract needs to know about a dataset, as rows that each cover one slice and label value."""
+    """What the labelled contract needs to know about a dataset, as rows that each cover one slice."""
 
     parts: Sequence[Row]
 
     def total(self, count: str) -> int:
-        return sum(part[count] for part in self.parts)
+        return sum(int(part[count]) for part in self.parts)
+
+    @property
+    def fingerprint(self) -> str:
+        return combined_fingerprint(part.fingerprint_sums for part in self.parts)
 
     @property
-    def labels(self) -> set[int]:
-        return {part.is_fraud for part in self.parts} - {None}
+    def has_two_labels(self) -> bool:
+        """The labels have two extremes and nothing between: only then is the sum of (x - low) * (high - x) zero."""
+        low, high = self.finite_range(LABEL).values()
+        n, plain, squared = map(self.total, (f"present_{LABEL}", "label_sum", "label_square_sum"))
+        return low != high and (low + high) * plain - squared - n * low * high == 0
 
     @property
     def n_fraud(self) -> int:
-        return sum(part.n_rows for part in self.parts if part.is_fraud == 1)
+        return self.total("n_fraud")
 
     @property
     def fraud_rate(self) -> float | None:
@@ -82,13 +101,13 @@ class DatasetTally:
         numeric = all(isinstance(field.dataType, NumericType) for field in schema if field.name in VALUE_COLUMNS)
         finite_only, signs_valid = not self.total("n_not_finite"), not self.total("n_negative")
         return {
-            "strict_schema": finite_only and signs_valid and self.labels <= {0, 1},
+            "strict_schema": finite_only and signs_valid and not self.total("n_not_binary"),
             "complete_column_set": sorted(schema.names) == sorted(HISTORY_COLUMNS),
             "numeric_and_finite": numeric and finite_only,
             "no_nulls": not any(self.null_counts.values()),
             "non_negative_time_and_amount": signs_valid,
-            "binary_target": self.labels <= {0, 1},
-            "both_target_classes": len(self.labels) == 2,
+            "binary_target": not self.total("n_not_binary"),
+            "both_target_classes": self.has_two_labels,
             "fraud_rate_in_range": 0 < (self.fraud_rate or 0) <= MAX_FRAUD_RATE,
         }
 
@@ -99,10 +118,15 @@ def tally_datasets(sliced: DataFrame) -> dict[str, DatasetTally]:
         n_rows="count(*)",
         n_not_finite=f"count_if(NOT {payments.MEASURES_FINITE} OR is_fraud IS NULL)",
         n_negative=f"count_if(NOT {payments.SIGNS_VALID})",
+        n_not_binary=f"count_if({payments.LABEL_NOT_BINARY})",
+        n_fraud="count_if(is_fraud = 1)",
+        label_sum="coalesce(sum(CAST(is_fraud AS decimal(28))), 0)",
+        label_square_sum="coalesce(sum(CAST(bigint(is_fraud) * is_fraud AS decimal(28))), 0)",
+        fingerprint_sums=fingerprint_sums(HISTORY_COLUMNS),
         **{f"present_{name}": f"count(nanvl({name}, NULL))" for name in VALUE_COLUMNS},
         **{f"{end}_{name}": f"{end}({finite_or_null(name)})" for name in RANGE_COLUMNS for end in ("min", "max")},
     )
-    parts = collect_bounded(sliced.groupBy("slice_name", LABEL).agg(*counts), MAX_TALLIES, "different labels")
+    parts = sliced.groupBy("slice_name").agg(*counts).collect()
     return {name: DatasetTally([part for part in parts if name in ("raw", part.slice_name)]) for name in DATASETS}
 
 

@@ -5,57 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.expressions import fails, first_where, named
-from scorewarden.operators.feeds import data_lines, typed_rows
+from scorewarden.operators.feeds import data_lines, file_digests, typed_rows
 from scorewarden.operators.joins import lookup
-from scorewarden.session import local_frame, materialize
-from scorewarden.sources.files import narrow_to, number_lines, stored_digests, text_lines
+from scorewarden.session import materialize
+from scorewarden.sources.files import lines_of, list_files, number_lines
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
-_LEDGER_SCHEMA = "file_id bigint, digest string, status string"
-
 
 def feed_tables(out: Location) -> tuple[Table, Table]:
     """The loaded rows, and the ledger with each file's ``status`` and ``digest``."""
     return Table(out / "feed_rows", keys=["file_id"]), Table(out / "feed_ledger", keys=["file_id"])
 
 
-def load_files(listed: DataFrame, folder: Location, out: Location) -> None:
-    """Load each listed file that isn't loaded yet, or record in the ledger why not.
+def read_verified(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame]:
+    """Read the listed files once: each with its ``digest`` and any ``status`` that refuses it, and the others' lines.
 
-    Loaded files aren't opened again, and an unreadable one is parsed again only once its bytes have changed.
+    The digest is taken from the very lines that are passed on. A file is ``missing`` if it has no content, ``ambiguous``
+    if several have its id, ``changed`` if it isn't the same after the read as before, and else may be a ``mismatch``.
     """
-    target, ledger = feed_tables(out)
-    known = ledger.read() if ledger.exists() else local_frame(out.spark, [], _LEDGER_SCHEMA)
-    due = listed.join(known.withColumnRenamed("digest", "known_digest"), "file_id", "left")
-    due = due.where(fails("status = 'loaded'"))
-    digests = stored_digests(folder, narrow_to(due))
+
+    def versions(files: DataFrame, name: str) -> DataFrame:
+        return files.groupBy("file_id").agg(*named(**{name: "struct(count(*) AS n_files, max(version))"}))
+
+    found = materialize(list_files(folder).join(listed, "file_id", "left_semi"))
+    lines = number_lines(lines_of(found)).drop("file_path")
     obstacles = {
         "missing": "digest IS NULL",
+        "ambiguous": "before.n_files > 1",
+        "changed": fails("before = after"),
         "mismatch": "digest != expected_sha256",
-        "unreadable": "status = 'unreadable' AND digest = known_digest",
     }
-    hashed = due.join(digests, "file_id", "left")
-    files = materialize(hashed.select("file_id", "digest", *named(status=first_where(obstacles))))
-    if not target.exists() or not files.where("status IS NULL").isEmpty():
-        files = _load_verified(files, digests, folder, target)
-    # A stop just before this write is harmless: the next load replaces the rows of the same files.
-    ledger.upsert(files)
+    files = listed
+    for facts in (file_digests(lines), versions(found, "before"), versions(list_files(folder), "after")):
+        files = files.join(facts, "file_id", "left")
+    files = materialize(files.select("file_id", "digest", *named(status=first_where(obstacles))))
+    return files, lookup(lines, files.where("status IS NULL").select("file_id"), ["file_id"], "left_semi")
 
 
-def _load_verified(files: DataFrame, digests: DataFrame, folder: Location, target: Table) -> DataFrame:
-    """Load the files that have no ``status`` yet, and return all files with theirs.
-
-    ``digests`` is computed again after the lines have been read, which exposes a file that changed meanwhile.
-    """
-    verified = files.where("status IS NULL").select("file_id")
-    lines = number_lines(text_lines(folder.spark.read, folder).where(narrow_to(verified)), only=verified)
+def load_files(listed: DataFrame, folder: Location, out: Location) -> None:
+    """Load each listed file that isn't loaded yet, or record in the ledger why not. Loaded files aren't opened again."""
+    target, ledger = feed_tables(out)
+    due = listed.join(ledger.read().where("status = 'loaded'"), "file_id", "left_anti") if ledger.exists() else listed
+    files, lines = read_verified(due, folder)
     rows = materialize(typed_rows(data_lines(lines), "file_id", "line_no", "malformed"))
-    faults = {"changed": fails("digest = digest_after"), "unreadable": "has_malformed"}
-    settled = materialize(
-        files.join(digests.withColumnRenamed("digest", "digest_after"), "file_id", "left")
-        .join(rows.groupBy("file_id").agg(*named(has_malformed="any(malformed)")), "file_id", "left")
-        .select("file_id", "digest", *named(status=f"coalesce(status, {first_where(faults, 'loaded')})"))
-    )
-    target.upsert(lookup(rows.drop("malformed"), settled.where("status = 'loaded'").drop("status"), ["file_id"]))
-    return settled
+    status = "coalesce(status, IF(has_malformed, 'unreadable', 'loaded'))"
+    files = files.join(rows.groupBy("file_id").agg(*named(has_malformed="any(malformed)")), "file_id", "left")
+    files = files.select("file_id", "digest", *named(status=status))
+    target.upsert(lookup(rows.drop("malformed"), files.where("status = 'loaded'").drop("status"), ["file_id"]))
+    # A stop just before this write is harmless: the next load replaces the rows of the same files.
+    ledger.upsert(files)

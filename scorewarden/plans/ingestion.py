@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from scorewarden.config import Parameters, Split, fingerprint
 from scorewarden.errors import ContractError, UnfitDataError
 from scorewarden.functions.expressions import named, text
 from scorewarden.functions.hashing import content_fingerprint
-from scorewarden.operators.audits import gate_verdicts
-from scorewarden.operators.splitting import apply_shift, split_by_time, with_slice_name
+from scorewarden.operators.splitting import TimeRanges, apply_shift, split_by_time, with_slice_name
 from scorewarden.operators.validation import (
     DATASETS,
     RANGE_COLUMNS,
     DatasetTally,
     conform_history,
-    fingerprint_payments,
     separate_invalid,
     tally_datasets,
 )
 from scorewarden.schema import HISTORY_COLUMNS
-from scorewarden.session import concurrently, local_frame
+from scorewarden.session import concurrently
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
 REPORT = "validation_report.json"
 QUARANTINE = "quarantine"
 SLICES = "slices"
+TIME_RANGES = "time_ranges.json"
+
+# Spark's error conditions for a table that is absent, corrupt, or of types that can't be read as numbers.
+_READ_ERROR = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PARQUET_TYPE|DATATYPE_MISMATCH.CAST)"
+)
 
 
 def slice_table(out: Location) -> Table:
@@ -39,38 +44,46 @@ def slice_table(out: Location) -> Table:
     return Table(out / SLICES, partition_by="slice_name")
 
 
-def validate_history(read: Callable[[], DataFrame], split: Split, out: Location) -> dict:
+def validate_history(
+    read: Callable[[], DataFrame], split: Split, out: Location, raw_fingerprint: str | None = None
+) -> dict:
     """Check the history and its development slices, and write the report whatever the outcome.
 
-    The history is given as a function, so that a failure to read it ends up in the report as well.
+    The history is given as a function, so that a failure to read it ends up in the report as well. Any other failure
+    is raised, and leaves a failed report in place of an earlier one. ``raw_fingerprint`` identifies the raw data if
+    the rows to check are only a part of it.
     """
+
+    def write(datasets: dict[str, dict], rows_fingerprint: str | None = None) -> dict:
+        report = {
+            "overall_status": _status(all(dataset["status"] == "passed" for dataset in datasets.values())),
+            "raw_data_fingerprint": raw_fingerprint or rows_fingerprint,
+            "checked_rows_fingerprint": rows_fingerprint,
+            "split_parameter_fingerprint": fingerprint(split),
+            "datasets": datasets,
+        }
+        (out / REPORT).write_json(report)
+        return report
+
+    write(_unchecked("completed", "the validation did not run to its end"))
     try:
         stored = read()
-        rows = conform_history(stored)
-        tallies, data_fingerprint = concurrently(
-            out.spark, lambda: tally_datasets(with_slice_name(rows, split)), lambda: fingerprint_payments(rows)
-        )
+        sliced, ranges = with_slice_name(conform_history(stored), split)
+        tallies = tally_datasets(sliced)
     except (PySparkException, Py4JJavaError) as error:
-        failure = {"status": "failed", "checks": [{"name": "readable", "passed": False}], "details": str(error)}
-        datasets, data_fingerprint = dict.fromkeys(DATASETS, failure), None
-    else:
-        datasets = {name: _dataset_report(tally, stored) for name, tally in tallies.items()}
-    report = {
-        "overall_status": _status(all(dataset["status"] == "passed" for dataset in datasets.values())),
-        "raw_data_fingerprint": data_fingerprint,
-        "split_parameter_fingerprint": fingerprint(split),
-        "datasets": datasets,
-    }
-    (out / REPORT).write_json(report)
-    return report
+        if not _READ_ERROR.search(str(error)):
+            raise
+        return write(_unchecked("readable", str(error)))
+    (out / TIME_RANGES).write_json(asdict(ranges), indent=None)
+    return write({name: _dataset_report(tally, stored) for name, tally in tallies.items()}, tallies["raw"].fingerprint)
 
 
-def screen_history(history: DataFrame, split: Split, out: Location) -> None:
+def screen_history(history: DataFrame, split: Split, out: Location, raw_fingerprint: str | None = None) -> None:
     """Quarantine the invalid rows and validate the others. A failure is raised after both have been written."""
     valid, rejected = separate_invalid(history, label_required=True)
     report, _ = concurrently(
         out.spark,
-        lambda: validate_history(lambda: valid, split, out),
+        lambda: validate_history(lambda: valid, split, out, raw_fingerprint),
         lambda: Table(out / QUARANTINE).replace(rejected),
     )
     failed = [
@@ -86,40 +99,43 @@ def screen_history(history: DataFrame, split: Split, out: Location) -> None:
 def write_slices(history: DataFrame, params: Parameters, out: Location) -> Table:
     """Write the valid rows as slices, provided that the stored report has passed these very rows for this split.
 
-    The files are read back and compared with the source before they replace the previous slices.
+    The history is scanned once, and fingerprinted on the way. The new files replace the previous slices only if that
+    fingerprint is the validated one, and if reading them back gives every row once.
     """
+    checked_fingerprint = _require_passed_report(out, params.split)
     valid, _ = separate_invalid(history, label_required=True)
-    tallies = named(
-        n_rows="count(*)",
-        n_fraud="count_if(is_fraud = 1)",
-        ids=content_fingerprint(["txn_id"]),
-        fingerprint=content_fingerprint(HISTORY_COLUMNS),
-    )
-    source = valid.agg(*tallies).collect()[0]
-    _require_open_gate(out, source.fingerprint, params.split)
-
-    sliced = split_by_time(valid, params.split, source.n_rows)
+    ids, whole = content_fingerprint(["txn_id"]), content_fingerprint(HISTORY_COLUMNS)
+    source = Observation()
+    sliced = split_by_time(valid, params.split, TimeRanges(**(out / TIME_RANGES).read_json()))
+    sliced = sliced.observe(source, *named(ids=ids, fingerprint=whole))
     if params.shift.enabled:
         sliced = apply_shift(sliced, params.shift, f"slice_name = {text(params.shift.batch)}")
     table = slice_table(out)
     draft = table.prepare(sliced)
+    if not draft.folders or source.get["fingerprint"] != checked_fingerprint:
+        raise ContractError("the validation report doesn't permit ingest: data_changed")
+
+    tallies = named(n_rows="count(*)", n_fraud="count_if(is_fraud = 1)", ids=ids, fingerprint=whole)
     written = {row.slice_name: row for row in table.read(draft).rollup("slice_name").agg(*tallies).collect()}
-    if not written or written.pop(None).ids != source.ids:
+    if written.pop(None).ids != source.get["ids"]:
         raise ContractError("the written slices don't hold every valid row exactly once")
     notes = {name: {key: row[key] for key in ("n_rows", "n_fraud", "fingerprint")} for name, row in written.items()}
     return table.publish(replace(draft, notes=notes))
 
 
-def _require_open_gate(out: Location, data_fingerprint: str, split: Split) -> None:
-    body = (out / REPORT).read_text()
-    evidence = local_frame(
-        out.spark,
-        [(0, "" if body is None else "validation_report", body, data_fingerprint)],
-        "run_id bigint, doc_name string, body string, input_sha256 string",
-    )
-    verdict = gate_verdicts(evidence, split).collect()[0].verdict
-    if verdict != "open":
-        raise ContractError(f"the validation report doesn't permit ingest: {verdict}")
+def _require_passed_report(out: Location, split: Split) -> str:
+    """The fingerprint of the rows that the stored report has passed for this split."""
+    report = (out / REPORT).read_json()
+    statuses = [report.get("datasets", {}).get(name, {}).get("status") for name in DATASETS]
+    if {report.get("overall_status"), *statuses} != {"passed"}:
+        raise ContractError("the validation report doesn't permit ingest: failed_or_incomplete")
+    if report.get("split_parameter_fingerprint") != fingerprint(split):
+        raise ContractError("the validation report doesn't permit ingest: split_changed")
+    return report.get("checked_rows_fingerprint")
+
+
+def _unchecked(check: str, details: str) -> dict[str, dict]:
+    return dict.fromkeys(DATASETS, {"status": "failed", "checks": [{"name": check, "passed": False}], "details": details})
 
 
 def _status(passed: bool) -> str:

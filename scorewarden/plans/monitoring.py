@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scorewarden.config import Costs, Drift
 from scorewarden.functions.documents import sorted_struct
-from scorewarden.functions.expressions import double, named, one_of, text
+from scorewarden.functions.expressions import double, named, text
 from scorewarden.models.store import OperatingPoint
 from scorewarden.operators import ks, psi
+from scorewarden.operators.joins import lookup
 from scorewarden.operators.labels import OUTCOME_METRICS, outcomes_once_labelled
-from scorewarden.operators.reconciliation import check_predictions
+from scorewarden.operators.reconciliation import CONTENT, check_against_content
 from scorewarden.operators.validation import check_batches
-from scorewarden.schema import FEATURES, MAX_BATCHES, STAMPS
-from scorewarden.session import collect_bounded, concurrently, local_frame, materialize
+from scorewarden.schema import FEATURES, STAMPS
+from scorewarden.session import concurrently, materialize
 from scorewarden.sources.archive import DOCUMENT_NAMES
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
@@ -26,32 +26,28 @@ from scorewarden.sources.table import Table
 class Admission:
     """The delivered batches, each with ``n_rows``, its stamp and, if it can't be monitored, the ``reason``."""
 
-    batches: list[Row]
+    batches: DataFrame
 
     @classmethod
     def check(cls, rows: DataFrame, predictions: DataFrame, register: DataFrame, point: OperatingPoint) -> Admission:
-        """A batch is admitted if it passes its data contract and its predictions belong to it."""
-        logged = check_predictions(rows, predictions, register, point.model_id, point.threshold)
+        """A batch is admitted if it passes its data contract and its predictions belong to it; one scan of each table."""
+        checked = materialize(check_batches(rows, source=CONTENT))
+        logged = check_against_content(checked, predictions, register, point.model_id, point.threshold)
         reason = "IF(passed, 'predictions: ' || failure, 'rows: ' || array_join(failed_checks, ', '))"
-        verdicts = (
-            check_batches(rows)
-            .join(logged.select("batch", "failure"), "batch")
-            .join(register, "batch", "left")
-            .select("batch", "n_rows", "data_fingerprint", *named(reason=reason))
-        )
-        return cls(collect_bounded(verdicts, MAX_BATCHES, "batches"))
+        verdicts = checked.join(logged.select("batch", "failure"), "batch").join(register, "batch", "left")
+        return cls(materialize(verdicts.select("batch", "n_rows", "data_fingerprint", *named(reason=reason))))
 
     @property
-    def stamps(self) -> dict[str, str]:
-        """The data fingerprint of each admitted batch."""
-        return {batch.batch: batch.data_fingerprint for batch in self.batches if batch.reason is None}
+    def stamps(self) -> DataFrame:
+        """Each admitted batch with its ``batch_data_fingerprint``."""
+        return self.batches.where("reason IS NULL").select("batch", *named(batch_data_fingerprint="data_fingerprint"))
 
     @property
-    def refusals(self) -> dict[str, str]:
-        return {batch.batch: batch.reason for batch in self.batches if batch.reason is not None}
+    def refusals(self) -> DataFrame:
+        return self.batches.where("reason IS NOT NULL").select("batch", "reason")
 
     def admitted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(one_of("batch", self.stamps))
+        return lookup(rows, self.stamps.select("batch"), ["batch"], "left_semi")
 
 
 def feature_bins(reference: DataFrame, drift: Drift) -> psi.Bins:
@@ -111,13 +107,12 @@ def summarize(features: DataFrame, outcomes: DataFrame, admission: Admission, po
         "pct_drifted_features": psi.percent_drifted(),
         "amount_psi": "max(IF(feature = 'amount', psi, NULL))",
     }
-    stamps = local_frame(features.sparkSession, admission.stamps.items(), "batch string, batch_data_fingerprint string")
     targets = ("target_rate", "baseline_target_rate", "target_rate_delta")
     return (
         features.groupBy("batch")
         .agg(*named(**drift))
         .join(outcomes, "batch")
-        .join(F.broadcast(stamps), "batch")
+        .join(admission.stamps, "batch")
         .select("*", *named(promoted_model_id=text(point.model_id), operating_threshold=double(point.threshold)))
         .select("batch", "n_rows", "label_status", *drift, "prediction_psi", *targets, *OUTCOME_METRICS, *STAMPS)
     )

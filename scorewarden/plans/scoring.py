@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from scorewarden.functions.confusion import flagged
-from scorewarden.functions.expressions import double, named, one_of, text
+from scorewarden.functions.expressions import double, named, text
 from scorewarden.functions.hashing import content_fingerprint
 from scorewarden.models.store import Model, OperatingPoint
 from scorewarden.operators.validation import check_batches
-from scorewarden.schema import HISTORY_COLUMNS, MAX_BATCHES
-from scorewarden.session import collect_bounded, local_frame
+from scorewarden.schema import HISTORY_COLUMNS
+from scorewarden.session import in_turn, local_frame, materialize
 from scorewarden.sources.storage import Location
-from scorewarden.sources.table import Table
+from scorewarden.sources.table import Commit, Table
 
 PREDICTIONS = "predictions"
-REFUSALS = "refused_batches.json"
-REPORT = "scoring_report.json"
-
-# A stop loses one commit's work at most; each commit costs a scan of the batches that it holds.
-MIN_COMMIT_ROWS = 100_000_000
-MAX_COMMITS = 16
+REFUSALS = "refused_batches"
+REPORT = "scoring_report"
+ATTEMPTS = "_scoring_attempts"
+# Batches are written side by side, so that small ones don't leave the cluster idle.
+BATCHES_AT_ONCE = 8
 
 _COPIED = ("batch", "row_position", "txn_id", "time_s", "amount")
 
@@ -57,43 +57,58 @@ class BatchScoring:
     out: Location
 
     def run(self, resume: bool = False) -> Table:
-        """Score every acceptable batch. With ``resume``, keep those already scored from the same model and rows."""
+        """Score every acceptable batch, and record each as finished as soon as it and those before it by name are.
+
+        With ``resume``, batches that were already scored from the same model and rows are kept.
+        """
         table = prediction_table(self.out)
-        finished = table.current().notes
-        attempt = 1 + max((note["attempt"] for note in finished.values()), default=0)
-        accepted = self.screen()
-        withdrawn = finished.keys() - {batch.batch for batch in accepted}
-        if resume:
-            accepted = [batch for batch in accepted if finished.get(batch.batch, {}).get("basis") != self._basis(batch)]
-        for group in _commit_groups(accepted):
-            self.commit(group, attempt, withdrawn)
+        finished, attempt, accepted = table.current().notes, self._count_attempt(), self.screen()
+        self._withdraw_all_but(accepted, finished)
+        in_order = accepted.coalesce(1).sortWithinPartitions("batch").toLocalIterator()
+        due = (b for b in in_order if not resume or finished.get(b.batch, {}).get("basis") != self._basis(b))
+        for batches in batched(due, BATCHES_AT_ONCE):
+            self._score_side_by_side(batches, attempt)
         counts = table.read().groupBy("batch").agg(*named(n_scored="count(*)", n_flagged="sum(pred)"))
-        report = sorted(collect_bounded(counts, MAX_BATCHES, "batches"))
-        (self.out / REPORT).write_json([batch.asDict() for batch in report])
+        Table(self.out / REPORT, "json").replace(counts)
         return table
 
-    def screen(self) -> list[Row]:
-        """Validate the batches, record the refused ones, and return the accepted ones in name order."""
+    def screen(self) -> DataFrame:
+        """Validate the batches, record the refused ones with their failed checks, and return the accepted ones."""
         checked = check_batches(self.rows, content=content_fingerprint(["row_position", *HISTORY_COLUMNS]))
-        stamped = checked.join(self.register.select("batch", "data_fingerprint"), "batch", "left")
-        batches = sorted(collect_bounded(stamped, MAX_BATCHES, "batches"))
-        (self.out / REFUSALS).write_json({batch.batch: batch.failed_checks for batch in batches if not batch.passed})
-        return [batch for batch in batches if batch.passed]
-
-    def predictions(self, batches: Sequence[Row]) -> DataFrame:
-        """The stamped predictions for some of the accepted batches."""
-        stamps = {batch.batch: batch.data_fingerprint for batch in batches}
-        scored = self.model.score(self.rows.where(one_of("batch", stamps)), *_COPIED, "is_fraud")
-        stamp_frame = local_frame(self.out.spark, stamps.items(), "batch string, batch_data_fingerprint string")
-        stamped = with_decision(scored, self.point).join(F.broadcast(stamp_frame), "batch")
+        batches = materialize(checked.join(self.register.select("batch", "data_fingerprint"), "batch", "left"))
+        Table(self.out / REFUSALS, "json").replace(batches.where("NOT passed").select("batch", "failed_checks"))
+        return batches.where("passed")
+
+    def predictions(self, batch: str | None, data_fingerprint: str | None) -> DataFrame:
+        """The stamped predictions of one batch. Its name is pushed down, so the scan skips other batches' row groups."""
+        scored = self.model.score(self.rows.where(f"batch = {text(batch)}"), *_COPIED, "is_fraud")
+        stamped = with_decision(scored, self.point).select("*", *named(batch_data_fingerprint=text(data_fingerprint)))
         return stamped.select(*(name for name in stamped.columns if name != "is_fraud"), "is_fraud")
 
-    def commit(self, batches: Sequence[Row], attempt: int, withdrawn: set[str] | frozenset[str] = frozenset()) -> None:
-        """Write the batches' predictions and their completion records in one step, and drop the withdrawn batches."""
+    def write_batch(self, batch: Row) -> Commit:
+        """Write a batch's predictions to a folder of their own, which no reader sees yet."""
+        return prediction_table(self.out).prepare(self.predictions(batch.batch, batch.data_fingerprint))
+
+    def _count_attempt(self) -> int:
+        folder = self.out / ATTEMPTS
+        attempt = len(folder.names()) + 1
+        (folder / f"{attempt}.json").write_json({"promoted_model_id": self.point.model_id})
+        return attempt
+
+    def _score_side_by_side(self, batches: Sequence[Row], attempt: int) -> None:
         table = prediction_table(self.out)
-        done = {batch.batch: {"attempt": attempt, "basis": self._basis(batch)} for batch in batches}
-        kept = {name: note for name, note in table.current().notes.items() if name not in withdrawn}
-        table.replace_partitions(self.predictions(batches), done.keys() | withdrawn, kept | done)
+        writes = in_turn(self.out.spark, *(partial(self.write_batch, batch) for batch in batches))
+        for written, batch in zip(writes, batches):
+            record = {batch.batch: {"attempt": attempt, "basis": self._basis(batch)}}
+            table.replace_partitions(written, [batch.batch], table.current().notes | record)
+
+    def _withdraw_all_but(self, accepted: DataFrame, finished: dict) -> None:
+        """Drop the predictions of batches that are gone or refused now. Afterwards the table exists in any case."""
+        table = prediction_table(self.out)
+        stale = local_frame(self.out.spark, zip(finished), "batch string").join(accepted, "batch", "left_anti")
+        withdrawn = {row.batch for row in stale.collect()}
+        kept = {name: note for name, note in finished.items() if name not in withdrawn}
+        table.replace_partitions(Commit(schema=self.predictions(None, None).schema.jsonValue()), withdrawn, kept)
 
     def _basis(self, batch: Row) -> dict:
         return {
@@ -102,16 +117,3 @@ class BatchScoring:
             "batch_data_fingerprint": batch.data_fingerprint,
             "content_fingerprint": batch.content,
         }
-
-
-def _commit_groups(batches: Sequence[Row]) -> Iterator[list[Row]]:
-    """Runs of batches with enough rows for a commit. There is always one, so that the table exists afterwards."""
-    enough = max(MIN_COMMIT_ROWS, sum(batch.n_rows for batch in batches) / MAX_COMMITS)
-    group, n_rows = [], 0
-    for batch in batches:
-        if n_rows >= enough:
-            yield group
-            group, n_rows = [], 0
-        group.append(batch)
-        n_rows += batch.n_rows
-    yield group

@@ -5,14 +5,17 @@ The stages hand over through the output folder only, so each can also run alone.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import cached_property, partial
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from scorewarden.config import Parameters, fingerprint
 from scorewarden.errors import ContractError, ScorewardenError
-from scorewarden.functions.payments import CALIBRATION, HELD_OUT, PRODUCTION
 from scorewarden.models.store import (
     MODEL,
     OPERATING_POINT,
@@ -21,7 +24,8 @@ from scorewarden.models.store import (
     model_document,
     stored_operating_point,
 )
-from scorewarden.operators.validation import fingerprint_payments
+from scorewarden.operators.column_report import describe_measured
+from scorewarden.operators.validation import describe_data
 from scorewarden.plans import evaluation, ingestion, monitoring, review, scoring, training
 from scorewarden.plans.stages import Stage
 from scorewarden.schema import TABLE_SCHEMAS
@@ -32,28 +36,47 @@ from scorewarden.sources.table import Table
 
 MANIFEST_VERSION = 1
 MANIFEST = "run_manifest.json"
+RAW_DATA = "raw_data.json"
 FEATURE_DRIFT = "feature_drift"
+COLUMN_REPORTS = "column_reports"
+COLUMN_REPORT_STATUS = "column_report_status.json"
 
 OUTCOME_SCHEMA = """
     batch string, n_rows bigint, threshold double, baseline_pr_auc double, n_flagged bigint,
     pct_drifted_features double, prediction_psi double, pr_auc double, recall double, status string,
     reason_codes array<string>, overall_status string"""
 
-_TRAIN = "batch = 'train'"
 
+def column_report_table(out: Location) -> Table:
+    """The side-by-side report of every column, one folder per production batch."""
+    return Table(out / COLUMN_REPORTS, partition_by="batch")
 
-class Workflow:
-    """One run over ``history``. Given a ``frozen`` model and its id, that is used instead of training one."""
 
-    def __init__(self, history: DataFrame, params: Parameters, out: Location, frozen: tuple[Model, str] | None = None):
+class Workflow:
+    """One run over ``history``, about which ``provenance`` says what is known.
+
+    Given a ``frozen`` model and its id, that is used instead of training one.
+    """
+
+    def __init__(
+        self,
+        history: DataFrame,
+        params: Parameters,
+        out: Location,
+        provenance: Mapping[str, Any],
+        frozen: tuple[Model, str] | None = None,
+    ):
         self.history = history
         self.params = params
         self.out = out
+        self.provenance = provenance
         self.frozen = frozen
 
     @cached_property
     def stages(self) -> dict[str, Stage]:
         params, slices, report, point = self.params, ingestion.SLICES, ingestion.REPORT, OPERATING_POINT
+        screened = [report, ingestion.TIME_RANGES, ingestion.QUARANTINE]
+        columns = [COLUMN_REPORTS, COLUMN_REPORT_STATUS]
         champion = [MODEL, training.CHAMPION]
         fitted = [training.CANDIDATES, *map(training.candidate_file, params.training.candidates)]
         calibrated = [slices, *champion, point]
@@ -65,19 +88,21 @@ class Workflow:
         evidence = [review.SUMMARY, *map(review.detail_file, params.split.production_names)]
         decisions = [review.DECISIONS, review.DECISION_LOG]
         stages = [
-            Stage("validate", self._validate, self._history_and_split, [], [report, ingestion.QUARANTINE]),
+            Stage("identify", self._identify, lambda: self._raw_data, [], [RAW_DATA]),
+            Stage("validate", self._validate, lambda: params.split, [RAW_DATA], screened),
             Stage("ingest", self._ingest, lambda: [params.split, params.shift], [report], [slices]),
             Stage("train", self._train, lambda: params.training, [slices], fitted),
-            Stage("promote", self._promote, lambda: params, [report, *fitted], promoted),
+            Stage("promote", self._promote, lambda: params, [RAW_DATA, *fitted], promoted),
             Stage("adopt", self._adopt, self._frozen_model, [], champion),
             Stage("threshold", self._threshold, lambda: params.costs, [slices, *champion], choice),
             Stage("evaluate", self._evaluate, lambda: params.costs, calibrated, views),
             Stage("explain", self._explain, lambda: params.explain, calibrated, explanation),
             Stage("score", self._score, lambda: None, calibrated, [scoring.PREDICTIONS, scoring.REPORT]),
             Stage("drift", self._measure_feature_drift, lambda: params.drift, [slices], [FEATURE_DRIFT]),
+            Stage("columns", self._report_columns, lambda: None, [slices, FEATURE_DRIFT], columns),
             Stage("monitor", self._monitor, lambda: params.costs, measured, evidence),
             Stage("decide", self._decide, lambda: params.limits, [review.SUMMARY, point], decisions),
-            Stage("manifest", self._write_manifest, lambda: params, [report, review.DECISIONS], [MANIFEST]),
+            Stage("manifest", self._write_manifest, lambda: params, [RAW_DATA, review.DECISIONS], [MANIFEST]),
         ]
         unused = ("train", "promote") if self.frozen else ("adopt",)
         return {stage.name: stage for stage in stages if stage.name not in unused}
@@ -96,8 +121,8 @@ class Workflow:
                 update("train", "promote", "threshold")
                 concurrently(self.out.spark, *(partial(update, name) for name in ("evaluate", "explain", "score")))
 
-        update("validate", "ingest")
-        concurrently(self.out.spark, use_model, partial(update, "drift"))
+        update("identify", "validate", "ingest")
+        concurrently(self.out.spark, use_model, partial(update, "drift", "columns"))
         update("monitor", "decide", "manifest")
         return redone
 
@@ -110,21 +135,25 @@ class Workflow:
     def outcome(self) -> list[dict]:
         """What the stored evidence says about each production batch, including all fields of ``OUTCOME_SCHEMA``."""
         report, point = (self.out / review.DECISIONS).read_json(), stored_operating_point(self.out)
-        scored = {entry["batch"]: entry for entry in (self.out / scoring.REPORT).read_json()}
+        scored = {row.batch: row.asDict() for row in Table(self.out / scoring.REPORT, "json").read().collect()}
         return [
             summary | decision | scored[summary["batch"]] | asdict(point) | {"overall_status": report["overall_status"]}
             for summary, decision in zip((self.out / review.SUMMARY).read_json(), report["decisions"], strict=True)
         ]
 
-    def _history_and_split(self) -> list:
-        return [fingerprint_payments(self.history), self.params.split]
+    @cached_property
+    def _raw_data(self) -> dict:
+        return describe_data(self.history, self.provenance)
 
     def _frozen_model(self) -> list:
         model, model_id = self.frozen
         return [model_document(model), model_id]
 
-    def _slices(self) -> DataFrame:
-        return ingestion.slice_table(self.out).read().withColumnRenamed("slice_name", "batch")
+    def _slices(self, *names: str) -> DataFrame:
+        return ingestion.slice_table(self.out).read(partitions=names).withColumnRenamed("slice_name", "batch")
+
+    def _production(self) -> DataFrame:
+        return self._slices(*self.params.split.production_names)
 
     def _slice_fingerprints(self) -> dict[str, str]:
         return {name: note["fingerprint"] for name, note in ingestion.slice_table(self.out).current().notes.items()}
@@ -133,7 +162,7 @@ class Workflow:
         return local_frame(self.out.spark, self._slice_fingerprints().items(), "batch string, data_fingerprint string")
 
     def _calibration(self) -> evaluation.Calibration:
-        rows, stamp = self._slices().where(CALIBRATION), self._slice_fingerprints()["calibration"]
+        rows, stamp = self._slices("calibration"), self._slice_fingerprints()["calibration"]
         return evaluation.Calibration(rows, *training.load_champion(self.out), stamp)
 
     def _calibrated(self) -> tuple[evaluation.Calibration, OperatingPoint]:
@@ -141,8 +170,11 @@ class Workflow:
         calibration = self._calibration()
         return calibration, stored_operating_point(self.out, calibration.stamps)
 
+    def _identify(self) -> None:
+        (self.out / RAW_DATA).write_json(self._raw_data)
+
     def _validate(self) -> None:
-        ingestion.screen_history(self.history, self.params.split, self.out)
+        ingestion.screen_history(self.history, self.params.split, self.out, self._raw_data["fingerprint_sha256"])
 
     def _ingest(self) -> None:
         ingestion.write_slices(self.history, self.params, self.out)
@@ -151,13 +183,11 @@ class Workflow:
         training.install_champion(*self.frozen, self.out)
 
     def _train(self) -> None:
-        slices = self._slices()
-        training.fit_candidates(slices.where(_TRAIN), slices.where(HELD_OUT), self.params.training, self.out)
+        training.fit_candidates(self._slices("train"), self._slices("model_valid"), self.params.training, self.out)
 
     def _promote(self) -> None:
         no_versions = local_frame(self.out.spark, [], TABLE_SCHEMAS["model_versions"])
-        report = (self.out / ingestion.REPORT).read_json()
-        training.promote_best(no_versions, report["raw_data_fingerprint"], self.params, self.out)
+        training.promote_best(no_versions, (self.out / RAW_DATA).read_json(), self.params, self.out)
 
     def _threshold(self) -> None:
         evaluation.choose_operating_point(self._calibration(), self.params.costs, self.out)
@@ -172,25 +202,34 @@ class Workflow:
 
     def _score(self) -> None:
         calibration, point = self._calibrated()
-        production = self._slices().where(PRODUCTION)
-        scoring.BatchScoring(production, self._slice_register(), calibration.model, point, self.out).run()
+        scoring.BatchScoring(self._production(), self._slice_register(), calibration.model, point, self.out).run()
 
     def _measure_feature_drift(self) -> None:
-        slices = self._slices()
-        features = monitoring.feature_evidence(slices.where(_TRAIN), slices.where(PRODUCTION), self.params.drift)
+        features = monitoring.feature_evidence(self._slices("train"), self._production(), self.params.drift)
         Table(self.out / FEATURE_DRIFT).replace(features)
 
+    def _report_columns(self) -> None:
+        """The reports are a service to analysts: their failure is recorded, and stops nothing."""
+        reports, failure = column_report_table(self.out), None
+        try:
+            features = Table(self.out / FEATURE_DRIFT).read()
+            reports.replace(describe_measured(self._slices("train"), self._production(), features))
+        except (PySparkException, Py4JJavaError, ScorewardenError) as error:
+            failure = {"status": "failed", "error": str(error)}
+        batches = self._slice_fingerprints().keys() & set(self.params.split.production_names)
+        (self.out / COLUMN_REPORT_STATUS).write_json(dict.fromkeys(batches, failure or {"status": "generated"}))
+
     def _monitor(self) -> None:
         calibration, point = self._calibrated()
-        slices, predictions = self._slices(), scoring.prediction_table(self.out).read()
-        references = slices.where(_TRAIN), calibration.model.score(calibration.rows)
+        predictions = scoring.prediction_table(self.out).read()
+        references = self._slices("train"), calibration.model.score(calibration.rows)
         admission, outcomes = concurrently(
             self.out.spark,
-            lambda: monitoring.Admission.check(slices.where(PRODUCTION), predictions, self._slice_register(), point),
+            lambda: monitoring.Admission.check(self._production(), predictions, self._slice_register(), point),
             lambda: monitoring.prediction_evidence(predictions, *references, point.threshold, self.params.costs),
         )
-        if admission.refusals:
-            raise ContractError(f"stored batches or predictions fail their checks: {admission.refusals}")
+        if refused := admission.refusals.first():
+            raise ContractError(f"the stored batch {refused.batch} fails its checks ({refused.reason})")
         features = Table(self.out / FEATURE_DRIFT).read()
         details = monitoring.with_feature_detail(monitoring.summarize(features, outcomes, admission, point), features)
         review.write_drift_evidence(details, self.params.split.production_names, self.out)
@@ -199,13 +238,6 @@ class Workflow:
         review.write_decisions(stored_operating_point(self.out), self.params.limits, self.out)
 
     def _write_manifest(self) -> None:
-        report = (self.out / ingestion.REPORT).read_json()
-        raw = report["datasets"]["raw"]
-        data = {
-            "source": "transactions",
-            "rows": raw["row_count"],
-            "fraud": raw["fraud_count"],
-            "fingerprint_sha256": report["raw_data_fingerprint"],
-        }
+        data = (self.out / RAW_DATA).read_json()
         parameters = {"values": asdict(self.params), "fingerprint_sha256": fingerprint(self.params)}
         (self.out / MANIFEST).write_json({"schema_version": MANIFEST_VERSION, "data": data, "parameters": parameters})

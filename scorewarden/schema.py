@@ -16,9 +16,6 @@ FILE_HEADER = ("Time", *(name.upper() for name in COMPONENTS), "Amount", "Class"
 DEVELOPMENT_SLICES = ("train", "model_valid", "calibration")
 PRODUCTION_PREFIX = "prod_"
 
-# Batches grow in size, not in number. Jobs that collect one row per batch refuse more than this many.
-MAX_BATCHES = 200_000
-
 _VALUES = ", ".join(f"{name} double" for name in MEASURES) + ", is_fraud int"
 
 TABLE_SCHEMAS = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -102,6 +102,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
+    return list(in_turn(spark, *actions))
+
+
+def in_turn(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Any]:
+    """Like ``concurrently``, but give each result as soon as it and those before it are there."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield future.result()

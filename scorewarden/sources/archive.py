@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorewarden.functions.documents import is_well_formed, parse_document
 from scorewarden.functions.expressions import named, text
+from scorewarden.session import local_frame
 from scorewarden.sources.storage import Location
 
 DETAIL_PREFIX = "drift/"
@@ -84,7 +85,8 @@ DOCUMENT_TYPES = {
             batch string, status string, label_status string, reason_codes array<string>,
             observed struct<{_OBSERVED}>>>>""",
     "run_manifest": """struct<
-        data struct<source string, fingerprint_sha256 string>, parameters struct<fingerprint_sha256 string>>""",
+        data struct<source string, rows double, fingerprint_sha256 string>,
+        parameters struct<fingerprint_sha256 string>>""",
 }
 
 READABLE = is_well_formed("body")
@@ -97,10 +99,13 @@ def with_column_names(metrics: dict) -> dict:
 
 def read_run_folder(folder: Location, run_id: int = 0) -> DataFrame:
     """The documents that a workflow has written to ``folder``, as archive rows."""
-    files = folder.spark.read.text([f"{folder}/*.json", f"{folder}/{DETAIL_PREFIX}*.json"], wholetext=True)
+    documents = [f"{part}{name}" for part in ("", DETAIL_PREFIX) for name in (folder / part).names()]
+    files = folder.spark.read.text([f"{folder}/{name}" for name in documents if name.endswith(".json")], wholetext=True)
     prefix = f"IF(endswith(_metadata.file_path, '/{DETAIL_PREFIX}' || _metadata.file_name), '{DETAIL_PREFIX}', '')"
     name = f"{prefix} || substring_index(_metadata.file_name, '.json', 1)"
-    return files.select(*named(run_id=f"{run_id}L", doc_name=name, body="value"))
+    # A row without a document stands for the run, which audits must find even if it has written nothing.
+    run = local_frame(folder.spark, [(run_id, "", None)], "run_id bigint, doc_name string, body string")
+    return run.union(files.select(*named(run_id=f"{run_id}L", doc_name=name, body="value")))
 
 
 def run_documents(evidence: DataFrame, *names: str) -> DataFrame:

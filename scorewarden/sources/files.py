@@ -1,33 +1,33 @@
-"""Comma-separated files in folders. A delivered file lies in a subfolder ``file_id=<id>``, as names may repeat."""
+"""Comma-separated files in folders, read through Spark's own file system whatever their size.
+
+A file is known by its path. Its ``file_id`` is that of a folder ``file_id=<id>`` in which it lies, or else a negative
+number derived from the path.
+"""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import re
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from scorewarden.functions.expressions import named
+from scorewarden.errors import ContractError
+from scorewarden.functions.delimited import is_blank, split_cells, without_final_cr
+from scorewarden.functions.expressions import constant, fails, named, text
 from scorewarden.operators.joins import lookup
+from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.validation import conform_history
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
-from scorewarden.session import local_frame, materialize, parallelism
+from scorewarden.session import materialize, parallelism
 from scorewarden.sources.storage import Location
 
-# Files up to this size are hashed in one piece by Spark itself.
-WHOLE_FILE_BYTES = 64 << 20
-READ_BYTES = 8 << 20
-MAX_NAMED_FILES = 50_000
 # An imported row's id has its line number in this many low bits, and its file's number above them.
 LINE_BITS = 40
+BYTE_ORDER_MARK = text("﻿")
 
-# Taken from the path instead of by partition discovery, which fails on a folder that is still empty.
-_FILE_ID = "try_cast(regexp_extract(_metadata.file_path, '/file_id=([^/]+)/[^/]+$') AS bigint)"
+_FOLDER_ID = "try_cast(regexp_extract(file_path, '/file_id=([^/]+)/[^/]+$') AS bigint)"
+_FILE_ID = f"coalesce({_FOLDER_ID}, -1 - shiftrightunsigned(xxhash64(file_path), 1))"
 
 
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
@@ -38,69 +38,79 @@ def lay_out_files(lines: DataFrame, folder: Location) -> None:
     in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
 
 
+def list_files(folder: Location) -> DataFrame:
+    """The files that have content, as they are now; none is opened. ``version`` changes when a file does."""
+    files = folder.spark.read.load(_literally(folder.uri), "binaryFile", recursiveFileLookup=True)
+    described = named(file_path="_metadata.file_path", version="struct(length, modificationTime)")
+    return files.select("path", *described).select("*", *named(file_id=_FILE_ID))
+
+
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
     """The folder's lines in reading order, as a table or a stream. A large file is read in blocks by many tasks."""
-    lines = reader.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(*named(file_id=_FILE_ID, block="_metadata.file_block_start", line_text="value"))
+    return _with_origin(reader.text(_literally(folder.uri), lineSep="\n", recursiveFileLookup=True))
 
 
-def number_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Give ``text_lines``, or those of the files in ``only``, their ``line_no`` from 0.
+def lines_of(files: DataFrame) -> DataFrame:
+    """``text_lines`` of just these rows of ``list_files``, whose paths Spark needs in order to plan the scan."""
+    paths = [_literally(path) for path in files.select("path").toArrow()["path"].to_pylist()]
+    return _with_origin(files.sparkSession.read.text(paths, lineSep="\n"))
 
-    The files are read once, here; the result doesn't go back to them.
-    """
-    read = lines.select("*", *named(serial="monotonically_increasing_id()"))
-    read = materialize(read if only is None else lookup(read, only, ["file_id"]))
-    # The window sees one row per block of a file.
-    lines_before = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY block) - n_lines"
-    blocks = (
-        read.groupBy("file_id", "block")
-        .agg(*named(n_lines="count(*)", first_serial="min(serial)"))
-        .select("file_id", "block", *named(shift=f"{lines_before} - first_serial"))
-    )
-    numbered = lookup(read, blocks, ["file_id", "block"]).select("*", *named(line_no="serial + shift"))
-    return numbered.drop("block", "serial", "shift")
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``text_lines`` into ``file_id``, ``file_path``, ``line_no`` from 0, ``line_text`` and ``line_end``.
 
-def read_history_files(location: Location) -> DataFrame:
-    """A history table from files with the canonical header. ``txn_id`` rises with the file name and the line.
-
-    A cell that isn't a number becomes null, which validation then reports. Another header is an error.
+    The files are read once, here, and texts and ends together are exactly their bytes. Spark's reader shows neither a
+    byte order mark nor whether the last line has an end, but a file's size gives both away.
     """
-    schema = ", ".join(f"{name} double" for name in FILE_HEADER)
-    cells = location.spark.read.csv(location.uri, schema, header=True, enforceSchema=False)
-    # Spark spells the start of a file's URI in two ways, so files are matched by the part after the last slash.
-    names = sorted(uri.rsplit("/", 1)[1] for uri in cells.inputFiles())
-    ids = local_frame(location.spark, enumerate(names), "file_id bigint, file_name string")
-    origin = named(file_name="substring_index(_metadata.file_path, '/', -1)", block="_metadata.file_block_start")
-    numbered = number_lines(cells.select("*", *origin).join(F.broadcast(ids), "file_name").drop("file_name"))
-    txn_id = f"shiftleft(file_id, {LINE_BITS}) + line_no"
-    return conform_history(numbered.select(*named(txn_id=txn_id, **dict(zip(VALUE_COLUMNS, FILE_HEADER)))))
+    read = materialize(lines.select("*", *named(serial="monotonically_increasing_id()")))
+    tallies = named(n_lines="count(*)", n_bytes="sum(octet_length(line_text) + 1)", first_serial="min(serial)")
+    # These windows see one row per block of a file.
+    whole = "PARTITION BY file_path"
+    unseen_bytes = f"file_size - sum(n_bytes) OVER ({whole})"
+    facts = named(
+        file_id=_FILE_ID,
+        shift=f"sum(n_lines) OVER ({whole} ORDER BY block) - n_lines - first_serial",
+        mark=f"IF({unseen_bytes} IN (2, 3), {BYTE_ORDER_MARK}, '')",
+        open_line=f"IF({unseen_bytes} IN (-1, 2), sum(n_lines) OVER ({whole}) - 1, -1)",
+    )
+    blocks = read.groupBy("file_path", "file_size", "block").agg(*tallies).select("file_path", "block", *facts)
+    restored = named(
+        line_no="serial + shift",
+        line_text="IF(serial + shift = 0, mark || line_text, line_text)",
+        line_end=r"IF(serial + shift = open_line, '', '\n')",
+    )
+    return lookup(read, blocks, ["file_path", "block"]).select("file_id", "file_path", *restored)
 
 
-def narrow_to(files: DataFrame) -> str:
-    """A condition on ``file_id`` that all these files meet, by which a scan leaves other files unopened."""
-    ids = [str(file.file_id) for file in files.select("file_id").take(MAX_NAMED_FILES + 1)]
-    return f"file_id IN ({', '.join(ids) or 'NULL'})" if len(ids) <= MAX_NAMED_FILES else "true"
+def read_lines(location: Location) -> DataFrame:
+    """The numbered lines of a file, or of all files below a folder."""
+    return number_lines(text_lines(location.spark.read, location))
 
 
-def stored_digests(folder: Location, condition: str = "true") -> DataFrame:
-    """The SHA-256 ``digest`` of each file's bytes, as they are when the result is computed.
+def history_from_lines(lines: DataFrame) -> DataFrame:
+    """A history table from files with the canonical header; any other header is an error.
 
-    Large files are streamed, never held whole.
+    Every data line gives one row, whose ``txn_id`` rises with the path and the line. A cell that isn't a number becomes
+    null, and so do all cells of a line that has too many or too few, so that validation reports and quarantines them.
     """
-
-    def stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            system, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
-            digest = hashlib.sha256()
-            with system.open_input_stream(path, compression=None) as stream:
-                while content := stream.read(READ_BYTES):
-                    digest.update(content)
-            yield pa.record_batch({"file_id": [file["file_id"]], "digest": [digest.hexdigest()]})
-
-    files = folder.spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    files = files.select("*", *named(file_id=_FILE_ID, uri="_metadata.file_path")).where(condition)
-    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("file_id", *named(digest="sha2(content, 256)"))
-    large = files.where(f"length > {WHOLE_FILE_BYTES}").select("file_id", "uri")
-    return small.unionByName(large.mapInArrow(stream_digests, "file_id bigint, digest string"))
+    content = without_final_cr(f"IF(line_no = 0, trim(LEADING {BYTE_ORDER_MARK} FROM line_text), line_text)")
+    parted = lines.select("*", *named(content=content, cells=split_cells("content")))
+    headers = materialize(parted.where("line_no = 0").select("file_path", "cells"))
+    if misheaded := headers.where(fails(f"cells = {constant(FILE_HEADER, 'array<string>')}")).first():
+        raise ContractError(f"{misheaded.file_path} doesn't have the header {','.join(FILE_HEADER)}")
+    files = with_rank(headers.drop("cells"), [], ["file_path"])
+    rows = lookup(parted.where(f"line_no > 0 AND NOT {is_blank('line_text')}"), files, ["file_path"])
+    numbers = f"IF(size(cells) = {len(FILE_HEADER)}, try_cast(cells AS array<double>), NULL)"
+    rows = rows.select(*named(txn_id=f"shiftleft(rank - 1, {LINE_BITS}) + line_no - 1", numbers=numbers))
+    values = named(**{name: f"numbers[{at}]" for at, name in enumerate(VALUE_COLUMNS)})
+    return conform_history(rows.select("txn_id", *values))
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    origin = named(file_path="_metadata.file_path", file_size="_metadata.file_size", block="_metadata.file_block_start")
+    return lines.select(*origin, *named(line_text="value"))
+
+
+def _literally(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

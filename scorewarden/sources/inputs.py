@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.functions.expressions import all_of
@@ -11,10 +9,6 @@ from scorewarden.functions.payments import SCORED, VALID_HISTORY, VALID_PAYMENT
 from scorewarden.schema import TABLE_SCHEMAS
 from scorewarden.sources.storage import Location
 
-# A Parquet row group, typically of this size, is read by a single task.
-ROW_GROUP_BYTES = 128 << 20
-MIN_TASK_BYTES = 320 << 10
-
 
 class Inputs:
     """Reads ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
@@ -35,6 +29,11 @@ class Inputs:
         """The table with the columns and types that it really has, for checks of the schema itself."""
         return self.spark.read.parquet(self.location(name).uri)
 
+    def provenance(self) -> dict:
+        """The history's source as the folder's ``provenance.json`` names it; without that file, the table's name."""
+        record = self.folder / "provenance.json"
+        return {"source_name": record.read_json().get("source_name") if record.exists() else "transactions"}
+
     def history(self) -> DataFrame:
         """The valid rows of the labelled history: the training data and the drift reference."""
         return self.table("transactions", VALID_HISTORY)
@@ -46,15 +45,3 @@ class Inputs:
     def scores(self, *conditions: str) -> DataFrame:
         """Logged predictions that have a finite score."""
         return self.table("predictions", *conditions, SCORED)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Redistribute rows whose files are few and hardly more than one row group in all.
-
-        That pays off before much work per row. Larger tables are returned as they are, without a shuffle.
-        """
-        cores, files = self.spark.sparkContext.defaultParallelism, rows.inputFiles()
-        if len(files) >= cores:
-            return rows
-        size = sum(Location(self.spark, unquote(file)).size() for file in files)
-        tasks = min(cores, size // MIN_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else rows

@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a new folder,
 and a small numbered record, written last, names the folders that make up the table::
 
-    predictions/write=00000002-5f1c9a3e/batch=prod_1/part-*.parquet
+    predictions/write=00000002-5f1c9a3e/partition=prod_1/part-*.parquet
     predictions/_commits/00000002.json
 
 Readers follow the newest record, so they see a write entirely or not at all. A table has one writer at a time.
@@ -12,16 +12,17 @@ Superseded folders stay in place; ``Table.unused_folders`` lists them for whoeve
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewarden.errors import ContractError
@@ -32,6 +33,8 @@ from scorewarden.session import local_frame
 from scorewarden.sources.storage import Location
 
 WRITES_BEFORE_COMPACTION = 64
+# Other values give their folder a digest as its name: file systems limit lengths, and disagree about case and Unicode.
+_PLAIN_NAME = r"[a-z0-9][a-z0-9_]{0,39}"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -59,7 +62,7 @@ class Commit:
 class Table:
     """A table in one folder.
 
-    With ``partition_by``, each value of that text column gets its own folder. With ``keys``, a later write
+    With ``partition_by``, each value of that column gets its own folder. With ``keys``, a later write
     supersedes the earlier rows of the keys that it holds, so an upsert writes only what has changed.
     """
 
@@ -88,9 +91,16 @@ class Table:
     def exists(self) -> bool:
         return self._record(1).exists()
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of the newest commit, or of the given one."""
+    def has_partition(self, value: object) -> bool:
+        """The newest commit names files for this partition, and they are there."""
+        folders = _narrowed(self.current(), {_folder_name(value)}).folders
+        return bool(folders) and all((self.location / folder).size() for folder in folders)
+
+    def read(self, commit: Commit | None = None, partitions: Collection | None = None) -> DataFrame:
+        """The rows of the newest commit, or of the given one. Given ``partitions``, only their folders are opened."""
         commit = commit or self.current()
+        if partitions is not None:
+            commit = _narrowed(commit, set(map(_folder_name, partitions)))
         if commit.schema is None:
             raise ContractError(f"no table has been written at {self.location}")
         spark, schema = self.location.spark, StructType.fromJson(commit.schema)
@@ -102,8 +112,6 @@ class Table:
             .options(basePath=self.location.uri, **_FORMAT_OPTIONS[self.file_format])
             .load([(self.location / folder).uri for folder in commit.folders])
         )
-        if self.partition_by:
-            rows = rows.withColumn(self.partition_by, F.expr(f"url_decode(coalesce({self.partition_by}, ''))"))
         if self.keys and len(commit.writes) > 1:
             changes = rows.where(f"concat('write=', write) > '{commit.writes[0]}'")
             newest = changes.groupBy(*self.keys).agg(*named(newest_write="max(write)"))
@@ -115,11 +123,11 @@ class Table:
         after = after or self.current()
         write = f"write={after.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         writer = self._encoded(rows).write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save((self.location / write).uri, partitionBy=self.partition_by)
+        writer.save((self.location / write).uri, partitionBy="partition" if self.partition_by else None)
         folders = [write]
         if self.partition_by:
             names = (self.location / write).names()
-            folders = [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+            folders = [f"{write}/{name}" for name in names if name.startswith("partition=")]
         return Commit(after.version + 1, rows.schema.jsonValue(), folders, after.last_load, after.notes)
 
     def publish(self, commit: Commit) -> Table:
@@ -130,22 +138,26 @@ class Table:
         """Make ``rows`` the whole table."""
         return self.publish(self.prepare(rows))
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str], notes: dict | None = None) -> Table:
-        """Replace the named partitions and keep the others. A named partition without rows becomes empty."""
-        before = self.current()
-        written = self.prepare(rows, before)
-        kept = [folder for folder in before.folders if _partition_value(folder) not in values]
-        notes = before.notes if notes is None else notes
-        return self.publish(replace(written, folders=[*kept, *written.folders], notes=notes))
+    def replace_partitions(self, written: Commit, values: Collection, notes: dict | None = None) -> Table:
+        """Publish prepared rows in place of the named partitions, and keep the others."""
+        return self._swap(written, set(map(_folder_name, values)), notes)
 
     def append(self, rows: DataFrame, load: int | None = None) -> Table:
-        """Add rows. Loads are numbered in rising order; one that the table already has is skipped."""
+        """Add rows. Loads are numbered in rising order; one that the table already has is skipped.
+
+        A partition that many loads have added to is rewritten, so that reading it doesn't get slower with their number.
+        """
         before = self.current()
         if load is not None and load <= before.last_load:
             return self
         written = self.prepare(rows, before)
         last_load = before.last_load if load is None else load
-        return self.publish(replace(written, folders=[*before.folders, *written.folders], last_load=last_load))
+        commit = replace(written, folders=[*before.folders, *written.folders], last_load=last_load)
+        self.publish(commit)
+        n_writes = Counter(map(_name_in, commit.folders))
+        if crowded := {name for name in n_writes if n_writes[name] > WRITES_BEFORE_COMPACTION}:
+            self._swap(self.prepare(self.read(_narrowed(commit, crowded)).hint("rebalance", self.partition_by)), crowded)
+        return self
 
     def upsert(self, rows: DataFrame) -> Table:
         """Insert the rows of new keys and replace those of known keys. Repeating an upsert changes nothing."""
@@ -164,21 +176,33 @@ class Table:
         writes = (name for name in self.location.names() if name.startswith("write="))
         return [(self.location / name).uri for name in writes if name not in live]
 
+    def _swap(self, written: Commit, names: set[str], notes: dict | None = None) -> Table:
+        before = self.current()
+        folders = [*(folder for folder in before.folders if _name_in(folder) not in names), *written.folders]
+        notes = before.notes if notes is None else notes
+        return self.publish(Commit(before.version + 1, written.schema, folders, before.last_load, notes))
+
     def _record(self, version: int) -> Location:
         return self.location / f"_commits/{version:08d}.json"
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        if self.partition_by:
-            # Folder names stay ASCII, because file systems disagree about Unicode forms and special characters.
-            rows = rows.withColumn(self.partition_by, F.url_encode(self.partition_by))
         if self.file_format == "json":
             unwritable = has_non_finite(f"struct({', '.join(rows.columns)})", rows.schema)
             rows = rows.where(f"IF({unwritable}, raise_error('strict JSON has no NaN or infinity'), true)")
             rows = rows.select(*sorted(rows.columns))
+        if self.partition_by:
+            value = f"string({self.partition_by})"
+            rows = rows.select("*", *named(partition=rf"IF({value} RLIKE r'\A{_PLAIN_NAME}\z', {value}, sha2({value}, 256))"))
         return rows
 
 
-def _partition_value(folder: str) -> str:
-    """Undo Spark's escaping of a folder name, then this module's own."""
-    name = folder.rsplit("=", 1)[1]
-    return "" if name == "__HIVE_DEFAULT_PARTITION__" else unquote_plus(unquote(name))
+def _folder_name(value: object) -> str:
+    return str(value) if re.fullmatch(_PLAIN_NAME, str(value)) else hashlib.sha256(str(value).encode()).hexdigest()
+
+
+def _name_in(folder: str) -> str:
+    return folder.rsplit("=", 1)[1]
+
+
+def _narrowed(commit: Commit, names: set[str]) -> Commit:
+    return replace(commit, folders=[folder for folder in commit.folders if _name_in(folder) in names])

@@ -84,15 +84,24 @@ class StreamJob(ABC):
     def replay(self, n_deliveries: int = 2) -> DataFrame:
         """Backfill from the stored tables: deliver all their rows out of order, with a restart for each delivery.
 
-        On an inbox that has had a replay, this only completes that one; rows added to the tables since stay out.
+        What the inbox already has isn't delivered again, so a replay also completes a stopped one and adds new rows.
         """
+        earlier = {table: self.delivered(table) for table in self.tables if (self.inbox / table).names()}
         for number in range(n_deliveries):
             parts = {table: self.deliveries(table, n_deliveries)[number] for table in self.tables}
-            writes = (partial(self.deliver, table, f"replay-{number + 1}", rows) for table, rows in parts.items())
-            concurrently(self.spark, *writes)
+            parts |= {table: self.without(parts[table], delivered) for table, delivered in earlier.items()}
+            name = f"replay-{uuid.uuid4().hex}"
+            concurrently(self.spark, *(partial(self.deliver, table, name, rows) for table, rows in parts.items()))
             self.run()
         return self.result()
 
+    def delivered(self, table: str) -> DataFrame:
+        """What the inbox holds of a table at this moment."""
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet((self.inbox / table).uri, recursiveFileLookup=True)
+
+    def without(self, rows: DataFrame, delivered: DataFrame) -> DataFrame:
+        return rows.exceptAll(delivered)
+
     def deliveries(self, table: str, n_deliveries: int) -> list[DataFrame]:
         return as_loads(self.inputs.table(table), n_deliveries)
 

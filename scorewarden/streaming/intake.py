@@ -14,7 +14,7 @@ from scorewarden.operators.validation import separate_invalid
 from scorewarden.plans.merges import as_loads
 from scorewarden.plans.scoring import with_decision
 from scorewarden.session import concurrently, local_frame, materialize
-from scorewarden.sources.files import lay_out_files, number_lines, text_lines
+from scorewarden.sources.files import lay_out_files, list_files, number_lines, text_lines
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
@@ -75,15 +75,21 @@ class FeedIntake(StreamJob):
     def deliveries(self, table: str, n_deliveries: int) -> list[DataFrame]:
         return as_loads(self.inputs.table(table), n_deliveries, together=["file_id"])
 
+    def delivered(self, table: str) -> DataFrame:
+        return list_files(self.inbox / table)
+
+    def without(self, rows: DataFrame, delivered: DataFrame) -> DataFrame:
+        return rows.join(delivered, "file_id", "left_anti")
+
     def write_files(self, rows: DataFrame, folder: Location) -> None:
         lay_out_files(rows, folder)
 
     def _take_in(self, lines: DataFrame, load: int) -> None:
-        judged = data_lines(number_lines(lines)).select("*", *named(acceptable=ACCEPTABLE))
-        kept_text = named(line_text="IF(acceptable, NULL, line_text)")
-        parsed = materialize(judged.select("file_id", "line_no", "numbers", "malformed", "acceptable", *kept_text))
-        accepted = typed_rows(parsed.where("acceptable"), "file_id", "line_no")
-        rejected = parsed.where("NOT acceptable").select("file_id", "line_no", "line_text", "malformed")
+        judged = data_lines(number_lines(lines), "file_path").select("*", *named(acceptable=ACCEPTABLE))
+        origin, kept_text = ("file_id", "file_path", "line_no"), named(line_text="IF(acceptable, NULL, line_text)")
+        parsed = materialize(judged.select(*origin, "numbers", "malformed", "acceptable", *kept_text))
+        accepted = typed_rows(parsed.where("acceptable"), *origin)
+        rejected = parsed.where("NOT acceptable").select(*origin, "line_text", "malformed")
         concurrently(
             self.spark,
             lambda: Table(self.out / "accepted").append(accepted, load),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.expressions import fails, named, text
+from scorewarden.functions.expressions import fails, named
 from scorewarden.functions.payments import LABELLED
-from scorewarden.operators.joins import distinct_in_stream, lookup
-from scorewarden.operators.labels import FINAL_LABEL, LABEL_WAIT_DAYS, PREDICTION_KEY, match_labels
-from scorewarden.session import concurrently, materialize
+from scorewarden.operators.joins import lookup
+from scorewarden.operators.labels import FINAL_LABEL, PREDICTION_KEY, match_labels, waiting_period
+from scorewarden.session import materialize
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
+from scorewarden.streaming.journal import Journal
 
 
 class FinalLabels(StreamJob):
@@ -25,7 +26,9 @@ class FinalLabels(StreamJob):
     def flows(self) -> dict[str, Flow]:
         events = self.source("label_events")
         finals = (
-            distinct_in_stream(events.where(LABELLED).select("txn_id", "is_fraud", "labeled_at"))
+            events.where(LABELLED)
+            .select("txn_id", "is_fraud", "labeled_at")
+            .distinct()
             .groupBy("txn_id")
             .agg(*named(is_fraud=FINAL_LABEL, n_events="count(*)", disputed="min(is_fraud) != max(is_fraud)"))
         )
@@ -42,7 +45,7 @@ class LabelMatching(StreamJob):
     """Joins unlabelled predictions with the labels that follow in time; the others stay ``pending``.
 
     Either side may be late without limit, so a stream-stream join could never drop any state. Arrivals are kept
-    in a table instead, of which each load reads only its own payments and its own stretch of time.
+    in a journal instead, of which each load opens only the periods around its own.
     """
 
     tables = ("predictions", "label_events")
@@ -63,15 +66,13 @@ class LabelMatching(StreamJob):
         return self.matches.read().drop("scored_at").distinct()
 
     def _match(self, new: DataFrame, load: int) -> None:
-        arrivals, (earliest, latest) = concurrently(
-            self.spark,
-            lambda: Table(self.out / "arrivals").append(new.sortWithinPartitions("moment"), load).read(),
-            lambda: new.selectExpr("string(min(moment))", "string(max(moment))").collect()[0],
-        )
-        earliest, latest = (f"CAST({text(moment)} AS timestamp_ntz)" for moment in (earliest, latest))
-        wait = f"INTERVAL {LABEL_WAIT_DAYS} DAYS"
-        nearby = arrivals.where(f"moment BETWEEN {earliest} - {wait} AND {latest} + {wait}")
-        affected = materialize(lookup(nearby, new.select("txn_id").distinct(), ["txn_id"]).distinct())
-        waiting = affected.where(f"is_fraud IS NULL AND moment <= {latest}").withColumnRenamed("moment", "scored_at")
+        new = materialize(new.distinct().select("*", *named(period=waiting_period("moment"))))
+        arrivals = Journal(self.out / "arrivals", "period").append(new, load)
+        # A label concerns predictions of its period and the one before; a prediction needs its period and the next.
+        concerned = new.selectExpr("txn_id", "explode(sequence(period - int(is_fraud IS NOT NULL), period)) AS period")
+        needed = concerned.selectExpr("txn_id", "stack(2, period, true, period + 1, false) AS (period, is_concerned)")
+        needed = needed.groupBy("txn_id", "period").agg(*named(is_concerned="any(is_concerned)"))
+        affected = materialize(lookup(arrivals.read_near(needed), needed, ["txn_id", "period"]).distinct())
+        waiting = affected.where("is_fraud IS NULL AND is_concerned").withColumnRenamed("moment", "scored_at")
         events = affected.where(LABELLED).withColumnRenamed("moment", "labeled_at")
         self.matches.upsert(match_labels(waiting, events))

@@ -14,17 +14,18 @@ from scorewarden.models.store import Model, OperatingPoint
 from scorewarden.operators import psi
 from scorewarden.operators.binning import long_form
 from scorewarden.operators.decisions import decide
-from scorewarden.operators.joins import distinct_in_stream
+from scorewarden.operators.joins import lookup
 from scorewarden.operators.labels import count_scores_and_labels, outcomes_of_counts
 from scorewarden.operators.validation import separate_invalid
 from scorewarden.plans.monitoring import feature_bins
 from scorewarden.schema import FEATURES
-from scorewarden.session import collect_bounded, concurrently
+from scorewarden.session import concurrently, materialize
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
+from scorewarden.streaming.journal import Journal
 
 SLIDE_SECONDS = 21600
-MAX_DAYS_PER_LOAD = 100_000
+WEEK_NO = "day_no div 7"
 
 
 class DailyFeatureDrift(StreamJob):
@@ -84,7 +85,8 @@ class BatchCounters(StreamJob):
         rows = self.source("predictions").where(SCORED)
         marks = named(is_flagged=flagged(threshold), frauds="int(is_fraud <=> 1)", legit="int(is_fraud <=> 0)")
         counts = (
-            distinct_in_stream(rows.select(*named(identity=row_digest(rows.schema)), "batch", *marks))
+            rows.select(*named(identity=row_digest(rows.schema)), "batch", *marks)
+            .distinct()
             .groupBy("batch")
             .agg(
                 *named(
@@ -106,7 +108,7 @@ class DailyDecisions(StreamJob):
     """Scores the payments and keeps a recommendation per day, which late rows revise.
 
     An exact PR-AUC needs all of a day's scores, too many for one key of stream state. Each load therefore appends
-    its score and bin counts to tables, and only the days that it touches are summed up again.
+    its score and bin counts to journals, and only the days that it touches are summed up again.
     """
 
     tables = ("batch_rows",)
@@ -127,17 +129,20 @@ class DailyDecisions(StreamJob):
         valid, rejected = separate_invalid(rows)
         dated = valid.select("*", *named(day_no=DAY_NO))
         new_scores = count_scores_and_labels(model.score(dated, "day_no", "is_fraud"), "day_no")
-        new_bins = psi.count_bins(long_form(dated, ["day_no"], FEATURES), ["day_no"], bins.edges)
+        new_bins = materialize(psi.count_bins(long_form(dated, ["day_no"], FEATURES), ["day_no"], bins.edges))
+        days = new_bins.select("day_no").distinct().where(str(bins.n_rows > 0))
+
+        def touched_days(name: str, counts: DataFrame) -> DataFrame:
+            journal = Journal(self.out / name, WEEK_NO).append(counts, load)
+            return lookup(journal.read_near(days), days, ["day_no"], "left_semi")
+
         score_counts, bin_counts, _ = concurrently(
             self.spark,
-            lambda: Table(self.out / "score_counts").append(new_scores.sortWithinPartitions("day_no"), load),
-            lambda: Table(self.out / "bin_counts").append(new_bins.select("*", *named(load=f"{load}L")), load),
+            lambda: touched_days("score_counts", new_scores),
+            lambda: touched_days("bin_counts", new_bins),
             lambda: Table(self.out / "quarantine").append(rejected, load),
         )
-        new_days = bin_counts.read().where(f"load = {load}").select("day_no").distinct()
-        days = collect_bounded(new_days, MAX_DAYS_PER_LOAD, "days in one load")
-        touched = f"day_no IN ({', '.join(f'{day.day_no}L' for day in days)})" if days and bins.n_rows else "false"
-        self._decide(score_counts.read().where(touched), bin_counts.read().where(touched), point, bins)
+        self._decide(score_counts, bin_counts, point, bins)
 
     def _decide(self, score_counts: DataFrame, bin_counts: DataFrame, point: OperatingPoint, bins: psi.Bins) -> None:
         flags = psi.drift_flags(psi.add_up_bins(bin_counts, ["day_no"]), ["day_no"], bins, self.params.drift)

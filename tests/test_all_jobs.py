@@ -14,6 +14,7 @@ JOBS_AT_ONCE = 5
 FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 MODEL_MODULES = ("drift", "evaluation", "explanations", "monitoring", "registry", "streams", "training", "workflows")
 ROWS_WITHOUT_DATA = {
+    "audit_run_evidence": 3,
     "class_weights": 2,
     "import_canonical_dataset": 1,
     "register_model_versions": 12,

@@ -11,6 +11,8 @@ import pytest
 
 from scorewarden.jobs import audits
 from scorewarden.sources.archive import ENTRY_FIELDS, METRIC_FIELDS, OBSERVED_FIELDS
+from scorewarden.sources.storage import Location
+from scorewarden.sources.table import Table
 from tests.support import assert_same_rows, data_folder, table_rows, write_tables
 
 SPLIT = b'{"calibration_frac":0.1,"model_valid_frac":0.1,"n_prod_batches":3,"train_frac":0.5}'
@@ -201,7 +203,7 @@ def test_summaries_against_details(spark, data, runs):
     assert_same_rows(audits.summary_detail_check(spark, data), expected)
 
 
-def test_board(spark, data, runs):
+def test_board(spark, data, runs, tmp_path):
     needed = ("promotion_record", "operating_point", *VIEWS, "drift_summary", "trigger_decisions", "run_manifest")
     copied = ("pr_auc", "recall", "pct_drifted_features", "amount_psi", "prediction_psi")
     expected = []
@@ -227,7 +229,12 @@ def test_board(spark, data, runs):
                     "source_name": at(run, "run_manifest.data.source"),
                 }
             )
-    assert_same_rows(audits.monitoring_board(spark, data), expected)
+    assert_same_rows(audits.monitoring_board(spark, data, str(tmp_path)), expected)
+    refused = keyed(Table(Location(spark, str(tmp_path / "unpublishable_runs")), "json").read(), "run_id")
+    with_entries = {run_id for run_id, run in runs.items() if at(run, "drift_summary")}
+    assert with_entries - refused.keys() == {row["run_id"] for row in expected}
+    reasons = {"unreadable_documents", "batch_sets_differ", "detail_missing_or_stale"}
+    assert {row["reason"] for row in refused.values()} == reasons
 
 
 def test_feature_ranking(spark, either_size, data, runs):

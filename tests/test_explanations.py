@@ -111,3 +111,5 @@ def test_sampled_shapley_values_are_close_to_the_exact_ones(spark, tmp_path, mod
         assert (about["row_position"], about["base_value"]) == pytest.approx((subject, worth(subject, ())))
         assert estimates == pytest.approx([*shapley(partial(worth, subject), 3), *[0] * 26], abs=0.03)
         assert sum(estimates) == pytest.approx(about["proba"] - about["base_value"])
+        uncorrected = [found[batch, name]["uncorrected"] for name in FEATURES]
+        assert sum(uncorrected) == pytest.approx(about["proba"] - about["base_value"], abs=0.02)

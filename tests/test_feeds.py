@@ -1,5 +1,6 @@
 """Delivered files, against Python's own CSV reader and SHA-256."""
 
+import copy
 import csv
 import hashlib
 import math
@@ -30,7 +31,10 @@ ODD_FILES = {
     5: ["", "1"],
     6: [HEADER.removesuffix(",Class"), ONES],
     7: [HEADER, f"{ONES}, NaN ", f"{ONES},"],
+    8: ["\ufeffAmount,Time", "1,2"],
+    9: [HEADER, *(f"{-number % 7 or ''},{ONES[2:]},{int(number % 30 == 1)}" for number in range(600))],
 }
+LISTED_IDS = (1, 2, 3, 4, 5, 8, 9, 99)
 
 
 def number(cell):
@@ -61,8 +65,8 @@ class File:
     def column(self, name):
         return [number(self.cell(no, name)) for no in self.cells]
 
-    def failed_checks(self):
-        required = FILE_HEADER if "Class" in self.header else FILE_HEADER[:-1]
+    def failed_checks(self, label_required=False):
+        required = FILE_HEADER if label_required or "Class" in self.header else FILE_HEADER[:-1]
         every_cell = [cell for cells in self.cells.values() for cell in cells]
         all_numbers = all(number(cell) is not None for cell in every_cell)
         labels = [self.cell(no, "Class") or "" for no in self.cells]
@@ -86,7 +90,7 @@ def data(tmp_path_factory):
         for file_id, content in ODD_FILES.items()
         for place, line in enumerate(content)
     ]
-    listed = [{"file_id": file_id, "file_name": "same.csv", "received_at": START} for file_id in (1, 2, 3, 4, 5, 99)]
+    listed = [{"file_id": file_id, "file_name": "same.csv", "received_at": START} for file_id in LISTED_IDS]
     return write_tables(
         tmp_path_factory.mktemp("feeds"),
         feed_lines=lines[::-1] + table_rows(data_folder("sf0.01"), "feed_lines"),
@@ -148,8 +152,7 @@ def test_manifests_and_identity_rest_on_the_files_own_content(spark, data, parse
         assert verdicts[file_id]["verdict"] == next((name for name in obstacles if obstacles[name]), "accepted")
 
 
-def test_only_verified_readable_files_are_loaded_and_only_once(spark, data, parsed, monkeypatch):
-    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 5000)
+def test_only_verified_readable_files_are_loaded_and_only_once(spark, data, parsed):
     expected = []
     for claim in table_rows(data, "feed_files"):
         file, status, amounts = parsed.get(claim["file_id"]), "loaded", []
@@ -172,8 +175,8 @@ def test_a_file_that_changes_while_it_is_read_waits_for_the_next_load(spark, dat
     listed, folder = inputs.table("feed_files", "file_id = 4"), out / "files"
     files.lay_out_files(inputs.table("feed_lines", "file_id = 4"), folder)
 
-    def read_while_growing(lines, only):
-        numbered = files.number_lines(lines, only)
+    def read_while_growing(lines):
+        numbered = files.number_lines(lines)
         with next(tmp_path.glob("files/*/*.txt")).open("a") as file:
             file.write("7,8,9\n")
         next(tmp_path.glob("files/*/.*.crc")).unlink()
@@ -215,3 +218,35 @@ def test_the_stream_accepts_and_rejects_line_by_line(spark, data, parsed):
                 }
             )
     assert_same_rows(streams.stream_feed_files(spark, data), expected)
+
+
+def validated_datasets(file, claim):
+    """The counts and failed checks of a file and of its three development slices."""
+    unavailable = [(None, None, ["slice_unavailable"])] * 3
+    refusals = {"missing": not file, "mismatch": file and claim not in (None, file.digest), "unreadable": file and file.malformed}
+    if any(refusals.values()):
+        return [(None, None, [next(filter(refusals.get, refusals))]), *unavailable]
+    times, n = dict(zip(file.cells, file.column("Time"))), len(file.cells)
+    in_order, datasets = sorted(times, key=lambda no: (times[no] is None, times[no] or 0, no)), []
+    for start, size in ((0, n), (0, n // 2), (n // 2, n // 10), (n // 2 + n // 10, n // 10)):
+        part = copy.copy(file)
+        part.cells = {no: file.cells[no] for no in in_order[start : start + size]}
+        labels, failed = part.column("Class"), part.failed_checks(label_required=True)
+        if n and not size and len(file.header) == len(FILE_HEADER):
+            failed.remove("numeric_and_finite")
+        failed += ["both_target_classes"] * (len(set(labels) - {None}) != 2)
+        failed += ["fraud_rate_in_range"] * (not 0 < labels.count(1) / max(size, 1) <= 0.05)
+        datasets.append((size, labels.count(1) if "Class" in file.header else None, failed))
+    return datasets if "Time" in file.header else [datasets[0], *unavailable]
+
+
+def test_raw_files_are_validated_with_their_slices(spark, either_size, data, parsed):
+    expected = []
+    for claim in table_rows(data, "feed_files"):
+        file = parsed.get(claim["file_id"])
+        datasets = validated_datasets(file, claim["expected_sha256"])
+        overall = "failed" if any(failed for *_, failed in datasets) else "passed"
+        for name, (n_rows, n_fraud, failed) in zip(("raw", "train", "model_valid", "calibration"), datasets):
+            found = {"file_id": claim["file_id"], "dataset": name, "n_rows": n_rows, "n_fraud": n_fraud}
+            expected.append(found | {"failed_checks": failed, "overall_status": overall, "raw_data_fingerprint": file and file.digest})
+    assert_same_rows(feeds.validate_raw_files(spark, data), expected)

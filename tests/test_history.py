@@ -8,10 +8,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from scorewarden.config import DEFAULTS, Split
 from scorewarden.errors import ContractError
-from scorewarden.jobs import history, quality
+from scorewarden.jobs import history, quality, workflows
 from scorewarden.operators.splitting import split_by_time, with_slice_name
 from scorewarden.plans import ingestion
 from scorewarden.schema import FILE_HEADER, VALUE_COLUMNS
@@ -86,7 +88,8 @@ def test_slices_follow_time_and_then_id(spark, either_size, n_rows, n_batches, s
     shuffled = random.Random(0).sample([(txn_id, float(txn_id // 7)) for txn_id in range(n_rows)], n_rows)
     rows, split = local_frame(spark, shuffled, "txn_id bigint, time_s double"), Split(n_prod_batches=n_batches)
     places = [(name, position) for name, size in zip(split.names, sizes) for position in range(size)]
-    sliced, named_only = keyed(split_by_time(rows, split), "txn_id"), keyed(with_slice_name(rows, split), "txn_id")
+    named_only, ranges = with_slice_name(rows, split)
+    sliced, named_only = keyed(split_by_time(rows, split, ranges), "txn_id"), keyed(named_only, "txn_id")
     assert [(sliced[i]["slice_name"], sliced[i]["row_position"]) for i in range(n_rows)] == places
     assert [named_only[i]["slice_name"] for i in range(n_rows)] == [name for name, _ in places]
 
@@ -95,7 +98,7 @@ def test_a_failed_gate_leaves_a_report_and_a_quarantine_but_no_slices(spark, tmp
     rows = [payment(txn_id, is_fraud=int(txn_id == 0)) for txn_id in range(100)] + [payment(100, v1=None)]
     data, out = write_tables(tmp_path / "data", transactions=rows), tmp_path / "out"
     assert history.ingest_time_slices(spark, data, str(out)).isEmpty()
-    assert sorted(path.name for path in out.iterdir()) == ["quarantine", "validation_report.json"]
+    assert sorted(path.name for path in out.iterdir()) == ["quarantine", "time_ranges.json", "validation_report.json"]
     assert spark.read.parquet(str(out / "quarantine")).select("txn_id", "violations").collect() == [(100, ["v1:null"])]
 
 
@@ -110,3 +113,43 @@ def test_slicing_needs_a_report_on_the_same_rows_and_split(spark, tmp_path):
     with pytest.raises(ContractError, match="split_changed"):
         ingestion.write_slices(rows, DEFAULTS.updated(split={"n_prod_batches": 2}), out)
     assert not ingestion.slice_table(out).exists()
+
+
+@pytest.mark.parametrize(("labels", "two"), [("id", False), ("id % 3 * 5", False), ("id % 2 * 2147483647 - 9", True)])
+def test_any_number_of_distinct_labels_is_reported_in_place_of_an_earlier_success(spark, tmp_path, labels, two):
+    sound, out = Inputs(spark, write_tables(tmp_path / "sound", transactions=sound_history())), str(tmp_path / "out")
+    assert history.validate_dataset(spark, sound.folder.uri, out).first().overall_status == "passed"
+    rows = spark.range(200_000).join(sound.table("transactions").limit(1))
+    rows = rows.withColumns({"txn_id": F.col("id"), "is_fraud": F.expr(f"int({labels})")}).drop("id")
+    rows.write.parquet(str(tmp_path / "transactions.parquet"))
+    result = history.validate_dataset(spark, str(tmp_path), out)
+    assert result.count() == 32 and ("both_target_classes" not in failed_checks(result)) == two
+    assert json.loads((tmp_path / "out" / ingestion.REPORT).read_text())["overall_status"] == "failed"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [history.ingest_time_slices, workflows.frozen_model_run, workflows.full_model_run, workflows.rerun_changed_stages],
+)
+def test_a_task_failure_is_raised_and_leaves_a_failed_report(spark, tmp_path, monkeypatch, job):
+    data, tally = write_tables(tmp_path / "data", transactions=sound_history()), ingestion.tally_datasets
+    (tmp_path / ingestion.REPORT).write_text('{"overall_status": "passed"}')
+    monkeypatch.setattr(ingestion, "tally_datasets", lambda rows: tally(rows.where("IF(txn_id = 7, raise_error('lost'), true)")))
+    with pytest.raises(PySparkException, match="lost"):
+        job(spark, data, str(tmp_path))
+    assert json.loads((tmp_path / ingestion.REPORT).read_text())["overall_status"] == "failed"
+
+
+def test_validation_and_slicing_scan_the_history_four_times(spark, tmp_path):
+    rows = Inputs(spark, write_tables(tmp_path / "data", transactions=sound_history())).table("transactions")
+    n_read, out = spark.sparkContext.accumulator(0), Location(spark, str(tmp_path / "out"))
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = rows.mapInArrow(count_rows, rows.schema)
+    ingestion.screen_history(counted, DEFAULTS.split, out)
+    assert ingestion.write_slices(counted, DEFAULTS, out).read().count() == 400
+    assert n_read.value == 4 * 400

@@ -1,7 +1,6 @@
 """Fitted models: optimal where there is an optimum, accurate on held-out rows, and the same after a reload."""
 
 import json
-from itertools import count
 
 import numpy as np
 import pytest
@@ -10,28 +9,29 @@ from scorewarden.config import DEFAULTS, Training
 from scorewarden.errors import MissingModelError
 from scorewarden.jobs import training
 from scorewarden.kernels import trees as tree_kernels
-from scorewarden.models import blocks, boosting
-from scorewarden.models.boosting import fit_boosted_trees
-from scorewarden.models.forest import fit_random_forest
+from scorewarden.models.logistic import fit_logistic
 from scorewarden.models.scaler import TrainingFacts
 from scorewarden.models.store import load_model, model_document, registered_model
+from scorewarden.models.tree_fits import fit_boosted_trees, fit_random_forest
 from scorewarden.schema import FEATURES
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
+from scorewarden.sources.table import Table
 from tests.brute_force import average_precision, feature_matrix, random_tree, roc_auc, tree_output
 from tests.support import data_folder, keyed, payment, rows_of, write_tables
 
 FEW_TREES = DEFAULTS.updated(training={"n_trees": 20})
 
 
-def weighted_logistic_fit(frame):
+def weighted_logistic_fit(frame, class_weight="balanced", strength=1.0):
     """The scaled design, and the objective with its minimiser, by damped Newton steps on the whole matrix."""
     mean, scale, y = frame.amount.mean(), frame.amount.std(ddof=0) or 1.0, frame.is_fraud.to_numpy()
 
     def design(rows):
         return np.column_stack([feature_matrix(rows, mean, scale).T, np.ones(len(rows))])
 
-    x, weight, penalty = design(frame), len(y) / (2 * np.bincount(y)[y]), np.append(np.ones(29), 0)
+    x, penalty = design(frame), np.append(np.full(29, strength), 0)
+    weight = len(y) / (2 * np.bincount(y)[y]) if class_weight == "balanced" else np.ones(len(y))
     w = np.zeros(30)
     for _ in range(100):
         p = 1 / (1 + np.exp(-x @ w))
@@ -48,12 +48,16 @@ def assert_fits_the_minimum(spark, data):
     assert objective(weights) == pytest.approx(objective(best), rel=1e-9)
 
 
-def test_logistic_regression_reaches_the_minimum(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
-    monkeypatch.setattr(blocks, "SUMS_PER_REDUCER", 2)
+def test_logistic_regression_reaches_the_minimum(spark):
     assert_fits_the_minimum(spark, data_folder("sf0.01"))
 
 
+def test_logistic_regression_adds_up_many_tasks_of_which_some_are_empty(spark):
+    rows = Inputs(spark, data_folder("sf0.001")).history().repartition(9, "is_fraud")
+    _, objective, best = weighted_logistic_fit(rows.toPandas())
+    assert fit_logistic(rows, TrainingFacts.of(rows), Training()).objective == pytest.approx(objective(best), rel=1e-9)
+
+
 def test_logistic_regression_on_separable_rows_with_constant_columns(spark, tmp_path):
     rows = [payment(0, v1=50.0, is_fraud=1), payment(1, v2=None), *(payment(i, v1=-i / 10) for i in range(2, 30))]
     assert_fits_the_minimum(spark, write_tables(tmp_path, transactions=rows))
@@ -98,41 +102,55 @@ def test_each_boosted_tree_fits_the_residuals_of_all_trees_before_it(spark):
     inputs, y = feature_matrix(frame, facts.scaler.mean, facts.scaler.scale), frame.is_fraud.to_numpy()
     weight, margin = np.where(y == 1, (y == 0).sum() / y.sum(), 1), np.zeros(len(y))
     assert len(model.trees) == 20
-    for tree in model.trees:
-        p, outputs = 1 / (1 + np.exp(-margin)), tree_kernels.output_sum([tree], inputs)
+    for number, tree in enumerate(model.trees):
+        # The first tree fits the labels as -1 and 1, each later one a step along the gradient of twice the log loss.
+        residual = 0.1 * 4 * (y - 1 / (1 + np.exp(-margin))) if number else 2 * y - 1
         assert tree.cover[0] == len(y) and len(tree.value) < 2**6
         numbered = tree._replace(value=np.where(tree.feature < 0, np.arange(len(tree.value)), tree.value))
         for leaf in np.flatnonzero(tree.feature < 0):
             here = tree_kernels.output_sum([numbered], inputs) == leaf
-            newton_step = -(weight * (p - y))[here].sum() / ((weight * p * (1 - p))[here].sum() + 1)
-            assert (tree.value[leaf], tree.cover[leaf]) == pytest.approx((0.1 * newton_step, here.sum()))
-        margin += outputs
+            step = 2 * np.average(residual[here], weights=weight[here])
+            assert (tree.value[leaf], tree.cover[leaf]) == pytest.approx((step, here.sum()))
+        margin += tree_kernels.output_sum([tree], inputs)
+    assert len({(tree.feature[0], tree.value[0]) for tree in model.trees[:5]}) > 1
 
 
-def test_boosted_trees_do_not_depend_on_the_partitioning(spark, monkeypatch):
+def test_boosted_trees_do_not_depend_on_the_partitioning(spark):
     rows = Inputs(spark, data_folder("sf0.01")).history()
     facts = TrainingFacts.of(rows)
-    in_one_task = fit_boosted_trees(rows, facts, Training(n_trees=8))
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
-    in_many_tasks = fit_boosted_trees(rows.orderBy("v1"), facts, Training(n_trees=8))
-    assert model_document(in_one_task) == model_document(in_many_tasks)
-    assert model_document(in_one_task) != model_document(fit_boosted_trees(rows, facts, Training(n_trees=8, seed=1)))
+    as_stored = fit_boosted_trees(rows, facts, Training(n_trees=8))
+    rearranged = fit_boosted_trees(rows.repartition(7, "v1"), facts, Training(n_trees=8))
+    assert model_document(as_stored) == model_document(rearranged)
+    assert model_document(as_stored) != model_document(fit_boosted_trees(rows, facts, Training(n_trees=8, seed=1)))
 
 
-def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
-    rows = Inputs(spark, data_folder("sf0.001")).history()
-    facts, total, passes = TrainingFacts.of(rows), blocks.Blocks.total, count(1)
-    undisturbed = fit_boosted_trees(rows, facts, Training(n_trees=14))
-
-    def total_after_a_loss(self, summarize):
-        if next(passes) % 8 == 0:
-            self._blocks.unpersist(blocking=True)
-        return total(self, summarize)
-
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(boosting, "TREES_PER_MARGIN_UPDATE", 2)
-    assert model_document(fit_boosted_trees(rows, facts, Training(n_trees=14))) == model_document(undisturbed)
+def test_three_hundred_boosted_trees_are_accurate_and_begin_like_a_shorter_fit(spark, tmp_path):
+    data = data_folder("sf0.01")
+    scored = training.train_boosted_trees(spark, data, str(tmp_path / "all")).toPandas()
+    training.train_boosted_trees(spark, data, str(tmp_path / "few"), FEW_TREES)
+    whole, short = (json.loads((tmp_path / name / "model.json").read_text())["trees"] for name in ("all", "few"))
+    assert len(whole) == 300 and whole[:20] == short
+    assert roc_auc(scored.is_fraud.to_numpy(), scored.proba.to_numpy()) >= 0.9
+
+
+def test_a_search_tracks_each_candidate_with_its_own_settings_and_saves_the_best(spark, tmp_path):
+    inputs, out = Inputs(spark, data_folder("sf0.01")), Location(spark, str(tmp_path))
+    params = DEFAULTS.updated(tuning={"tree_counts": [2, 6]})
+    trials = rows_of(training.tune_candidates(spark, inputs.folder.uri, out.uri, params).orderBy("candidate_no"))
+    linear = [(weight, penalty, None, None) for weight in ("balanced", "none") for penalty in (1, 10, 100)]
+    trees = [("balanced", None, depth, n_trees) for depth in (3, 5) for n_trees in (2, 6)]
+    assert [tuple(trial.values())[2:6] for trial in trials] == linear + trees
+    for trial in trials[:6]:
+        _, objective, best = weighted_logistic_fit(inputs.history().toPandas(), trial["class_weight"], trial["penalty"])
+        assert trial["objective"] == pytest.approx(objective(best), rel=1e-9)
+
+    (selected,) = (trial for trial in trials if trial["selected"])
+    scored = load_model(out / "model.json").score(inputs.payments("batch = 'model_valid'", "is_fraud >= 0"), "is_fraud")
+    assert selected is max(trials, key=lambda trial: trial["pr_auc"])
+    assert average_precision(*scored.toPandas().to_numpy().T) == pytest.approx(selected["pr_auc"])
+    runs = keyed(Table(out / "runs").read(), "candidate_no")
+    assert json.loads(runs[5]["params_json"]) == {"class_weight": "none", "penalty": 10, "max_iterations": 1000}
+    assert len({run["params_json"] for run in runs.values()}) == 10 and runs[10]["costs"]["false_negative"] == 100
 
 
 def test_a_forest_repeats_whatever_the_row_order(spark):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from scorewarden.jobs import evaluation, explanations, quality
+from scorewarden.jobs import drift, evaluation, explanations, monitoring, quality
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.validation import separate_invalid
 from scorewarden.sources.inputs import Inputs
@@ -50,3 +50,18 @@ def test_a_salted_join_spreads_identical_copies_of_a_hot_key(spark, as_if_large)
     tasks = lookup(rows, facts, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(task["count"] for task in tasks) == 4000
     assert max(task["count"] for task in tasks) < 4000 / 3
+
+
+def test_no_step_of_drift_monitoring_sends_rows_to_python_or_joins_all_pairs(spark):
+    executions, data = spark._jsparkSession.sharedState().statusStore(), data_folder("sf0.001")
+    spark.sparkContext.setJobDescription("watched")
+    try:
+        for job in (drift.feature_ks, drift.column_drift_report, monitoring.monitor_batches):
+            assert job(spark, data).count()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    steps = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions.executionsList())
+    plans = [step.physicalPlanDescription() for step in steps if step.description() == "watched"]
+    assert len(plans) > 20
+    assert not [plan for plan in plans if re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)]

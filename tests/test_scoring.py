@@ -1,37 +1,45 @@
 """Batch scoring across stops and changed input."""
 
-import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from scorewarden.config import DEFAULTS
 from scorewarden.jobs import scoring
 from scorewarden.plans import scoring as scoring_plan
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
+from scorewarden.sources.table import Table
 from tests.support import payment, write_tables
 
 
-def test_scoring_resumes_after_a_failure_between_commits(spark, tmp_path, monkeypatch):
-    rows = [payment(i, batch=f"prod_{i % 4}") for i in range(20)] + [payment(20, batch="prod_3", amount=-1.0)]
-    data, out = write_tables(tmp_path / "data", batch_rows=rows), str(tmp_path / "out")
-    commit = scoring_plan.BatchScoring.commit
-
-    def fail_at_the_second_batch(self, batches, *arguments):
-        if batches[0].batch == "prod_1":
-            scoring_plan.prediction_table(self.out).prepare(self.predictions(batches).limit(2))
-            raise InterruptedError
-        commit(self, batches, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(scoring_plan, "MIN_COMMIT_ROWS", 1)
-        patch.setattr(scoring_plan.BatchScoring, "commit", fail_at_the_second_batch)
-        scoring.score_production_batches(spark, data, out)
-    resumed = scoring.resume_scoring(spark, data, out).select("batch", "n_rows", "n_positions", "attempt")
-    assert sorted(resumed.collect()) == [("prod_0", 5, 5, 1), ("prod_1", 5, 5, 2), ("prod_2", 5, 5, 2)]
-    refusals = json.loads((tmp_path / "out/refused_batches.json").read_text())
-    assert refusals == {"prod_3": ["strict_schema", "non_negative_time_and_amount"]}
+@pytest.mark.parametrize("stop", [0, 1, 9])
+def test_scoring_keeps_the_batches_that_were_finished_when_a_task_failed(spark, tmp_path, stop):
+    rows = [payment(i, batch=f"prod_{i % 11:02}") for i in range(55)] + [payment(55, batch="prod_10", amount=-1.0)]
+    data, out = write_tables(tmp_path / "data", batch_rows=rows), Location(spark, str(tmp_path / "out"))
+    job = scoring.production_scoring(Inputs(spark, data), out, DEFAULTS)
+
+    def score_or_fail(rows, *keep):
+        return job.model.score(rows, *keep).withColumn("proba", F.expr(f"IF(txn_id = {stop}, raise_error('lost'), proba)"))
+
+    with pytest.raises(PySparkException, match="lost"):
+        replace(job, model=SimpleNamespace(score=score_or_fail)).run()
+    assert scoring_plan.prediction_table(out).read().count() == 5 * stop
+    resumed = scoring.resume_scoring(spark, data, out.uri).select("batch", "n_rows", "n_positions", "attempt")
+    assert sorted(resumed.collect()) == [(f"prod_{n:02}", 5, 5, 1 if n < stop else 2) for n in range(10)]
+    refusals = Table(out / "refused_batches", "json").read().collect()
+    assert refusals == [("prod_10", ["strict_schema", "non_negative_time_and_amount"])]
+
+
+def test_a_batch_may_have_any_name(spark, tmp_path):
+    names = ["prod_" + "漢" * 300, "prod_" + "x" * 300, "prod_A", "prod_a", "prod_a\n"]
+    data = write_tables(tmp_path, batch_rows=[payment(i, batch=name) for i, name in enumerate(names)])
+    scored = scoring.score_production_batches(spark, data, str(tmp_path))
+    assert sorted(scored.select("txn_id", "batch").collect()) == list(enumerate(names))
+    assert len(list(tmp_path.glob("predictions/write=*/partition=*"))) == len(names)
 
 
 def test_a_restart_rescores_changed_batches_and_withdraws_spoilt_ones(spark, tmp_path):

@@ -13,6 +13,7 @@ from scorewarden.session import collect_bounded, local_frame, shared_folder
 from scorewarden.sources import table as table_module
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
+from scorewarden.streaming.journal import Journal
 
 
 @pytest.fixture
@@ -49,10 +50,20 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, folder):
 def test_partitions_are_replaced_one_by_one_whatever_their_name(spark, folder):
     names = ["007", "", "a/b=c 100%", "é", "é", "a+b"]
     table = Table(folder, partition_by="name").replace(pairs(spark, *((name, 1.0) for name in names)))
-    table.replace_partitions(pairs(spark, ("é", 2.0)), {"é", "", "a/b=c 100%"})
+    table.replace_partitions(table.prepare(pairs(spark, ("é", 2.0))), {"é", "", "a/b=c 100%"})
     assert content(table) == [("007", 1.0), ("a+b", 1.0), ("é", 1.0), ("é", 2.0)]
 
 
+def test_a_load_opens_only_the_periods_that_it_touches_however_many_came_before(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_BEFORE_COMPACTION", 3)
+    journal = Journal(folder, "bigint(x)")
+    for load in range(10):
+        journal.append(pairs(spark, ("busy", 0.0), ("quiet", load + 1.0)), load)
+    busy, quiet = (journal.read_near(pairs(spark, ("new", period))) for period in (0.0, 7.0))
+    assert (busy.collect(), quiet.collect()) == ([("busy", 0.0)] * 10, [("quiet", 7.0)])
+    assert len(busy.inputFiles()) <= 3 and len(quiet.inputFiles()) == 1
+
+
 def test_a_load_is_appended_once(spark, folder):
     table = Table(folder)
     for load in (0, 1, 1, 0):

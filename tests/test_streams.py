@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scorewarden.config import DEFAULTS
 from scorewarden.jobs import streams_sql
 from scorewarden.jobs.streams import STREAMS
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
-from tests.support import START, assert_same_rows, data_folder, prediction, rows_of, sql_rows, write_tables
+from tests.support import START, assert_same_rows, data_folder, payment, prediction, rows_of, sql_rows, write_tables
 
 
 def stopping_after_the_write(flow):
@@ -68,3 +69,23 @@ def test_copies_and_old_rows_in_a_later_delivery(spark, tmp_path, name):
             job.deliver(table, delivery, Inputs(spark, write_tables(tmp_path / delivery, **tables)).table(table))
         job.run()
     assert_same_rows(job.result(), sql_rows(getattr(streams_sql, name.upper()), whole))
+
+
+def test_times_in_the_wrong_unit_give_very_many_days_and_stop_nothing(spark, tmp_path):
+    data = write_tables(tmp_path / "data", transactions=[payment(0)], batch_rows=[payment(0)])
+    inputs, out = Inputs(spark, data), Location(spark, str(tmp_path / "out"))
+    job = STREAMS["stream_window_decisions"](inputs, out / "inbox", out, DEFAULTS)
+    rows = spark.range(100_100).join(inputs.table("batch_rows")).withColumn("time_s", F.col("id") * 86400.0).drop("id")
+    job.deliver("batch_rows", "milliseconds", rows)
+    job.run()
+    assert job.result().count() == 100_100
+
+
+@pytest.mark.parametrize("name", ["stream_validate_and_score", "stream_feed_files"])
+def test_a_second_replay_adds_just_the_new_rows(spark, tmp_path, name):
+    out = Location(spark, str(tmp_path / "out"))
+    for size in (2, 5):
+        lines = [{"file_id": n, "line_no": no, "line_text": "made up"} for n in range(size) for no in (0, 1)]
+        data = write_tables(tmp_path / str(size), batch_rows=map(payment, range(size)), feed_lines=lines)
+        result = STREAMS[name](Inputs(spark, data), out / "inbox", out, DEFAULTS).replay(1)
+        assert [row.get("n_rejected", 1) for row in rows_of(result)] == [1] * size

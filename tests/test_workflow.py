@@ -7,18 +7,26 @@ import pytest
 from scorewarden import cli
 from scorewarden.config import DEFAULTS
 from scorewarden.errors import ContractError
-from scorewarden.jobs import scoring, workflows
+from scorewarden.jobs import history, scoring, workflows
+from scorewarden.plans import board
+from scorewarden.plans import workflow as workflow_plan
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
-from tests.support import data_folder, keyed
+from tests.support import data_folder, keyed, table_rows
 
 
 def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_changed(spark, tmp_path):
-    data, params = data_folder("sf0.01"), DEFAULTS.updated(training={"n_trees": 10})
+    data, params = data_folder("sf0.1"), DEFAULTS.updated(training={"n_trees": 10})
     outcome = keyed(workflows.full_model_run(spark, data, str(tmp_path), params), "batch")
     assert sorted(outcome) == ["prod_1", "prod_2", "prod_3"]
     assert outcome["prod_3"]["status"] == outcome["prod_1"]["overall_status"] == "retrain"
+    assert outcome["prod_1"]["baseline_pr_auc"] >= 0.7
     assert cli.main(["audit-run", str(tmp_path)]) == 0
+    n_raw = len(table_rows(data, "transactions"))
+    audited = [(name, "run", n_raw) for name in ("decision", "lineage", "metric")]
+    audited += [("detail", batch, row["n_rows"]) for batch, row in outcome.items()]
+    findings = workflows.audit_run_evidence(spark, data, str(tmp_path), params).collect()
+    assert sorted(findings) == sorted((*subject, "card-risk:v1", [], True) for subject in audited)
 
     trained = params.updated(models={"promoted_run": str(tmp_path)})
     scored = scoring.score_production_batches(spark, data_folder("sf0.001"), params=trained).first()
@@ -40,3 +48,31 @@ def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_chan
     with pytest.raises(ContractError, match="another operating point"):
         workflow(lenient).run_stage("decide")
     assert {"evaluate", "monitor"} <= workflow(lenient).run() <= {"evaluate", "monitor", "decide", "manifest"}
+
+
+def test_raw_files_lead_to_a_board_that_rests_on_complete_evidence(spark, tmp_path, monkeypatch):
+    data, raw, out = data_folder("sf0.01"), Location(spark, str(tmp_path / "raw")), Location(spark, str(tmp_path / "run"))
+    counted = history.import_canonical_dataset(spark, data, raw.uri).first()
+    files, record = raw / (raw / "provenance.json").read_json()["folder"], raw / "source.json"
+    record.write_json({"source_name": "made up for the test"})
+    params = DEFAULTS.updated(training={"candidates": ["boosted_trees"], "n_trees": 3})
+    run = board.run_on_files(files, record, params, out)
+    first = keyed(board.publish_board(run), "batch")["prod_1"]
+    assert tuple(first.values())[1:7] == ("made up for the test", *counted[1:], "boosted_trees", "tree")
+    assert first["operating_cost"] == first["metrics_operating"][-1][1] <= first["default_cost"]
+    assert first["column_report_status"] == "generated" and first["reasons"]
+    assert (out / "promotion_record.json").read_json()["data"] == (out / "run_manifest.json").read_json()["data"]
+    assert (out / "explanation.json").read_json()["evidence_role"] == "model_explainability"
+    assert workflow_plan.column_report_table(out).read().where("ks_stat >= 0").count() == 3 * 30
+
+    # Deliberate damage, made up for this test: a lost report, a report that can't be made, and a lost detail.
+    for file in tmp_path.glob("run/column_reports/*/partition=prod_2/*"):
+        file.unlink()
+    with pytest.raises(ContractError, match="prod_2"):
+        board.publish_board(run)
+    monkeypatch.setattr(workflow_plan, "describe_measured", lambda *_: spark.table("no_such_table"))
+    run.run_stage("columns")
+    assert {row.column_report_status for row in board.publish_board(run).collect()} == {"failed"}
+    (tmp_path / "run/drift/prod_1.json").unlink()
+    with pytest.raises(ContractError, match="detail_missing_or_stale"):
+        board.publish_board(run)
