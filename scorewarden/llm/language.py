@@ -1,14 +1,15 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 A text belongs to the language whose model needs the fewest bits per letter for it. Whether it is in that language at
-all is judged by its *fit*: the share of bits that the model saves against the language's mere letter frequencies. A
-logistic curve, calibrated on labelled texts that the models haven't seen, turns the fit into a probability.
+all is judged by its *fit*: the share of bits that the model saves against the language's mere letter frequencies.
+Labelled texts that the models haven't seen calibrate a curve from the fit to a probability, and the least fit that is
+accepted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,55 +32,67 @@ CALIBRATION_STRIDE = 5
 # Intercept and slope of the calibration curve before it has seen a text, and how firmly they are held.
 PRIOR_CURVE = (0.0, 10.0)
 PRIOR_PRECISION = 0.05
+# About two standard deviations of a single letter's fit. A short text gets the benefit of that much doubt.
+FIT_NOISE = 1.0
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models of the learned languages, in the order of their names, and the calibration curve."""
+    """The models of the learned languages, in the order of their names, and their calibration."""
 
     languages: list[str]
     models: list[CharacterModel]
     order: int
     curve: tuple[float, float] = PRIOR_CURVE
+    least_fit: float = 0.0
 
-    def identify(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` in bits per letter, and ``rejected``, without a shuffle.
 
         Only ``text`` is read, and all of it, so repeated rows get equal results. ``score`` is the probability that
-        the text is in ``lang_pred``; a text is rejected if that is below ``min_score``. Of languages that tie, the
+        the text is in ``lang_pred``; a text is rejected if it fits no learned language. Of languages that tie, the
         first by name wins. A text that is null or has no letter, and every text if no language was learned, is
         ``und``, has the score 0 and no cross-entropy, and is rejected.
         """
         names, models, order = np.array([*self.languages, UNDETERMINED]), self.models, self.order
-        intercept, slope = self.curve
+        (intercept, slope), least_fit = self.curve, self.least_fit
 
         def decide(texts: pa.Array) -> pa.Array:
-            best, score, lowest = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+            best, (score, lowest, fit) = np.full(len(texts), -1), np.zeros((3, len(texts)))
             if models:
                 entropies, lengths = cross_entropies(models, strings(texts), order)
                 best, lowest = np.where(lengths > 0, entropies.argmin(axis=1), -1), entropies.min(axis=1)
                 fit = 1 - lowest / np.array([model.letter_entropy for model in models])[best]
                 likelihoods = np.exp2((lowest[:, None] - entropies) * lengths[:, None])
                 score = np.where(best < 0, 0, sigmoid(intercept + slope * fit) / likelihoods.sum(axis=1))
-            fields = [names[best], score, pa.array(lowest, mask=best < 0), (best < 0) | (score < min_score)]
+                fit += FIT_NOISE / np.sqrt(np.maximum(lengths, 1))
+            fields = [names[best], score, pa.array(lowest, mask=best < 0), (best < 0) | (fit < least_fit)]
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "cross_entropy", "rejected"])
 
         fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
         return with_fields(docs, per_text(decide, fields))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    def keep_identified(self, docs: DataFrame) -> DataFrame:
         """The documents that ``identify`` doesn't reject, with just their own columns."""
         packed = docs.select(F.struct("*").alias("document"), "text")
-        return self.identify(packed, min_score).where("NOT rejected").select("document.*")
+        return self.identify(packed).where("NOT rejected").select("document.*")
 
 
 def fit_language_identifier(
-    labelled: DataFrame, order: int = 4, sample_rows: int = 8_000, sample_chars: int = 16_000_000
+    labelled: DataFrame,
+    order: int = 4,
+    sample_rows: int = 8_000,
+    sample_chars: int = 16_000_000,
+    false_rejections: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn the languages from ``text`` and ``lang``; rows without a label or without a letter teach nothing.
 
     The classifier is fitted on a sample of whole, distinct texts: at most ``sample_rows`` of them, with at most
     ``sample_chars`` characters in all, both shared equally among the labels. An empty table gives no languages.
+
+    A text is later rejected if an unknown language is the likelier explanation of its fit, and if less than the share
+    ``false_rejections`` of the labelled texts fit as badly. Corpora whose texts often quote other languages thus keep
+    such texts.
     """
     sample = _balanced_sample(labelled, sample_rows, sample_chars)
     counts = _gram_counts(sample.where("NOT calibrates"), order)
@@ -88,8 +101,8 @@ def fit_language_identifier(
     for language in languages:
         own = counts.filter(pc.field("lang") == language)
         models.append(estimate(from_lists(own["gram"].combine_chunks()).T.astype(np.uint32), own["n"].to_numpy()))
-    curve = _calibration_curve(sample.where("calibrates"), languages, models, order) if models else PRIOR_CURVE
-    return LanguageIdentifier(languages, models, order, curve)
+    identifier = LanguageIdentifier(languages, models, order)
+    return _calibrated(identifier, sample.where("calibrates"), false_rejections) if models else identifier
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
@@ -125,13 +138,12 @@ def _gram_counts(sample: DataFrame, order: int) -> pa.Table:
     return counts.groupBy("lang", "gram").agg(*named(n="sum(n)")).toArrow()
 
 
-def _calibration_curve(
-    unseen: DataFrame, languages: list[str], models: list[CharacterModel], order: int
-) -> tuple[float, float]:
+def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, false_rejections: float) -> LanguageIdentifier:
     """Tell each text's fit in its own language from what an unknown language would get.
 
     Two stand-ins play the unknown language: the text under the other models only, and the text read backwards.
     """
+    languages, models, order = identifier.languages, identifier.models, identifier.order
 
     def fits(texts: pa.Array) -> pa.Array:
         forwards, plain = strings(texts), np.array([model.letter_entropy for model in models])
@@ -140,11 +152,14 @@ def _calibration_curve(
 
     table = unseen.where(F.col("lang").isin(languages)).select("lang", per_text(fits, "array<double>")).toArrow()
     if not len(table):
-        return PRIOR_CURVE
+        return identifier
     forwards, backwards = np.split(from_lists(table[1].combine_chunks()).T, 2, axis=1)
     is_own = np.array(table["lang"].to_pylist())[:, None] == np.array(languages)
     impostors = np.concatenate([np.where(is_own, -np.inf, forwards).max(axis=1), backwards.max(axis=1)])
-    return _platt_curve(np.sort(forwards[is_own]), np.sort(impostors[np.isfinite(impostors)]))
+    intercept, slope = _platt_curve(np.sort(forwards[is_own]), np.sort(impostors[np.isfinite(impostors)]))
+    even_odds = -intercept / slope if slope > 0 else -np.inf
+    rare_fit = np.quantile(forwards.max(axis=1), false_rejections, method="lower")
+    return replace(identifier, curve=(intercept, slope), least_fit=float(min(even_odds, rare_fit)))
 
 
 def _platt_curve(genuine: np.ndarray, impostors: np.ndarray, max_steps: int = 200) -> tuple[float, float]:
