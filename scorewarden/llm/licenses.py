@@ -18,7 +18,7 @@ from scorewarden.llm.license_rules import KEYWORDS, RULES, SENTENCES, USAGES, Ru
 
 UNKNOWN = "unknown"
 # A single line break ends no sentence, since licence headers are wrapped. A line of nothing but comment marks does.
-SENTENCE_END = r"""[.!?]["')]?\s|\n[ \t\r*#/;-]*\n"""
+SENTENCE_END = r"""[.!?](?<!\b(?:v|ver|inc|ltd)\.)["')]?\s|\n[ \t\r*#/;-]*\n"""
 # Before a licence, these sentences are a formula and reserve nothing that the licence grants.
 CUSTOMARY_OPENING = "(?:(?:<copyright>)+<rights_reserved>)?"
 RESULT_COLUMNS = ("licenses", "usage", "sentence_ids")
@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     lowered = docs.drop(*RESULT_COLUMNS).select(F.struct("*").alias("document"), *named(lowered=f"lower({TEXT})"))
     sentences = f"filter(split(lowered, {text(SENTENCE_END)}), sentence -> {_has_keyword('sentence')})"
     identifiers = f"flatten(transform(transform({sentences}, raw -> {_normalised('raw')}), s -> {_identifiers('s')}))"
-    identified = lowered.select("document", *named(sentence_ids=f"IF({_has_keyword('lowered')}, {identifiers}, array())"))
+    if_any = f"IF({_has_keyword('lowered')}, {identifiers}, array())"
+    identified = lowered.select("document", *named(sentence_ids=if_any))
     licensed = identified.select("*", _licenses(rules).alias("licenses"))
 
     strictness = constant({rule.license: USAGES.index(rule.usage) for rule in rules}, "map<string, int>")
