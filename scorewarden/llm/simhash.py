@@ -90,10 +90,12 @@ def _subtree_pairs(leaves: DataFrame, max_distance: int) -> Iterator[DataFrame]:
     for depth in count(STRIDE_BITS, STRIDE_BITS):
         placed = leaves.select("fingerprint", *named(node=f"shiftrightunsigned(fingerprint, {64 - depth})"))
         children = materialize(_child_pairs(pairs, placed.groupBy("node").count(), max_distance))
-        yield _with_leaves(children.where("small"), placed)
-        pairs = children.where("NOT small")
-        if pairs.isEmpty():
+        n_small, n_large = children.selectExpr("count_if(small)", "count_if(NOT small)").first()
+        if n_small or not n_large:
+            yield _with_leaves(children.where("small"), placed)
+        if not n_large:
             return
+        pairs = children.where("NOT small")
 
 
 def _child_pairs(pairs: DataFrame, sizes: DataFrame, max_distance: int) -> DataFrame:
@@ -112,4 +114,5 @@ def _with_leaves(pairs: DataFrame, placed: DataFrame) -> DataFrame:
     subtrees = salted_join(placed, nodes, ["node"]).groupBy("node").agg(F.collect_list("fingerprint"))
     # Walking a pair costs far more than its bytes suggest, so the number of tasks isn't left to adaptive execution.
     halves = pairs.join(subtrees.toDF("one", "one_leaves"), "one").repartition(parallelism(pairs.sparkSession), "other")
-    return halves.join(subtrees.toDF("other", "other_leaves").hint("merge"), "other").select("one_leaves", "other_leaves")
+    both = halves.join(subtrees.toDF("other", "other_leaves").hint("merge"), "other")
+    return both.select("one_leaves", "other_leaves")
