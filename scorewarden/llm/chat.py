@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ from scorewarden.operators.ordering import with_rank
 WINDOW_START = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[RESP]", "</s>")}
 ROLE_START, TEXT_START, TEXT_END = "[ROLE]", "[TEXT]", "[/TEXT]"
-CONTROL_STRINGS = (WINDOW_START, ROLE_START, TEXT_START, TEXT_END, *(mark for pair in MARKERS.values() for mark in pair))
+CONTROL_STRINGS = (WINDOW_START, ROLE_START, TEXT_START, TEXT_END, *chain.from_iterable(MARKERS.values()))
 ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
 # Stands in for a tokenizer: a word counts once for every eight letters begun, and any other visible character once.
@@ -44,7 +45,9 @@ class WindowBudget:
             raise ValueError("history_turns must be at least 0 and less than segment_turns")
 
 
-def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens: str = ESTIMATED_TOKENS) -> DataFrame:
+def format_windows(
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens: str = ESTIMATED_TOKENS
+) -> DataFrame:
     """Cut conversations, given as rows of ``conv_id``, ``turn``, ``role`` and ``text``, into formatted windows.
 
     A window takes whole turns for as long as they fit. Each later window begins with the conversation's opening system
@@ -65,7 +68,7 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
         'first_turn', turns[span.first].place,
         'n_repeated', span.first - span.since + least(n_system, span.since),
         'n_tokens', {_window_tokens("span.since", f"{past} - 1")},
-        'members', concat(slice(turns, 1, least(n_system, span.since)), slice(turns, span.since + 1, {past} - span.since))
+        'members', slice(turns, 1, least(n_system, span.since)) || slice(turns, span.since + 1, {past} - span.since)
     )"""
     windows = spans.selectExpr("conversation.conv_id", f"inline(transform(spans, (span, i) -> {window}))")
     formatted = named(
@@ -77,7 +80,7 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Undo the template: add ``new_turns``, with ``role`` and ``text``, and ``loss_text``, all that is under the loss."""
+    """Undo the template: add ``new_turns``, each with ``role`` and ``text``, and the ``loss_text`` under the mask."""
     starts = "|".join(re.escape(start) for start, _ in MARKERS.values())
     ends = "|".join(map(re.escape, [TEXT_END, *(end for _, end in MARKERS.values())]))
     turn = text(f"(?s)({starts}|{re.escape(ROLE_START)}.*?{re.escape(TEXT_START)})(.*?)(?:{ends})")
@@ -121,14 +124,14 @@ def _rendered_turns(turns: DataFrame, tokens: str) -> DataFrame:
     cut_by = ["conversation.conv_id", *order, "left(text, 32)"]
     ranked = with_rank(turns.select(*plain), ["conversation"], [*order, "text"], cut_by=cut_by)
     bodies = ranked.select("*", *named(body=escaped("text")))
-    known = (f"WHEN {text(role)} THEN concat({text(start)}, body, {text(end)})" for role, (start, end) in MARKERS.items())
+    known = (f"WHEN {text(role)} THEN {text(start)} || body || {text(end)}" for role, (start, end) in MARKERS.items())
     other = f"concat({text(ROLE_START)}, {escaped('role')}, {text(TEXT_START)}, body, {text(TEXT_END)})"
     rendered = named(place="rank - 1", n_turns="group_size", rendered=f"CASE role {' '.join(known)} ELSE {other} END")
     return bodies.select("conversation", "role", "tokens", *rendered)
 
 
 def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """One row per segment with its ``turns`` and their token prefix sums, after the earlier turns that it may repeat."""
+    """One row per segment: the earlier ``turns`` that it may repeat and its own, with their token prefix sums."""
     size, is_system = budget.segment_turns, "(place = 0 AND role = 'system')"
     reach = f"IF({is_system}, n_turns - 1, least(place + {budget.history_turns}, n_turns - 1))"
     dealt = turns.select("*", *named(segment=f"explode(sequence(place div {size}, {reach} div {size}))"))
@@ -163,12 +166,13 @@ def _spans(budget: WindowBudget) -> str:
 def _loss_spans() -> str:
     """Where the texts of a window's new assistant turns lie, without their markers."""
     start, end = MARKERS["assistant"]
+    is_target = "member.role = 'assistant' AND member.place >= first_turn"
     span = f"named_struct('start', at.chars + {len(start)}, 'length', length(member.rendered) - {len(start + end)})"
     return f"""aggregate(
         members,
         named_struct('chars', {len(WINDOW_START)}, 'spans', CAST(array() AS array<struct<start: int, length: int>>)),
         (at, member) -> named_struct(
             'chars', at.chars + length(member.rendered),
-            'spans', IF(member.role = 'assistant' AND member.place >= first_turn, array_append(at.spans, {span}), at.spans)
+            'spans', IF({is_target}, array_append(at.spans, {span}), at.spans)
         ),
         at -> at.spans)"""

@@ -29,7 +29,8 @@ class Network:
         self.class_bounds, self.units, self.n_symbols = class_bounds, units, class_bounds[-1]
         self.class_of = np.repeat(np.arange(len(class_bounds) - 1, dtype=np.uint16), np.diff(class_bounds))
         n_outputs = self.n_symbols + len(class_bounds) - 1
-        shapes = [(self.n_symbols, units), *[(3 * units, units)] * 2, (3 * units, 1), (n_outputs, units), (n_outputs, 1)]
+        gates = (3 * units, units)
+        shapes = [(self.n_symbols, units), gates, gates, (3 * units, 1), (n_outputs, units), (n_outputs, 1)]
         cuts = bounds_of([lines * columns for lines, columns in shapes])
         self.flat = np.zeros(cuts[-1], np.float32) if flat is None else flat.astype(np.float32)
         views = (part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts[1:-1]), shapes))

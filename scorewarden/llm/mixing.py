@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     """
     share = "transform(sequence(0L, n_rows - 1), i -> (taken + i) div n_rows)"
     plan = _plan(docs, weights, settings)
-    return plan.select("key.doc_id", "size", "source_size", "target", *named(taken=f"explode({share})"), "origin.source")
+    taken = named(taken=f"explode({share})")
+    return plan.select("key.doc_id", "size", "source_size", "target", *taken, "origin.source")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -96,7 +97,8 @@ def _plan(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFra
     sources = materialize(_source_quotas(sized, weights, settings))
 
     sharded = salted_join(sized, sources.select("origin", "n_shards"), ["origin"])
-    sharded = materialize(sharded.select(*sized.columns, *named(shard=f"pmod(xxhash64(key, {settings.seed}), n_shards)")))
+    shard = f"pmod(xxhash64(key, {settings.seed}), n_shards)"
+    sharded = materialize(sharded.select(*sized.columns, *named(shard=shard)))
     shards = sharded.groupBy("origin", "shard").agg(*named(ring="sum(size * n_rows)")).join(sources, "origin")
     shards = sainte_lague(shards, ["origin"], "shard", "ring", "source_blocks")
     first_block = f"pmod(xxhash64(origin, shard, {settings.seed}), ring div {settings.block_words} + 1)"

@@ -94,7 +94,8 @@ def _search_in_blocks(queries: DataFrame, candidates: DataFrame, k: int, kernel:
         matrix = np.zeros((len(ids), max(1, lengths.max())), values.dtype)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
         n = pc.sum(rows["is_query"]).as_py()
-        found = kernel(ids[:n], matrix[:n], ids[n:], matrix[n:], k) if 0 < n < len(ids) else (ids[:0], ids[:0], values[:0])
+        nothing = (ids[:0], ids[:0], values[:0])
+        found = kernel(ids[:n], matrix[:n], ids[n:], matrix[n:], k) if 0 < n < len(ids) else nothing
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     found = _cells(queries, candidates).groupBy("cell")
@@ -108,7 +109,8 @@ def _cells(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     least_side = math.ceil(math.sqrt(2 * queries.sparkSession.sparkContext.defaultParallelism))
 
     def n_parts(vectors: DataFrame, part_values: int) -> int:
-        return max(least_side, math.ceil((vectors.selectExpr("sum(1 + size(embedding))").first()[0] or 0) / part_values))
+        n_values = vectors.selectExpr("sum(1 + size(embedding))").first()[0] or 0
+        return max(least_side, math.ceil(n_values / part_values))
 
     n_blocks, n_shards = n_parts(queries, BLOCK_VALUES), n_parts(candidates, SHARD_VALUES)
 

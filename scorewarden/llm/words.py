@@ -49,7 +49,7 @@ class WordBlocks:
         return joined.select("carried.*", *schema.names[1:])
 
 
-def word_blocks(docs: DataFrame, split: Split, carried: list[Column | str], counted: Column | None = None) -> WordBlocks:
+def word_blocks(docs: DataFrame, split: Split, carried: list[str], counted: Column | None = None) -> WordBlocks:
     """Split every ``text`` into words, in one pass and without a shuffle, and store the blocks in the shared folder."""
     counted = F.lit(False) if counted is None else counted
     rows = docs.select(F.struct(*carried).alias("carried"), counted.alias("counted"), F.expr(TEXT).alias("text"))

@@ -39,7 +39,7 @@ def close_pairs(values: dict[int, int], max_distance: int) -> list[tuple[int, in
 def top_k(queries: list[tuple[int, list]], candidates: list[tuple[int, list]], k: int) -> list[dict]:
     rows = []
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, v)), vec_id) for vec_id, v in candidates if vec_id != query_id)
+        scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id)
         for rank, (score, vec_id) in enumerate(scored[:k], 1):
             rows.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score})
     return rows
