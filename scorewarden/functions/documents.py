@@ -25,7 +25,8 @@ def is_well_formed(body: str) -> str:
     in_object = f"""concat('{{"value":', {body}, ',"envelope_end":true}}')"""
     alone = f"from_json({in_object}, 'envelope_end boolean, error string', {_STRICT})"
     intact = "e.error IS NULL AND e.envelope_end"
-    return holds(f"exists(array({listed}), e -> {intact} AND size(e.values) = 1) AND exists(array({alone}), e -> {intact})")
+    is_one_element = f"exists(array({listed}), e -> {intact} AND size(e.values) = 1)"
+    return holds(f"{is_one_element} AND exists(array({alone}), e -> {intact})")
 
 
 def parse_document(body: str, data_type: str) -> str:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.config import DEFAULTS, Parameters
-from scorewarden.functions.confusion import business_cost, flagged
-from scorewarden.functions.expressions import double, named, text
-from scorewarden.functions.payments import LABELLED, PRODUCTION, label_status
+from scorewarden.functions.confusion import flagged
+from scorewarden.functions.expressions import named, text
+from scorewarden.functions.payments import LABELLED, PRODUCTION
 from scorewarden.jobs.catalogue import job
 from scorewarden.models.store import promoted_model, registered_model, registered_point
+from scorewarden.operators import shadow
 from scorewarden.operators.metrics import curve_metrics, score_counts, score_curve
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.splitting import apply_shift
 from scorewarden.plans.scoring import BatchScoring, prediction_table, with_decision
-from scorewarden.schema import FEATURES
 from scorewarden.session import local_frame, materialize
 from scorewarden.sources.inputs import Inputs
 from scorewarden.sources.storage import Location
@@ -69,30 +69,13 @@ def shadow_model_review(
 
     The payments on which they disagree are written for review. The champion stays in place: a person decides.
     """
-    inputs, kept = Inputs(spark, data_dir), ("batch", "row_position", "txn_id", "is_fraud")
-    (champion, old), (challenger, new) = promoted_model(inputs, params.models), registered_model(inputs, params.models.trees)
-    scored = champion.score(inputs.payments(PRODUCTION), *kept, *FEATURES).withColumnRenamed("proba", "champion_proba")
-    flags = named(champion_flags=f"champion_proba >= {double(old.threshold)}", challenger_flags=flagged(new.threshold))
-    scored = challenger.score(scored, *kept, "champion_proba").select("*", *flags)
-    scored = materialize(scored.withColumnRenamed("proba", "challenger_proba"))
-    ids = named(champion_model_id=text(old.model_id), challenger_model_id=text(new.model_id))
+    inputs = Inputs(spark, data_dir)
+    champion, challenger = promoted_model(inputs, params.models), registered_model(inputs, params.models.trees)
+    scored = materialize(shadow.score_side_by_side(inputs.payments(PRODUCTION), champion, challenger))
+    ids = named(champion_model_id=text(champion[1].model_id), challenger_model_id=text(challenger[1].model_id))
     disagreements = scored.where("champion_flags != challenger_flags").select("*", *ids)
     Table(Location.for_output(spark, output) / "disagreements").replace(disagreements)
-
-    lost, gained = "champion_flags > challenger_flags", "champion_flags < challenger_flags"
-    more_false_alarms = f"count_if({gained} AND is_fraud = 0) - count_if({lost} AND is_fraud = 0)"
-    outcomes = {"frauds_gained": f"count_if({gained} AND is_fraud = 1)", "frauds_lost": f"count_if({lost} AND is_fraud = 1)"}
-    outcomes["cost_change"] = business_cost(params.costs, "{frauds_lost} - {frauds_gained}".format(**outcomes), more_false_alarms)
-    tallies = named(
-        n_rows="count(*)",
-        n_both="count_if(champion_flags AND challenger_flags)",
-        n_champion_only=f"count_if({lost})",
-        n_challenger_only=f"count_if({gained})",
-        n_neither="count_if(NOT champion_flags AND NOT challenger_flags)",
-        label_status=label_status("count(is_fraud)", "count(*)"),
-        **{name: f"IF(count(is_fraud) = count(*), {value}, NULL)" for name, value in outcomes.items()},
-    )
-    return scored.groupBy("batch").agg(*tallies)
+    return shadow.compare_flags(scored, params.costs)
 
 
 @job

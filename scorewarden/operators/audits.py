@@ -138,12 +138,13 @@ def check_details(evidence: DataFrame, *keep: str) -> DataFrame:
 def audit_all(evidence: DataFrame) -> DataFrame:
     """The findings of every audit by run, ``audit_name`` and ``subject``, which is the run or one of its batches."""
     audits = {"lineage": audit_lineage, "metric": audit_metrics, "decision": audit_decisions}
-    findings = [audit(evidence).select("*", *named(audit_name=text(name), subject="'run'")) for name, audit in audits.items()]
+    findings = [audits[name](evidence).select("*", *named(audit_name=text(name), subject="'run'")) for name in audits]
     verdicts = named(failed_rules="array_remove(array(verdict), 'ok')", passed="verdict = 'ok'")
-    details = check_details(evidence, "entry.n_rows").select("*", *verdicts, *named(audit_name="'detail'", subject="batch"))
+    details = check_details(evidence, "entry.n_rows")
+    findings.append(details.select("*", *verdicts, *named(audit_name="'detail'", subject="batch")))
     runs = archive.run_documents(evidence, "run_manifest", "promotion_record")
     n_rows = "try_cast(IF(audit_name = 'detail', n_rows, run_manifest.data.rows) AS bigint)"
-    described = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*findings, details]).join(runs, "run_id")
+    described = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings).join(runs, "run_id")
     about = ("run_id", "audit_name", "subject", *named(n_rows=n_rows), "promotion_record.promoted_model_id")
     return described.select(*about, "failed_rules", "passed")
 

@@ -49,7 +49,7 @@ FILE_FACTS = {
 
 
 def file_headers(lines: DataFrame, file: str = "file_id") -> DataFrame:
-    """Per file: its ``header`` and ``header_no``, ``n_names``, and the first ``places`` of the canonical names, or -1."""
+    """Per file: ``header_no``, ``header``, ``n_names``, and the first ``places`` of the canonical names, or -1."""
     first_lines = lines.groupBy(file).agg(*named(header_no="min(line_no)", line_text="min_by(line_text, line_no)"))
     places = f"transform({constant(FILE_HEADER, 'array<string>')}, n -> int(coalesce(array_position(cells, n), 0)) - 1)"
     described = named(header="cells", n_names="array_size(cells)", places=places)
@@ -93,7 +93,8 @@ def contract_checks(n_required: str, has_lines: str) -> dict[str, str]:
         "non_negative_time_and_amount": "has_signed AND NOT negative",
         "binary_target": "NOT not_binary",
     }
-    return {"strict_schema": f"{checks['complete_column_set']} AND NOT (non_numeric OR negative OR not_binary)"} | checks
+    strict = f"{checks['complete_column_set']} AND NOT (non_numeric OR negative OR not_binary)"
+    return {"strict_schema": strict} | checks
 
 
 def check_files(lines: DataFrame) -> DataFrame:

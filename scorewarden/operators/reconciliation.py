@@ -75,7 +75,7 @@ def check_predictions(
 def check_against_content(
     batches: DataFrame, predictions: DataFrame, register: DataFrame, model_id: str, threshold: float
 ) -> DataFrame:
-    """``check_predictions`` for batches that are already aggregated to ``n_rows`` and their ``CONTENT`` as ``source``."""
+    """``check_predictions`` for batches that already have ``n_rows``, and their ``CONTENT`` as ``source``."""
     absent = {*_POSITION, *_VALUES, "proba", "pred", *STAMPS} - set(predictions.columns)
     if absent:
         raise ContractError(f"the predictions lack the columns {sorted(absent)}")
@@ -141,7 +141,8 @@ def audit_order(rows: DataFrame, register: DataFrame) -> DataFrame:
     # These windows see the delivery register: one row per batch.
     in_order = "ORDER BY batch_no, batch"
     time_reached = f"max(max_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    batches = materialize(ends.select("batch", *named(place=f"row_number() OVER ({in_order})", time_reached=time_reached)))
+    sequence = named(place=f"row_number() OVER ({in_order})", time_reached=time_reached)
+    batches = materialize(ends.select("batch", *sequence))
 
     # After this aggregate a payment has one row per batch, which bounds the window over its id.
     sightings = (

@@ -43,7 +43,7 @@ def run_on_files(files: Location, provenance: Location | None, params: Parameter
 
 
 def publish_board(workflow: Workflow) -> DataFrame:
-    """Copy a finished run's stored evidence into its board table, unless that evidence is incomplete or inconsistent."""
+    """Copy a finished run's stored evidence into its board table, unless it is incomplete or inconsistent."""
     out = workflow.out
     if refused := build_board(read_run_folder(out))[1].first():
         raise ContractError(f"the run's evidence can't be published: {refused.reason} {refused.unreadable}")
@@ -52,7 +52,8 @@ def publish_board(workflow: Workflow) -> DataFrame:
         if report["status"] == "generated" and not reports.has_partition(batch):
             raise ContractError(f"the column report of {batch} is marked as generated, but isn't there")
 
-    data, views = (out / MANIFEST).read_json()["data"], {name: (out / f"{name}.json").read_json() for name in VIEW_ROLES}
+    data = (out / MANIFEST).read_json()["data"]
+    views = {name: (out / f"{name}.json").read_json() for name in VIEW_ROLES}
     of_run = {
         "source_name": data["source"],
         "data_fingerprint": data["fingerprint_sha256"],
@@ -63,7 +64,7 @@ def publish_board(workflow: Workflow) -> DataFrame:
         "operating_cost": views["metrics_operating"]["estimated_business_cost"],
         **{name: {field: view[field] for field in METRIC_FIELDS} for name, view in views.items()},
     }
-    rows = [batch | of_run | {"column_report_status": statuses[batch["batch"]]["status"]} for batch in workflow.outcome()]
+    rows = [row | of_run | {"column_report_status": statuses[row["batch"]]["status"]} for row in workflow.outcome()]
     return Table(out / "board").replace(local_frame(out.spark, rows, _BOARD_SCHEMA).coalesce(1)).read()
 
 

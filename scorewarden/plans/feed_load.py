@@ -21,7 +21,7 @@ def feed_tables(out: Location) -> tuple[Table, Table]:
 def read_verified(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame]:
     """Read the listed files once: each with its ``digest`` and any ``status`` that refuses it, and the others' lines.
 
-    The digest is taken from the very lines that are passed on. A file is ``missing`` if it has no content, ``ambiguous``
+    The digest is taken from the very lines that are passed on. A file is ``missing`` without content, ``ambiguous``
     if several have its id, ``changed`` if it isn't the same after the read as before, and else may be a ``mismatch``.
     """
 
@@ -44,7 +44,7 @@ def read_verified(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataF
 
 
 def load_files(listed: DataFrame, folder: Location, out: Location) -> None:
-    """Load each listed file that isn't loaded yet, or record in the ledger why not. Loaded files aren't opened again."""
+    """Load each listed file that isn't loaded yet, or record why not. Loaded files aren't opened again."""
     target, ledger = feed_tables(out)
     due = listed.join(ledger.read().where("status = 'loaded'"), "file_id", "left_anti") if ledger.exists() else listed
     files, lines = read_verified(due, folder)

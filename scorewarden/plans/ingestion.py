@@ -35,7 +35,7 @@ TIME_RANGES = "time_ranges.json"
 
 # Spark's error conditions for a table that is absent, corrupt, or of types that can't be read as numbers.
 _READ_ERROR = re.compile(
-    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PARQUET_TYPE|DATATYPE_MISMATCH.CAST)"
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE|PARQUET_TYPE|DATATYPE_MISMATCH.CAST)"
 )
 
 
@@ -135,7 +135,8 @@ def _require_passed_report(out: Location, split: Split) -> str:
 
 
 def _unchecked(check: str, details: str) -> dict[str, dict]:
-    return dict.fromkeys(DATASETS, {"status": "failed", "checks": [{"name": check, "passed": False}], "details": details})
+    failure = {"status": "failed", "checks": [{"name": check, "passed": False}], "details": details}
+    return dict.fromkeys(DATASETS, failure)
 
 
 def _status(passed: bool) -> str:

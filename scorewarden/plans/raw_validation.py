@@ -33,13 +33,14 @@ def report_table(out: Location) -> Table:
 
 
 def validate_folder(files: Location, expected_sha256: str | None, split: Split, out: Location) -> DataFrame:
-    """``validate_files`` for whatever lies at a path, and for the files that ``out`` has reports of, which may be gone."""
+    """``validate_files`` for whatever lies at a path, and for the files that ``out`` has earlier reports of."""
     folder, reports = files if files.exists() else Location.for_output(out.spark, None).as_folder(), report_table(out)
     known = list_files(folder).select("file_id")
     known = known.union(reports.read().select("run_id")) if reports.exists() else known
     if known.isEmpty():
         known = local_frame(out.spark, [(0,)], "file_id bigint")
-    return validate_files(known.distinct().select("*", *named(expected_sha256=text(expected_sha256))), folder, split, out)
+    listed = known.distinct().select("*", *named(expected_sha256=text(expected_sha256)))
+    return validate_files(listed, folder, split, out)
 
 
 def validate_files(listed: DataFrame, folder: Location, split: Split, out: Location) -> DataFrame:

@@ -80,7 +80,7 @@ class BatchScoring:
         return batches.where("passed")
 
     def predictions(self, batch: str | None, data_fingerprint: str | None) -> DataFrame:
-        """The stamped predictions of one batch. Its name is pushed down, so the scan skips other batches' row groups."""
+        """The stamped predictions of one batch. Its name is pushed down, so the scan skips other row groups."""
         scored = self.model.score(self.rows.where(f"batch = {text(batch)}"), *_COPIED, "is_fraud")
         stamped = with_decision(scored, self.point).select("*", *named(batch_data_fingerprint=text(data_fingerprint)))
         return stamped.select(*(name for name in stamped.columns if name != "is_fraud"), "is_fraud")

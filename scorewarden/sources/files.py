@@ -24,7 +24,7 @@ from scorewarden.sources.storage import Location
 
 # An imported row's id has its line number in this many low bits, and its file's number above them.
 LINE_BITS = 40
-BYTE_ORDER_MARK = text("﻿")
+BYTE_ORDER_MARK = text("\ufeff")
 
 _FOLDER_ID = "try_cast(regexp_extract(file_path, '/file_id=([^/]+)/[^/]+$') AS bigint)"
 _FILE_ID = f"coalesce({_FOLDER_ID}, -1 - shiftrightunsigned(xxhash64(file_path), 1))"

@@ -156,7 +156,8 @@ class Table:
         self.publish(commit)
         n_writes = Counter(map(_name_in, commit.folders))
         if crowded := {name for name in n_writes if n_writes[name] > WRITES_BEFORE_COMPACTION}:
-            self._swap(self.prepare(self.read(_narrowed(commit, crowded)).hint("rebalance", self.partition_by)), crowded)
+            gathered = self.read(_narrowed(commit, crowded)).hint("rebalance", self.partition_by)
+            self._swap(self.prepare(gathered), crowded)
         return self
 
     def upsert(self, rows: DataFrame) -> Table:
@@ -192,7 +193,8 @@ class Table:
             rows = rows.select(*sorted(rows.columns))
         if self.partition_by:
             value = f"string({self.partition_by})"
-            rows = rows.select("*", *named(partition=rf"IF({value} RLIKE r'\A{_PLAIN_NAME}\z', {value}, sha2({value}, 256))"))
+            folder_name = rf"IF({value} RLIKE r'\A{_PLAIN_NAME}\z', {value}, sha2({value}, 256))"
+            rows = rows.select("*", *named(partition=folder_name))
         return rows
 
 

@@ -223,7 +223,11 @@ def test_the_stream_accepts_and_rejects_line_by_line(spark, data, parsed):
 def validated_datasets(file, claim):
     """The counts and failed checks of a file and of its three development slices."""
     unavailable = [(None, None, ["slice_unavailable"])] * 3
-    refusals = {"missing": not file, "mismatch": file and claim not in (None, file.digest), "unreadable": file and file.malformed}
+    refusals = {
+        "missing": not file,
+        "mismatch": file and claim not in (None, file.digest),
+        "unreadable": file and file.malformed,
+    }
     if any(refusals.values()):
         return [(None, None, [next(filter(refusals.get, refusals))]), *unavailable]
     times, n = dict(zip(file.cells, file.column("Time"))), len(file.cells)
@@ -248,5 +252,6 @@ def test_raw_files_are_validated_with_their_slices(spark, either_size, data, par
         overall = "failed" if any(failed for *_, failed in datasets) else "passed"
         for name, (n_rows, n_fraud, failed) in zip(("raw", "train", "model_valid", "calibration"), datasets):
             found = {"file_id": claim["file_id"], "dataset": name, "n_rows": n_rows, "n_fraud": n_fraud}
-            expected.append(found | {"failed_checks": failed, "overall_status": overall, "raw_data_fingerprint": file and file.digest})
+            found |= {"failed_checks": failed, "overall_status": overall, "raw_data_fingerprint": file and file.digest}
+            expected.append(found)
     assert_same_rows(feeds.validate_raw_files(spark, data), expected)

@@ -134,7 +134,8 @@ def test_any_number_of_distinct_labels_is_reported_in_place_of_an_earlier_succes
 def test_a_task_failure_is_raised_and_leaves_a_failed_report(spark, tmp_path, monkeypatch, job):
     data, tally = write_tables(tmp_path / "data", transactions=sound_history()), ingestion.tally_datasets
     (tmp_path / ingestion.REPORT).write_text('{"overall_status": "passed"}')
-    monkeypatch.setattr(ingestion, "tally_datasets", lambda rows: tally(rows.where("IF(txn_id = 7, raise_error('lost'), true)")))
+    failing = "IF(txn_id = 7, raise_error('lost'), true)"
+    monkeypatch.setattr(ingestion, "tally_datasets", lambda rows: tally(rows.where(failing)))
     with pytest.raises(PySparkException, match="lost"):
         job(spark, data, str(tmp_path))
     assert json.loads((tmp_path / ingestion.REPORT).read_text())["overall_status"] == "failed"

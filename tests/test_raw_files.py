@@ -35,8 +35,9 @@ def write(folder, contents):
 
 
 def test_the_lines_of_a_file_are_exactly_its_bytes(spark, tmp_path):
-    bodies = [b"a", b"a\n", b"\n\n", b"a\r\nb\r", b"\xff\xfe\n\x00", b"\xef\xbb\xbf\n", b"x" * 3000 + b"\n" * 3000 + b"y"]
-    contents = {f"{n}.csv": body for n, body in enumerate(mark + body for mark in (b"", b"\xef\xbb\xbf") for body in bodies)}
+    bodies = [b"a", b"a\n", b"\n\n", b"a\r\nb\r", b"\xff\xfe\n\x00", b"x" * 3000 + b"\n" * 3000 + b"y"]
+    marked = [b"\xef\xbb\xbf" * n_marks + body for n_marks in range(3) for body in bodies]
+    contents = {f"{number}.csv": body for number, body in enumerate(marked)}
     write(tmp_path, contents)
     own = spark.newSession()
     own.conf.set("spark.sql.files.maxPartitionBytes", 1000)
@@ -49,7 +50,7 @@ def test_the_lines_of_a_file_are_exactly_its_bytes(spark, tmp_path):
 def test_an_import_neither_doubles_nor_misreads_rows(spark, tmp_path):
     contents = {
         "day=1/pay.csv": [HEADER, line(1), line("1,000"), ""],
-        "day=2/pay.csv": ["﻿" + HEADER + "\r", line(2) + "\r", "1,2", line('"3')],
+        "day=2/pay.csv": ["\ufeff" + HEADER + "\r", line(2) + "\r", "1,2", line('"3')],
     }
     write(tmp_path / "raw [1]", contents)
     history = files.history_from_lines(files.read_lines(Location(spark, str(tmp_path / "raw [1]"))))
@@ -67,7 +68,7 @@ def test_the_stream_accounts_for_every_line_wherever_its_file_lies(spark, tmp_pa
         "later/pay.csv": [HEADER, line(4), line("1,000")],
         "file_id=1/a.csv": [HEADER, line(8)],
         "file_id=1/b.csv": [",".join(reversed(FILE_HEADER)), ",".join(reversed(line(16).split(",")))],
-        "file_id=2/marked.csv": ["﻿" + HEADER, line(32)],
+        "file_id=2/marked.csv": ["\ufeff" + HEADER, line(32)],
     }
     write(tmp_path / "inbox/feed_lines", contents)
     out = Location(spark, str(tmp_path))
@@ -76,7 +77,8 @@ def test_the_stream_accounts_for_every_line_wherever_its_file_lies(spark, tmp_pa
     found = sorted((row.total_amount, row.n_accepted, row.n_rejected) for row in job.result().collect())
     assert found == [(0, 0, 1), (3, 2, 1), (4, 1, 1), (24, 2, 0)]
     rejected = Table(out / "quarantine").read().collect()
-    assert {row.file_path.split("feed_lines/")[1] for row in rejected} == {"pay.csv", "later/pay.csv", "file_id=2/marked.csv"}
+    paths = {row.file_path.split("feed_lines/")[1] for row in rejected}
+    assert paths == {"pay.csv", "later/pay.csv", "file_id=2/marked.csv"}
 
 
 def test_two_files_under_one_id_are_refused(spark, tmp_path):
@@ -91,7 +93,8 @@ def test_a_report_opens_the_gate_until_its_file_is_tampered_with_or_gone(spark,
     lines = [HEADER, *(line(number, int(number % 40 == 10), 400 - number) for number in range(400))]
     write(tmp_path, {"history.csv": lines})
     file, out = tmp_path / "history.csv", Location(spark, str(tmp_path / "out"))
-    command = ["validate-files", str(file), "--sha256", hashlib.sha256(file.read_bytes()).hexdigest(), "--output", out.uri]
+    digest = hashlib.sha256(file.read_bytes()).hexdigest()
+    command = ["validate-files", str(file), "--sha256", digest, "--output", out.uri]
 
     def outcome():
         status, reports = cli.main(command), report_table(out).read()
@@ -104,5 +107,6 @@ def test_a_report_opens_the_gate_until_its_file_is_tampered_with_or_gone(spark,
     write(tmp_path, {"history.csv": lines[:-1]})
     for reason in ("mismatch", "missing"):
         status, verdict, datasets = outcome()
-        assert (status, verdict, datasets["raw"]["checks"]) == (1, "failed_or_incomplete", [{"name": reason, "passed": False}])
+        assert (status, verdict) == (1, "failed_or_incomplete")
+        assert datasets["raw"]["checks"] == [{"name": reason, "passed": False}]
         file.unlink(missing_ok=True)

@@ -23,7 +23,8 @@ def test_scoring_keeps_the_batches_that_were_finished_when_a_task_failed(spark,
     job = scoring.production_scoring(Inputs(spark, data), out, DEFAULTS)
 
     def score_or_fail(rows, *keep):
-        return job.model.score(rows, *keep).withColumn("proba", F.expr(f"IF(txn_id = {stop}, raise_error('lost'), proba)"))
+        failing = F.expr(f"IF(txn_id = {stop}, raise_error('lost'), proba)")
+        return job.model.score(rows, *keep).withColumn("proba", failing)
 
     with pytest.raises(PySparkException, match="lost"):
         replace(job, model=SimpleNamespace(score=score_or_fail)).run()

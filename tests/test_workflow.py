@@ -51,7 +51,8 @@ def test_a_full_run_notices_the_drill_passes_its_audit_and_redoes_only_what_chan
 
 
 def test_raw_files_lead_to_a_board_that_rests_on_complete_evidence(spark, tmp_path, monkeypatch):
-    data, raw, out = data_folder("sf0.01"), Location(spark, str(tmp_path / "raw")), Location(spark, str(tmp_path / "run"))
+    data = data_folder("sf0.01")
+    raw, out = Location(spark, str(tmp_path / "raw")), Location(spark, str(tmp_path / "run"))
     counted = history.import_canonical_dataset(spark, data, raw.uri).first()
     files, record = raw / (raw / "provenance.json").read_json()["folder"], raw / "source.json"
     record.write_json({"source_name": "made up for the test"})
