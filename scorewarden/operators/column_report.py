@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorewarden.functions.expressions import finite_or_null, name_at, named
 from scorewarden.operators import ks, psi
 from scorewarden.operators.binning import long_form
+from scorewarden.operators.quantiles import guide_to
 from scorewarden.schema import FEATURES, LABEL
 from scorewarden.session import concurrently, materialize
 
@@ -24,10 +25,10 @@ _OF_BATCH, _OF_REFERENCE = ({f"{side}_{name}": sql for name, sql in _STATISTICS.
 def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
     """Per batch and column: statistics of both sides, PSI and KS distance. The label appears where a batch has any."""
     usable = rows.select("batch", *named(**{name: finite_or_null(name) for name in COLUMNS}))
-    values = long_form(usable, ["batch"], COLUMNS)
+    values, guide = long_form(usable, ["batch"], COLUMNS), guide_to(reference, COLUMNS)
 
     def describe() -> DataFrame:
-        bins = psi.fit_bins(reference, COLUMNS)
+        bins = psi.fit_bins(reference, COLUMNS, guide)
         batches = psi.count_bins(values, ["batch"], bins.edges, n_missing="count_if(value IS NULL)", **_OF_BATCH)
         both = batches.join(_describe_reference(reference), "column_no").select(
             "batch",
@@ -40,7 +41,7 @@ def compare_columns(reference: DataFrame, rows: DataFrame) -> DataFrame:
         return materialize(both.where(f"column_name != '{LABEL}' OR n_finite > 0"))
 
     described, distances = concurrently(
-        rows.sparkSession, describe, lambda: materialize(ks.exact_distances(reference, usable, COLUMNS))
+        rows.sparkSession, describe, lambda: materialize(ks.exact_distances(reference, usable, COLUMNS, guide))
     )
     distances = distances.select("batch", *named(column_name="feature"), "ks_stat")
     return described.join(distances, ["batch", "column_name"], "left")

@@ -19,7 +19,7 @@ from scorewarden.functions.expressions import array_sum, name_at, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.ordering import RANGE, with_ranges
-from scorewarden.operators.quantiles import guide_points
+from scorewarden.operators.quantiles import Guide, guide_to
 from scorewarden.session import concurrently, materialize
 
 # Every eighth guide point is a cell border, so that a cell holds less than 1% of the reference.
@@ -39,11 +39,10 @@ class _Cells:
     n_reference: int
 
     @classmethod
-    def of(cls, reference: DataFrame, columns: Sequence[str]) -> _Cells:
-        n_rows = reference.count()
-        borders = [np.unique(points[::CELL_STRIDE]) for points in guide_points(reference, columns, max(n_rows, 1))]
+    def of(cls, guide: Guide, columns: Sequence[str]) -> _Cells:
+        borders = [np.unique(points[::CELL_STRIDE]) for points in guide.points]
         edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
-        return cls(columns, edges, n_rows)
+        return cls(columns, edges, guide.n_rows)
 
     def place(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows' values in long form, each with its ``cell``."""
@@ -80,16 +79,18 @@ class _Cells:
 
 def estimated_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and ``feature`` with values on both sides: their counts, and ``ks_estimate`` within 0.005."""
-    cells = _Cells.of(reference, columns)
+    cells = _Cells.of(guide_to(reference, columns), columns)
     return cells.by_feature(cells.bound_leads(reference, rows), ks_estimate="(max(at_least) + max(at_most)) / 2")
 
 
-def exact_distances(reference: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def exact_distances(
+    reference: DataFrame, rows: DataFrame, columns: Sequence[str], guide: Guide | None = None
+) -> DataFrame:
     """Per batch and ``feature`` with values on both sides: their counts, ``ks_stat`` and ``ks_pvalue``.
 
     Values are ranked only in the cells whose bound leaves room for a larger lead than some border has.
     """
-    cells = _Cells.of(reference, columns)
+    cells = _Cells.of(guide or guide_to(reference, columns), columns)
     bounded = cells.bound_leads(reference, rows).select("*", *named(reached=f"max(at_least) OVER ({_PAIR})"))
     contenders = bounded.where("at_most > reached OR at_least = reached")
     contenders = materialize(contenders.select("batch", *_CELL, "n_rows", "start", "reached", "at_most"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewarden.config import Drift
 from scorewarden.functions.expressions import array_sum, double, name_at, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
-from scorewarden.operators.quantiles import exact_column_quantiles
+from scorewarden.operators.quantiles import Guide, exact_column_quantiles, guide_to
 from scorewarden.session import collect_bounded, local_frame
 
 N_BINS = 10
@@ -59,11 +59,12 @@ class Bins:
         return cls(tuple(columns), edges, [[row.n_reference for row in bins] or [0] for bins in by_column])
 
 
-def fit_bins(reference: DataFrame, columns: Sequence[str]) -> Bins:
-    """Bins at the exact deciles of a reference whose ``columns`` are finite."""
+def fit_bins(reference: DataFrame, columns: Sequence[str], guide: Guide | None = None) -> Bins:
+    """Bins at the exact deciles of a reference whose ``columns`` are finite. Pass its guide if there is one."""
+    guide = guide or guide_to(reference, columns)
     edges, counts = [[] for _ in columns], [[0] for _ in columns]
-    if n_rows := reference.count():
-        for index, deciles in enumerate(exact_column_quantiles(reference, columns, N_BINS, n_rows)):
+    if n_rows := guide.n_rows:
+        for index, deciles in enumerate(exact_column_quantiles(reference, columns, N_BINS, guide)):
             inner = sorted(set(deciles))[1:-1]
             edges[index] = [decile.value for decile in inner]
             below = [0, *(decile.n_below for decile in inner), n_rows]

@@ -31,6 +31,13 @@ class Quantile(NamedTuple):
     n_below: int
 
 
+class Guide(NamedTuple):
+    """A table's size, and ``GUIDE_STEPS`` rough quantiles per column, which only tell an exact pass where to look."""
+
+    n_rows: int
+    points: np.ndarray
+
+
 def sketched_quantiles(value: str, fractions: Iterable[float]) -> str:
     """The aggregate for an array of observed values, each within 1/SKETCH_ACCURACY of its rank."""
     return f"percentile_approx({value}, {constant(list(fractions), 'array<double>')}, {SKETCH_ACCURACY})"
@@ -47,9 +54,11 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str], parts: int) -> np.nd
     return grid
 
 
-def guide_points(rows: DataFrame, columns: Sequence[str], n_rows: int) -> np.ndarray:
-    """``GUIDE_STEPS`` quantiles of a large sample. They only tell an exact pass over all rows where to look."""
-    return sketch_columns(rows.sample(min(1.0, _guide_rows(n_rows) / n_rows), seed=0), columns, GUIDE_STEPS)
+def guide_to(rows: DataFrame, columns: Sequence[str]) -> Guide:
+    """Count the rows, and sketch a large sample of their finite columns."""
+    n_rows = rows.count()
+    sample = rows.sample(min(1.0, _guide_rows(n_rows) / max(n_rows, 1)), seed=0)
+    return Guide(n_rows, sketch_columns(sample, columns, GUIDE_STEPS))
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -70,11 +79,11 @@ def exact_quantile(fraction: Fraction) -> str:
     return f"{lower} + ({upper} - {lower}) * (max({scaled} % {denominator}) / {denominator})"
 
 
-def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, n_rows: int) -> list[list[Quantile]]:
-    """The exact quantiles 0, 1/parts, ..., 1 of each finite column of ``n_rows`` rows, which must be one or more."""
-    positions = [Fraction(part * (n_rows - 1), parts) for part in range(parts + 1)]
+def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, guide: Guide) -> list[list[Quantile]]:
+    """The exact quantiles 0, 1/parts, ..., 1 of each finite column of one row or more."""
+    positions = [Fraction(part * (guide.n_rows - 1), parts) for part in range(parts + 1)]
     places = sorted({rounded(position) for position in positions for rounded in (math.floor, math.ceil)})
-    found = _select_by_bracketing(rows, columns, places, n_rows)
+    found = _select_by_bracketing(rows, columns, places, guide)
     by_column = [[] for _ in columns]
     for row in sorted(found, key=lambda row: row.n_through):
         by_column[row.column_no].append(row)
@@ -85,17 +94,16 @@ def _guide_rows(n_rows: int) -> float:
     return max(MIN_GUIDE_ROWS, GUIDE_SHARE * n_rows)
 
 
-def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[int], n_rows: int) -> list[Row]:
+def _select_by_bracketing(rows: DataFrame, columns: Sequence[str], places: list[int], guide: Guide) -> list[Row]:
     """Each column's values at the 0-based sorted ``places``, as rows of ``ranked_values``; a few percent are shuffled.
 
     Guide points bracket every place. Only values inside a bracket keep their identity; those between two brackets
     are merged into one stand-in on the map side. Should a place land on a stand-in, the brackets are widened.
     """
-    guide = guide_points(rows, columns, n_rows)
-    slack = 1 / SKETCH_ACCURACY + GUIDE_SIGMAS / (2 * math.sqrt(_guide_rows(n_rows)))
+    slack = 1 / SKETCH_ACCURACY + GUIDE_SIGMAS / (2 * math.sqrt(_guide_rows(guide.n_rows)))
     is_wanted = f"exists({constant(places, 'array<bigint>')}, place -> place >= n_through - n AND place < n_through)"
     while True:
-        borders = _bracket_borders(guide, np.array(places) / n_rows, slack)
+        borders = _bracket_borders(guide.points, np.array(places) / guide.n_rows, slack)
         zoned = with_column_bin(long_form(rows, [], columns), "zone", borders)
         merged = f"IF(zone % 2 = 1, value, {per_column(borders, 'array<double>')}[zone - 1])"
         counts = value_counts(zoned, ["column_no", "zone"], merged)

@@ -13,6 +13,7 @@ from scorewarden.models.store import OperatingPoint
 from scorewarden.operators import ks, psi
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.labels import OUTCOME_METRICS, outcomes_once_labelled
+from scorewarden.operators.quantiles import Guide, guide_to
 from scorewarden.operators.reconciliation import CONTENT, check_against_content
 from scorewarden.operators.validation import check_batches
 from scorewarden.schema import FEATURES, STAMPS
@@ -50,11 +51,11 @@ class Admission:
         return lookup(rows, self.stamps.select("batch"), ["batch"], "left_semi")
 
 
-def feature_bins(reference: DataFrame, drift: Drift) -> psi.Bins:
+def feature_bins(reference: DataFrame, drift: Drift, guide: Guide | None = None) -> psi.Bins:
     """The frozen bins that the parameters name, else bins fitted on the reference."""
     if drift.frozen_bins:
         return psi.Bins.from_frame(Table(Location(reference.sparkSession, drift.frozen_bins)).read(), FEATURES)
-    return psi.fit_bins(reference, FEATURES)
+    return psi.fit_bins(reference, FEATURES, guide)
 
 
 def feature_evidence(reference: DataFrame, rows: DataFrame, drift: Drift) -> DataFrame:
@@ -62,10 +63,11 @@ def feature_evidence(reference: DataFrame, rows: DataFrame, drift: Drift) -> Dat
 
     Only the PSI flags. At production sizes the KS test calls even negligible differences significant.
     """
+    guide = guide_to(reference, FEATURES)
     flags, distances = concurrently(
         rows.sparkSession,
-        lambda: materialize(psi.feature_drift(rows, ["batch"], feature_bins(reference, drift), drift)),
-        lambda: materialize(ks.exact_distances(reference, rows, FEATURES)),
+        lambda: materialize(psi.feature_drift(rows, ["batch"], feature_bins(reference, drift, guide), drift)),
+        lambda: materialize(ks.exact_distances(reference, rows, FEATURES, guide)),
     )
     return flags.join(distances.select("batch", "feature", "ks_stat", "ks_pvalue"), ["batch", "feature"])
 

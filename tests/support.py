@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewarden.operators import joins, ordering
 from scorewarden.schema import COMPONENTS, TABLE_SCHEMAS
@@ -73,6 +73,24 @@ def sql_rows(sql: str, data_dir: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+@contextmanager
+def described_as(spark: SparkSession, description: str) -> Iterator[None]:
+    """Mark the queries that this thread runs, for ``executed_plans``."""
+    spark.sparkContext.setJobDescription(description)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setJobDescription(None)
+
+
+def executed_plans(spark: SparkSession, description: str) -> list[str]:
+    """The physical plans of the marked queries that the session still remembers, intermediate steps included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    steps = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions)
+    return [step.physicalPlanDescription() for step in steps if step.description() == description]
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

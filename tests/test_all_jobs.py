@@ -8,7 +8,16 @@ import pytest
 
 from scorewarden.jobs import JOBS
 from tests.rough_data import write_rough_tables, write_tables_without_fraud, write_tables_without_references
-from tests.support import assert_same_rows, data_folder, lowered_size_limits, rows_of, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    described_as,
+    executed_plans,
+    lowered_size_limits,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 JOBS_AT_ONCE = 5
 FORBIDDEN_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -37,14 +46,17 @@ def run_selected_jobs(request, spark, data):
     """The future rows of the jobs that a class is about to test. On small tables, jobs mostly wait, so they overlap."""
 
     def run(name):
-        result = JOBS[name].run(spark, data)
-        plan = result._jdf.queryExecution().sparkPlan().toString()
-        assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan]
-        return rows_of(result)
+        with described_as(spark, data):
+            result = JOBS[name].run(spark, data)
+            plan = result._jdf.queryExecution().sparkPlan().toString()
+            assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan]
+            return rows_of(result)
 
     names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        return {name: pool.submit(run, name) for name in reversed(names)}
+        results = {name: pool.submit(run, name) for name in reversed(names)}
+    assert not [plan for plan in executed_plans(spark, data) for node in FORBIDDEN_PLAN_NODES if node in plan]
+    return results
 
 
 class TestDeliveredTables:

@@ -13,7 +13,7 @@ from scorewarden.jobs import audits
 from scorewarden.sources.archive import ENTRY_FIELDS, METRIC_FIELDS, OBSERVED_FIELDS
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
-from tests.support import assert_same_rows, data_folder, table_rows, write_tables
+from tests.support import assert_same_rows, data_folder, keyed, table_rows, write_tables
 
 SPLIT = b'{"calibration_frac":0.1,"model_valid_frac":0.1,"n_prod_batches":3,"train_frac":0.5}'
 DATASETS = ("raw", "train", "model_valid", "calibration")

@@ -13,6 +13,7 @@ from scorewarden.operators import quantiles
 from scorewarden.operators.binning import with_fixed_bin
 from scorewarden.operators.joins import first_per_key, lookup
 from scorewarden.operators.ordering import RANGE, with_ranges, with_rank
+from scorewarden.operators.quantiles import guide_to
 from scorewarden.session import local_frame
 from tests.support import assert_same_rows, keyed, rows_of
 
@@ -63,7 +64,7 @@ def test_column_quantiles_are_exact(spark, either_size, n_rows):
     dice = np.random.default_rng(n_rows)
     table = np.column_stack([dice.normal(size=n_rows), dice.integers(0, 3, n_rows), np.full(n_rows, -0.0)])
     rows = local_frame(spark, table.tolist(), "a double, b double, c double")
-    for values, found in zip(table.T, quantiles.exact_column_quantiles(rows, "abc", 10, n_rows)):
+    for values, found in zip(table.T, quantiles.exact_column_quantiles(rows, "abc", 10, guide_to(rows, "abc"))):
         assert [q.value for q in found] == pytest.approx(np.quantile(values, np.arange(11) / 10), abs=1e-12)
         assert [q.n_below for q in found] == [(values < q.value).sum() for q in found]
 
@@ -72,7 +73,7 @@ def test_column_quantiles_stay_exact_when_the_guide_sample_misleads(spark, as_if
     monkeypatch.setattr(quantiles, "MIN_GUIDE_ROWS", 40)
     monkeypatch.setattr(quantiles, "GUIDE_SIGMAS", 0.2)
     rows = local_frame(spark, [(float(value),) for value in range(1001)], "a double")
-    (found,) = quantiles.exact_column_quantiles(rows, ["a"], 10, 1001)
+    (found,) = quantiles.exact_column_quantiles(rows, ["a"], 10, guide_to(rows, ["a"]))
     assert found == [(value, value) for value in range(0, 1001, 100)]
 
 
