@@ -10,18 +10,17 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewarden.llm.kernels.merges import merge_word
-from scorewarden.llm.kernels.text import bounds_of, pieces, strings
+from scorewarden.llm.kernels.merges import join_token_bytes, merge_word
+from scorewarden.llm.kernels.text import pieces, strings
 from scorewarden.llm.words import word_blocks
 
 # The published split pattern of the byte-level vocabularies with 50,000 tokens.
@@ -46,14 +45,25 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """The table that decoding joins: each id's bytes at its place, and a final null."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), and_decode: bool = False
+) -> DataFrame:
     """One row per input row, repeats included: the columns ``keep``, and the ``token_ids`` of the whole text.
 
     There are no special tokens, so their spellings are ordinary text. A null or empty text has no ids. Of pairs with
     the same rank the leftmost merges first. Other columns are ignored, and an empty table gives an empty result.
+
+    ``and_decode`` adds the column of ``decode`` in the same task, which saves the ids a second trip to Python.
     """
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
+    ranks, pattern, token_bytes = vocabulary.ranks, vocabulary.pattern, vocabulary.token_bytes
+    results = {"token_ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
 
     def split(texts: pa.Array) -> pa.ListArray:
         find_all = regex.compile(pattern).findall
@@ -68,12 +78,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
             yield batch.drop_columns("word").append_column("ids", ids.take(words.indices))
 
     def concatenate(facts: pa.RecordBatch, bounds: np.ndarray) -> dict[str, pa.Array]:
-        return {"token_ids": pa.ListArray.from_arrays(facts["ids"].offsets.take(bounds), facts["ids"].values)}
+        ids = pa.ListArray.from_arrays(facts["ids"].offsets.take(bounds), facts["ids"].values)
+        return {"token_ids": ids} | ({"decoded": join_token_bytes(ids, token_bytes)} if and_decode else {})
 
-    blocks = word_blocks(docs, split, [name for name in keep if name != "token_ids"])
+    blocks = word_blocks(docs, split, [f"`{name.replace('`', '``')}`" for name in keep if name not in results])
     by_word = blocks.words.select("block", "slot", "word").repartition("word").sortWithinPartitions("word")
     encoded = by_word.mapInArrow(encode_sorted, "block bigint, slot int, ids array<int>")
-    return blocks.join_back(encoded, concatenate, "token_ids array<int>")
+    return blocks.join_back(encoded, concatenate, ", ".join(map(" ".join, results.items())))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,18 +92,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The table of token bytes is as small as the vocabulary, so every task gets it and joins its ids without a shuffle.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(tokens) + 1
-    token_bytes = pa.array(map(tokens.get, range(unknown + 1)), pa.binary())
-
-    def join_piece(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        joined = token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, joined, mask=lists.is_null()), b"")
+    token_bytes = vocabulary.token_bytes
 
     def join_bytes(lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([join_piece(lists[piece]) for piece in pieces(lengths, PIECE_TOKENS)])
+        return pa.concat_arrays([join_token_bytes(lists[some], token_bytes) for some in pieces(lengths, PIECE_TOKENS)])
 
     return encoded.withColumn("decoded", F.arrow_udf(join_bytes, "binary")("token_ids"))

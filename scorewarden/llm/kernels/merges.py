@@ -1,7 +1,13 @@
-"""Byte-pair merges of a single word."""
+"""Byte-pair merges of a single word, and the way back from ids to bytes."""
 
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from scorewarden.llm.kernels.text import bounds_of
+
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of a word: its own if it is a token, else those left when no two neighbouring parts form a token.
@@ -11,7 +17,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     size, rank_of = len(word), ranks.get
-    # For the part that starts at each byte: where it ends, or 0 once it is merged away, and where the one before starts.
+    # For the part that starts at each byte: where it ends (0 once it is merged away), and where the one before starts.
     ends, previous = list(range(1, size + 2)), list(range(-1, size))
     offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
     heapify(offers)
@@ -26,3 +32,12 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         if end < size and (rank := rank_of(word[start : ends[end]])) is not None:
             heappush(offers, (rank, start, ends[end]))
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
+
+
+def join_token_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    """Join lists of ids with the bytes at those places, of which the last is null and stands for every unknown id."""
+    unknown = len(token_bytes) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    joined = token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, joined, mask=lists.is_null()), b"")

@@ -94,8 +94,8 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and digest both the ids and the decoded bytes."""
-    vocabulary = production_vocabulary(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
+    decoded = bpe.encode(docs, production_vocabulary(tokenizer_dir), and_decode=True)
     digests = named(
         n_tokens="bigint(size(token_ids))",
         ids_sha256="sha2(array_join(CAST(token_ids AS array<string>), ','), 256)",
