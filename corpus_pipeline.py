@@ -53,10 +53,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded as an empty one.
     """
-    vocabulary = production_vocabulary()
     digested = docs.withColumn("text_sha256", F.expr(f"sha2(coalesce({TEXT}, ''), 256)"))
-    encoded = bpe.encode(digested, vocabulary, keep=("doc_id", "lang", "source", "text_sha256"))
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    kept = ("doc_id", "lang", "source", "text_sha256")
+    return bpe.encode(digested, production_vocabulary(), kept, and_decode=True).selectExpr(
         "doc_id",
         "lang",
         "source",
