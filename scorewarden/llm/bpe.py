@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.llm.kernels.merges import join_token_bytes, merge_word
-from scorewarden.llm.kernels.text import pieces, strings
+from scorewarden.llm.kernels.text import pieces, strings, utf8
 from scorewarden.llm.words import word_blocks
 
 # The published split pattern of the byte-level vocabularies with 50,000 tokens.
@@ -64,6 +64,8 @@ def encode(
     """
     ranks, pattern, token_bytes = vocabulary.ranks, vocabulary.pattern, vocabulary.token_bytes
     results = {"token_ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
+    # A word has only a few ids. They travel as plain bytes, since the header of an array would outweigh them.
+    id_type = np.min_scalar_type(len(token_bytes)).newbyteorder("<")
 
     def split(texts: pa.Array) -> pa.ListArray:
         find_all = regex.compile(pattern).findall
@@ -71,19 +73,20 @@ def encode(
 
     def encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The words are sorted, so only the last one of a batch can come again.
-        ids_of = lru_cache(maxsize=1)(partial(merge_word, ranks=ranks))
+        ids_of = lru_cache(maxsize=1)(lambda word: np.array(merge_word(word, ranks), id_type).tobytes())
         for batch in batches:
             words = batch["word"].dictionary_encode()
-            ids = pa.array(map(ids_of, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+            ids = pa.array(map(ids_of, words.dictionary.to_pylist()), pa.binary())
             yield batch.drop_columns("word").append_column("ids", ids.take(words.indices))
 
     def concatenate(facts: pa.RecordBatch, bounds: np.ndarray) -> dict[str, pa.Array]:
-        ids = pa.ListArray.from_arrays(facts["ids"].offsets.take(bounds), facts["ids"].values)
+        data, word_bounds = utf8(facts["ids"])
+        ids = pa.ListArray.from_arrays(word_bounds[bounds] // id_type.itemsize, data.view(id_type).astype(np.int32))
         return {"token_ids": ids} | ({"decoded": join_token_bytes(ids, token_bytes)} if and_decode else {})
 
     blocks = word_blocks(docs, split, [f"`{name.replace('`', '``')}`" for name in keep if name not in results])
     by_word = blocks.words.select("block", "slot", "word").repartition("word").sortWithinPartitions("word")
-    encoded = by_word.mapInArrow(encode_sorted, "block bigint, slot int, ids array<int>")
+    encoded = by_word.mapInArrow(encode_sorted, "block bigint, slot int, ids binary")
     return blocks.join_back(encoded, concatenate, ", ".join(map(" ".join, results.items())))
 
 

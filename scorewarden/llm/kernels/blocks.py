@@ -48,9 +48,14 @@ def reassemble(documents: pa.Table, facts: pa.Table, assemble: Assemble) -> pa.T
 
 
 def _block(number: int, parts: list[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]]) -> Iterator[pa.RecordBatch]:
-    """The rows of the documents, each with the ``slots`` of its words, and one row with the sorted dictionary."""
+    """The rows of the documents, each with the ``slots`` of its words, and one row with the dictionary.
+
+    The dictionary is sorted by length and spelling. Frequent words, being short, thus get small slots, and neighbours
+    resemble each other, both of which compresses well.
+    """
     merged = pa.concat_arrays([words.dictionary for _, _, words in parts]).dictionary_encode()
     order = pc.sort_indices(merged.dictionary).to_numpy()
+    order = order[np.argsort(pc.binary_length(merged.dictionary).to_numpy()[order], kind="stable")]
     slot_of = np.argsort(order).astype(np.int32)[merged.indices.to_numpy()]
     counts, done = np.zeros(len(order), np.int64), 0
 
@@ -64,5 +69,6 @@ def _block(number: int, parts: list[tuple[pa.RecordBatch, np.ndarray, pa.Diction
         done += len(words.dictionary)
         np.add.at(counts, slots[np.repeat(rows["counted"].to_numpy(zero_copy_only=False), np.diff(bounds))], 1)
         yield batch(rows["carried"], slots=pa.ListArray.from_arrays(bounds, slots))
-    words, counts = (pa.ListArray.from_arrays([0, len(order)], all_) for all_ in (merged.dictionary.take(order), counts))
+    words = pa.ListArray.from_arrays([0, len(order)], merged.dictionary.take(order))
+    counts = pa.ListArray.from_arrays([0, len(order)], counts)
     yield batch(pa.nulls(1, rows["carried"].type), words=words, counts=counts)
