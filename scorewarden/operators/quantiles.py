@@ -90,6 +90,12 @@ def exact_column_quantiles(rows: DataFrame, columns: Sequence[str], parts: int,
     return [[_interpolate(values, position) for position in positions] for values in by_column]
 
 
+def order_statistic(rows: DataFrame, column: str, place: int, guide: Guide) -> float:
+    """The value at a 0-based place in the ascending order of a finite column, found without sorting the column."""
+    found = _select_by_bracketing(rows, [column], sorted({0, place, guide.n_rows - 1}), guide)
+    return min(row.value for row in found if row.n_through > place)
+
+
 def _guide_rows(n_rows: int) -> float:
     return max(MIN_GUIDE_ROWS, GUIDE_SHARE * n_rows)
 

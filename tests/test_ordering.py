@@ -87,3 +87,10 @@ def test_lookup_equals_a_plain_join(spark, either_size, how):
 def test_first_per_key_takes_one_of_equal_rows(spark):
     rows = local_frame(spark, [("a", 2), ("a", 2), ("a", 1), ("b", 0)], "part string, revision int")
     assert sorted(first_per_key(rows, ["part"], "revision DESC").collect()) == [("a", 2), ("b", 0)]
+
+
+@pytest.mark.parametrize("place", [0, 1, 1234, 2999])
+def test_an_order_statistic_is_exact(spark, place):
+    values = np.random.default_rng(0).standard_cauchy(3000)
+    rows = local_frame(spark, zip(values.tolist()), "x double")
+    assert quantiles.order_statistic(rows, "x", place, guide_to(rows, ["x"])) == np.sort(values)[place]
