@@ -4,4 +4,4 @@ from scorewarden.config import DEFAULTS, Parameters
 from scorewarden.errors import ContractError, MissingModelError, ScorewardenError
 
 __all__ = ["DEFAULTS", "ContractError", "MissingModelError", "Parameters", "ScorewardenError"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
