@@ -5,33 +5,36 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from scorewarden.llm.kernels.text import ragged_range
-
 LEAF_POINTS = 128
 FIRST_STEP_POINTS = 128
-STEP_GROWTH = 4
+STEP_GROWTH = 8
+VERIFIED_AT_ONCE = 1024
 ROUNDING_SLACK = 1e-9
 
 
 class KdTree:
-    """A balanced tree in heap order: node i has the children 2i + 1 and 2i + 2, and owns a run of ``points``."""
+    """A balanced tree in heap order, in which node i has the children 2i + 1 and 2i + 2.
+
+    Each leaf holds its points as one padded matrix, with their squared lengths; padding is infinitely far away.
+    """
 
     def __init__(self, points: np.ndarray):
-        self.first_leaf = 2 ** ((len(points) - 1) // LEAF_POINTS).bit_length() - 1
-        n_nodes = 2 * self.first_leaf + 1
-        self.rows = np.arange(len(points))
-        self.start, self.size = np.zeros(n_nodes, np.intp), np.full(n_nodes, len(points))
-        self.low, self.high = np.empty((2, n_nodes, points.shape[1]))
-        for node in range(n_nodes):
-            rows = self.rows[self.start[node] : self.start[node] + self.size[node]]
-            own = points[rows]
+        n_leaves = 2 ** ((len(points) - 1) // LEAF_POINTS).bit_length()
+        self.first_leaf, width = n_leaves - 1, -(-len(points) // n_leaves)
+        self.low, self.high = np.empty((2, 2 * n_leaves - 1, points.shape[1]))
+        self.rows = np.full((n_leaves, width), -1)
+        members = {0: np.arange(len(points))}
+        for node in range(2 * n_leaves - 1):
+            rows = members.pop(node)
+            own, half = points[rows], len(rows) // 2
             self.low[node], self.high[node] = own.min(axis=0), own.max(axis=0)
             if node < self.first_leaf:
-                half, children = len(rows) // 2, [2 * node + 1, 2 * node + 2]
-                rows[:] = rows[np.argpartition(own[:, np.argmax(self.high[node] - self.low[node])], half)]
-                self.start[children] = self.start[node], self.start[node] + half
-                self.size[children] = half, len(rows) - half
-        self.points = points[self.rows]
+                rows = rows[np.argpartition(own[:, np.argmax(self.high[node] - self.low[node])], half)]
+                members[2 * node + 1], members[2 * node + 2] = rows[:half], rows[half:]
+            else:
+                self.rows[node - self.first_leaf, : len(rows)] = rows
+        self.points = points[self.rows].transpose(0, 2, 1).copy()
+        self.squares = np.where(self.rows < 0, np.inf, _squares(points)[self.rows])
 
     def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
         """Rows in growing steps, each step farther from ``point`` than the last, while any lies within ``reach()``.
@@ -39,24 +42,24 @@ class KdTree:
         Distances are squared. A node is opened only when its box could hold a row of the next step.
         """
         nodes, gaps = np.zeros(1, np.intp), np.zeros(1)
-        places, distances = np.zeros(0, np.intp), np.zeros(0)
+        rows, distances = np.zeros(0, np.intp), np.zeros(0)
         wanted = FIRST_STEP_POINTS
         while True:
             radius = min(reach(), np.partition(distances, wanted)[wanted] if len(distances) > wanted else np.inf)
             due = gaps <= (radius if radius < np.inf else gaps.min(initial=np.inf))
-            if due.any():
-                opened = nodes[due]
+            if len(opened := nodes[due]):
                 children = (2 * opened[opened < self.first_leaf, None] + (1, 2)).ravel()
                 offsets = np.minimum(np.maximum(point, self.low[children]), self.high[children]) - point
                 nodes, gaps = np.concatenate([nodes[~due], children]), np.concatenate([gaps[~due], _squares(offsets)])
-                if len(leaves := opened[opened >= self.first_leaf]):
-                    new = ragged_range(self.start[leaves], self.size[leaves])
-                    places = np.concatenate([places, new])
-                    distances = np.concatenate([distances, _squares(self.points.take(new, axis=0) - point)])
-            elif len(ripe := np.flatnonzero(distances <= radius)):
-                yield self.rows[places[ripe]]
-                later = np.flatnonzero(distances > radius)
-                places, distances, wanted = places[later], distances[later], wanted * STEP_GROWTH
+                if len(leaves := opened[opened >= self.first_leaf] - self.first_leaf):
+                    new = self.squares[leaves] + point @ point - 2 * point @ self.points[leaves]
+                    near = np.flatnonzero(new < reach())
+                    rows = np.append(rows, self.rows[leaves].take(near))
+                    distances = np.append(distances, new.take(near))
+            elif len(ripe := np.flatnonzero(distances <= radius + ROUNDING_SLACK)):
+                yield rows[ripe]
+                later = np.flatnonzero(distances > radius + ROUNDING_SLACK)
+                rows, distances, wanted = rows[later], distances[later], wanted * STEP_GROWTH
             else:
                 return
 
@@ -95,24 +98,30 @@ def top_inner_products(
     longest = np.sqrt(squares.max())
     projection = np.random.default_rng(seed).standard_normal((1 + vectors.shape[1], dimensions))
     tree = KdTree(np.outer(np.sqrt(1 - squares / squares.max()), projection[0]) + vectors @ projection[1:] / longest)
+    # Neighbours are verified in single precision first, and exactly if that leaves them a chance.
+    rough_vectors, rough_error = (vectors / longest).astype(np.float32), (vectors.shape[1] + 2) * 2.0**-23
 
     def search(query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         length = np.linalg.norm(query)
-        best, scores = np.zeros(0, np.intp), np.zeros(0)
+        rough_query, best, scores = (query / length).astype(np.float32), np.zeros(0, np.intp), np.zeros(0)
+
+        def kth_cosine() -> float:
+            return scores[-1] / length / longest if len(best) == k else -np.inf
 
         def reach() -> float:
-            kth_distance = 2 - 2 * scores[-1] / length / longest if len(best) == k else np.inf
-            return critical_ratio * (kth_distance + ROUNDING_SLACK)
+            return critical_ratio * (2 - 2 * kth_cosine() + ROUNDING_SLACK)
 
         for rows in tree.nearest_first(query @ projection[1:] / length, reach):
             rows = rows[ids[rows] != query_id]
-            best = np.concatenate([best, rows])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", vectors.take(rows, axis=0), query)])
-            kept = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-            kept = kept[np.lexsort((ids[best[kept]], -scores[kept]))[:k]]
+            runs = (rows[start : start + VERIFIED_AT_ONCE] for start in range(0, len(rows) + 1, VERIFIED_AT_ONCE))
+            cosines = np.concatenate([rough_vectors.take(run, axis=0) @ rough_query for run in runs])
+            bar = max(kth_cosine(), np.partition(cosines, -k)[-k] if len(rows) > k else -np.inf)
+            rows = rows[cosines >= bar - 2 * rough_error]
+            # Summed from left to right, a score is the same to the last bit wherever it is computed.
+            best, scores = np.append(best, rows), np.append(scores, np.cumsum(vectors[rows] * query, axis=1)[:, -1])
+            kept = np.lexsort((ids[best], -scores))[:k]
             best, scores = best[kept], scores[kept]
-        # Summed from left to right, a score is the same to the last bit wherever it is computed.
-        return np.full(len(best), query_id), ids[best], np.cumsum(vectors[best] * query, axis=1)[:, -1].copy()
+        return np.full(len(best), query_id), ids[best], scores
 
     return tuple(map(np.concatenate, zip(*map(search, query_ids, queries))))
 
