@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewarden.llm.kernels.merges import join_token_bytes, merge_word
-from scorewarden.llm.kernels.text import pieces, strings, utf8
+from scorewarden.llm.kernels.text import pieces, strings, unpacked
 from scorewarden.llm.words import word_blocks
 
 # The published split pattern of the byte-level vocabularies with 50,000 tokens.
@@ -80,8 +80,8 @@ def encode(
             yield batch.drop_columns("word").append_column("ids", ids.take(words.indices))
 
     def concatenate(facts: pa.RecordBatch, bounds: np.ndarray) -> dict[str, pa.Array]:
-        data, word_bounds = utf8(facts["ids"])
-        ids = pa.ListArray.from_arrays(word_bounds[bounds] // id_type.itemsize, data.view(id_type).astype(np.int32))
+        numbers, word_bounds = unpacked(facts["ids"], id_type)
+        ids = pa.ListArray.from_arrays(word_bounds[bounds], numbers.astype(np.int32))
         return {"token_ids": ids} | ({"decoded": join_token_bytes(ids, token_bytes)} if and_decode else {})
 
     blocks = word_blocks(docs, split, [f"`{name.replace('`', '``')}`" for name in keep if name not in results])

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorewarden.llm.kernels.text import ROW_BYTES, pieces, text_pieces
+from scorewarden.llm.kernels.text import ROW_BYTES, packed, pieces, text_pieces, unpacked
 
+SLOT = np.dtype("<i4")
 PIECE_WORDS = 1 << 17
 
 Split = Callable[[pa.Array], pa.ListArray]
@@ -39,10 +40,9 @@ def reassemble(documents: pa.Table, facts: pa.Table, assemble: Assemble) -> pa.T
     facts = pa.record_batch([column.combine_chunks() for column in facts.columns], facts.column_names)
     results = []
     for batch in documents.to_batches():
-        for piece in pieces(pc.list_value_length(batch["slots"]).to_numpy(), PIECE_WORDS):
-            slots = batch["slots"][piece]
-            offsets = slots.offsets.to_numpy().astype(np.int64)
-            columns = assemble(facts.take(slots.flatten()), offsets - offsets[0])
+        for piece in pieces(pc.binary_length(batch["slots"]).to_numpy() // SLOT.itemsize, PIECE_WORDS):
+            slots, bounds = unpacked(batch["slots"][piece], SLOT)
+            columns = assemble(facts.take(slots), bounds)
             results.append(pa.record_batch({"carried": batch["carried"][piece], **columns}))
     return pa.Table.from_batches(results)
 
@@ -56,19 +56,19 @@ def _block(number: int, parts: list[tuple[pa.RecordBatch, np.ndarray, pa.Diction
     merged = pa.concat_arrays([words.dictionary for _, _, words in parts]).dictionary_encode()
     order = pc.sort_indices(merged.dictionary).to_numpy()
     order = order[np.argsort(pc.binary_length(merged.dictionary).to_numpy()[order], kind="stable")]
-    slot_of = np.argsort(order).astype(np.int32)[merged.indices.to_numpy()]
+    slot_of = np.argsort(order).astype(SLOT)[merged.indices.to_numpy()]
     counts, done = np.zeros(len(order), np.int64), 0
 
-    def batch(carried: pa.Array, **lists: pa.Array) -> pa.RecordBatch:
-        types = {"slots": pa.int32(), "words": pa.binary(), "counts": pa.int64()}
-        absent = {name: pa.nulls(len(carried), pa.list_(kind)) for name, kind in types.items()}
-        return pa.record_batch({"block": np.full(len(carried), number), "carried": carried, **absent, **lists})
+    def batch(carried: pa.Array, **present: pa.Array) -> pa.RecordBatch:
+        types = {"slots": pa.binary(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64())}
+        absent = {name: pa.nulls(len(carried), kind) for name, kind in types.items()}
+        return pa.record_batch({"block": np.full(len(carried), number), "carried": carried, **absent, **present})
 
     for rows, bounds, words in parts:
         slots = slot_of[done + words.indices.to_numpy()]
         done += len(words.dictionary)
         np.add.at(counts, slots[np.repeat(rows["counted"].to_numpy(zero_copy_only=False), np.diff(bounds))], 1)
-        yield batch(rows["carried"], slots=pa.ListArray.from_arrays(bounds, slots))
+        yield batch(rows["carried"], slots=packed(slots, bounds))
     words = pa.ListArray.from_arrays([0, len(order)], merged.dictionary.take(order))
     counts = pa.ListArray.from_arrays([0, len(order)], counts)
     yield batch(pa.nulls(1, rows["carried"].type), words=words, counts=counts)

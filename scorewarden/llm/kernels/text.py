@@ -50,6 +50,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Segments of numbers as one binary value each, which Spark stores and moves without touching every number."""
+    offsets = pa.array(bounds.astype(np.int64) * numbers.itemsize).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(numbers)])
+
+
+def unpacked(values: pa.Array, number: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``packed``."""
+    data, bounds = utf8(values)
+    return data.view(number), bounds // number.itemsize
+
+
 def strings(texts: pa.Array) -> list[str]:
     """Python strings. Null is empty, and bytes that aren't UTF-8 become the replacement character."""
     return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]

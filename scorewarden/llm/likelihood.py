@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scorewarden.functions.expressions import named
 from scorewarden.llm.corpus import stored, summed_vector
 from scorewarden.llm.kernels.gru import END, Network, Trainer, initial_network, log_likelihoods
-from scorewarden.llm.kernels.text import lower_words, segment_sums, utf8, vector_terms
+from scorewarden.llm.kernels.text import lower_words, packed, segment_sums, unpacked, vector_terms
 from scorewarden.llm.words import WordBlocks, word_blocks
 from scorewarden.session import local_frame
 
@@ -136,9 +136,8 @@ def _symbols(blocks: WordBlocks, counts: WordCounts) -> DataFrame:
         totals = np.insert(facts["total"].to_numpy(), word_bounds[1:], n_documents)
         symbols = np.insert(facts["symbol"].to_numpy().astype(SYMBOL), word_bounds[1:], END)
         bounds, log_shares = word_bounds + np.arange(len(word_bounds)), np.log10(totals + 1)
-        buffers = [None, pa.py_buffer((bounds * SYMBOL.itemsize).astype(np.int32)), pa.py_buffer(symbols)]
         return {
-            "symbols": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
+            "symbols": packed(symbols, bounds),
             "n_tokens": np.diff(bounds),
             "n_known": segment_sums(totals > 0, bounds),
             "base_score": segment_sums(log_shares - np.log10(all_shares), bounds),
@@ -158,7 +157,7 @@ def _train(documents: DataFrame, network: Network, learning_rate: float, window:
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, learning_rate, window)
         for batch in batches:
-            trainer.learn(utf8(batch["symbols"])[0].view(SYMBOL))
+            trainer.learn(unpacked(batch["symbols"], SYMBOL)[0])
         share = np.append(trainer.network.flat, 1.0) * (trainer.n_symbols / max(n_tokens, 1))
         yield vector_terms(np.rint(share / WEIGHT_UNIT).astype(np.int64))
 
@@ -171,8 +170,7 @@ def _scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     network = model.network
 
     def log10_probability(symbols: pa.Array) -> pa.Array:
-        data, bounds = utf8(symbols)
-        return pa.array(log_likelihoods(network, data.view(SYMBOL), bounds // SYMBOL.itemsize) / np.log(10))
+        return pa.array(log_likelihoods(network, *unpacked(symbols, SYMBOL)) / np.log(10))
 
     scored = documents.withColumn("score", F.arrow_udf(log10_probability, "double")("symbols") + F.col("rare_score"))
     return scored.selectExpr(

@@ -53,7 +53,7 @@ def word_blocks(docs: DataFrame, split: Split, carried: list[str], counted: Colu
     """Split every ``text`` into words, in one pass and without a shuffle, and store the blocks in the shared folder."""
     counted = F.lit(False) if counted is None else counted
     rows = docs.select(F.struct(*carried).alias("carried"), counted.alias("counted"), F.expr(TEXT).alias("text"))
-    lists = StructType.fromDDL("slots array<int>, words array<binary>, counts array<bigint>")
+    lists = StructType.fromDDL("slots binary, words array<binary>, counts array<bigint>")
     schema = StructType([*StructType.fromDDL("block bigint"), rows.schema["carried"], *lists]).toNullable()
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
