@@ -4,15 +4,18 @@ A document is a run of symbols that closes with ``END``. ``END`` is also the inp
 and clears the state. Inside the recurrence, arrays have one line per unit and one column per lane of text.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from scorewarden.llm.kernels.text import bounds_of
+from scorewarden.llm.kernels.text import bounds_of, ragged_range
 
 END = 0
 SCORED_AT_ONCE = 1 << 14
+PREDICTED_AT_ONCE = 1 << 10
+MAX_UNSHIFTED_LOGIT = 70
 MAX_LANES = 512
 # A short stream gets fewer lanes, so that it still makes about so many updates.
 LEAST_UPDATES = 100
@@ -64,21 +67,28 @@ def initial_network(counts: np.ndarray, n_classes: int, units: int, seed: int) -
 def log_likelihoods(network: Network, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The natural log of each document's probability.
 
-    The documents run side by side, window after window, each with its own state, and leave when they end.
+    Documents of similar length run side by side, window after window, each with its own state, and leave when they end.
     """
-    inputs, totals = np.roll(symbols, 1), np.zeros(len(bounds) - 1)
-    lanes, state, done = np.arange(len(totals)), np.zeros((network.units, len(totals)), np.float32), 0
+    inputs, totals, by_length = np.roll(symbols, 1), np.zeros(len(bounds) - 1), np.argsort(-np.diff(bounds))
+    for start in range(0, len(by_length), MAX_LANES):
+        _add_log_likelihoods(network, inputs, symbols, bounds, by_length[start : start + MAX_LANES], totals)
+    return totals
+
+
+def _add_log_likelihoods(
+    network: Network, inputs: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, lanes: np.ndarray, totals: np.ndarray
+) -> None:
+    state, done = np.zeros((network.units, len(lanes)), np.float32), 0
     while len(lanes):
         starts, ends = bounds[lanes] + done, bounds[lanes + 1]
         steps = np.clip(SCORED_AT_ONCE // len(lanes), 1, (ends - starts).max())
         places = starts + np.arange(steps)[:, None]
         inside, places = places < ends, np.minimum(places, ends - 1)
         states = np.stack([step[-1] for step in _recur(network, inputs[places], state)])
-        log_probabilities, _ = _predict(network, states, symbols[places], None)
+        log_probabilities = _predict(network, states, symbols[places], None)
         totals[lanes] += np.sum(log_probabilities, axis=0, dtype=float, where=inside)
         going_on = starts + steps < ends
         lanes, state, done = lanes[going_on], states[-1].compress(going_on, axis=1), done + steps
-    return totals
 
 
 def backpropagate(
@@ -87,22 +97,25 @@ def backpropagate(
     """The gradient of a window's summed negative log-likelihood, which stops at its first state, and its last state."""
     units, gradient = network.units, network.with_weights(None)
     steps = list(_recur(network, inputs, state))
-    _, state_errors = _predict(network, np.stack([step[-1] for step in steps]), targets, gradient)
-    embedding_errors = np.empty((units, *inputs.shape), np.float32)
-    error = np.zeros_like(state)
+    state_errors = _predict(network, np.stack([step[-1] for step in steps]), targets, gradient)
+    embedding_errors = np.empty((units, *inputs.shape))
+    error, input_slopes, at_gates = np.zeros_like(state), 0, np.empty((3 * units, state.shape[1]), np.float32)
+    at_update, at_reset, at_candidate = np.split(at_gates, 3)
     for at in reversed(range(len(steps))):
-        embedded, before, update, reset, echo, candidate, _ = steps[at]
+        embedded, before, update, reset, echo, candidate, retained, _ = steps[at]
         error += state_errors[at]
         admitted = error * (1 - update)
-        at_candidate = admitted * (1 - candidate * candidate)
-        at_echo = at_candidate * reset
-        at_gates = np.vstack([admitted * update * (before - candidate), at_echo * echo * (1 - reset), at_candidate])
-        gradient.input += at_gates @ embedded
-        gradient.gate_bias += at_gates.sum(axis=1, keepdims=True)
+        np.multiply(admitted, retained, out=at_update)
+        np.multiply(admitted, 1 - candidate * candidate, out=at_candidate)
+        np.multiply(at_candidate * echo, 1 - reset, out=at_reset)
+        input_slopes += at_gates @ embedded
         embedding_errors[:, at] = network.input.T @ at_gates
-        at_gates[2 * units :] = at_echo
+        at_candidate *= reset
         gradient.recurrent += at_gates @ before.T
-        error = (error * update + network.recurrent.T @ at_gates) * (inputs[at] != END).astype(np.float32)
+        error -= admitted
+        error += network.recurrent.T @ at_gates
+        _cleared(error, inputs[at] == END)
+    gradient.input[:], gradient.gate_bias[:] = input_slopes[:, :-1], input_slopes[:, -1:]
     symbols = inputs.ravel().astype(np.intp)
     for unit, errors in enumerate(embedding_errors):
         gradient.embedding[:, unit] = np.bincount(symbols, errors.ravel(), network.n_symbols)
@@ -143,50 +156,91 @@ class Trainer:
 def _recur(network: Network, inputs: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each line of inputs, what backpropagation needs of the step, and last the new state."""
     units = network.units
-    for embedded, continues in zip(network.embedding.take(inputs, axis=0), (inputs != END).astype(np.float32)):
-        before = state * continues
-        drive, echo = network.input @ embedded.T + network.gate_bias, network.recurrent @ before
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * units] + echo[: 2 * units]))
+    weights, ends = np.hstack([network.input, network.gate_bias]), inputs == END
+    for embedded, ended, any_ended in zip(_with_ones(network.embedding).take(inputs, axis=0), ends, ends.any(axis=1)):
+        before = _cleared(state.copy(), ended) if any_ended else state
+        drive, echo = weights @ embedded.T, network.recurrent @ before
+        # The logistic function, by way of the faster tanh and in place.
+        gates, candidate = drive[: 2 * units], drive[2 * units :]
+        gates += echo[: 2 * units]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
         update, reset, echo = gates[:units], gates[units:], echo[2 * units :]
-        candidate = np.tanh(drive[2 * units :] + reset * echo)
-        state = candidate + update * (before - candidate)
-        yield embedded, before, update, reset, echo, candidate, state
+        echo *= reset
+        candidate += echo
+        np.tanh(candidate, out=candidate)
+        retained = before - candidate
+        retained *= update
+        state = candidate + retained
+        yield embedded, before, update, reset, echo, candidate, retained, state
+
+
+def _cleared(lanes: np.ndarray, ended: np.ndarray) -> np.ndarray:
+    lanes[:, np.flatnonzero(ended)] = 0
+    return lanes
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """The rows with a final 1, which lets a matrix product add the bias as well."""
+    extended = np.ones((*rows.shape[:-1], rows.shape[-1] + 1), np.float32)
+    extended[..., :-1] = rows
+    return extended
 
 
-def _predict(
-    network: Network, states: np.ndarray, targets: np.ndarray, gradient: Network | None
-) -> tuple[np.ndarray, np.ndarray | None]:
+def _predict(network: Network, states: np.ndarray, targets: np.ndarray, gradient: Network | None) -> np.ndarray:
     """Each target's log probability: that of its class, plus that of the symbol within the class.
 
-    Given a ``gradient``, this fills in its output layer and also returns the errors of the states.
+    Given a ``gradient``, this fills in its output layer and returns the errors of the states instead.
     """
     classes = network.class_of.take(targets.ravel())
     order = np.argsort(classes, kind="stable")
-    classes, symbols = classes[order].astype(np.intp), targets.ravel()[order].astype(np.intp)
-    rows = states.transpose(0, 2, 1).reshape(-1, network.units).take(order, axis=0)
-    log_probabilities, errors = np.zeros(len(rows), np.float32), np.zeros_like(rows)
-
-    def choose(outputs: slice, members: slice, chosen: np.ndarray) -> None:
-        logits = network.output[outputs] @ rows[members].T
-        logits += network.output_bias[outputs]
-        logits -= logits.max(axis=0)
-        picks = chosen * len(chosen) + np.arange(len(chosen))
-        log_probabilities[members] += logits.take(picks)
-        totals = np.exp(logits, out=logits).sum(axis=0)
-        log_probabilities[members] -= np.log(totals)
-        if gradient:
-            logits /= totals
-            logits.ravel()[picks] -= 1
-            gradient.output[outputs], gradient.output_bias[outputs, 0] = logits @ rows[members], logits.sum(axis=1)
-            errors[members] += logits.T @ network.output[outputs]
-
-    choose(slice(network.n_symbols, None), slice(None), classes)
-    member_bounds = np.searchsorted(classes, np.arange(len(network.class_bounds))).tolist()
-    for (first, past), (start, end) in zip(pairwise(network.class_bounds.tolist()), pairwise(member_bounds)):
-        if past - first > 1 and end > start:
-            choose(slice(first, past), slice(start, end), symbols[start:end] - first)
-
-    back = np.empty_like(order)
+    classes, back = classes.take(order).astype(np.intp), np.empty_like(order)
     back[order] = np.arange(len(order))
-    state_errors = errors.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1) if gradient else None
-    return log_probabilities[back].reshape(targets.shape), state_errors
+    rows = _with_ones(states.transpose(0, 2, 1)).reshape(len(order), -1).take(order, axis=0)
+    softmax = _Softmax(np.hstack([network.output, network.output_bias]), rows, learns=gradient is not None)
+
+    runs = np.append(np.arange(0, len(rows), PREDICTED_AT_ONCE), len(rows))
+    every_class = np.tile([network.n_symbols, len(network.output)], (len(runs) - 1, 1))
+    log_probabilities = softmax.choose(runs, every_class, network.n_symbols + classes)
+    runs = np.searchsorted(classes, np.arange(len(network.class_bounds)))
+    own_class = np.column_stack([network.class_bounds[:-1], network.class_bounds[1:]])
+    log_probabilities += softmax.choose(runs, own_class, targets.take(order))
+
+    if not gradient:
+        return log_probabilities.take(back).reshape(targets.shape)
+    gradient.output[:], gradient.output_bias[:] = softmax.slopes[:, :-1], softmax.slopes[:, -1:]
+    return softmax.errors.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1)
+
+
+class _Softmax:
+    """Softmax layers over ``rows`` of states. If it ``learns``, it sums the weights' slopes and the rows' errors."""
+
+    def __init__(self, weights: np.ndarray, rows: np.ndarray, learns: bool):
+        self.rows, self.columns, self.learns = rows, rows.T.copy(), learns
+        # Logits are kept to base 2, whose exponential is the fastest.
+        self.forward, self.backward = weights * math.log2(math.e), weights[:, :-1]
+        # States lie between -1 and 1, so small weights can't make a logit whose exponential leaves single precision.
+        self.needs_shift = (np.abs(weights) @ np.ones_like(weights[0])).max() > MAX_UNSHIFTED_LOGIT
+        self.slopes, self.errors = np.zeros_like(weights), np.zeros((len(rows), rows.shape[1] - 1), np.float32)
+
+    def choose(self, runs: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The log probability of each row's ``chosen`` output. Each run of rows chooses in its range of ``outputs``."""
+        lengths = np.diff(runs)
+        picks = (chosen - outputs[:, 0].repeat(lengths)) * lengths.repeat(lengths) + ragged_range(0 * lengths, lengths)
+        picked, totals = np.zeros(len(chosen), np.float32), np.ones(len(chosen), np.float32)
+        for (start, end), (first, past) in zip(pairwise(runs.tolist()), outputs.tolist()):
+            if end == start or past - first == 1:
+                continue
+            shares = self.forward[first:past] @ self.columns[:, start:end]
+            if self.needs_shift:
+                shares -= shares.max(axis=0)
+            picked[start:end] = shares.take(picks[start:end])
+            total = np.add.reduce(np.exp2(shares, out=shares), out=totals[start:end])
+            if self.learns:
+                shares *= 1 / total
+                shares.ravel()[picks[start:end]] -= 1
+                self.slopes[first:past] += shares @ self.rows[start:end]
+                self.errors[start:end] += shares.T @ self.backward[first:past]
+        return picked * math.log(2) - np.log(totals)

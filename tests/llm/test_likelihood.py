@@ -26,7 +26,7 @@ def plain_log_likelihood(network, symbols):
 
     def log_softmax(outputs, chosen):
         logits = network.output[outputs] @ state + network.output_bias[outputs, 0]
-        return logits[chosen] - np.log(np.exp(logits).sum())
+        return logits[chosen] - np.logaddexp.reduce(logits)
 
     total, previous, state = 0, gru.END, None
     for symbol in symbols:
@@ -51,6 +51,13 @@ def test_the_state_is_carried_across_windows_and_never_across_documents(network,
     assert found == pytest.approx([plain_log_likelihood(network, text) for text in texts], rel=1e-5)
 
 
+def test_large_weights_do_not_overflow(network):
+    extreme, text = network.with_weights(network.flat), [3, 1, 8, gru.END]
+    extreme.output *= 500
+    found = gru.log_likelihoods(extreme, np.array(text), np.array([0, 4]))
+    assert found == pytest.approx([plain_log_likelihood(extreme, text)], rel=1e-4)
+
+
 def test_the_gradient_is_that_of_finite_differences(network):
     lanes = np.array([[1, 2, 8, 0, 3, 1], [5, 1, 1, 4, 7, 6]])
     inputs = np.insert(lanes[:, :-1], 0, gru.END, axis=1)
