@@ -20,7 +20,7 @@ from scorewarden.functions.expressions import double, holds, named
 from scorewarden.llm.corpus import DOCUMENT_KEY, TEXT, per_text, summed_vector, with_fields
 from scorewarden.llm.kernels.ngrams import ngram_buckets
 from scorewarden.llm.kernels.text import segment_sums, text_pieces, vector_terms
-from scorewarden.operators.ordering import with_rank
+from scorewarden.operators.quantiles import guide_to, order_statistic
 from scorewarden.session import materialize
 
 # Log ratios are whole multiples of this, so that a text's weight is the same to the last bit in every pass.
@@ -99,8 +99,9 @@ def resample(
     entrants = materialize(weighed.where("priority IS NOT NULL").select("log_weight", "priority").distinct())
     if k is None:
         k = entrants.where(f"log_weight >= {double(_parting_weight(weighed))}").count()
-    least = with_rank(entrants, [], ["-priority"]).where(f"rank <= {k}").agg(F.min("priority")).first()[0]
-    model = replace(model, least_priority=np.inf if least is None else least)
+    guide = guide_to(entrants, ["priority"])
+    if min(k, guide.n_rows) > 0:
+        model = replace(model, least_priority=order_statistic(entrants, "priority", max(guide.n_rows - k, 0), guide))
     return replace(model, decisions=weighed.drop("good").select("*", *named(selected=model.is_selected)))
 
 
