@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 LEAF_POINTS = 128
+# A search descends so many levels at once: one array operation on their boxes costs no more than on two.
+STRIDE_LEVELS = 4
 FIRST_STEP_POINTS = 128
 STEP_GROWTH = 8
 VERIFIED_AT_ONCE = 1024
@@ -41,27 +43,31 @@ class KdTree:
 
         Distances are squared. A node is opened only when its box could hold a row of the next step.
         """
-        nodes, gaps = np.zeros(1, np.intp), np.zeros(1)
-        rows, distances = np.zeros(0, np.intp), np.zeros(0)
-        wanted = FIRST_STEP_POINTS
+
+        def gaps_to(boxes: np.ndarray) -> np.ndarray:
+            return _squares(np.minimum(np.maximum(point, self.low[boxes]), self.high[boxes]) - point)
+
+        nodes = _descendants(np.zeros(1, np.intp), self.first_leaf.bit_length() % STRIDE_LEVELS)
+        gaps, rows, distances = gaps_to(nodes), np.zeros(0, np.intp), np.zeros(0)
+        wanted, radius = FIRST_STEP_POINTS, reach()
         while True:
-            radius = min(reach(), np.partition(distances, wanted)[wanted] if len(distances) > wanted else np.inf)
             due = gaps <= (radius if radius < np.inf else gaps.min(initial=np.inf))
             if len(opened := nodes[due]):
-                children = (2 * opened[opened < self.first_leaf, None] + (1, 2)).ravel()
-                offsets = np.minimum(np.maximum(point, self.low[children]), self.high[children]) - point
-                nodes, gaps = np.concatenate([nodes[~due], children]), np.concatenate([gaps[~due], _squares(offsets)])
-                if len(leaves := opened[opened >= self.first_leaf] - self.first_leaf):
-                    new = self.squares[leaves] + point @ point - 2 * point @ self.points[leaves]
-                    near = np.flatnonzero(new < reach())
-                    rows = np.append(rows, self.rows[leaves].take(near))
-                    distances = np.append(distances, new.take(near))
+                below = _descendants(opened[opened < self.first_leaf], STRIDE_LEVELS)
+                nodes, gaps = np.concatenate([nodes[~due], below]), np.concatenate([gaps[~due], gaps_to(below)])
+                if not len(leaves := opened[opened >= self.first_leaf] - self.first_leaf):
+                    continue
+                new = self.squares.take(leaves, axis=0) + point @ point - 2 * point @ self.points.take(leaves, axis=0)
+                near = np.flatnonzero(new < reach())
+                rows = np.concatenate([rows, self.rows.take(leaves, axis=0).take(near)])
+                distances = np.concatenate([distances, new.take(near)])
             elif len(ripe := np.flatnonzero(distances <= radius + ROUNDING_SLACK)):
-                yield rows[ripe]
-                later = np.flatnonzero(distances > radius + ROUNDING_SLACK)
-                rows, distances, wanted = rows[later], distances[later], wanted * STEP_GROWTH
+                yield rows.take(ripe)
+                later = np.flatnonzero((distances > radius + ROUNDING_SLACK) & (distances < reach()))
+                rows, distances, wanted = rows.take(later), distances.take(later), wanted * STEP_GROWTH
             else:
                 return
+            radius = np.partition(distances, wanted)[wanted] if len(distances) > wanted else reach()
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -112,19 +118,23 @@ def top_inner_products(
             return critical_ratio * (2 - 2 * kth_cosine() + ROUNDING_SLACK)
 
         for rows in tree.nearest_first(query @ projection[1:] / length, reach):
-            rows = rows[ids[rows] != query_id]
             runs = (rows[start : start + VERIFIED_AT_ONCE] for start in range(0, len(rows) + 1, VERIFIED_AT_ONCE))
             cosines = np.concatenate([rough_vectors.take(run, axis=0) @ rough_query for run in runs])
-            bar = max(kth_cosine(), np.partition(cosines, -k)[-k] if len(rows) > k else -np.inf)
-            rows = rows[cosines >= bar - 2 * rough_error]
-            # Summed from left to right, a score is the same to the last bit wherever it is computed.
-            best, scores = np.append(best, rows), np.append(scores, np.cumsum(vectors[rows] * query, axis=1)[:, -1])
+            rows = rows[cosines >= kth_cosine() - rough_error]
+            rows = rows[ids[rows] != query_id]
+            best = np.concatenate([best, rows])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", vectors.take(rows, axis=0), query)])
             kept = np.lexsort((ids[best], -scores))[:k]
             best, scores = best[kept], scores[kept]
-        return np.full(len(best), query_id), ids[best], scores
+        # Summed from left to right, a score is the same to the last bit in whichever shard it is computed.
+        return np.full(len(best), query_id), ids[best], np.cumsum(vectors[best] * query, axis=1)[:, -1].copy()
 
     return tuple(map(np.concatenate, zip(*map(search, query_ids, queries))))
 
 
+def _descendants(nodes: np.ndarray, levels: int) -> np.ndarray:
+    return ((nodes[:, None] + 1 << levels) - 1 + np.arange(1 << levels)).ravel()
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

@@ -30,7 +30,8 @@ from scorewarden.session import materialize
 
 # Components of all vectors in a shard of candidates, and in a block of queries.
 SHARD_VALUES = 1 << 22
-BLOCK_VALUES = 1 << 20
+MIN_BLOCK_VALUES, MAX_BLOCK_VALUES = 1 << 11, 1 << 20
+MIN_SHARDS = 2
 
 Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, ...]]
 
@@ -105,14 +106,15 @@ def _search_in_blocks(queries: DataFrame, candidates: DataFrame, k: int, kernel:
 
 
 def _cells(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Both sides in a grid, with a line per block of queries, a column per shard, and a partition per cell."""
-    least_side = math.ceil(math.sqrt(2 * queries.sparkSession.sparkContext.defaultParallelism))
+    """Both sides in a grid, with a line per block of queries, a column per shard, and a partition per cell.
 
-    def n_parts(vectors: DataFrame, part_values: int) -> int:
-        n_values = vectors.selectExpr("sum(1 + size(embedding))").first()[0] or 0
-        return max(least_side, math.ceil(n_values / part_values))
-
-    n_blocks, n_shards = n_parts(queries, BLOCK_VALUES), n_parts(candidates, SHARD_VALUES)
+    Every further shard weakens the pruning in all of them, so idle cores are filled with smaller blocks instead.
+    """
+    size = "coalesce(sum(1 + size(embedding)), 1)"
+    query_values, values = (side.selectExpr(size).first()[0] for side in (queries, candidates))
+    n_shards = max(MIN_SHARDS, math.ceil(values / SHARD_VALUES))
+    for_all_cores = 2 * queries.sparkSession.sparkContext.defaultParallelism / n_shards
+    n_blocks = math.ceil(max(query_values / MAX_BLOCK_VALUES, min(for_all_cores, query_values / MIN_BLOCK_VALUES)))
 
     def placed(vectors: DataFrame, is_query: bool, block: str, shard: str) -> DataFrame:
         copies = vectors.select("*", *named(is_query=str(is_query), block=block, shard=shard))

@@ -44,6 +44,7 @@ def test_pruning_loses_nothing_through_ties_and_beyond_double_precision(spread,
 
 def test_many_shards_and_a_much_repeated_row_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_VALUES", 150)
+    monkeypatch.setattr(search, "MAX_BLOCK_VALUES", 40)
     rows = [*enumerate(np.random.default_rng(0).integers(-3, 4, (200, 4)).tolist()), *[(77, [3, 3, 0, 0])] * 100]
     found = search.exact_top_k(vectors(spark, rows[:30] * 2, "bigint"), vectors(spark, rows, "bigint"), k=6)
     assert_same_rows(found, brute_force.top_k(rows[:30], rows, 6))
