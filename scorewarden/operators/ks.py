@@ -9,21 +9,26 @@ The reference must be finite. The batches' values may also be null, and then don
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scorewarden.functions.expressions import array_sum, name_at, named
+from scorewarden.functions.expressions import array_sum, constant, name_at, named
 from scorewarden.operators.binning import long_form, per_column, with_column_bin
 from scorewarden.operators.joins import lookup
-from scorewarden.operators.ordering import RANGE, with_ranges
-from scorewarden.operators.quantiles import Guide, guide_to
+from scorewarden.operators.ordering import RANGE, with_bounded_ranges
+from scorewarden.operators.quantiles import GUIDE_STEPS, Guide, guide_to
 from scorewarden.session import concurrently, materialize
 
-# Every eighth guide point is a cell border, so that a cell holds less than 1% of the reference.
+# At least every eighth guide point is a cell border, so that a cell holds less than 1% of the reference.
 CELL_STRIDE = 8
+RANKED_PER_TASK = 250_000
+PROBED_REFERENCE_ROWS = 50_000
+# A column with up to this many distinct values is coarse: a task can afford to count each of them.
+MAX_COARSE_VALUES = 20_000
 SERIES_TERMS = 8
 
 _PAIR = "PARTITION BY batch, column_no"
@@ -39,8 +44,8 @@ class _Cells:
     n_reference: int
 
     @classmethod
-    def of(cls, guide: Guide, columns: Sequence[str]) -> _Cells:
-        borders = [np.unique(points[::CELL_STRIDE]) for points in guide.points]
+    def of(cls, guide: Guide, columns: Sequence[str], stride: int = CELL_STRIDE) -> _Cells:
+        borders = [np.unique(points[::stride]) for points in guide.points]
         edges = [np.column_stack([points, np.nextafter(points, np.inf)]).ravel().tolist() for points in borders]
         return cls(columns, edges, guide.n_rows)
 
@@ -90,7 +95,9 @@ def exact_distances(
 
     Values are ranked only in the cells whose bound leaves room for a larger lead than some border has.
     """
-    cells = _Cells.of(guide or guide_to(reference, columns), columns)
+    guide = guide or guide_to(reference, columns)
+    stride, coarse = _probe(reference, rows, columns, guide.n_rows)
+    cells = _Cells.of(guide, columns, stride)
     bounded = cells.bound_leads(reference, rows).select("*", *named(reached=f"max(at_least) OVER ({_PAIR})"))
     contenders = bounded.where("at_most > reached OR at_least = reached")
     contenders = materialize(contenders.select("batch", *_CELL, "n_rows", "start", "reached", "at_most"))
@@ -100,32 +107,64 @@ def exact_distances(
         lambda: lookup(cells.place(rows, "batch"), unsettled, ["batch", *_CELL], "left_semi"),
         lambda: lookup(cells.place(reference), unsettled.drop("batch").distinct(), _CELL, "left_semi"),
     )
-    extremes = _rises_and_falls(own.unionByName(baseline, allowMissingColumns=True), contenders, cells.n_reference)
+    values = materialize(_merge_coarse(own.unionByName(baseline, allowMissingColumns=True), coarse))
+    extremes = _rises_and_falls(values, contenders, cells.n_reference)
     ks_stat = "max(greatest(reached, abs(start + highest), abs(start + lowest)))"
     distances = cells.by_feature(contenders.join(extremes, ["batch", *_CELL], "left"), ks_stat=ks_stat)
     return distances.select("*", *named(ks_pvalue=f"bround({_p_value()}, 4)"))
 
 
-def _rises_and_falls(pooled: DataFrame, contenders: DataFrame, n_reference: int) -> DataFrame:
+def _probe(reference: DataFrame, rows: DataFrame, columns: Sequence[str], n_reference: int) -> tuple[int, list[int]]:
+    """The stride of the cells and the numbers of the coarse columns, from a sample. Neither affects the result.
+
+    Chance leads shrink with the root of a batch's size. Cells that didn't shrink too would all have to be ranked.
+    """
+    share = PROBED_REFERENCE_ROWS / max(n_reference, PROBED_REFERENCE_ROWS)
+    both = rows.select("batch", *columns).unionByName(reference.select(*columns), allowMissingColumns=True)
+    sizes = named(
+        n_distinct="approx_count_distinct(value)", per_batch="count(batch) / greatest(approx_count_distinct(batch), 1)"
+    )
+    found = long_form(both.sample(share, seed=0), ["batch"], columns).groupBy("column_no").agg(*sizes).collect()
+    smaller_side = min(n_reference, found[0].per_batch / share if found else 0)
+    stride = min(CELL_STRIDE, max(1, round(GUIDE_STEPS / (2 * math.sqrt(smaller_side + 1)))))
+    return stride, [column.column_no for column in found if column.n_distinct <= MAX_COARSE_VALUES]
+
+
+def _merge_coarse(pooled: DataFrame, coarse: list[int]) -> DataFrame:
+    """Values that stand for ``n`` rows each. To merge the other columns too, a task would hold all that it reads."""
+    values = pooled.select("batch", *_CELL, *named(value="value + 0D"))
+    is_coarse = f"array_contains({constant(coarse, 'array<int>')}, column_no)"
+    merged = values.where(is_coarse).groupBy(*values.columns).agg(*named(n="count(*)"))
+    return values.where(f"NOT {is_coarse}").select("*", *named(n="1L")).union(merged)
+
+
+def _rises_and_falls(values: DataFrame, contenders: DataFrame, n_reference: int) -> DataFrame:
     """How far each batch's lead gets above (``highest``) and below (``lowest``) its value at the start of a cell.
 
-    In ``pooled``, the reference is the batch without a name. The tie-merged values are cut into ranges, which are
-    ranked separately; the ranges before one within its cell then only shift its result.
+    In ``values``, the reference is the batch without a name. The values are cut into ranges, which are ranked
+    separately, in as many tasks as their number calls for; the ranges before one within its cell then only shift its
+    result. Of a batch's tied rows, the first shows the lead just below their value and the last the lead at it.
     """
-    values = materialize(pooled.groupBy("batch", *_CELL, "value").agg(*named(n="count(*)")))
+    n_values, in_range = values.count(), f"PARTITION BY {RANGE}, column_no, cell"
     sizes = contenders.select("batch", "column_no", "n_rows").distinct()
-    ranged = lookup(with_ranges(values, ["column_no", "value"], values.count()), sizes, ["batch", "column_no"], "left")
-    shares = ranged.select("*", *named(own="n / n_rows", base=f"IF(batch IS NULL, n / {max(n_reference, 1)}, 0)"))
-
-    in_range = f"PARTITION BY {RANGE}, column_no, cell"
-    ranked = shares.select("*", *named(base_through=f"sum(base) OVER ({in_range} ORDER BY value)"))
-    ranked = ranked.select("*", *named(base_tied=f"sum(base) OVER ({in_range}, value)"))
-    ranked = ranked.select("*", *named(own_through=f"sum(own) OVER ({in_range}, batch ORDER BY value)"))
+    ranged = with_bounded_ranges(values, ["column_no", "value"], n_values)
+    n_tasks = max(values.sparkSession.sparkContext.defaultParallelism, math.ceil(n_values / RANKED_PER_TASK))
+    ranked = lookup(ranged, sizes, ["batch", "column_no"], "left").repartition(n_tasks, RANGE, *_CELL)
+
+    n_base, n_reference = "sum(IF(batch IS NULL, n, 0))", max(n_reference, 1)
+    shares = named(
+        base_below=f"{n_base} OVER ({in_range} ORDER BY value, batch NULLS LAST) / {n_reference}",
+        base_through=f"{n_base} OVER ({in_range} ORDER BY value) / {n_reference}",
+        own_through=f"sum(n) OVER ({in_range}, batch ORDER BY value ROWS UNBOUNDED PRECEDING) / n_rows",
+    )
+    # In this order the first two windows share one sort.
+    for share in shares:
+        ranked = ranked.select("*", share)
     within = named(
         highest="max(own_through - base_through)",
-        lowest="min(own_through - own - base_through + base_tied)",
-        own="sum(own)",
-        base="sum(base)",
+        lowest="min(own_through - n / n_rows - base_below)",
+        own="sum(n) / max(n_rows)",
+        base=f"{n_base} / {n_reference}",
     )
     ranges = ranked.groupBy(RANGE, *_CELL, "batch").agg(*within)
 

@@ -15,9 +15,10 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorewarden.functions.documents import json_text
-from scorewarden.functions.expressions import constant, named
+from scorewarden.functions.expressions import all_of, constant, named
 from scorewarden.operators.binning import with_bin
 
 RANGE = "_range"
@@ -68,6 +69,19 @@ def with_ranges(df: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     return with_cut_count(df, RANGE, order, range_cuts(df, order, n_rows))
 
 
+def with_bounded_ranges(df: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """``with_ranges`` for rows that stand for ``n`` equal ones each, and may still repeat in any number.
+
+    A tie that could overfill a range turns up among the cuts. Only rows on a cut are merged, so that no task has to
+    remember every distinct row that it reads.
+    """
+    cuts = range_cuts(df, order, n_rows)
+    keys = F.broadcast(df.sparkSession.range(1).select(*named(_cut=f"explode({_cut_keys(df, order, cuts)})")))
+    on_cut = F.expr(all_of(f"{expression} = _cut.k{index}" for index, expression in enumerate(order)))
+    merged = df.join(keys, on_cut, "left_semi").groupBy(*df.drop("n").columns).agg(*named(n="sum(n)"))
+    return with_cut_count(df.join(keys, on_cut, "left_anti").unionByName(merged), RANGE, order, cuts)
+
+
 def range_cuts(df: DataFrame, order: Sequence[str], n_rows: int) -> list[str]:
     """Ascending sort keys, as JSON texts, that cut the rows into ranges of similar size."""
     wanted = max(4 * df.sparkSession.sparkContext.defaultParallelism, n_rows // TARGET_RANGE_ROWS)
@@ -81,9 +95,7 @@ def range_cuts(df: DataFrame, order: Sequence[str], n_rows: int) -> list[str]:
 
 def with_cut_count(df: DataFrame, name: str, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add ``name``: how many of the sorted ``cuts``, sort keys as JSON texts, lie at or before the row."""
-    key_type = df.selectExpr(sort_key(order)).schema[0].dataType.simpleString()
-    edges = constant([json.loads(cut) for cut in cuts], f"array<{key_type}>")
-    return with_bin(df, name, sort_key(order), edges, len(cuts))
+    return with_bin(df, name, sort_key(order), _cut_keys(df, order, cuts), len(cuts))
 
 
 def sort_key(order: Sequence[str]) -> str:
@@ -91,6 +103,11 @@ def sort_key(order: Sequence[str]) -> str:
     return f"struct({', '.join(f'{expression} AS k{index}' for index, expression in enumerate(order))})"
 
 
+def _cut_keys(df: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> str:
+    key_type = df.selectExpr(sort_key(order)).schema[0].dataType.simpleString()
+    return constant([json.loads(cut) for cut in cuts], f"array<{key_type}>")
+
+
 def _windowed_sums(keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str]) -> dict[str, str]:
     """The running totals as plain windows, for groups of a bounded size."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -91,6 +92,21 @@ def executed_plans(spark: SparkSession, description: str) -> list[str]:
     return [step.physicalPlanDescription() for step in steps if step.description() == description]
 
 
+def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return the largest number of rows that one of its tasks read from a shuffle."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    as_list, store = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava, context.statusStore()
+    tasks = [task for job in jobs for stage in job.stageIds for task in as_list(store.taskList(stage, 0, 1000))]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
