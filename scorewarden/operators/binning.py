@@ -37,7 +37,10 @@ def with_column_bin(values: DataFrame, name: str, edges: Sequence[Sequence[float
 def long_form(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column: the keys, ``column_no`` and ``value``."""
     values = ", ".join(f"double({column})" for column in columns)
-    return df.selectExpr(*keys, f"posexplode(array({values})) AS (column_no, value)")
+    # Packed in the same step, each column would be a parameter of one generated method: too many for the JIT compiler.
+    packed = df.selectExpr(*keys, f"array({values}) AS _values")
+    # The array is never empty. Without "outer", Spark would build it a second time to make sure.
+    return packed.selectExpr("*", "posexplode_outer(_values) AS (column_no, value)").drop("_values")
 
 
 def per_column(values: Sequence, data_type: str) -> str:

@@ -37,3 +37,7 @@ def in_small_tasks(spark, monkeypatch):
 def test_the_column_report_ranks_a_bounded_number_of_values_per_task(spark, data, in_small_tasks):
     report = in_small_tasks(lambda: drift.column_drift_report(spark, data), "column_name")
     assert report["v1"]["ks_stat"] == DISTANCE
+
+
+def test_the_exact_test_ranks_a_bounded_number_of_values_per_task(spark, data, in_small_tasks):
+    assert in_small_tasks(lambda: drift.feature_ks(spark, data), "feature")["v1"]["ks_stat"] == DISTANCE

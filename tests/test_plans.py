@@ -5,8 +5,10 @@ import re
 import pytest
 
 from scorewarden.jobs import drift, evaluation, explanations, monitoring, quality
+from scorewarden.operators.binning import long_form
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.validation import separate_invalid
+from scorewarden.schema import FEATURES
 from scorewarden.sources.inputs import Inputs
 from tests.support import data_folder, described_as, executed_plans
 
@@ -30,6 +32,12 @@ def test_wide_scans_stay_short_enough_for_the_jit_compiler(spark, plan_of):
         assert sizes and max(map(int, sizes)) < JIT_METHOD_LIMIT
 
 
+def test_the_long_form_does_not_make_a_parameter_of_every_column(spark, plan_of):
+    values = long_form(Inputs(spark, data_folder("sf0.001")).payments(), ["batch"], FEATURES)
+    parameters = re.findall(r"private void generate_doConsume_\d+\((.*?)\)", plan_of(values, "codegen"))
+    assert parameters and all(listed.count(",") < len(FEATURES) for listed in parameters)
+
+
 def test_a_calibration_job_reads_only_its_batch_and_columns(spark, plan_of):
     plan = plan_of(evaluation.threshold_by_cost_ratio(spark, data_folder("sf0.001")))
     assert "EqualTo(batch,calibration)" in plan
