@@ -8,7 +8,7 @@ from scorewarden.functions.expressions import fails, first_where, named
 from scorewarden.operators.feeds import data_lines, file_digests, typed_rows
 from scorewarden.operators.joins import lookup
 from scorewarden.session import materialize
-from scorewarden.sources.files import lines_of, list_files, number_lines
+from scorewarden.sources.files import lines_of, list_files, many_files_per_task, number_lines
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 
@@ -28,18 +28,19 @@ def read_verified(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataF
     def versions(files: DataFrame, name: str) -> DataFrame:
         return files.groupBy("file_id").agg(*named(**{name: "struct(count(*) AS n_files, max(version))"}))
 
-    found = materialize(list_files(folder).join(listed, "file_id", "left_semi"))
-    lines = number_lines(lines_of(found)).drop("file_path")
     obstacles = {
         "missing": "digest IS NULL",
         "ambiguous": "before.n_files > 1",
         "changed": fails("before = after"),
         "mismatch": "digest != expected_sha256",
     }
-    files = listed
-    for facts in (file_digests(lines), versions(found, "before"), versions(list_files(folder), "after")):
-        files = files.join(facts, "file_id", "left")
-    files = materialize(files.select("file_id", "digest", *named(status=first_where(obstacles))))
+    with many_files_per_task(folder.spark):
+        found = materialize(list_files(folder).join(listed, "file_id", "left_semi"))
+        lines = number_lines(lines_of(found)).drop("file_path")
+        files = listed
+        for facts in (file_digests(lines), versions(found, "before"), versions(list_files(folder), "after")):
+            files = files.join(facts, "file_id", "left")
+        files = materialize(files.select("file_id", "digest", *named(status=first_where(obstacles))))
     return files, lookup(lines, files.where("status IS NULL").select("file_id"), ["file_id"], "left_semi")
 
 

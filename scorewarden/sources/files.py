@@ -7,8 +7,10 @@ number derived from the path.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,11 +27,34 @@ from scorewarden.sources.storage import Location
 # An imported row's id has its line number in this many low bits, and its file's number above them.
 LINE_BITS = 40
 BYTE_ORDER_MARK = text("\ufeff")
+# Opening a file takes about as long as parsing this much of it.
+OPEN_COST_BYTES = 16 << 10
 
 _FOLDER_ID = "try_cast(regexp_extract(file_path, '/file_id=([^/]+)/[^/]+$') AS bigint)"
 _FILE_ID = f"coalesce({_FOLDER_ID}, -1 - shiftrightunsigned(xxhash64(file_path), 1))"
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Have the listings and scans that start meanwhile pack small files tightly, unless the session says otherwise.
+
+    By default Spark lists each path in a task of its own and counts 4 MB for each file that it reads. Every later step
+    inherits those nearly empty tasks, and each of them reports to the application.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def lay_out_files(lines: DataFrame, folder: Location) -> None:
     """Write files to a new folder, byte for byte, from their lines."""
     # Writing many small files takes time that their bytes don't show, so the number of tasks isn't left to Spark.
@@ -40,7 +65,8 @@ def lay_out_files(lines: DataFrame, folder: Location) -> None:
 
 def list_files(folder: Location) -> DataFrame:
     """The files that have content, as they are now; none is opened. ``version`` changes when a file does."""
-    files = folder.spark.read.load(_literally(folder.uri), "binaryFile", recursiveFileLookup=True)
+    with many_files_per_task(folder.spark):
+        files = folder.spark.read.load(_literally(folder.uri), "binaryFile", recursiveFileLookup=True)
     described = named(file_path="_metadata.file_path", version="struct(length, modificationTime)")
     return files.select("path", *described).select("*", *named(file_id=_FILE_ID))
 
@@ -53,7 +79,8 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: Location) ->
 def lines_of(files: DataFrame) -> DataFrame:
     """``text_lines`` of just these rows of ``list_files``, whose paths Spark needs in order to plan the scan."""
     paths = [_literally(path) for path in files.select("path").toArrow()["path"].to_pylist()]
-    return _with_origin(files.sparkSession.read.text(paths, lineSep="\n"))
+    with many_files_per_task(files.sparkSession):
+        return _with_origin(files.sparkSession.read.text(paths, lineSep="\n"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +89,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     The files are read once, here, and texts and ends together are exactly their bytes. Spark's reader shows neither a
     byte order mark nor whether the last line has an end, but a file's size gives both away.
     """
-    read = materialize(lines.select("*", *named(serial="monotonically_increasing_id()")))
+    with many_files_per_task(lines.sparkSession):
+        read = materialize(lines.select("*", *named(serial="monotonically_increasing_id()")))
     tallies = named(n_lines="count(*)", n_bytes="sum(octet_length(line_text) + 1)", first_serial="min(serial)")
     # These windows see one row per block of a file.
     whole = "PARTITION BY file_path"
@@ -84,7 +112,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def read_lines(location: Location) -> DataFrame:
     """The numbered lines of a file, or of all files below a folder."""
-    return number_lines(text_lines(location.spark.read, location))
+    with many_files_per_task(location.spark):
+        return number_lines(text_lines(location.spark.read, location))
 
 
 def history_from_lines(lines: DataFrame) -> DataFrame:
