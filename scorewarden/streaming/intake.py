@@ -14,7 +14,7 @@ from scorewarden.operators.validation import separate_invalid
 from scorewarden.plans.merges import as_loads
 from scorewarden.plans.scoring import with_decision
 from scorewarden.session import concurrently, local_frame, materialize
-from scorewarden.sources.files import lay_out_files, list_files, number_lines, text_lines
+from scorewarden.sources.files import lay_out_files, list_files, many_files_per_task, number_lines, text_lines
 from scorewarden.sources.storage import Location
 from scorewarden.sources.table import Table
 from scorewarden.streaming.base import Flow, StreamJob
@@ -53,6 +53,10 @@ class FeedIntake(StreamJob):
     def flows(self) -> dict[str, Flow]:
         return {"intake": Flow(text_lines(self.reader(), (self.inbox / "feed_lines").as_folder()), self._take_in)}
 
+    def run(self, every: str | None = None) -> None:
+        with many_files_per_task(self.spark):
+            super().run(every)
+
     def result(self) -> DataFrame:
         if not Table(self.out / "accepted").exists():
             schema = "file_id bigint, n_accepted bigint, n_rejected bigint, n_fraud bigint, total_amount double"

@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from scorewarden.jobs import feeds
+from scorewarden.jobs import feeds, streams
 from scorewarden.schema import FILE_HEADER
 from scorewarden.sources import files
 from tests.support import START, rows_of, write_tables
@@ -41,3 +41,8 @@ def test_packing_respects_and_restores_the_settings_of_the_session(spark):
         assert own.conf.get("spark.sql.files.openCostInBytes") == "123" and own.conf.getAll != before
         raise KeyError
     assert own.conf.getAll == before
+
+
+def test_the_stream_packs_small_files(spark, data):
+    taken_in = in_fewer_tasks_than_files(streams.stream_feed_files, spark, data)
+    assert [(row["n_accepted"], row["total_amount"]) for row in taken_in] == [(1, 2.5)] * N_FILES
