@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from scorewarden.config import Drift
 from scorewarden.jobs import drift
 from scorewarden.operators import ks, ordering
+from scorewarden.plans.monitoring import feature_evidence
+from scorewarden.sources.inputs import Inputs
 from tests.brute_force import ks_distance
 from tests.support import keyed, most_rows_shuffled_to_a_task, payment, write_tables
 
@@ -41,3 +44,9 @@ def test_the_column_report_ranks_a_bounded_number_of_values_per_task(spark, data
 
 def test_the_exact_test_ranks_a_bounded_number_of_values_per_task(spark, data, in_small_tasks):
     assert in_small_tasks(lambda: drift.feature_ks(spark, data), "feature")["v1"]["ks_stat"] == DISTANCE
+
+
+def test_monitoring_ranks_a_bounded_number_of_values_per_task(spark, data, in_small_tasks):
+    inputs = Inputs(spark, data)
+    evidence = in_small_tasks(lambda: feature_evidence(inputs.history(), inputs.payments(), Drift()), "feature")
+    assert evidence["v1"]["ks_stat"] == DISTANCE and evidence["v1"]["drifted"]
