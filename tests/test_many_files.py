@@ -46,3 +46,8 @@ def test_packing_respects_and_restores_the_settings_of_the_session(spark):
 def test_the_stream_packs_small_files(spark, data):
     taken_in = in_fewer_tasks_than_files(streams.stream_feed_files, spark, data)
     assert [(row["n_accepted"], row["total_amount"]) for row in taken_in] == [(1, 2.5)] * N_FILES
+
+
+def test_both_passes_of_a_load_pack_small_files(spark, data):
+    loaded = in_fewer_tasks_than_files(feeds.verified_feed_load, spark, data)
+    assert [(row["status"], row["n_loaded"], row["total_amount"]) for row in loaded] == [("loaded", 1, 2.5)] * N_FILES
