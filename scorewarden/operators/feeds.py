@@ -7,15 +7,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from scorewarden.functions.delimited import cell_is_missing, cell_numbers, is_blank, split_cells, without_final_cr
 from scorewarden.functions.expressions import constant, fails, finite, finite_or_null, holds, named, names_where
+from scorewarden.kernels.contents import file_contents
 from scorewarden.operators.joins import lookup
 from scorewarden.schema import FILE_HEADER, MEASURES
 
@@ -130,17 +128,10 @@ def file_digests(lines: DataFrame, file: str = "file_id") -> DataFrame:
     spillable stream of Arrow batches; no file is ever held in memory.
     """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
-        for batch in filter(len, batches):
-            ids = pc.run_end_encode(batch[file])
-            by_file = pa.ListArray.from_arrays(np.append(0, ids.run_ends), batch["content"])
-            joined = pc.binary_join(by_file, pa.scalar(b"", batch["content"].type))
-            yield from zip(ids.values.to_pylist(), (content.as_buffer() for content in joined))
-
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_id, parts in groupby(runs(batches), key=lambda run: run[0]):
+        for file_id, parts in file_contents(batches, file):
             digest = hashlib.sha256()
-            for _, content in parts:
+            for content in parts:
                 digest.update(content)
             yield pa.record_batch({file: [file_id], "digest": [digest.hexdigest()]})
 

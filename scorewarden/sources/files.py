@@ -9,7 +9,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from scorewarden.errors import ContractError
 from scorewarden.functions.delimited import is_blank, split_cells, without_final_cr
 from scorewarden.functions.expressions import constant, fails, named, text
+from scorewarden.kernels.contents import file_contents, write_file
 from scorewarden.operators.joins import lookup
 from scorewarden.operators.ordering import with_rank
 from scorewarden.operators.validation import conform_history
@@ -60,7 +63,10 @@ def lay_out_files(lines: DataFrame, folder: Location) -> None:
     # Writing many small files takes time that their bytes don't show, so the number of tasks isn't left to Spark.
     by_file = lines.repartition(parallelism(lines.sparkSession), "file_id")
     in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
+    if folder.mounted_path() and not folder.exists():
+        _write_to_mount(in_order, folder.as_folder().mounted_path())
+    else:
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder.uri, lineSep="\n")
 
 
 def list_files(folder: Location) -> DataFrame:
@@ -135,6 +141,24 @@ def history_from_lines(lines: DataFrame) -> DataFrame:
     return conform_history(rows.select("txn_id", *values))
 
 
+def _write_to_mount(in_order: DataFrame, folder: str) -> None:
+    """Have the tasks write the files of Spark's text writer themselves.
+
+    On a mounted file system, Hadoop without its native library starts three ``chmod`` processes for every file.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, pieces in file_contents(batches, "name"):
+            write_file(Path(folder, name, "part-00000.txt"), pieces)
+        yield from ()
+
+    placed = named(
+        name="'file_id=' || coalesce(url_encode(string(file_id)), '__HIVE_DEFAULT_PARTITION__')",
+        content=r"CAST(coalesce(line_text, '') || '\n' AS binary)",
+    )
+    in_order.select(*placed).mapInArrow(write, "name string").collect()
+
+
 def _with_origin(lines: DataFrame) -> DataFrame:
     origin = named(file_path="_metadata.file_path", file_size="_metadata.file_size", block="_metadata.file_block_start")
     return lines.select(*origin, *named(line_text="value"))

@@ -41,6 +41,12 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this place; None if only Hadoop can reach it."""
+        system, path = self._resolve()
+        uri = system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def as_folder(self) -> Location:
         """Create the folder if it isn't there yet."""
         system, path = self._resolve()

@@ -1,11 +1,17 @@
 """Folders of many small made-up files, which must not cost a task each."""
 
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 
 from scorewarden.jobs import feeds, streams
+from scorewarden.kernels.contents import write_file
 from scorewarden.schema import FILE_HEADER
 from scorewarden.sources import files
+from scorewarden.sources.inputs import Inputs
+from scorewarden.sources.storage import Location
 from tests.support import START, rows_of, write_tables
 
 N_FILES = 600
@@ -51,3 +57,46 @@ def test_the_stream_packs_small_files(spark, data):
 def test_both_passes_of_a_load_pack_small_files(spark, data):
     loaded = in_fewer_tasks_than_files(feeds.verified_feed_load, spark, data)
     assert [(row["status"], row["n_loaded"], row["total_amount"]) for row in loaded] == [("loaded", 1, 2.5)] * N_FILES
+
+
+def test_laying_out_starts_no_process_per_file(spark, data, tmp_path):
+    def page_faults_of_ended_children():
+        status = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/stat").read_text()
+        return int(status.rpartition(")")[2].split()[8])
+
+    before = page_faults_of_ended_children()
+    files.lay_out_files(Inputs(spark, data).table("feed_lines"), Location(spark, str(tmp_path / "files")))
+    # Even the smallest process takes dozens of page faults.
+    assert page_faults_of_ended_children() - before < 10 * N_FILES
+    assert [file.read_text().splitlines() for file in tmp_path.glob("files/*/*.txt")] == [LINES] * N_FILES
+
+
+def test_mounted_and_remote_folders_get_the_same_bytes_and_checksums(spark, tmp_path):
+    def stored(name):
+        return sorted((file.parent.name, file.suffix, file.read_bytes()) for file in tmp_path.glob(f"{name}/*/*"))
+
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.layout.link./store", tmp_path.as_uri())
+    rows = [(1, no, "é" * no) for no in reversed(range(90))]
+    rows += [(-2, 0, "\ufeffa\r"), (-2, 1, None), (-2, 2, "b"), (-2, 2, "b"), (3, 0, "c" * 511), (None, 0, "")]
+    lines = own.createDataFrame(rows, "file_id bigint, line_no bigint, line_text string")
+    for folder in (f"{tmp_path}/a mount", "viewfs://layout/store/remote"):
+        files.lay_out_files(lines, Location(own, folder))
+        with pytest.raises(AnalysisException, match="already exists"):
+            files.lay_out_files(lines, Location(own, folder))
+    assert stored("a mount") == stored("remote") and len(stored("remote")) == 8
+
+
+def test_a_write_that_fails_and_is_repeated_leaves_one_whole_file(spark, tmp_path):
+    def breaking_off():
+        yield b"a\n"
+        raise ConnectionError
+
+    path, folder = tmp_path / "file_id=1/pay.txt", Location(spark, str(tmp_path))
+    with pytest.raises(ConnectionError):
+        write_file(path, breaking_off())
+    assert not path.exists()
+    for _ in range(2):
+        write_file(path, [b"a\n", b"b\n"])
+    assert [line.line_text for line in files.text_lines(spark.read, folder).collect()] == ["a", "b"]
